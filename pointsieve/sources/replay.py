@@ -1,0 +1,57 @@
+"""Feeding a stored log to an incremental job, for a backfill: as a stream, or in loads."""
+
+import time
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pointsieve.parameters import require_count
+from pointsieve.sources.files import Folder
+
+
+def write_in_order(
+    log: DataFrame, order: str, folder: str, batches: int, lines: str | None = None
+) -> int:
+    """Write ``log`` to a new folder as files that a file stream picks up by ascending ``order``.
+
+    The files are Parquet, or plain text if ``lines`` names the column to write. Returns how many
+    files to read per trigger to get about ``batches`` batches; that number grows with the log.
+    """
+    require_count("batches", batches, at_least=1)
+    files_per_batch = max(1, log.rdd.getNumPartitions())
+    # The second key lets a great many copies of one row spread over neighbouring files.
+    ranges = (
+        log.withColumn("_split", F.spark_partition_id())
+        .repartitionByRange(batches * files_per_batch, order, "_split")
+        .drop("_split")
+        .sortWithinPartitions(order)
+    )
+    if lines:
+        ranges.select(lines).write.text(folder)
+    else:
+        ranges.write.parquet(folder)
+
+    # File names follow the ranges, but a file stream goes by modification time.
+    files = Folder(log.sparkSession, folder)
+    names = files.names()
+    for millis, name in enumerate(names, start=time.time_ns() // 1_000_000 - len(names)):
+        files.set_modified(name, millis)
+    return files_per_batch
+
+
+def replay_as_stream(log: DataFrame, order: str, folder: str, batches: int) -> DataFrame:
+    """All rows of ``log`` as a stream of about ``batches`` batches, by ascending ``order``."""
+    files_per_batch = write_in_order(log, order, folder, batches)
+    reader = log.sparkSession.readStream.schema(log.schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def split_into_loads(log: DataFrame, order: str, loads: int) -> list[DataFrame]:
+    """Cut ``log`` into up to ``loads`` similar ranges of the non-null integer column ``order``."""
+    require_count("loads", loads, at_least=2)
+    shares = [index / loads for index in range(1, loads)]
+    cuts = sorted(set(log.agg(F.percentile_approx(order, shares)).first()[0] or [0]))
+    ranges = [f"{order} > {low} AND {order} <= {high}" for low, high in pairwise(cuts)]
+    ranges = [f"{order} <= {cuts[0]}", *ranges, f"{order} > {cuts[-1]}"]
+    return [log.where(condition) for condition in ranges]
