@@ -57,3 +57,15 @@ def row_slices(rows: int, columns: int) -> Iterator[slice]:
     """Cut a matrix of ``rows`` by ``columns`` into small bands of whole rows."""
     step = max(1, _MATRIX_ENTRIES // max(1, columns))
     return (slice(start, start + step) for start in range(0, rows, step))
+
+
+def nearest_of(
+    x: np.ndarray, y: np.ndarray, center_x: np.ndarray, center_y: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the first nearest centre of each position, and the distance to it."""
+    index, dist = np.zeros(len(x), dtype=np.intp), np.full(len(x), np.inf)
+    for center, position in enumerate(zip(center_x, center_y)):
+        to_center = distances(x, y, *position)
+        index[to_center < dist] = center
+        np.minimum(dist, to_center, out=dist)
+    return index, dist

@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsieve.operators.frequency import distinct_items
-from pointsieve.operators.grid import add_cell_counts, cell_counts, classify_grid, grid_changes
+from pointsieve.operators.grid import (
+    CELL,
+    CLIQUE_SCALE,
+    add_cell_counts,
+    cell_counts,
+    grid_changes,
+    outside_cliques,
+)
 from pointsieve.operators.joins import sized_join, union_all
-from pointsieve.operators.neighbors import pairs_within
-from pointsieve.operators.outliers import Screening
+from pointsieve.operators.neighbors import count_neighbors_of, pairs_within
+from pointsieve.operators.outliers import exact_outliers
 from pointsieve.operators.points import valid_points
-from pointsieve.scratch import Sized, materialize, observed
+from pointsieve.scratch import Sized, materialize, materialize_sized, observed
 from pointsieve.sources.state import JobState, Table
 
 CELLS_TABLE = Table("cell_i long, cell_j long, size long", add_cell_counts)
@@ -73,8 +80,9 @@ class StoredOutliers:
         self._state = state = JobState(points.sparkSession, folder, self._TABLES, d=d, m=m)
         if not state.version:
             with state.commit():
-                state.append("cells", cell_counts(points, d))
-                state.replace("outliers", self._outliers_among(points, "points"))
+                outliers = exact_outliers(points, d, m)
+                state.replace("outliers", outliers.withColumn("origin", F.lit("points")))
+                state.append("cells", cell_counts(points, CLIQUE_SCALE * d))
 
     def refresh(self, feed: DataFrame) -> None:
         """Take in the arrivals not seen before: delete, update and insert outliers."""
@@ -83,7 +91,6 @@ class StoredOutliers:
             arrivals = _record_new_arrivals(state, feed)
             if not arrivals.rows:
                 return
-            state.append("cells", cell_counts(arrivals.frame, self._d))
             stored = state.read("outliers")
             gained = (
                 pairs_within(arrivals, stored, self._d)
@@ -95,7 +102,7 @@ class StoredOutliers:
                     "n_neighbors", F.expr("n_neighbors + coalesce(gained, 0)")
                 )
             )
-            new = self._outliers_among(_as_points(arrivals.frame), "point_feed")
+            new = self._new_outliers(arrivals).withColumn("origin", F.lit("point_feed"))
             state.append("cleared", recounted.where(f"NOT {is_outlier} AND origin = 'points'"))
             state.replace("outliers", union_all([recounted.where(is_outlier), new]))
 
@@ -111,12 +118,15 @@ class StoredOutliers:
         cleared = self._state.read("cleared").selectExpr("origin", "point_id", "'cleared'", "NULL")
         return current.union(cleared)
 
-    def _outliers_among(self, candidates: DataFrame, origin: str) -> DataFrame:
-        everything = self._points.union(_as_points(self._state.read("arrivals")))
-        screening = Screening.of_sparse(classify_grid(self._state.read("cells"), self._m))
-        among = candidates.select("point_id", "x", "y")
-        outliers = screening.outliers(everything, self._d, self._m, among=among)
-        return outliers.withColumn("origin", F.lit(origin))
+    def _new_outliers(self, arrivals: Sized) -> DataFrame:
+        """Count the arrivals into the cells, and test those whose cell is still thinly filled."""
+        state, d, m = self._state, self._d, self._m
+        touched = materialize_sized(cell_counts(arrivals.frame, CLIQUE_SCALE * d))
+        state.append("cells", touched.frame)
+        cells = sized_join(state.read("cells"), touched, CELL, "left_semi")
+        doubtful = outside_cliques(_as_points(arrivals.frame), cells, d, m)
+        everything = self._points.union(_as_points(state.read("arrivals")))
+        return count_neighbors_of(doubtful, everything, d).where(f"n_neighbors < {m}")
 
 
 def _merge_entries(entries: DataFrame) -> DataFrame:

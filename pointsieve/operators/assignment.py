@@ -6,7 +6,6 @@ A larger set is searched by distance joins of growing radius.
 
 import math
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,24 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from pointsieve.functions.geometry import distance_to
-from pointsieve.functions.vectorized import arrays, distances, row_slices, with_columns
+from pointsieve.functions.vectorized import arrays, nearest_of, with_columns
 from pointsieve.operators.distance_sums import with_each
 from pointsieve.operators.joins import few_rows, union_all
 from pointsieve.operators.neighbors import pairs_within
 from pointsieve.scratch import Sized, materialize_observed, materialize_sized
 
-# Up to this many centres become generated code. With more, that code grows too large for the JIT
-# compiler, and NumPy is several times faster.
-_MOST_CENTERS_IN_CODE = 16
-
-
-class Center(NamedTuple):
-    """A centre. Of two at the same distance from a point, the lower ``label`` wins."""
-
-    label: int
-    x: float
-    y: float
+_NEAREST = "struct<label: bigint, dist: double>"
 
 
 def nearest_center(points: DataFrame, centers: DataFrame, label: str = "center_rank") -> DataFrame:
@@ -43,25 +31,20 @@ def nearest_center(points: DataFrame, centers: DataFrame, label: str = "center_r
     rows = few_rows(centers.select(label, "x", "y"))
     if rows is None:
         return _search_outwards(points, centers, label)
-    return assign_to(points, [Center(*row) for row in rows], centers.schema[label])
+    labels = np.array([row[label] for row in sorted(rows)], dtype=np.int64)
+    center_x, center_y = (np.array([row[axis] for row in sorted(rows)]) for axis in "xy")
 
+    # As generated code, even ten centres outgrow what the JIT compiler accepts, and run many
+    # times slower than this.
+    @F.arrow_udf(_NEAREST)
+    def nearest(x: pa.Array, y: pa.Array) -> pa.Array:
+        index, dist = nearest_of(np.asarray(x), np.asarray(y), center_x, center_y)
+        return pa.StructArray.from_arrays([labels[index], dist], ["label", "dist"])
 
-def assign_to(points: DataFrame, centers: Sequence[Center], label: StructField) -> DataFrame:
-    """``nearest_center`` for centres that are already at hand."""
-    centers = sorted(centers)
-    if len(centers) > _MOST_CENTERS_IN_CODE:
-        return _assign_in_numpy(points, centers, label)
-    gaps = [f"_gap_{index}" for index in range(len(centers))]
-    choices = "".join(f" WHEN {gap} THEN {center.label}" for gap, center in zip(gaps, centers))
-    winner = f"CASE dist{choices} END" if centers else "NULL"
-    return (
-        points.selectExpr("*", *(f"{distance_to(c.x, c.y)} AS {g}" for g, c in zip(gaps, centers)))
-        .selectExpr("*", f"least({', '.join([*gaps, 'double(NULL)', 'NULL'])}) AS dist")
-        .selectExpr(
-            *points.columns,
-            f"CAST({winner} AS {label.dataType.simpleString()}) AS {label.name}",
-            "dist",
-        )
+    found = nearest("x", "y") if rows else F.lit(None).cast(_NEAREST)
+    label_type = centers.schema[label].dataType.simpleString()
+    return points.withColumn("_nearest", found).selectExpr(
+        *points.columns, f"CAST(_nearest.label AS {label_type}) AS {label}", "_nearest.dist"
     )
 
 
@@ -117,31 +100,6 @@ def radius_by_plan(points: DataFrame, centers: DataFrame, plan: str) -> DataFram
     )
 
 
-def _nearest(
-    x: np.ndarray, y: np.ndarray, center_x: np.ndarray, center_y: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the first nearest centre of each position, and the distance to it."""
-    index = np.empty(len(x), dtype=np.intp)
-    for rows in row_slices(len(x), len(center_x)):
-        index[rows] = distances(x[rows, None], y[rows, None], center_x, center_y).argmin(axis=1)
-    return index, distances(x, y, center_x[index], center_y[index])
-
-
-def _assign_in_numpy(points: DataFrame, centers: Sequence[Center], label: StructField) -> DataFrame:
-    labels, center_x, center_y = (np.array(column) for column in zip(*centers))
-
-    @F.arrow_udf("label long, dist double")
-    def nearest(x: pa.Array, y: pa.Array) -> pa.Array:
-        index, dist = _nearest(np.asarray(x), np.asarray(y), center_x, center_y)
-        return pa.StructArray.from_arrays([labels[index], dist], ["label", "dist"])
-
-    return points.withColumn("_nearest", nearest("x", "y")).selectExpr(
-        *points.columns,
-        f"CAST(_nearest.label AS {label.dataType.simpleString()}) AS {label.name}",
-        "_nearest.dist",
-    )
-
-
 def _farthest_in_each_batch(points: DataFrame, centers: list, plan: StructField) -> DataFrame:
     """For each plan and each batch of points, the worst-served point and its ``dist``."""
     plans: dict[object, list] = {}
@@ -154,7 +112,7 @@ def _farthest_in_each_batch(points: DataFrame, centers: list, plan: StructField)
             point_id, x, y = arrays(batch, "point_id", "x", "y")
             worst, radii = np.empty(len(sites), dtype=np.intp), np.empty(len(sites))
             for index, (site_x, site_y) in enumerate(sites):
-                dist = _nearest(x, y, site_x, site_y)[1]
+                dist = nearest_of(x, y, site_x, site_y)[1]
                 tied = np.flatnonzero(dist == dist.max())
                 worst[index], radii[index] = tied[point_id[tied].argmin()], dist[tied[0]]
             numbers = np.arange(len(sites), dtype=np.int32)
@@ -176,7 +134,7 @@ def _search_outwards(
     )
     radius = found["extent"] / math.sqrt(found["rows"]) or 1.0
     pending, assigned = materialize_sized(points), []
-    while pending.rows:
+    while pending.rows or not assigned:
         offers = pairs_within(pending, centers, radius, by)
         best, found = materialize_observed(
             union_all([offers.selectExpr("*", f"struct(dist, {label}) AS offer"), pending.frame])
@@ -187,6 +145,4 @@ def _search_outwards(
         assigned.append(best.where("offer IS NOT NULL"))
         pending = Sized(best.where("offer IS NULL").drop("offer"), found["missed"])
         radius *= 2
-    if not assigned:
-        return assign_to(points, [], centers.schema[label])
     return union_all(assigned).select(*points.columns, f"offer.{label}", "offer.dist")

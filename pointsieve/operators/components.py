@@ -38,6 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         z_sorted(edges)
         .mapInArrow(label, _LABELS)
         .withColumn("lowest", F.min("component").over(Window.partitionBy("node")))
+        .dropDuplicates(["node", "component"])
     )
     links = (
         pieces.where("component != lowest")

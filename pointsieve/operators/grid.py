@@ -24,11 +24,14 @@ from pointsieve.operators.ordering import top_rows
 from pointsieve.operators.points import valid_points
 from pointsieve.operators.sweeps import for_each, sums_by_setting
 from pointsieve.parameters import require_count, require_positive, require_share
-from pointsieve.scratch import materialize, materialize_sized
+from pointsieve.scratch import Sized, materialize, materialize_observed, materialize_sized
 
 CELL = ("cell_i", "cell_j")
 STATUSES = ("sure", "uncertain", "inlier")
 
+# On the grid for ``CLIQUE_SCALE * d``, all points of a cell are safely within ``d`` of each other.
+CLIQUE_SCALE = 1.999
+
 # Neighbourhoods are summed in tiles of 2**_TILE_BITS cells a side.
 _TILE_BITS = 4
 
@@ -52,36 +55,47 @@ def add_cell_counts(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*CELL).agg(F.expr("sum(size) AS size"))
 
 
-def cell_neighborhoods(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def cell_neighborhoods(
+    cells: DataFrame, by: Sequence[str] = (), prefixes: Sequence[str] = ("",)
+) -> DataFrame:
     """Add ``n3`` and ``n7``: the points in the 3x3 and 7x7 blocks about each cell.
 
     Each cell is sent to the tiles that it lies in or within three cells of, fewer than two on
     average. A tile with its margin has at most 22 x 22 cells whatever the data, and all sums are
-    finished inside it, so this takes one shuffle and has no hot keys.
+    finished inside it, so this takes one shuffle and has no hot keys. With ``prefixes``, each
+    column ``<prefix>size`` gets a ``<prefix>n3`` and ``<prefix>n7`` of its own.
     """
-    tile = [*by, "tile_i", "tile_j"]
+    tile, own = [*by, "tile_i", "tile_j"], [*CELL, *(f"{prefix}size" for prefix in prefixes)]
     for index, name in zip(CELL, ("tile_i", "tile_j")):
         span = f"sequence(({index} - 3) >> {_TILE_BITS}, ({index} + 3) >> {_TILE_BITS})"
         cells = cells.selectExpr("*", f"explode({span}) AS {name}")
+    is_adjacent = "abs(near_cell_i - cell_i) <= 1 AND abs(near_cell_j - cell_j) <= 1"
+    sums = [
+        F.expr(f"sum(if({condition}, near_{prefix}size, 0)) AS {prefix}{name}")
+        for prefix in prefixes
+        for name, condition in (("n3", is_adjacent), ("n7", "true"))
+    ]
     return (
         cells.repartition(*tile)
         .groupBy(*tile)
-        .agg(F.expr("collect_list(struct(cell_i, cell_j, size)) AS members"))
+        .agg(F.expr(f"collect_list(struct({', '.join(own)})) AS members"))
         .selectExpr("*", "inline(members)")
         .where(f"cell_i >> {_TILE_BITS} = tile_i AND cell_j >> {_TILE_BITS} = tile_j")
-        .selectExpr(*tile, *CELL, "size", "inline(members) AS (near_i, near_j, near_size)")
-        .selectExpr("*", "greatest(abs(near_i - cell_i), abs(near_j - cell_j)) AS steps")
-        .where("steps <= 3")
-        .groupBy(*tile, *CELL, "size")
-        .agg(F.expr("sum(if(steps <= 1, near_size, 0)) AS n3"), F.expr("sum(near_size) AS n7"))
+        .selectExpr(*tile, *own, f"inline(members) AS (near_{', near_'.join(own)})")
+        .where("near_cell_i - cell_i BETWEEN -3 AND 3 AND near_cell_j - cell_j BETWEEN -3 AND 3")
+        .groupBy(*tile, *own)
+        .agg(*sums)
         .drop("tile_i", "tile_j")
     )
 
 
-def cell_status(m: int) -> str:
+def cell_status(m: int, prefix: str = "") -> str:
     """SQL for the status of a cell with the columns ``n3`` and ``n7``."""
     require_count("m", m)
-    return f"CASE WHEN n7 <= {m} THEN 'sure' WHEN n3 <= {m} THEN 'uncertain' ELSE 'inlier' END"
+    return (
+        f"CASE WHEN {prefix}n7 <= {m} THEN 'sure' WHEN {prefix}n3 <= {m} THEN 'uncertain'"
+        " ELSE 'inlier' END"
+    )
 
 
 def classify_grid(cells: DataFrame, m: int, by: Sequence[str] = ()) -> DataFrame:
@@ -161,22 +175,34 @@ def grid_outlier_sweep(points: DataFrame, ds: Sequence[float], ms: Sequence[int]
 
 def grid_changes(before: DataFrame, after: DataFrame, m: int) -> DataFrame:
     """The cells whose size or status differs between two states of a growing grid."""
-    both = before.selectExpr("false AS is_new", *CELL, "size").union(
-        after.selectExpr("true", *CELL, "size")
+    sizes = (
+        before.selectExpr(*CELL, "size AS old_size", "0L AS new_size")
+        .union(after.selectExpr(*CELL, "0L", "size"))
+        .groupBy(*CELL)
+        .agg(F.expr("sum(old_size) AS old_size"), F.expr("sum(new_size) AS new_size"))
     )
+    ages = ("old_", "new_")
+    statuses = [f"if({age}size > 0, {cell_status(m, age)}, NULL) AS {age}status" for age in ages]
     return (
-        classify_grid(both, m, ["is_new"])
-        .groupBy(*CELL)
-        .agg(
-            F.expr("sum(if(is_new, 0, size)) AS old_size"),
-            F.expr("sum(if(is_new, size, 0)) AS new_size"),
-            F.expr("max(if(is_new, NULL, status)) AS old_status"),
-            F.expr("max(if(is_new, status, NULL)) AS new_status"),
-        )
+        cell_neighborhoods(sizes, prefixes=ages)
+        .selectExpr(*sizes.columns, *statuses)
         .where("old_size != new_size OR old_status != new_status")
     )
 
 
+def outside_cliques(points: DataFrame, clique_cells: DataFrame, d: float, m: int) -> Sized:
+    """The points whose cell holds at most ``m``, given ``cell_counts`` at ``CLIQUE_SCALE * d``.
+
+    Every other point has ``m`` neighbours in its own cell, and so do all of those.
+    """
+    thin, found = materialize_observed(
+        clique_cells.where(f"size <= {m}"), points="coalesce(sum(size), 0)"
+    )
+    placed = assign_cells(points.select("point_id", "x", "y"), CLIQUE_SCALE * d)
+    outside = sized_join(placed, Sized(thin, found["rows"]), CELL, "left_semi").drop(*CELL)
+    return Sized(outside, found["points"])
+
+
 def dense_regions(points: DataFrame, d: float, m: int) -> DataFrame:
     """Join inlier cells that touch, also at a corner, into regions.
 

@@ -35,12 +35,20 @@ def few_rows(frame: DataFrame) -> list[Row] | None:
 
 
 def sized_join(
-    rows: DataFrame, side: Sized, keys: Sequence[str], how: str = "inner", by: Sequence[str] = ()
+    rows: DataFrame,
+    side: Sized,
+    keys: Sequence[str],
+    how: str = "inner",
+    by: Sequence[str] = (),
+    side_is_even: bool = False,
 ) -> DataFrame:
-    """Join by broadcasting ``side`` if its size allows, and by a salted shuffle if not."""
+    """Join by broadcasting ``side`` if its size allows, and by a salted shuffle if not.
+
+    ``side_is_even`` promises that ``side`` has no hot keys, which saves looking for them.
+    """
     if side.rows <= BROADCAST_ROWS.of(rows):
         return _join(rows, F.broadcast(side.frame), keys, how, by)
-    return salted_join(rows, side.frame, keys, how, by)
+    return salted_join(rows, side.frame, keys, how, by, side_is_even)
 
 
 def salted_join(
@@ -49,6 +57,7 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     by: Sequence[str] = (),
+    right_is_even: bool = False,
 ) -> DataFrame:
     """Shuffle join that spreads each hot key over many tasks.
 
@@ -57,7 +66,8 @@ def salted_join(
     inner join slices the right side, because left, semi and anti joins must see all partners of a
     row at once. Ordinary keys are not replicated.
     """
-    hot = _hot_keys(left, right if how == "inner" else right.limit(0), [*keys, *by])
+    slice_right = how == "inner" and not right_is_even
+    hot = _hot_keys(left, right if slice_right else right.limit(0), [*keys, *by])
     if not hot.rows:
         return _join(left, right.hint("merge"), keys, how, by)
 

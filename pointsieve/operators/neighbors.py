@@ -36,18 +36,19 @@ _STRIPS = 4
 
 
 def pairs_within(
-    probes: Sized, targets: DataFrame, d: Operand, by: Sequence[str] = ()
+    probes: Sized, targets: DataFrame, d: Operand, by: Sequence[str] = (), sparse: bool = False
 ) -> DataFrame:
     """Every probe with every target within ``d``, the boundary included, and their ``dist``.
 
     ``x`` and ``y`` of the result are the probe's. Apart from those and ``by``, the two sides must
-    not share column names. ``d`` is a number or the name of a ``by`` column.
+    not share column names. ``d`` is a number or the name of a ``by`` column. ``sparse`` promises
+    that no bucket holds many probes.
     """
     if not isinstance(d, str):
         require_positive("d", d)
     visits = Sized(_visits(probes.frame, d), _VISITS_PER_PROBE * probes.rows)
     return (
-        sized_join(_residents(targets, d), visits, ["bucket"], by=by)
+        sized_join(_residents(targets, d), visits, ["bucket"], by=by, side_is_even=sparse)
         .selectExpr("*", f"{_DISTANCE} AS dist")
         .where(f"dist <= {operand(d)}")
         .drop("bucket", "target_x", "target_y")
@@ -97,15 +98,16 @@ def count_neighbors_of(
     dense themselves, use ``NeighborIndex``.
     """
     targets = points.selectExpr(*by, "point_id AS target_id", "x", "y")
-    return count_other_partners(pairs_within(probes, targets, d, by), probes.frame.columns)
+    pairs = pairs_within(probes, targets, d, by, sparse=True)
+    return per_probe(pairs, probes.frame.columns, "count(*) - 1 AS n_neighbors")
 
 
-def count_other_partners(pairs: DataFrame, probe_columns: Sequence[str]) -> DataFrame:
-    """Reduce pairs in which each probe also met itself to the probes and their ``n_neighbors``."""
-    # Grouping by the coordinates would turn -0.0 into 0.0.
+def per_probe(pairs: DataFrame, probe_columns: Sequence[str], aggregate: str) -> DataFrame:
+    """Reduce pairs to their probes, which differ in more than position, and one SQL aggregate."""
+    # Grouping by the coordinates would be slower, and would turn -0.0 into 0.0.
     identity = [name for name in probe_columns if name not in ("x", "y")]
     return pairs.groupBy(*identity).agg(
-        F.expr("first(x) AS x"), F.expr("first(y) AS y"), F.expr("count(*) - 1 AS n_neighbors")
+        F.expr("first(x) AS x"), F.expr("first(y) AS y"), F.expr(aggregate)
     )
 
 
@@ -148,7 +150,7 @@ class NeighborIndex:
             self._leaves.append(sized_join(members, crowded, _SQUARE, "left_anti"))
 
     def count_near(self, probes: Sized) -> DataFrame:
-        """Add ``n_near``, the number of indexed points within ``d``, to distinct probe rows."""
+        """Add ``n_near``, the number of indexed points within ``d``, to probes with an id."""
         d = operand(self._d)
         columns = probes.frame.columns
         visits = _visits(probes.frame, self._d)
@@ -175,7 +177,7 @@ class NeighborIndex:
             shares.append(compared.where(f"{_DISTANCE} <= {d}"))
 
         shares = union_all(share.select(*columns, "n_near") for share in shares)
-        return shares.groupBy(*columns).agg(F.expr("sum(n_near) AS n_near"))
+        return per_probe(shares, columns, "sum(n_near) AS n_near")
 
 
 def _bucket_width(d: Operand) -> str:

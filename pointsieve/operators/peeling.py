@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from pointsieve.functions.geometry import BOX_MARGIN, indices_in_reach, operand
 from pointsieve.functions.vectorized import arrays, distances, with_columns
-from pointsieve.operators.grid import CELL, assign_cells, cell_counts
+from pointsieve.operators.grid import CLIQUE_SCALE, cell_counts, outside_cliques
 from pointsieve.operators.joins import sized_join, union_all
 from pointsieve.operators.neighbors import count_neighbors_of
 from pointsieve.parameters import require_count, require_positive
-from pointsieve.scratch import Sized, materialize, materialize_observed, materialize_sized
+from pointsieve.scratch import materialize, materialize_sized
 
 _TILE = ("tile_i", "tile_j")
 
@@ -41,8 +41,9 @@ def peel_outliers(points: DataFrame, d: float, m: int) -> DataFrame:
     def peel(tiles: DataFrame) -> DataFrame:
         return tiles.groupBy(*_TILE).applyInArrow(lambda tile: _peel_tile(tile, d, m), _REMOVALS)
 
-    exposed = count_neighbors_of(_exposed_points(points, d, m), points, d)
-    members = _in_tiles(materialize(exposed), d)
+    # Cliques can never be removed. Leaving them out bounds the size of a tile at any density.
+    exposed = outside_cliques(points, cell_counts(points, CLIQUE_SCALE * d), d, m)
+    members = _in_tiles(materialize(count_neighbors_of(exposed, points, d)), d)
     removals = materialize(peel(members))
     while True:
         notices = _in_tiles(removals.select("point_id", "x", "y"), d).select(*_TILE, "point_id")
@@ -58,21 +59,6 @@ def peel_outliers(points: DataFrame, d: float, m: int) -> DataFrame:
     )
 
 
-def _exposed_points(points: DataFrame, d: float, m: int) -> Sized:
-    """The points that could be removed.
-
-    More than ``m`` points in a cell with a diagonal below ``d`` keep each other in the core for
-    good. Leaving them out bounds the number of points in a tile, whatever the density.
-    """
-    scale = 1.999 * d
-    thin, found = materialize_observed(
-        cell_counts(points, scale).where(f"size <= {m}"), points="coalesce(sum(size), 0)"
-    )
-    placed = assign_cells(points.select("point_id", "x", "y"), scale)
-    exposed = sized_join(placed, Sized(thin, found["rows"]), CELL, "left_semi").drop(*CELL)
-    return Sized(exposed, found["points"])
-
-
 def _in_tiles(points: DataFrame, d: float) -> DataFrame:
     """Repeat each point for every tile that holds it or has it in its margin."""
     margin, side = operand(_TILE_MARGIN * d), operand(_TILE_SIDE * d)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from pointsieve.operators.grid import CELL, assign_cells
-from pointsieve.operators.neighbors import count_other_partners, pairs_within
+from pointsieve.operators.grid import CELL, CLIQUE_SCALE, assign_cells
+from pointsieve.operators.neighbors import pairs_within, per_probe
 from pointsieve.operators.ordering import top_rows_per_group
 from pointsieve.scratch import Sized
 
@@ -16,7 +16,8 @@ def window_candidates(points: DataFrame, d: float, m: int, window_micros: int) -
     Points that share a slot and a cell with a diagonal below ``d`` are all neighbours of the
     later ones among them, so only the first ``m`` of each such group are in doubt.
     """
-    placed = assign_cells(points, 1.999 * d).selectExpr("*", f"{_slot(window_micros)} AS slot")
+    slotted = points.selectExpr("*", f"{_slot(window_micros)} AS slot")
+    placed = assign_cells(slotted, CLIQUE_SCALE * d)
     earliest = top_rows_per_group(placed, [*CELL, "slot"], ["micros", "point_id"], m)
     return earliest.select(*points.columns)
 
@@ -33,9 +34,9 @@ def count_recent_neighbors(
     targets = points.selectExpr(
         "point_id AS target_id", "micros AS target_micros", "x", "y", f"{slot} AS slot"
     )
-    pairs = pairs_within(Sized(visits, 2 * probes.rows), targets, d, ["slot"])
+    pairs = pairs_within(Sized(visits, 2 * probes.rows), targets, d, ["slot"], sparse=True)
     recent = pairs.where(f"target_micros BETWEEN micros - {window_micros}L AND micros")
-    return count_other_partners(recent, probes.frame.columns)
+    return per_probe(recent, probes.frame.columns, "count(*) - 1 AS n_neighbors")
 
 
 def _slot(window_micros: int) -> str:

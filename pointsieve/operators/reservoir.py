@@ -40,6 +40,18 @@ def reservoir_sample(items: DataFrame, size: int, seed: int, by: Sequence[str] =
     return lowest_draws(with_draws(items, seed), size, by)
 
 
+def reservoir_of_arrivals(arrivals: DataFrame, size: int, seed: int) -> DataFrame:
+    """``reservoir_sample`` of raw arrivals, without a shuffle of them all to remove replays.
+
+    If the few lowest draws include ``size`` different ones, no higher draw can be sampled. If
+    replays crowd them out, all rows stay in.
+    """
+    drawn = with_draws(arrivals.where("item IS NOT NULL").select("seq", "item"), seed)
+    lowest = drawn.select("draw").orderBy("draw").limit(4 * size).distinct()
+    cutoff = lowest.selectExpr(f"if(count(*) >= {size}, max(draw), 1D)").scalar()
+    return lowest_draws(drawn.where(F.col("draw") <= cutoff).distinct(), size)
+
+
 def reservoir_frequent_items(sample: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The reservoir's estimate of the frequent items: every ``item`` in it, however rare."""
     return sample.select(*by, "item").distinct()

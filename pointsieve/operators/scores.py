@@ -55,7 +55,7 @@ def outlier_scores(points: DataFrame, m: int) -> DataFrame:
     It is null if there are fewer than ``m`` other points.
     """
     require_count("m", m, at_least=1)
-    task_rows, block_rows = TASK_ROWS.of(points), max(2, GROUP_ROWS.of(points) // 4)
+    task_rows, block_rows = TASK_ROWS.of(points), max(2, GROUP_ROWS.of(points) // 8)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_pack_blocks(run, m, block_rows) for run in chunks(batches, task_rows))

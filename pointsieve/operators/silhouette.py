@@ -20,7 +20,8 @@ def cluster_silhouette(points: DataFrame, centers: DataFrame, tolerance: float)
     and a and b are taken from coarse ones, which moves it by at most 0.41 more.
     """
     require_share("tolerance", tolerance)
-    summary = RadialSummary(nearest_center(points, centers), "center_rank")
+    members = materialize(nearest_center(points, centers).select("center_rank", "x", "y"))
+    summary = RadialSummary(members, "center_rank")
     cells = materialize(summary.cells(0.4 * tolerance).drop("variance"))
     sizes = (
         cells.groupBy("center_rank")

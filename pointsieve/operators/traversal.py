@@ -39,6 +39,9 @@ _LANES = 64
 # The first pool is made of at least this many centres of each piece of the input.
 _OPENING_STEPS = 64
 
+# Blocks are smaller than a task could hold, so that hashing spreads them evenly.
+_BLOCKS_PER_TASK = 8
+
 
 def farthest_first(
     points: DataFrame, k: int, gap: str | None = None, max_rows: int | None = None
@@ -75,8 +78,9 @@ def farthest_first_by_group(
     if max_rows is not None and max_rows <= task_rows:
         return _traverse_groups(candidates, by, k)
 
-    sizes = candidates.groupBy(*by).agg(F.expr(f"ceil(count(*) / {task_rows}) AS n_blocks"))
-    large = materialize_sized(sizes.where("n_blocks > 1"))
+    sizes = candidates.groupBy(*by).agg(F.expr("count(*) AS size")).where(f"size > {task_rows}")
+    n_blocks = f"ceil({_BLOCKS_PER_TASK} * size / {task_rows}) AS n_blocks"
+    large = materialize_sized(sizes.selectExpr(*by, n_blocks))
     if not large.rows:
         return _traverse_groups(candidates, by, k)
     of_small = _traverse_groups(sized_join(candidates, large, [], "left_anti", by), by, k)

@@ -62,6 +62,11 @@ def placed(points: str, d: float | str) -> str:
     """
 
 
+def cells_within(steps: int) -> str:
+    """Both indices of the cells ``a`` and ``b`` differ by at most ``steps``."""
+    return f"abs(a.cell_i - b.cell_i) <= {steps} AND abs(a.cell_j - b.cell_j) <= {steps}"
+
+
 def classified(points: str, d: float | str, m: int | str, part: str = "0") -> str:
     """The cells of each ``part`` of ``points`` with their size, block counts and status."""
     return f"""
@@ -69,11 +74,8 @@ def classified(points: str, d: float | str, m: int | str, part: str = "0") -> st
         SELECT {part} AS part, cell_i, cell_j, count(*) AS size
         FROM ({placed(points, d)}) GROUP BY ALL
     ), blocks AS (
-        SELECT a.*, sum(b.size) FILTER (abs(di) <= 1 AND abs(dj) <= 1)::BIGINT AS n3,
-            sum(b.size)::BIGINT AS n7
-        FROM sizes a, range(-3, 4) i(di), range(-3, 4) j(dj), sizes b
-        WHERE b.cell_i = a.cell_i + di AND b.cell_j = a.cell_j + dj
-            AND a.part IS NOT DISTINCT FROM b.part
+        SELECT a.*, sum(b.size) FILTER ({cells_within(1)})::BIGINT AS n3, sum(b.size)::BIGINT AS n7
+        FROM sizes a JOIN sizes b ON a.part IS NOT DISTINCT FROM b.part AND {cells_within(3)}
         GROUP BY ALL
     )
     SELECT *, CASE WHEN n7 <= {m} THEN 'sure' WHEN n3 <= {m} THEN 'uncertain' ELSE 'inlier' END
@@ -112,9 +114,11 @@ def traversal(
     ), farthest AS (
         SELECT * FROM walk
         QUALIFY row_number() OVER (PARTITION BY part, center_rank ORDER BY gap DESC, point_id) = 1
+    ), reached AS (
+        SELECT * EXCLUDE (gap), lead(gap) OVER (PARTITION BY part ORDER BY center_rank) AS radius
+        FROM farthest
     )
-    SELECT * EXCLUDE (gap), lead(gap) OVER (PARTITION BY part ORDER BY center_rank) AS radius
-    FROM farthest QUALIFY radius >= 0
+    SELECT * FROM reached WHERE radius IS NOT NULL
     """
 
 

@@ -59,8 +59,7 @@ DENSE_REGIONS = f"""
 dense AS MATERIALIZED (
     SELECT *, row_number() OVER (ORDER BY cell_i, cell_j) AS node FROM cells WHERE n3 > {M}
 ), touching AS MATERIALIZED (
-    SELECT a.node, b.node AS other FROM dense a, range(-1, 2) i(di), range(-1, 2) j(dj), dense b
-    WHERE b.cell_i = a.cell_i + di AND b.cell_j = a.cell_j + dj
+    SELECT a.node, b.node AS other FROM dense a JOIN dense b ON {sql.cells_within(1)}
 )
 SELECT arg_min(cell_i, node) AS cell_i, arg_min(cell_j, node) AS cell_j,
     count(*) AS n_cells, {sql.N_POINTS}

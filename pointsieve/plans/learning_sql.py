@@ -3,7 +3,7 @@
 from pointsieve.plans import common_sql as sql
 from pointsieve.plans.settings import EXACT_SWEEP_DS, FINE_K, SWEEP_MS
 
-LATEST_VERDICTS = f"""
+POINT_LABELS = f"""
 SELECT point_id, arg_max(is_noise, review_id) AS is_noise
 FROM point_reviews SEMI JOIN ({sql.POINTS}) USING (point_id)
 WHERE is_noise IS NOT NULL GROUP BY point_id
@@ -32,7 +32,7 @@ _CONFUSIONS = sql.stacked(
 )
 
 TUNE_OUTLIER_THRESHOLDS = f"""
-WITH p AS ({sql.POINTS}), verdicts AS ({LATEST_VERDICTS})
+WITH p AS ({sql.POINTS}), verdicts AS ({POINT_LABELS})
 SELECT *, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1,
     row_number() OVER (ORDER BY f1 DESC, d, m) = 1 AS is_best
 FROM ({_CONFUSIONS})

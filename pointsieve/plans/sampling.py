@@ -7,13 +7,13 @@ from pointsieve.operators import comparison, reservoir, sticky
 from pointsieve.plans import settings
 from pointsieve.plans.settings import GOAL, SEED
 from pointsieve.scratch import fresh_folder, materialize_sized
-from pointsieve.sources.tables import load_items
+from pointsieve.sources.tables import load_items, read_table
 
 
 def reservoir_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A uniform sample, just large enough to expect each frequent item in it."""
-    items = load_items(spark, folder)
-    return reservoir.reservoir_sample(items, GOAL.reservoir_size, SEED).drop("draw")
+    arrivals = read_table(spark, folder, "item_arrivals")
+    return reservoir.reservoir_of_arrivals(arrivals, GOAL.reservoir_size, SEED).drop("draw")
 
 
 def reservoir_frequent_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,16 +17,3 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Start a session on whatever cluster the application was submitted to."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return builder.getOrCreate()
-
-
-def local_session(name: str, cores: int = 8, memory: str = "6g") -> SparkSession:
-    """Start a session on this machine, with one shuffle partition per core."""
-    return build_session(
-        name,
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": memory,
-            "spark.sql.shuffle.partitions": str(cores),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )

@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 
 from pointsieve.sources.files import Folder
 
-# A table that is updated by appending is rewritten as one part when it has more than this many.
-_MOST_PARTS = 16
+# This many parts of one tier are merged into one of the next. The number of parts, and of times
+# that a row is rewritten, then grows only with the logarithm of the number of appends.
+_PARTS_PER_TIER = 8
 
 # Parts stay on disk for this many commits after their last use, for readers still at work.
 _RETAINED_COMMITS = 32
@@ -33,7 +34,7 @@ class Table(NamedTuple):
     """
 
     schema: str
-    combine: Callable[[DataFrame], DataFrame] | None = None
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 class JobState:
@@ -61,9 +62,7 @@ class JobState:
 
     def read(self, name: str, where: str = "true") -> DataFrame:
         """The current rows of a table. ``where`` is applied in the scan and may only test keys."""
-        rows = self._scan(name, self._parts[name]).where(where)
-        combine = self._tables[name].combine
-        return combine(rows) if combine else rows
+        return self._tables[name].combine(self._scan(name, self._parts[name]).where(where))
 
     @contextmanager
     def commit(self) -> Iterator[None]:
@@ -82,20 +81,22 @@ class JobState:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, within a ``commit``, and return them as they were stored."""
-        part = self._write(name, rows)
-        self._parts[name].append(part)
-        if self._tables[name].combine and len(self._parts[name]) > _MOST_PARTS:
-            self.replace(name, self.read(name))
-        return self._scan(name, [part])
+        parts = self._parts[name]
+        parts.append(added := self._write(name, rows))
+        while len(newest := parts[-_PARTS_PER_TIER:]) == _PARTS_PER_TIER:
+            if _tier(newest[0]) != _tier(newest[-1]):
+                break
+            merged = self._tables[name].combine(self._scan(name, newest))
+            parts[-_PARTS_PER_TIER:] = [self._write(name, merged, _tier(newest[0]) + 1)]
+        return self._scan(name, [added])
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Give a table new content, within a ``commit``. ``rows`` may be derived from the old."""
         self._parts[name] = [self._write(name, rows)]
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        part = f"{name}/{uuid.uuid4().hex}"
-        schema = StructType.fromDDL(self._tables[name].schema)
-        rows.to(schema).write.parquet(f"{self.path}/{part}")
+    def _write(self, name: str, rows: DataFrame, tier: int = 0) -> str:
+        part = f"{name}/{uuid.uuid4().hex}-{tier}"
+        rows.to(StructType.fromDDL(self._tables[name].schema)).write.parquet(f"{self.path}/{part}")
         self._written.add(part)
         return part
 
@@ -110,3 +111,7 @@ class JobState:
         for entry in self._written.difference(*self._recent):
             self._folder.remove(entry)
             self._written.remove(entry)
+
+
+def _tier(part: str) -> int:
+    return int(part.rpartition("-")[2])

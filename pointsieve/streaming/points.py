@@ -57,7 +57,8 @@ def stream_score_arrivals(
 
     def absorb(batch: DataFrame) -> None:
         arrivals, n_arrivals = materialize_sized(batch)
-        counted = index.count_near(Sized(arrivals.select("x", "y").distinct(), n_arrivals))
+        spots = locations(arrivals.withColumnRenamed("arrival_id", "point_id"))
+        counted = index.count_near(Sized(spots.drop("weight"), n_arrivals))
         isolated = materialize_sized(counted.where(f"n_near < {m}"))
         flagged = sized_join(arrivals, isolated, ["x", "y"])
         state.append("alerts", flagged.withColumnRenamed("n_near", "n_neighbors"))
@@ -83,15 +84,11 @@ def stream_window_outliers(
     require_count("m", m)
     span = window // timedelta(microseconds=1)
     require_positive("window", span)
-
-    def still_outliers(counts: DataFrame) -> DataFrame:
-        latest = counts.groupBy("point_id", "seen_at", "micros", "x", "y")
-        return latest.agg(F.expr("max(n_neighbors) AS n_neighbors")).where(f"n_neighbors < {m}")
-
+    is_outlier = f"n_neighbors < {m}"
     columns = "point_id long, seen_at timestamp_ntz, micros long, x double, y double"
     tables = {
         "history": Table(columns),
-        "outliers": Table(f"{columns}, n_neighbors long", still_outliers),
+        "outliers": Table(f"{columns}, n_neighbors long", _latest_counts),
     }
     state = JobState(stream.sparkSession, folder, tables, d=d, m=m, window_micros=span)
 
@@ -104,14 +101,21 @@ def stream_window_outliers(
         if not times["rows"]:
             return
         first, last = times["first"], times["last"] + span
-        affected = state.read("outliers", f"micros BETWEEN {first} AND {last}").drop("n_neighbors")
-        doubtful = materialize_sized(window_candidates(added, d, m, span).unionByName(affected))
+        affected = state.read("outliers", f"micros BETWEEN {first} AND {last}").where(is_outlier)
+        doubtful = materialize_sized(
+            window_candidates(added, d, m, span)
+            .selectExpr("*", "false AS is_stored")
+            .union(affected.selectExpr(*added.columns, "true"))
+        )
         history = state.read("history", f"micros BETWEEN {first - span} AND {last}")
-        state.append("outliers", count_recent_neighbors(doubtful, history, d, span))
+        # A stored outlier is retired by a later row with a count of m or more.
+        recounted = count_recent_neighbors(doubtful, history, d, span)
+        state.append("outliers", recounted.where(f"is_stored OR {is_outlier}"))
 
     arrivals = _distinct_arrivals(stream.where("seen_at IS NOT NULL"), options, "seen_at")
     run_stream(arrivals, state, absorb, options)
-    return state.read("outliers").selectExpr("point_id AS arrival_id", "seen_at", "n_neighbors")
+    outliers = state.read("outliers").where(is_outlier)
+    return outliers.selectExpr("point_id AS arrival_id", "seen_at", "n_neighbors")
 
 
 def stream_center_radius(
@@ -161,3 +165,8 @@ def _merge_coverage(rows: DataFrame) -> DataFrame:
     return rows.groupBy("day", "site_id").agg(
         F.expr("sum(n_points) AS n_points"), F.expr("max(radius) AS radius")
     )
+
+
+def _latest_counts(rows: DataFrame) -> DataFrame:
+    identity = [name for name in rows.columns if name != "n_neighbors"]
+    return rows.groupBy(*identity).agg(F.expr("max(n_neighbors) AS n_neighbors"))
