@@ -8,7 +8,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pointsieve.sources.state import JobState
 
@@ -44,8 +43,9 @@ def without_replays(
     """``key`` and ``columns`` of each row once, however late and in whatever order copies come."""
     if options.replay_horizon is None:
         return stream.select(key, *columns).dropDuplicates([key])
+    # Batch ids count from 0, and a row at time 0 would already be behind the first watermark.
     return (
-        stream.select(key, *columns, F.timestamp_seconds("batch_id").alias("_delivery"))
+        stream.selectExpr(key, *columns, "timestamp_seconds(batch_id + 1) AS _delivery")
         .withWatermark("_delivery", f"{options.replay_horizon + 1} seconds")
         .dropDuplicates([key, "_delivery"])
         .drop("_delivery")
