@@ -10,8 +10,7 @@ from pointsieve.operators.frequency import item_counts, leading_items
 from pointsieve.operators.reservoir import lowest_draws, reservoir_sample
 from pointsieve.parameters import require_share
 from pointsieve.sources.results import write_result
-
-_DAILY_SCHEMA = "item long, cnt long, n_items long, day date"
+from pointsieve.sources.state import JobState, Table
 
 
 def store_port_reservoirs(items: DataFrame, size: int, seed: int, output: str) -> DataFrame:
@@ -37,17 +36,18 @@ class DailySummaries:
 
     def __init__(self, spark: SparkSession, folder: str, eps: float) -> None:
         require_share("eps", eps)
-        self._spark, self._path, self._eps = spark, f"{folder}/daily_summaries", eps
+        table = Table("day date, item long, cnt long, n_items long, build long", _latest_builds)
+        self._state, self._eps = JobState(spark, folder, {"days": table}, eps=eps), eps
 
     def rebuild(self, items: DataFrame) -> None:
         """Write the summaries of the whole ``day``s in ``items``; other days stay as they are."""
         summaries = leading_items(item_counts(items, ["day"]), ["day"], math.ceil(1 / self._eps))
-        writer = summaries.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-        writer.partitionBy("day").parquet(self._path)
+        with self._state.commit():
+            self._state.append("days", summaries.withColumn("build", F.lit(self._state.version)))
 
     def summaries(self) -> DataFrame:
         """``item`` and ``cnt``, with the ``n_items`` of their ``day``."""
-        return self._spark.read.schema(_DAILY_SCHEMA).parquet(self._path)
+        return self._state.read("days").drop("build")
 
     def frequent_items(self, phi: float) -> DataFrame:
         """``item``, ``est_cnt`` and ``n_items`` over all stored days, from the summaries alone.
@@ -63,3 +63,8 @@ class DailySummaries:
             .withColumn("n_items", length.scalar())
             .where(f"est_cnt >= {operand(phi - self._eps)} * n_items")
         )
+
+
+def _latest_builds(rows: DataFrame) -> DataFrame:
+    latest = rows.selectExpr("*", "max(build) OVER (PARTITION BY day) AS latest")
+    return latest.where("build = latest").drop("latest")

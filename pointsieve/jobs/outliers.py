@@ -14,7 +14,7 @@ from pointsieve.operators.points import with_point_ids
 from pointsieve.parameters import require_count, require_positive
 from pointsieve.scratch import materialize, materialize_sized, observed
 from pointsieve.sources.results import write_result
-from pointsieve.sources.text import read_lines, read_written_points, write_points
+from pointsieve.sources.text import export_points, read_lines
 
 
 def outlier_job(
@@ -93,10 +93,7 @@ def export_inliers_job(points: DataFrame, d: float, m: int, output: str) -> Data
     The files take the place of an earlier export and are valid input for the other jobs. Returns
     the points as read back from them.
     """
-    if not output:
-        raise ValueError("an output folder is required")
-    write_points(without_outliers(points, d, m), f"{output}/inliers", mode="overwrite")
-    return read_written_points(points.sparkSession, f"{output}/inliers")
+    return export_points(without_outliers(points, d, m), output, "inliers")
 
 
 def peeling_job(points: DataFrame, d: float, m: int, output: str) -> DataFrame:

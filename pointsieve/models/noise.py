@@ -5,13 +5,19 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsieve.functions.geometry import operand
 from pointsieve.operators.grid import CELL, assign_cells, cell_counts, cell_neighborhoods
 from pointsieve.operators.joins import sized_join
 from pointsieve.scratch import materialize_observed, materialize_sized
+from pointsieve.sources.results import publish, require_version
+
+_NAME = "noise_model"
+
+# Further digits of a score would only show the order in which the fit added up its terms.
+_SCORE_DIGITS = 6
 
 # The features are the logarithms of these counts about a point's cell. Beyond the saturation
 # count, more density says nothing new, and hot spots would only drag on the fit.
@@ -63,20 +69,21 @@ class NoiseModel:
         return cls(learner.fit(training.withColumn("features", array_to_vector("features"))))
 
     @classmethod
-    def load(cls, folder: str) -> "NoiseModel":
+    def load(cls, spark: SparkSession, folder: str) -> "NoiseModel":
         """The model that was saved in ``folder``."""
-        return cls(LogisticRegressionModel.load(f"{folder}/noise_model"))
+        version = require_version(spark, f"{folder}/{_NAME}")
+        return cls(LogisticRegressionModel.read().session(spark).load(version["path"]))
 
-    def save(self, folder: str) -> None:
-        """Store the model in ``folder``, which must not hold one yet."""
-        self.regression.save(f"{folder}/noise_model")
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in ``folder``, in the place of an earlier one."""
+        publish(spark, folder, _NAME, self.regression.write().session(spark).save)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by ``score``, from 0 to 1, and the prediction ``is_noise``."""
         kept = [name for name in rows.columns if name not in ("features", "is_noise")]
         scored = self.regression.transform(rows.withColumn("features", array_to_vector("features")))
-        scored = scored.select(*kept, vector_to_array("probability")[1].alias("score"))
-        return scored.withColumn("is_noise", F.expr("score >= 0.5"))
+        score = F.bround(vector_to_array("probability")[1], _SCORE_DIGITS)
+        return scored.select(*kept, score.alias("score")).selectExpr("*", "score >= .5 AS is_noise")
 
 
 def train_and_score(
@@ -87,8 +94,8 @@ def train_and_score(
     Labels for which the SQL condition ``held_out`` is true play no part in any score. ``split``
     tells the points apart: ``test``, ``train`` or ``unlabelled``.
     """
-    features = density_features(points, d)
+    spark, features = points.sparkSession, density_features(points, d)
     labels = materialize_sized(labels.selectExpr("*", f"if({held_out}, 'test', 'train') AS split"))
     rows = sized_join(features, labels, ["point_id"], "left").fillna({"split": "unlabelled"})
-    NoiseModel.fit(rows.where("split = 'train'")).save(folder)
-    return NoiseModel.load(folder).score(rows)
+    NoiseModel.fit(rows.where("split = 'train'")).save(spark, folder)
+    return NoiseModel.load(spark, folder).score(rows)

@@ -9,10 +9,9 @@ from pointsieve.operators.joins import sized_join
 from pointsieve.operators.ordering import exact_percentile
 from pointsieve.operators.traversal import farthest_first
 from pointsieve.scratch import Sized, materialize
-from pointsieve.sources.results import write_result
+from pointsieve.sources.results import read_result, write_result
 
 _NAME = "novelty_model"
-_SCHEMA = "center_rank int, point_id long, x double, y double, reach double"
 
 
 @dataclass(frozen=True)
@@ -32,7 +31,7 @@ class NoveltyModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NoveltyModel":
         """The model that was saved in ``folder``."""
-        return cls(spark.read.schema(_SCHEMA).parquet(f"{folder}/{_NAME}"))
+        return cls(read_result(spark, folder, _NAME))
 
     def save(self, folder: str) -> None:
         """Store the model in ``folder``, in the place of an earlier one."""

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from pointsieve.functions.geometry import distance_to, operand
 from pointsieve.functions.vectorized import arrays, row_slices, squared_distances, with_columns
-from pointsieve.limits import INLINE_ROWS
+from pointsieve.limits import BROADCAST_ROWS, INLINE_ROWS
 from pointsieve.operators.joins import sized_join, union_all
 from pointsieve.parameters import require_share
 from pointsieve.scratch import Sized, materialize_observed, materialize_sized
@@ -19,6 +19,11 @@ from pointsieve.scratch import Sized, materialize_observed, materialize_sized
 # Angular width, in radians, of the cells of the first and coarsest summary.
 _COARSEST_STEP = 0.2
 
+_TERMS_PER_TASK = 20_000_000
+
+# Stands in for a sum of 0 in a relative error.
+_TINY = 1e-100
+
 
 def with_each(rows: DataFrame, others: Sized) -> DataFrame:
     """Repeat every row once for each of ``others``, for results that are a full table by nature.
@@ -65,7 +70,7 @@ def total_distance(targets: DataFrame, points: DataFrame) -> DataFrame:
 def estimate_total_distance(targets: DataFrame, points: DataFrame, tolerance: float) -> DataFrame:
     """Add ``total_dist`` to any number of targets, each within a relative ``tolerance``."""
     summary = RadialSummary(points.selectExpr("x", "y", "0 AS whole"), "whole")
-    estimated = summary.total_distances(targets, tolerance)
+    estimated = summary.total_distances(materialize_sized(targets), tolerance)
     return estimated.selectExpr(*targets.columns, "coalesce(get(totals, 0), 0D) AS total_dist")
 
 
@@ -104,46 +109,69 @@ class RadialSummary:
             .drop("ring", "sector")
         )
 
-    def total_distances(self, targets: DataFrame, tolerance: float) -> DataFrame:
-        """Add ``totals``: each target's summed distance to every group, in group order.
+    def total_distances(self, targets: Sized, tolerance: float) -> DataFrame:
+        """Add ``totals``: each distinct target's summed distance to every group, in group order.
 
         The mean distance to a cell lies between the distance R to its centroid and
         ``sqrt(R*R + variance)``. That proves for each target whether a coarse summary was good
         enough; only the others go on to a finer one.
         """
         require_share("tolerance", tolerance)
+        is_unproven = f"error > {operand(tolerance)}"
         proven, step = [], _COARSEST_STEP
         while True:
+            cells = materialize_sized(self.cells(step).withColumnRenamed(self._group, "_group"))
+            can_broadcast = cells.rows <= BROADCAST_ROWS.of(cells.frame)
+            estimate = _estimate_by_broadcast if can_broadcast else _estimate_by_join
             estimated, found = materialize_observed(
-                self._estimate(targets, step), unproven=f"count_if(error > {operand(tolerance)})"
+                estimate(targets, cells), unproven=f"count_if({is_unproven})"
             )
             if not found["unproven"] or step <= tolerance:
                 return union_all([*proven, estimated]).drop("error")
-            proven.append(estimated.where(f"error <= {operand(tolerance)}"))
-            targets = estimated.where(f"error > {operand(tolerance)}").drop("totals", "error")
+            proven.append(estimated.where(f"NOT {is_unproven}"))
+            targets = Sized(estimated.where(is_unproven).drop("totals", "error"), found["unproven"])
             step = max(step / 3, tolerance)
 
-    def _estimate(self, targets: DataFrame, step: float) -> DataFrame:
-        spark = targets.sparkSession
-        group, *fields = arrays(
-            self.cells(step).toArrow(), self._group, "x", "y", "weight", "variance"
-        )
-        cells = np.array(fields, dtype=float)
-        summaries = spark.sparkContext.broadcast([cells[:, group == g] for g in np.unique(group)])
-
-        def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_bracket_sums(batch, summaries.value) for batch in batches)
 
-        added = StructType.fromDDL("totals array<double>, error double")
-        # The work per row is large, so the size of the rows is no guide to the number of tasks.
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return targets.repartition(tasks, *targets.columns).mapInArrow(
-            estimate, StructType([*targets.schema, *added])
+def _estimate_by_broadcast(targets: Sized, cells: Sized) -> DataFrame:
+    """Add the midpoints of the bounds as ``totals``, and their largest relative ``error``."""
+    frame, spark = targets.frame, targets.frame.sparkSession
+    group, *fields = arrays(cells.frame.toArrow(), "_group", "x", "y", "weight", "variance")
+    fields = np.array(fields, dtype=float)
+    summaries = spark.sparkContext.broadcast([fields[:, group == g] for g in np.unique(group)])
+
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_bracket_sums(batch, summaries.value) for batch in batches)
+
+    # Rows are small but costly, so the number of tasks follows the work rather than the bytes.
+    most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(1 + targets.rows * cells.rows // _TERMS_PER_TASK, most_tasks)
+    added = StructType.fromDDL("totals array<double>, error double")
+    spread = frame.repartition(tasks, *frame.columns)
+    return spread.mapInArrow(estimate, StructType([*frame.schema, *added]))
+
+
+def _estimate_by_join(targets: Sized, cells: Sized) -> DataFrame:
+    """``_estimate_by_broadcast`` for a summary that is too large to send to every task."""
+    columns = targets.frame.columns
+    named = cells.frame.selectExpr("struct(*) AS cell")
+    return (
+        with_each(targets.frame, Sized(named, cells.rows))
+        .selectExpr("*", f"{distance_to('cell.x', 'cell.y')} AS dist")
+        .groupBy(*columns, "cell._group")
+        .agg(
+            F.expr("sum(cell.weight * dist) AS low"),
+            F.expr("sum(cell.weight * sqrt(dist * dist + cell.variance)) AS high"),
+        )
+        .groupBy(*columns)
+        .agg(
+            F.expr("sort_array(collect_list((_group, (low + high) / 2 AS total))).total AS totals"),
+            F.expr(f"max((high - low) / 2 / greatest(low, {operand(_TINY)})) AS error"),
         )
+    )
 
 
 def _bracket_sums(targets: pa.RecordBatch, summaries: list[np.ndarray]) -> pa.RecordBatch:
-    """Add the midpoints of the bounds on each sum, and the largest relative error possible."""
     x, y = arrays(targets, "x", "y")
     low, high = np.zeros((2, len(x), len(summaries)))
     for group, summary in enumerate(summaries):
@@ -152,7 +180,7 @@ def _bracket_sums(targets: pa.RecordBatch, summaries: list[np.ndarray]) -> pa.Re
             squared = squared_distances(x[rows, None], y[rows, None], cell_x, cell_y)
             low[rows, group] = np.einsum("ij,j->i", np.sqrt(squared), weight)
             high[rows, group] = np.einsum("ij,j->i", np.sqrt(squared + variance), weight)
-    error = (high - low) / 2 / np.maximum(low, 1e-100)
+    error = (high - low) / 2 / np.maximum(low, _TINY)
     offsets = np.arange(len(x) + 1, dtype=np.int32) * len(summaries)
     totals = pa.ListArray.from_arrays(offsets, ((low + high) / 2).ravel())
     return with_columns(targets, totals=totals, error=error.max(axis=1, initial=0.0))

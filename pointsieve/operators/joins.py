@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pointsieve.limits import BROADCAST_ROWS, GROUP_ROWS, INLINE_ROWS
-from pointsieve.scratch import Sized, materialize_sized
+from pointsieve.scratch import Sized, materialize_observed
 
-# At most this many keys are salted, heaviest first, which bounds the broadcast list of them.
-# Any other key then holds no more than one part in this many of the rows.
+# Only keys that hold one part in this many of the rows are salted, which bounds the broadcast
+# list of them. Lighter keys are too small a share of the work to hold it up.
 _MOST_HOT_KEYS = 100_000
 
 # Key sizes are estimated from about this many rows per full group. The estimate only decides
@@ -94,7 +94,7 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Sized:
         return f"least(greatest({needed}, 1L), {most_slices}L)"
 
     witnesses = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
-    return materialize_sized(
+    large, found = materialize_observed(
         witnesses.sample(fraction=fraction, seed=0)
         .groupBy(*keys)
         .agg(
@@ -102,11 +102,11 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Sized:
             F.expr(f"{slices('is_left')} AS _left_slices"),
             F.expr(f"{slices('NOT is_left')} AS _right_slices"),
         )
-        .where("_left_slices > 1 OR _right_slices > 1")
-        .orderBy(F.desc("witnesses"))
-        .limit(_MOST_HOT_KEYS)
-        .drop("witnesses")
+        .where("_left_slices > 1 OR _right_slices > 1"),
+        total="coalesce(sum(witnesses), 0)",
     )
+    hot = large.where(f"witnesses * {_MOST_HOT_KEYS} >= {found['total']}").drop("witnesses")
+    return Sized(hot, min(found["rows"], _MOST_HOT_KEYS))
 
 
 def _join(

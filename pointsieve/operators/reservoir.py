@@ -40,16 +40,21 @@ def reservoir_sample(items: DataFrame, size: int, seed: int, by: Sequence[str] =
     return lowest_draws(with_draws(items, seed), size, by)
 
 
-def reservoir_of_arrivals(arrivals: DataFrame, size: int, seed: int) -> DataFrame:
-    """``reservoir_sample`` of raw arrivals, without a shuffle of them all to remove replays.
+def contenders(drawn: DataFrame, size: int) -> DataFrame:
+    """Of drawn rows that may repeat, those that could be sampled. Needs no shuffle of them all.
 
-    If the few lowest draws include ``size`` different ones, no higher draw can be sampled. If
+    If the few lowest draws include ``size`` different ones, no higher draw has a chance. If
     replays crowd them out, all rows stay in.
     """
-    drawn = with_draws(arrivals.where("item IS NOT NULL").select("seq", "item"), seed)
     lowest = drawn.select("draw").orderBy("draw").limit(4 * size).distinct()
     cutoff = lowest.selectExpr(f"if(count(*) >= {size}, max(draw), 1D)").scalar()
-    return lowest_draws(drawn.where(F.col("draw") <= cutoff).distinct(), size)
+    return drawn.where(F.col("draw") <= cutoff)
+
+
+def reservoir_of_arrivals(arrivals: DataFrame, size: int, seed: int) -> DataFrame:
+    """``reservoir_sample`` of raw arrivals; replays are only removed among the contenders."""
+    drawn = with_draws(arrivals.where("item IS NOT NULL").select("seq", "item"), seed)
+    return lowest_draws(contenders(drawn, size).distinct(), size)
 
 
 def reservoir_frequent_items(sample: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pointsieve.operators.assignment import nearest_center
 from pointsieve.operators.distance_sums import RadialSummary
 from pointsieve.parameters import require_share
-from pointsieve.scratch import materialize
+from pointsieve.scratch import materialize, materialize_sized
 
 
 def cluster_silhouette(points: DataFrame, centers: DataFrame, tolerance: float) -> DataFrame:
@@ -22,9 +22,9 @@ def cluster_silhouette(points: DataFrame, centers: DataFrame, tolerance: float)
     require_share("tolerance", tolerance)
     members = materialize(nearest_center(points, centers).select("center_rank", "x", "y"))
     summary = RadialSummary(members, "center_rank")
-    cells = materialize(summary.cells(0.4 * tolerance).drop("variance"))
+    cells = materialize_sized(summary.cells(0.4 * tolerance).drop("variance"))
     sizes = (
-        cells.groupBy("center_rank")
+        cells.frame.groupBy("center_rank")
         .agg(F.expr("sum(weight) AS size"))
         .selectExpr("sort_array(collect_list(struct(center_rank AS label, size)))")
     )

@@ -9,6 +9,7 @@ from pointsieve.scratch import fresh_folder
 from pointsieve.sources.replay import replay_as_stream
 from pointsieve.sources.tables import load_items, load_points, load_sites, read_table
 from pointsieve.streaming import frequency, points, sampling, sequence
+from pointsieve.streaming.runner import StreamOptions
 
 
 def ingest_item_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,13 +47,14 @@ def stream_stop_at_n(spark: SparkSession, folder: str) -> DataFrame:
 def stream_item_counts(spark: SparkSession, folder: str) -> DataFrame:
     """A running exact histogram."""
     arrivals = _replay(spark, folder, "item_arrivals", "seq", "item")
-    return frequency.stream_item_counts(arrivals, fresh_folder(spark, "histogram"))
+    return frequency.stream_item_counts(arrivals, fresh_folder(spark, "histogram"), _options(spark))
 
 
 def stream_window_frequent_items(spark: SparkSession, folder: str) -> DataFrame:
     """The frequent items of every hour, corrected as late rows arrive."""
     arrivals = _replay(spark, folder, "item_arrivals", "seq", "sent_at", "item")
-    return frequency.stream_hourly_frequent_items(arrivals, fresh_folder(spark, "hours"), GOAL.phi)
+    state = fresh_folder(spark, "hours")
+    return frequency.stream_hourly_frequent_items(arrivals, state, GOAL.phi, _options(spark))
 
 
 def stream_reservoir(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,25 +81,26 @@ def frequent_items_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_grid_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of the feed's grid that hold sure or possible outliers."""
-    return points.stream_grid_outliers(_feed(spark, folder), fresh_folder(spark, "feed-grid"), D, M)
+    feed, state = _feed(spark, folder), fresh_folder(spark, "feed-grid")
+    return points.stream_grid_outliers(feed, state, D, M, _options(spark))
 
 
 def stream_score_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each arrival that is an outlier against the stored points."""
     stored, state = load_points(spark, folder), fresh_folder(spark, "alerts")
-    return points.stream_score_arrivals(_feed(spark, folder), state, stored, D, M)
+    return points.stream_score_arrivals(_feed(spark, folder), state, stored, D, M, _options(spark))
 
 
 def stream_window_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The arrivals that were outliers among those of the preceding 24 hours."""
     feed, state = _feed(spark, folder, "seen_at"), fresh_folder(spark, "recent-outliers")
-    return points.stream_window_outliers(feed, state, D, M, RECENT)
+    return points.stream_window_outliers(feed, state, D, M, RECENT, _options(spark))
 
 
 def stream_center_radius(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's load and radius per day."""
     feed, state = _feed(spark, folder, "seen_at"), fresh_folder(spark, "coverage")
-    return points.stream_center_radius(feed, state, load_sites(spark, folder))
+    return points.stream_center_radius(feed, state, load_sites(spark, folder), _options(spark))
 
 
 def stream_kcenter(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,6 +108,11 @@ def stream_kcenter(spark: SparkSession, folder: str) -> DataFrame:
     return points.stream_kcenter(_feed(spark, folder), fresh_folder(spark, "feed-cover"), FINE_K)
 
 
+def _options(spark: SparkSession) -> StreamOptions:
+    """One state partition per core, since the state does not have to outlast this cluster."""
+    return StreamOptions(partitions=spark.sparkContext.defaultParallelism)
+
+
 def _feed(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return _replay(spark, folder, "point_feed", "arrival_id", "x", "y", *columns)
 

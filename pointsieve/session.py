@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Checkpoints are dropped as soon as no DataFrame uses them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Rows are tiny and the work per row is not, so small shuffles should still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Batches and iterations run the same stages again; keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -19,7 +19,8 @@ def write_in_order(
     files to read per trigger to get about ``batches`` batches; that number grows with the log.
     """
     require_count("batches", batches, at_least=1)
-    files_per_batch = max(1, log.rdd.getNumPartitions())
+    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files_per_batch = min(max(1, log.rdd.getNumPartitions()), tasks)
     # The second key lets a great many copies of one row spread over neighbouring files.
     ranges = (
         log.withColumn("_split", F.spark_partition_id())

@@ -1,14 +1,28 @@
-"""Writing a job's results into its output folder."""
+"""The results that jobs leave in their output folder.
 
-from pyspark.sql import DataFrame
+A result lives in ``<output>/<name>``. Every run writes a new version there and, once that is
+complete, records it as the current one. Readers therefore see the old result or the new one and
+never a mix, a failed run changes nothing, and no job ever deletes what it finds in its output
+folder. Superseded versions can be cleared out at leisure.
+"""
+
+import json
+import uuid
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pointsieve.parameters import require_choice
+from pointsieve.sources.files import Folder
 
 # What each format needs for every value, blank and multi-line text included, to be read back.
 _TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _FORMAT_OPTIONS = {
     "parquet": {},
     "orc": {},
+    "text": {},
     "json": _TIMESTAMPS,
     "csv": {
         **_TIMESTAMPS,
@@ -22,13 +36,53 @@ _FORMAT_OPTIONS = {
 
 
 def write_result(result: DataFrame, output: str, name: str, format: str = "parquet") -> DataFrame:
-    """Store ``result`` as ``<output>/<name>`` and return the stored table.
-
-    It takes the place of an earlier result of that name. Nothing else in ``output`` is touched.
-    """
+    """Store ``result`` as ``<output>/<name>``, replacing an earlier one; return it as stored."""
     require_choice("format", format, *_FORMAT_OPTIONS)
+    spark = result.sparkSession
+    writer = result.write.format(format).options(**_FORMAT_OPTIONS[format])
+    version = publish(spark, output, name, writer.save, format=format, schema=result.schema.json())
+    return _load(spark, version)
+
+
+def read_result(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """The result that was last stored as ``<output>/<name>``."""
+    return _load(spark, require_version(spark, f"{output}/{name}"))
+
+
+def publish(
+    spark: SparkSession, output: str, name: str, write: Callable[[str], None], **notes: str
+) -> dict[str, Any]:
+    """Have ``write`` fill a new folder, then make that the current version of a result."""
     if not output or not name.isidentifier():
         raise ValueError(f"need an output folder and a plain name, got {output!r} and {name!r}")
-    path, options = f"{output}/{name}", _FORMAT_OPTIONS[format]
-    result.write.save(path, format, mode="overwrite", **options)
-    return result.sparkSession.read.load(path, format, result.schema, **options)
+    path = f"{output}/{name}"
+    number = (current_version(spark, path) or {"number": 0})["number"] + 1
+    record = {"number": number, "folder": f"v{number}-{uuid.uuid4().hex[:8]}", **notes}
+    write(f"{path}/{record['folder']}")
+    _versions(spark, path).publish_text(f"{number:012d}.json", json.dumps(record))
+    return {**record, "path": f"{path}/{record['folder']}"}
+
+
+def current_version(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """The ``path`` and notes of a result's current version, or None if there is no result there."""
+    versions = _versions(spark, path)
+    if not (names := versions.names()):
+        return None
+    record = json.loads(versions.read_text(names[-1]))
+    return {**record, "path": f"{path}/{record['folder']}"}
+
+
+def require_version(spark: SparkSession, path: str) -> dict[str, Any]:
+    """``current_version`` of a result that has to exist."""
+    if version := current_version(spark, path):
+        return version
+    raise FileNotFoundError(f"no result has been stored in {path}")
+
+
+def _versions(spark: SparkSession, path: str) -> Folder:
+    return Folder(spark, f"{path}/_versions")
+
+
+def _load(spark: SparkSession, version: dict[str, Any]) -> DataFrame:
+    schema, format = StructType.fromJson(json.loads(version["schema"])), version["format"]
+    return spark.read.load(version["path"], format, schema, **_FORMAT_OPTIONS[format])

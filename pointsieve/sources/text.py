@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pointsieve.operators.lines import parse_items, parse_points
 from pointsieve.operators.ordering import number_runs
 from pointsieve.parameters import require_choice
+from pointsieve.sources.results import current_version, write_result
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line``s of a file, folder or glob, each with the file ``split`` that it lies in."""
+    """The ``line``s of a file, folder, glob or export, each with the file ``split`` it lies in."""
     if not path:
         raise ValueError("a path is required")
+    export = current_version(spark, path)
     try:
-        text = spark.read.text(path)
+        text = spark.read.text(export["path"] if export else path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"no such file or folder: {path}") from error
@@ -39,15 +41,15 @@ def read_points(spark: SparkSession, path: str, on_bad: str = "fail") -> DataFra
     return line_points(read_line_table(spark, path), on_bad)
 
 
-def write_points(points: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``x,y,point_id`` lines, with enough digits to read back the very same doubles."""
-    points.selectExpr("concat_ws(',', x, y, point_id)").write.mode(mode).text(path)
+def export_points(points: DataFrame, output: str, name: str) -> DataFrame:
+    """Store points as the result ``<output>/<name>``, in ``x,y,point_id`` lines.
 
-
-def read_written_points(spark: SparkSession, path: str) -> DataFrame:
-    """Read back the files of ``write_points``, with the ids in their third field."""
-    lines = read_lines(spark, path)
-    return parse_points(lines.selectExpr("bigint(split_part(line, ',', 3)) AS point_id", "line"))
+    That path is valid input for ``read_points``. The lines have enough digits to give back the
+    very same doubles; returns the points as read from them.
+    """
+    lines = points.selectExpr("concat_ws(',', x, y, point_id) AS line")
+    stored = write_result(lines, output, name, "text")
+    return parse_points(stored.selectExpr("bigint(split_part(line, ',', 3)) AS point_id", "line"))
 
 
 def read_item_stream(

@@ -19,7 +19,7 @@ from pointsieve.scratch import Sized, materialize_observed
 from pointsieve.sources.results import write_result
 from pointsieve.sources.state import JobState, Table
 from pointsieve.sources.text import read_item_stream
-from pointsieve.streaming.runner import StreamOptions, run_stream, without_replays
+from pointsieve.streaming.runner import StreamOptions, run_stream, side_by_side, without_replays
 from pointsieve.streaming.sampling import (
     RESERVOIR_TABLE,
     STICKY_TABLE,
@@ -99,9 +99,12 @@ def stream_frequent_items(
 
     def absorb(batch: ItemBatch) -> None:
         chance = stream_rate(goal, n) if rate == "global" else batch_rate(goal, batch.n_offered)
-        state.append("histogram", item_counts(batch.items))
-        update_reservoir(state, batch.items, goal.reservoir_size, seed)
-        update_sticky(state, batch.items, chance, seed)
+        side_by_side(
+            batch.items.sparkSession,
+            lambda: state.append("histogram", item_counts(batch.items)),
+            lambda: update_reservoir(state, batch.items, goal.reservoir_size, seed),
+            lambda: update_sticky(state, batch.items, chance, seed),
+        )
 
     run_in_order(stream, state, absorb, options, n)
     return Summaries(goal, stream_length(state), **{name: state.read(name) for name in tables})

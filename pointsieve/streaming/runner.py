@@ -4,9 +4,11 @@ import math
 import threading
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from pointsieve.sources.state import JobState
@@ -21,6 +23,7 @@ _STATE_STORE_DEFAULTS = {
 }
 
 _POLL_SECONDS = 0.05
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -30,11 +33,13 @@ class StreamOptions:
     ``interval``, such as ``"10 seconds"``, makes it keep waiting for more. ``timeout`` ends it
     after that many seconds. ``replay_horizon`` is a promise that no row arrives more than that many
     ``batch_id``s behind the newest; it lets jobs that accept any order forget older keys.
+    ``partitions`` replaces the session's shuffle partitions; each costs a little in every batch.
     """
 
     interval: str | None = None
     timeout: float | None = None
     replay_horizon: int | None = None
+    partitions: int | None = None
 
 
 def without_replays(
@@ -84,7 +89,7 @@ def run_stream(
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
-    with _state_store_defaults(stream.sparkSession):
+    with _query_settings(stream.sparkSession, options):
         query = writer.option("checkpointLocation", f"{state.path}/checkpoint").start()
 
     deadline = time.monotonic() + (math.inf if options.timeout is None else options.timeout)
@@ -98,14 +103,30 @@ def run_stream(
         busy.acquire()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps of a batch as concurrent Spark jobs, and wait for all of them."""
+    # Each thread gets its own copy of the query's job properties, so stopping it cancels them all.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for running in [pool.submit(target) for target in targets]:
+            running.result()
+
+
 @contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+def _query_settings(spark: SparkSession, options: StreamOptions) -> Iterator[None]:
     """A query copies the settings when it starts, so the session is left as it was."""
-    unset = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _STARTING:
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_STORE_DEFAULTS.items()}
+        if options.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(options.partitions)
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pointsieve.functions.geometry import operand
-from pointsieve.operators.reservoir import lowest_draws, with_draws
+from pointsieve.operators.reservoir import contenders, lowest_draws, with_draws
 from pointsieve.operators.sticky import STICKY_SCHEMA, extend_sticky_table, stream_rate
 from pointsieve.parameters import FrequencyGoal, require_count
 from pointsieve.scratch import observed
@@ -49,10 +49,12 @@ def stream_sticky(
 
 
 def update_reservoir(state: JobState, items: DataFrame, size: int, seed: int) -> None:
-    """Offer a batch to the stored reservoir. Once it is full, few rows get past the filter."""
-    entrants = with_draws(items.select("seq", "item"), seed).where(
-        f"draw <= {operand(state.facts.get('highest_draw', 1.0))}"
-    )
+    """Offer a batch to the stored reservoir. Only the few rows that could get in are shuffled."""
+    drawn = with_draws(items.select("seq", "item"), seed)
+    if "highest_draw" in state.facts:
+        entrants = drawn.where(f"draw <= {operand(state.facts['highest_draw'])}")
+    else:
+        entrants = contenders(drawn, size)
     contest = state.read("reservoir").drop("slot").union(entrants).distinct()
     sample, observation = observed(lowest_draws(contest, size), highest_draw="max(draw)")
     state.replace("reservoir", sample)

@@ -14,6 +14,7 @@ from pointsieve.jobs.outliers import export_inliers_job, grid_outlier_job, outli
 from pointsieve.jobs.upkeep import StoredGrid, StoredHistogram, StoredOutliers
 from pointsieve.models.noise import train_and_score
 from pointsieve.operators.grid import cell_counts
+from pointsieve.sources.results import read_result
 from tests.support import column_of, distance_matrix, make_frame, make_items, make_points, rows_of
 from tests.test_outliers import MIXED, UNIT_CELL_D
 
@@ -29,7 +30,7 @@ def point_file(tmp_path):
 def test_outlier_job_writes_its_report_and_logs_its_times(spark, point_file, folder, caplog):
     caplog.set_level(logging.INFO, "pointsieve")
     outlier_job(spark, point_file, UNIT_CELL_D, 3, 2, 4, folder, on_bad="drop")
-    assert rows_of(spark.read.parquet(f"{folder}/report")) == [
+    assert rows_of(read_result(spark, folder, "report")) == [
         ("cell", 1, 1, None, None, -21, 7),
         ("cell", 2, 1, None, None, -3, -3),
         ("outlier", 1, 0, -20.5, 7.25, None, None),
@@ -57,13 +58,13 @@ def test_outlier_jobs_refuse_bad_input(spark, point_file, folder, job):
 def test_kcenter_job_reads_text_files(spark, point_file, folder):
     report = kcenter_outlier_job(spark, point_file, 3, 3, 2, folder, on_bad="drop")
     assert rows_of(report) == [(9, math.sqrt(18), 3, 2)]
-    centers = spark.read.parquet(f"{folder}/centers")
+    centers = read_result(spark, folder, "centers")
     assert column_of(centers, "point_id", "center_rank") == [1, 9, 7]
 
 
 def test_cluster_job_stores_every_assignment(spark, folder):
     cluster_job(make_points(spark, MIXED), 3, 2, folder)
-    assignments = spark.read.parquet(f"{folder}/assignments")
+    assignments = read_result(spark, folder, "assignments")
     assert column_of(assignments, "center_rank", "point_id") == [1, 1, 1, 1, 1, 1, 3, 3, 2]
 
 
@@ -77,7 +78,7 @@ def test_an_export_replaces_the_last_and_feeds_the_other_jobs(spark, folder):
 def test_peeling_job_stores_the_core(spark, folder):
     removed = peeling_job(make_points(spark, MIXED), UNIT_CELL_D, 3, folder)
     assert column_of(removed, "point_id") == [6, 7, 8, 9]
-    assert column_of(spark.read.parquet(f"{folder}/core"), "point_id") == [1, 2, 3, 4, 5]
+    assert column_of(read_result(spark, folder, "core"), "point_id") == [1, 2, 3, 4, 5]
 
 
 def test_loading_a_file_again_adds_nothing(spark, folder):
@@ -140,12 +141,12 @@ def test_rebuilding_a_day_leaves_the_others(spark, folder):
 def test_held_out_labels_affect_no_score(spark, folder):
     points = make_points(spark, MIXED)
 
-    def scores(name: str, held_out_label: bool):
+    def scores(held_out_label: bool):
         labels = make_frame(spark, point_id=[1, 2, 5], is_noise=[False, False, held_out_label])
-        scored = train_and_score(points, labels, UNIT_CELL_D, "point_id = 5", f"{folder}/{name}")
+        scored = train_and_score(points, labels, UNIT_CELL_D, "point_id = 5", folder)
         return column_of(scored, "score", "point_id")
 
-    assert scores("one", True) == pytest.approx(scores("other", False), abs=1e-12)
+    assert scores(True) == pytest.approx(scores(False), abs=1e-12)
 
 
 def run_command(spark, command: str):
@@ -164,4 +165,4 @@ def test_command_line_finds_frequent_items_in_files(spark, tmp_path, folder):
     goal = "-n 10 --phi 0.4 --eps 0.3 --delta 0.9"
     report = run_command(spark, f"frequent-items --path {tmp_path}/inbox {goal} --output {folder}")
     assert [(row.item, row.true_cnt) for row in report if row.method == "exact"] == [(1, 4), (2, 4)]
-    assert column_of(spark.read.parquet(f"{folder}/summary"), "n_items") == [10] * 3
+    assert column_of(read_result(spark, folder, "summary"), "n_items") == [10] * 3

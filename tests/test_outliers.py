@@ -106,10 +106,10 @@ def test_too_few_points_have_no_calibrated_distance(spark):
     assert rows_of(calibrated) == [(4, None, None)]
 
 
-def test_estimated_sums_are_refined_until_they_meet_a_strict_tolerance(spark):
+def test_estimated_sums_are_refined_until_they_meet_a_strict_tolerance(either_spark):
     rng = np.random.default_rng(3)
     positions = np.concatenate([rng.normal(-50, 3, (400, 2)), rng.normal(50, 3, (400, 2))])
-    points = make_points(spark, positions)
+    points = make_points(either_spark, positions)
     estimated = distance_sums.estimate_total_distance(points, points, tolerance=1e-4)
     exact = distance_matrix(positions).sum(axis=1)
     assert column_of(estimated, "total_dist", "point_id") == pytest.approx(exact, rel=1e-4)

@@ -10,7 +10,7 @@ from pointsieve.operators.frequency import add_item_counts
 from pointsieve.sources import state as state_module
 from pointsieve.sources import text
 from pointsieve.sources.replay import split_into_loads
-from pointsieve.sources.results import write_result
+from pointsieve.sources.results import read_result, write_result
 from pointsieve.sources.state import JobState, Table
 from tests.support import column_of, make_frame, make_points, rows_of
 
@@ -59,8 +59,7 @@ def test_point_ids_follow_file_order_however_files_are_split(spark, tmp_path):
 
 def test_written_points_read_back_as_the_same_doubles(spark, folder):
     points = make_points(spark, [(0.1 + 0.2, -0.0), (5e-324, 1e9), (2e-3, 1 / 3)])
-    text.write_points(points, folder)
-    assert repr(rows_of(text.read_written_points(spark, folder))) == repr(rows_of(points))
+    assert repr(rows_of(text.export_points(points, folder, "copy"))) == repr(rows_of(points))
 
 
 def test_a_socket_gives_the_same_kind_of_stream_as_files(spark):
@@ -70,15 +69,26 @@ def test_a_socket_gives_the_same_kind_of_stream_as_files(spark):
 
 
 @pytest.mark.parametrize("format", ["parquet", "orc", "json", "csv"])
-def test_a_result_replaces_the_last_and_reads_back_unchanged(spark, tmp_path, format):
-    (tmp_path / "notes.txt").write_text("not the job's")
-    write_result(spark.range(3), str(tmp_path), "result", format)
+def test_a_result_replaces_the_last_and_reads_back_unchanged(spark, folder, format):
+    write_result(spark.range(3), folder, "result", format)
     result = make_frame(
         spark, id=[1, 2, 3, 4], text=[None, "", ' a,"b"\nc ', "\\"], x=[0.1, None, 1e-300, -2.0]
     ).selectExpr("*", "TIMESTAMP_NTZ '2025-03-09 02:30:00.000001' AS seen_at")
-    stored = rows_of(write_result(result, str(tmp_path), "result", format))
+    write_result(result, folder, "result", format)
+    stored = rows_of(read_result(spark, folder, "result"))
     assert stored == rows_of(result) and stored[0][3] == datetime(2025, 3, 9, 2, 30, 0, 1)
-    assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_failed_write_leaves_the_last_result_and_nothing_is_deleted(spark, folder):
+    with pytest.raises(FileNotFoundError):
+        read_result(spark, folder, "result")
+    write_result(spark.range(2), folder, "result")
+    notes = Path(folder, "result", "notes.txt")
+    notes.write_text("left here by someone else")
+    with pytest.raises(Exception, match="broken"):
+        write_result(spark.range(2).selectExpr("string(raise_error('broken'))"), folder, "result")
+    assert rows_of(read_result(spark, folder, "result")) == [(0,), (1,)]
+    assert rows_of(write_result(spark.range(1), folder, "result")) == [(0,)] and notes.exists()
 
 
 def test_loads_hold_every_row_once(spark):
