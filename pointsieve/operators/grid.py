@@ -13,6 +13,7 @@ it, and nothing outside the 7x7 block is. Cell sizes alone therefore settle most
 
 import math
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ STATUSES = ("sure", "uncertain", "inlier")
 CLIQUE_SCALE = 1.999
 
 # Neighbourhoods are summed in tiles of 2**_TILE_BITS cells a side.
-_TILE_BITS = 4
+_TILE_BITS = 6
 
 
 def assign_cells(points: DataFrame, d: Operand) -> DataFrame:
@@ -60,31 +61,31 @@ def cell_neighborhoods(
 ) -> DataFrame:
     """Add ``n3`` and ``n7``: the points in the 3x3 and 7x7 blocks about each cell.
 
-    Each cell is sent to the tiles that it lies in or within three cells of, fewer than two on
-    average. A tile with its margin has at most 22 x 22 cells whatever the data, and all sums are
-    finished inside it, so this takes one shuffle and has no hot keys. With ``prefixes``, each
-    column ``<prefix>size`` gets a ``<prefix>n3`` and ``<prefix>n7`` of its own.
+    A block sum is a sum along j of sums along i: a grouping, then a window. Both run inside tiles
+    of 64 x 64 cells with a margin of three, so there is a single shuffle, of 1.2 rows per cell,
+    and no key can be hot. With ``prefixes``, each column ``<prefix>size`` gets a ``<prefix>n3``
+    and ``<prefix>n7`` of its own.
     """
-    tile, own = [*by, "tile_i", "tile_j"], [*CELL, *(f"{prefix}size" for prefix in prefixes)]
+    tile = [*by, "tile_i", "tile_j"]
     for index, name in zip(CELL, ("tile_i", "tile_j")):
         span = f"sequence(({index} - 3) >> {_TILE_BITS}, ({index} + 3) >> {_TILE_BITS})"
         cells = cells.selectExpr("*", f"explode({span}) AS {name}")
-    is_adjacent = "abs(near_cell_i - cell_i) <= 1 AND abs(near_cell_j - cell_j) <= 1"
-    sums = [
-        F.expr(f"sum(if({condition}, near_{prefix}size, 0)) AS {prefix}{name}")
-        for prefix in prefixes
-        for name, condition in (("n3", is_adjacent), ("n7", "true"))
-    ]
+
+    along_i, along_j = [], []
+    line = f"PARTITION BY cell_i, {', '.join(tile)} ORDER BY cell_j"
+    for prefix, (name, steps) in product(prefixes, {"size": 0, "n3": 1, "n7": 3}.items()):
+        column, frame = prefix + name, f"RANGE BETWEEN {steps} PRECEDING AND {steps} FOLLOWING"
+        along_i.append(F.expr(f"sum(if(abs(di) <= {steps}, {prefix}size, 0)) AS {column}"))
+        along_j.append(f"sum({column}) OVER ({line} {frame}) AS {column}" if steps else column)
     return (
         cells.repartition(*tile)
-        .groupBy(*tile)
-        .agg(F.expr(f"collect_list(struct({', '.join(own)})) AS members"))
-        .selectExpr("*", "inline(members)")
-        .where(f"cell_i >> {_TILE_BITS} = tile_i AND cell_j >> {_TILE_BITS} = tile_j")
-        .selectExpr(*tile, *own, f"inline(members) AS (near_{', near_'.join(own)})")
-        .where("near_cell_i - cell_i BETWEEN -3 AND 3 AND near_cell_j - cell_j BETWEEN -3 AND 3")
-        .groupBy(*tile, *own)
-        .agg(*sums)
+        .selectExpr("*", "explode(sequence(-3, 3)) AS di")
+        .where(f"(cell_i + di) >> {_TILE_BITS} = tile_i")
+        .groupBy(*tile, F.expr("cell_i + di AS cell_i"), "cell_j")
+        .agg(*along_i)
+        .selectExpr(*tile, *CELL, *along_j)
+        .where(f"cell_j >> {_TILE_BITS} = tile_j")
+        .where(" OR ".join(f"{prefix}size > 0" for prefix in prefixes))
         .drop("tile_i", "tile_j")
     )
 

@@ -1,4 +1,4 @@
-"""Finding and counting the points within a distance of other points.
+"""Finding the points within a distance of other points.
 
 The plane is cut into square buckets twice as wide as the distance. A *target* lives in one bucket
 and a *probe* visits the four that its circle can touch, which turns the distance condition into
@@ -12,27 +12,19 @@ from pyspark.sql import functions as F
 
 from pointsieve.functions.geometry import (
     BOX_MARGIN,
-    FARTHEST_IN_BOX,
-    NEAREST_IN_BOX,
     Operand,
     distance_to,
     indices_in_reach,
     operand,
 )
-from pointsieve.limits import GROUP_ROWS
-from pointsieve.operators.joins import salted_join, sized_join, union_all
-from pointsieve.operators.points import locations, spread_to_points
+from pointsieve.operators.joins import sized_join
+from pointsieve.operators.points import locations
 from pointsieve.parameters import require_positive
-from pointsieve.scratch import Sized, materialize, materialize_observed, materialize_sized
+from pointsieve.scratch import Sized, materialize, materialize_sized
 
+# Buckets are a little more than twice the distance wide, so a circle touches at most four.
+_BUCKET_WIDTH = 2.001
 _VISITS_PER_PROBE = 4
-_DISTANCE = distance_to("target_x", "target_y")
-
-# A square is a bucket or a part of one; ``path`` has one letter for each split that led to it.
-_SQUARE = ("bucket", "path")
-
-# A crowded square is split into this many strips along each axis.
-_STRIPS = 4
 
 
 def pairs_within(
@@ -46,10 +38,13 @@ def pairs_within(
     """
     if not isinstance(d, str):
         require_positive("d", d)
-    visits = Sized(_visits(probes.frame, d), _VISITS_PER_PROBE * probes.rows)
+    visits = Sized(visit_buckets(probes.frame, d), _VISITS_PER_PROBE * probes.rows)
+    residents = targets.selectExpr("*", f"{home_bucket(d)} AS bucket").withColumnsRenamed(
+        {"x": "target_x", "y": "target_y"}
+    )
     return (
-        sized_join(_residents(targets, d), visits, ["bucket"], by=by, side_is_even=sparse)
-        .selectExpr("*", f"{_DISTANCE} AS dist")
+        sized_join(residents, visits, ["bucket"], by=by, side_is_even=sparse)
+        .selectExpr("*", f"{distance_to('target_x', 'target_y')} AS dist")
         .where(f"dist <= {operand(d)}")
         .drop("bucket", "target_x", "target_y")
     )
@@ -95,7 +90,7 @@ def count_neighbors_of(
 
     If only a bounded number of probes fits into a bucket, every point is compared with a bounded
     number of probes, so the work is linear however dense ``points`` is. For probes that may be
-    dense themselves, use ``NeighborIndex``.
+    dense themselves, use ``neighbor_index``.
     """
     targets = points.selectExpr(*by, "point_id AS target_id", "x", "y")
     pairs = pairs_within(probes, targets, d, by, sparse=True)
@@ -111,94 +106,15 @@ def per_probe(pairs: DataFrame, probe_columns: Sequence[str], aggregate: str) ->
     )
 
 
-def neighbor_counts(points: DataFrame, d: float) -> DataFrame:
-    """``n_neighbors``, the number of other points within ``d``, for every ``point_id``."""
-    spots = materialize_sized(locations(points))
-    counted = NeighborIndex(spots.frame, d).count_near(spots)
-    return spread_to_points(counted, points).selectExpr("point_id", "n_near - 1 AS n_neighbors")
-
-
-class NeighborIndex:
-    """Counts the points within ``d`` of any position without listing the pairs in dense places.
-
-    Coincident points are one weighted location. A bucket that still holds too many locations is
-    split, again and again, into squares that know their bounding box and weight. A probe adds up
-    the squares inside its circle, skips those outside, and is compared with single locations only
-    in the small squares that the edge of the circle cuts.
-    """
-
-    def __init__(self, spots: DataFrame, d: float) -> None:
-        """Index ``spots``, a stored result of ``locations``."""
-        require_positive("d", d)
-        self._d = d
-        limit = GROUP_ROWS.of(spots)
-        members = _residents(spots.selectExpr("x", "y", "weight AS n_near"), d)
-        self._plain = members
-        self._levels: list[Sized] = []
-        self._leaves: list[DataFrame] = []
-
-        members = members.selectExpr("*", "'' AS path")
-        crowded = materialize_sized(_squares(members, limit).where("crowded"))
-        if crowded.rows:
-            self._plain = sized_join(self._plain, crowded, ["bucket"], "left_anti")
-            self._levels.append(crowded)
-        while crowded.rows:
-            members = materialize(_descend(sized_join(members, crowded, _SQUARE)))
-            squares, found = materialize_observed(_squares(members, limit), hot="count_if(crowded)")
-            crowded = Sized(squares.where("crowded"), found["hot"])
-            self._levels.append(Sized(squares, found["rows"]))
-            self._leaves.append(sized_join(members, crowded, _SQUARE, "left_anti"))
-
-    def count_near(self, probes: Sized) -> DataFrame:
-        """Add ``n_near``, the number of indexed points within ``d``, to probes with an id."""
-        d = operand(self._d)
-        columns = probes.frame.columns
-        visits = _visits(probes.frame, self._d)
-        plain = sized_join(self._plain, Sized(visits, _VISITS_PER_PROBE * probes.rows), ["bucket"])
-        shares = [probes.frame.selectExpr("*", "0L AS n_near"), plain.where(f"{_DISTANCE} <= {d}")]
-
-        visits = visits.selectExpr("*", "'' AS path")
-        leaf_visits = []
-        for squares in self._levels:
-            met = materialize(
-                sized_join(visits, squares, _SQUARE)
-                .where(f"{NEAREST_IN_BOX} <= {d}")
-                .selectExpr(*visits.columns, "total", "crowded", f"{FARTHEST_IN_BOX} > {d} AS cut")
-            )
-            shares.append(met.where("NOT cut").withColumnRenamed("total", "n_near"))
-            leaf_visits.append(met.where("cut AND NOT crowded").select(*visits.columns))
-            visits = (
-                met.where("cut AND crowded")
-                .selectExpr("*", f"explode(sequence(0, {_STRIPS**2 - 1})) AS part")
-                .selectExpr(*columns, "bucket", f"{_extended_path('part')} AS path")
-            )
-        if self._leaves:
-            compared = salted_join(union_all(leaf_visits), union_all(self._leaves), _SQUARE)
-            shares.append(compared.where(f"{_DISTANCE} <= {d}"))
-
-        shares = union_all(share.select(*columns, "n_near") for share in shares)
-        return per_probe(shares, columns, "sum(n_near) AS n_near")
-
-
-def _bucket_width(d: Operand) -> str:
-    return f"({operand(d)} * 2.001D)"
-
+def home_bucket(d: Operand) -> str:
+    """SQL for the bucket that holds ``x`` and ``y``."""
+    width = _times(d, _BUCKET_WIDTH)
+    return _bucket(f"floor(x / {width})", f"floor(y / {width})")
 
-def _bucket(i: str, j: str) -> str:
-    """One sortable key for both indices. Buckets that share a key lie far apart."""
-    return f"shiftleft({i}, 32) ^ {j}"
 
-
-def _residents(targets: DataFrame, d: Operand) -> DataFrame:
-    width = _bucket_width(d)
-    home = _bucket(f"floor(x / {width})", f"floor(y / {width})")
-    return targets.selectExpr("*", f"{home} AS bucket").withColumnsRenamed(
-        {"x": "target_x", "y": "target_y"}
-    )
-
-
-def _visits(probes: DataFrame, d: Operand) -> DataFrame:
-    reach, width = f"({operand(d)} * {operand(BOX_MARGIN)})", _bucket_width(d)
+def visit_buckets(probes: DataFrame, d: Operand) -> DataFrame:
+    """Repeat each probe for every ``bucket`` that its circle can touch."""
+    reach, width = _times(d, BOX_MARGIN), _times(d, _BUCKET_WIDTH)
     return (
         probes.selectExpr("*", f"explode({indices_in_reach('x', reach, width)}) AS _i")
         .selectExpr("*", f"explode({indices_in_reach('y', reach, width)}) AS _j")
@@ -206,28 +122,10 @@ def _visits(probes: DataFrame, d: Operand) -> DataFrame:
     )
 
 
-def _squares(members: DataFrame, limit: int) -> DataFrame:
-    return members.groupBy(*_SQUARE).agg(
-        F.expr(f"count(*) > {limit} AS crowded"),
-        F.expr("sum(n_near) AS total"),
-        *(
-            F.expr(f"{end}(target_{axis}) AS {end}_{axis}")
-            for axis in "xy"
-            for end in ("min", "max")
-        ),
-    )
-
+def _times(d: Operand, factor: float) -> str:
+    return f"({operand(d)} * {operand(factor)})"
 
-def _descend(members: DataFrame) -> DataFrame:
-    """Move the members of crowded squares, joined to their boxes, into the parts of those boxes."""
 
-    def strip(axis: str) -> str:
-        share = f"coalesce(try_divide(target_{axis} - min_{axis}, max_{axis} - min_{axis}), 0D)"
-        return f"least(floor({share} * {_STRIPS}), {_STRIPS - 1})"
-
-    path = _extended_path(f"{strip('x')} * {_STRIPS} + {strip('y')}")
-    return members.selectExpr("target_x", "target_y", "n_near", "bucket", f"{path} AS path")
-
-
-def _extended_path(part: str) -> str:
-    return f"concat(path, char(ascii('a') + {part}))"
+def _bucket(i: str, j: str) -> str:
+    """One sortable key for both indices. Buckets that share a key lie far apart."""
+    return f"shiftleft({i}, 32) ^ {j}"

@@ -222,6 +222,8 @@ def _opening_offers(piece: pa.Table, k: int, shrink: float | None = None) -> pa.
 
 def _challenge(piece: pa.Table, proposal: pa.Table) -> pa.Table:
     """The farthest point in each lane of a piece, before and after each proposed centre."""
+    if not piece.num_rows:
+        return _opening_offers(piece, 0)
     piece = piece.sort_by("point_id")
     # Rows are dealt out to the lanes in order of id; the last one fills any empty places.
     depth = math.ceil(piece.num_rows / _LANES)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointsieve.operators import distance_sums, neighbors
+from pointsieve.operators import distance_sums, neighbor_index, neighbors
 from pointsieve.operators.points import valid_points
 from pointsieve.plans.settings import JOIN_DISTANCE, D
 from pointsieve.sources.tables import load_arrivals, load_points, load_sites, read_table
@@ -41,7 +41,7 @@ def distance_join_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def neighbor_counts(spark: SparkSession, folder: str) -> DataFrame:
     """For every point, the full number of others within the outlier distance."""
-    return neighbors.neighbor_counts(load_points(spark, folder), D)
+    return neighbor_index.neighbor_counts(load_points(spark, folder), D)
 
 
 def _landmarks(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pointsieve.operators.assignment import nearest_center
 from pointsieve.operators.cover import CELLS_PER_CENTER, COVER_SCHEMA, as_cover, merge_covers
 from pointsieve.operators.grid import CELL, cell_counts, classify_grid
 from pointsieve.operators.joins import sized_join
-from pointsieve.operators.neighbors import NeighborIndex
+from pointsieve.operators.neighbor_index import NeighborIndex
 from pointsieve.operators.points import locations, valid_points
 from pointsieve.operators.recency import count_recent_neighbors, window_candidates
 from pointsieve.operators.traversal import farthest_first

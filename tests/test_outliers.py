@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pointsieve.operators import distance_sums, grid, neighbors, outliers, peeling, scores
+from pointsieve.operators import distance_sums, grid, neighbor_index, outliers, peeling, scores
 from tests.support import column_of, distance_matrix, make_points, rows_of
 
 # With d = sqrt(8) the cells have side 1, and these points give cells of all three statuses.
@@ -40,7 +40,7 @@ def test_a_point_at_exactly_the_distance_is_a_neighbour(spark):
 
 def test_neighbours_are_found_across_bucket_edges_and_at_the_coordinate_limit(spark):
     positions = [(-1e-20, 0), (1, 0), (1e9, -1e9), (1e9 - 1, -1e9), (-1e9, 1e9), (0, 4.002)]
-    counts = neighbors.neighbor_counts(make_points(spark, positions), d=1)
+    counts = neighbor_index.neighbor_counts(make_points(spark, positions), d=1)
     assert column_of(counts, "n_neighbors", "point_id") == [1, 1, 1, 1, 0, 0]
 
 
@@ -79,7 +79,8 @@ def test_crowded_buckets_are_counted_exactly_without_their_pairs(spark):
     near_rim = distance_matrix(rim, positions) <= 1
     expected = np.concatenate([near_rim.sum(axis=1), near_rim.sum(axis=0)[30:] + len(knot)]) - 1
 
-    counts = neighbors.neighbor_counts(make_points(spark, positions).checkpoint(), d=1).toArrow()
+    points = make_points(spark, positions).checkpoint()
+    counts = neighbor_index.neighbor_counts(points, d=1).toArrow()
     np.testing.assert_array_equal(counts.sort_by("point_id")["n_neighbors"], expected)
 
 
