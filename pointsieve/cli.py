@@ -12,6 +12,7 @@ from pointsieve.jobs.timing import logger
 from pointsieve.operators.lines import ON_BAD_CHOICES
 from pointsieve.parameters import FrequencyGoal
 from pointsieve.session import build_session
+from pointsieve.sources.results import read_result
 from pointsieve.sources.text import read_item_stream
 from pointsieve.streaming.frequency import (
     RATE_CHOICES,
@@ -95,4 +96,5 @@ def _frequent_items(spark: SparkSession, o: argparse.Namespace) -> DataFrame:
     else:
         stream = read_item_stream(spark, "text", o.on_bad, path=o.path)
         report = frequent_items_job(stream, *job, StreamOptions(timeout=o.timeout))
+    read_result(spark, o.output, "summary").orderBy("method").show()
     return report.orderBy("method", "rank")

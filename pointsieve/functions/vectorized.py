@@ -31,6 +31,11 @@ def arrays(table: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [table.column(name).to_numpy(zero_copy_only=False) for name in names]
 
 
+def sorted_by(table: pa.Table, name: str) -> pa.Table:
+    """The rows by ascending value of a numeric column; NumPy sorts several times faster."""
+    return table.combine_chunks().take(np.argsort(*arrays(table, name)))
+
+
 def with_columns(table: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
     """The table with further columns at its end."""
     for name, values in columns.items():

@@ -9,10 +9,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from pointsieve.functions.geometry import distance_to
 from pointsieve.functions.vectorized import arrays, nearest_of, with_columns
 from pointsieve.operators.distance_sums import with_each
 from pointsieve.operators.joins import few_rows, union_all
@@ -21,6 +22,9 @@ from pointsieve.scratch import Sized, materialize_observed, materialize_sized
 
 _NEAREST = "struct<label: bigint, dist: double>"
 
+# Up to this many centres become generated code, which would take too long to compile for many more.
+_MOST_CENTERS_IN_CODE = 32
+
 
 def nearest_center(points: DataFrame, centers: DataFrame, label: str = "center_rank") -> DataFrame:
     """Add the integer ``label`` of each point's nearest centre and ``dist``, the distance to it.
@@ -31,20 +35,13 @@ def nearest_center(points: DataFrame, centers: DataFrame, label: str = "center_r
     rows = few_rows(centers.select(label, "x", "y"))
     if rows is None:
         return _search_outwards(points, centers, label)
-    labels = np.array([row[label] for row in sorted(rows)], dtype=np.int64)
-    center_x, center_y = (np.array([row[axis] for row in sorted(rows)]) for axis in "xy")
-
-    # As generated code, even ten centres outgrow what the JIT compiler accepts, and run many
-    # times slower than this.
-    @F.arrow_udf(_NEAREST)
-    def nearest(x: pa.Array, y: pa.Array) -> pa.Array:
-        index, dist = nearest_of(np.asarray(x), np.asarray(y), center_x, center_y)
-        return pa.StructArray.from_arrays([labels[index], dist], ["label", "dist"])
-
-    found = nearest("x", "y") if rows else F.lit(None).cast(_NEAREST)
+    find = _nearest_in_code if len(rows) <= _MOST_CENTERS_IN_CODE else _nearest_in_numpy
     label_type = centers.schema[label].dataType.simpleString()
-    return points.withColumn("_nearest", found).selectExpr(
-        *points.columns, f"CAST(_nearest.label AS {label_type}) AS {label}", "_nearest.dist"
+    # A later filter cannot be pushed below a generator, where it would repeat the whole search.
+    return (
+        find(points, sorted(rows))
+        .selectExpr(*points.columns, "inline(array(_nearest)) AS (_label, dist)")
+        .selectExpr(*points.columns, f"CAST(_label AS {label_type}) AS {label}", "dist")
     )
 
 
@@ -100,7 +97,31 @@ def radius_by_plan(points: DataFrame, centers: DataFrame, plan: str) -> DataFram
     )
 
 
-def _farthest_in_each_batch(points: DataFrame, centers: list, plan: StructField) -> DataFrame:
+def _nearest_in_code(points: DataFrame, centers: list[Row]) -> DataFrame:
+    """Add ``_nearest``, for centres given as label, x and y in ascending order."""
+    if not centers:
+        return points.withColumn("_nearest", F.lit(None).cast(_NEAREST))
+    gaps = {f"_gap_{index}": center for index, center in enumerate(centers)}
+    winner = " ".join(f"WHEN {gap} THEN {label}L" for gap, (label, _, _) in gaps.items())
+    return (
+        points.selectExpr("*", *(f"{distance_to(x, y)} AS {g}" for g, (_, x, y) in gaps.items()))
+        .selectExpr("*", f"least(double('inf'), {', '.join(gaps)}) AS _least")
+        .selectExpr(*points.columns, f"struct(CASE _least {winner} END, _least) AS _nearest")
+    )
+
+
+def _nearest_in_numpy(points: DataFrame, centers: list[Row]) -> DataFrame:
+    labels, center_x, center_y = (np.array(column) for column in zip(*centers))
+
+    @F.arrow_udf(_NEAREST)
+    def nearest(x: pa.Array, y: pa.Array) -> pa.Array:
+        index, dist = nearest_of(np.asarray(x), np.asarray(y), center_x, center_y)
+        return pa.StructArray.from_arrays([labels[index], dist], ["label", "dist"])
+
+    return points.withColumn("_nearest", nearest("x", "y"))
+
+
+def _farthest_in_each_batch(points: DataFrame, centers: list[Row], plan: StructField) -> DataFrame:
     """For each plan and each batch of points, the worst-served point and its ``dist``."""
     plans: dict[object, list] = {}
     for name, x, y in centers:

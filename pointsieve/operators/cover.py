@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pointsieve.functions.vectorized import arrays, chunks
+from pointsieve.functions.vectorized import arrays, chunks, sorted_by
 from pointsieve.limits import TASK_ROWS
 from pointsieve.parameters import require_count
 from pointsieve.scratch import materialize_sized
@@ -55,18 +55,30 @@ def merge_covers(covers: DataFrame, size: int) -> DataFrame:
 
 
 def _coarsen(piece: pa.Table, size: int) -> pa.RecordBatch:
-    point_id, x, y, weight, levels = arrays(
-        piece.sort_by("point_id"), "point_id", "x", "y", "weight", "level"
-    )
+    # A level that is too fine for the first rows is too fine for all. Merging at theirs first
+    # leaves far fewer rows for the search that follows.
+    at_least = _finest_level(piece.slice(0, 4 * size), size)
+    thinned = _merge_cells(sorted_by(piece, "point_id"), at_least)
+    return _merge_cells(thinned, _finest_level(thinned, size))
+
+
+def _finest_level(rows: pa.Table | pa.RecordBatch, size: int) -> int:
+    """The lowest level, from that of the rows themselves, with at most ``size`` cells."""
+    levels = _LEVELS[_LEVELS.index(int(np.max(arrays(rows, "level")))) :]
+    return levels[bisect_left(levels, True, key=lambda one: _cell_numbers(rows, one).max() < size)]
+
+
+def _cell_numbers(rows: pa.Table | pa.RecordBatch, level: int) -> np.ndarray:
+    """Each row's cell, numbered from 0 in order of first appearance."""
+    i, j = (pd.factorize(np.floor(axis * 2.0**-level))[0] for axis in arrays(rows, "x", "y"))
+    return pd.factorize(i * rows.num_rows + j)[0]
 
-    def cell_numbers(level: int) -> np.ndarray:
-        i, j = (pd.factorize(np.floor(axis * 2.0**-level))[0] for axis in (x, y))
-        return pd.factorize(i * len(x) + j)[0]
 
-    allowed = _LEVELS[_LEVELS.index(int(levels.max())) :]
-    level = allowed[bisect_left(allowed, True, key=lambda one: cell_numbers(one).max() < size)]
-    cell = cell_numbers(level)
-    first = np.unique(cell, return_index=True)[1]
+def _merge_cells(rows: pa.Table | pa.RecordBatch, level: int) -> pa.RecordBatch:
+    """Keep the first row of each cell, with the weight of all of its rows."""
+    point_id, x, y, weight = arrays(rows, "point_id", "x", "y", "weight")
+    cell = _cell_numbers(rows, level)
+    first = np.flatnonzero(~pd.Series(cell).duplicated())
     return pa.record_batch(
         {
             "point_id": point_id[first],

@@ -1,58 +1,45 @@
 """Lloyd's iteration, started from farthest-first centres."""
 
-from collections.abc import Iterator
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pointsieve.functions.vectorized import arrays, nearest_of
+from pointsieve.operators.assignment import nearest_center
 from pointsieve.operators.traversal import farthest_first
 from pointsieve.parameters import require_count
 
-_SUMS = ("n", "x", "y", "squares")
-
 
 def kmeans_from_kcenter(points: DataFrame, k: int, iterations: int) -> DataFrame:
     """Move ``k`` farthest-first centres to the means of their points, ``iterations`` times.
 
     Farthest-first centres sit at the extremes; means follow the mass. A centre without points
     stays where it is. One row per centre: ``center_rank``, its final ``x`` and ``y``, ``n_points``
-    and ``sse``, the sum of their squared distances. Each iteration is one scan that shuffles
-    ``k`` rows per task.
+    and ``sse``, the sum of their squared distances. Each iteration is one scan that shuffles at
+    most ``k`` rows per task.
     """
     require_count("iterations", iterations)
-    start = farthest_first(points, k).toArrow()
-    centers = np.array(arrays(start, "x", "y"))
-    sums = _cluster_sums(points, centers)
+    spark = points.sparkSession
+    centers = farthest_first(points, k).select("center_rank", "x", "y").toArrow()
     for _ in range(iterations):
-        means = np.divide([sums["x"], sums["y"]], sums["n"], centers.copy(), where=sums["n"] > 0)
-        if np.array_equal(means, centers):
+        previous, centers = centers, _move_to_means(points, centers)
+        if centers.equals(previous):
             break
-        centers, sums = means, _cluster_sums(points, means)
-    clusters = {
-        "center_rank": start["center_rank"],
-        "x": centers[0],
-        "y": centers[1],
-        "n_points": sums["n"].astype(np.int64),
-        "sse": sums["squares"],
-    }
-    return points.sparkSession.createDataFrame(pa.table(clusters))
-
-
-def _cluster_sums(points: DataFrame, centers: np.ndarray) -> dict[str, np.ndarray]:
-    """Per centre: its points' number, coordinate sums and summed squared distances."""
-    k = centers.shape[1]
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(_SUMS), k))
-        for batch in batches:
-            x, y = arrays(batch, "x", "y")
-            owner, dist = nearest_of(x, y, *centers)
-            sums += [np.bincount(owner, terms, k) for terms in (None, x, y, dist * dist)]
-        yield pa.record_batch([np.arange(k), *sums], ["center", *_SUMS])
-
-    schema = ", ".join(["center long", *(f"{name} double" for name in _SUMS)])
-    totals = points.select("x", "y").mapInArrow(add_up, schema).groupBy("center").sum(*_SUMS)
-    ordered = totals.toDF("center", *_SUMS).toArrow().sort_by("center")
-    return dict(zip(_SUMS, arrays(ordered, *_SUMS)))
+
+    final = spark.createDataFrame(centers)
+    clusters = (
+        nearest_center(points, final)
+        .groupBy("center_rank")
+        .agg(F.expr("count(*) AS n_points"), F.expr("sum(dist * dist) AS sse"))
+    )
+    return final.join(clusters, "center_rank", "left").fillna(0, ["n_points", "sse"])
+
+
+def _move_to_means(points: DataFrame, centers: pa.Table) -> pa.Table:
+    means = (
+        nearest_center(points, points.sparkSession.createDataFrame(centers))
+        .groupBy("center_rank")
+        .agg(F.expr("avg(x) AS x"), F.expr("avg(y) AS y"))
+    )
+    moved = {row["center_rank"]: row.asDict() for row in means.collect()}
+    rows = [moved.get(center["center_rank"], center) for center in centers.to_pylist()]
+    return pa.Table.from_pylist(rows, centers.schema)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pointsieve.functions.vectorized import arrays, chunks, distances, with_columns
+from pointsieve.functions.vectorized import arrays, chunks, distances, sorted_by, with_columns
 from pointsieve.limits import TASK_ROWS
 from pointsieve.operators.joins import sized_join
 from pointsieve.parameters import require_count, require_positive
@@ -100,7 +100,7 @@ def partition_coreset(points: DataFrame, k: int) -> DataFrame:
 
 def traverse(candidates: pa.Table, k: int, shrink: float | None = None) -> pa.Table:
     """The traversal of rows that fit in memory; adds ``center_rank`` and ``radius``."""
-    candidates = candidates.sort_by("point_id")
+    candidates = sorted_by(candidates, "point_id")
     x, y, gap = arrays(candidates, "x", "y", "gap")
     picks, radii = [], []
     radius, target = gap.max(initial=0.0), 0.0
@@ -224,12 +224,12 @@ def _challenge(piece: pa.Table, proposal: pa.Table) -> pa.Table:
     """The farthest point in each lane of a piece, before and after each proposed centre."""
     if not piece.num_rows:
         return _opening_offers(piece, 0)
-    piece = piece.sort_by("point_id")
+    piece = sorted_by(piece, "point_id")
     # Rows are dealt out to the lanes in order of id; the last one fills any empty places.
     depth = math.ceil(piece.num_rows / _LANES)
     rows = np.minimum(np.arange(_LANES)[:, None] + _LANES * np.arange(depth), piece.num_rows - 1)
     x, y, gap = (column[rows] for column in arrays(piece, "x", "y", "gap"))
-    center_x, center_y = arrays(proposal.sort_by("center_rank"), "x", "y")
+    center_x, center_y = arrays(sorted_by(proposal, "center_rank"), "x", "y")
 
     lanes, steps = np.arange(_LANES, dtype=np.int32), np.arange(len(center_x) + 1, dtype=np.int32)
     farthest, scores = [], []

@@ -9,6 +9,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from posixpath import normpath
 from typing import Any, NamedTuple
 from urllib.parse import unquote, urlparse
 
@@ -34,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     current = context.getCheckpointDir()
     if configured:
-        if not current or urlparse(configured).path.rstrip("/") not in unquote(current):
+        if not current or normpath(urlparse(configured).path) not in unquote(current):
             context.setCheckpointDir(configured)
     elif not current:
         if context.master != "local" and not context.master.startswith("local["):

@@ -17,6 +17,7 @@ def write_in_order(
 
     The files are Parquet, or plain text if ``lines`` names the column to write. Returns how many
     files to read per trigger to get about ``batches`` batches; that number grows with the log.
+    The file system has to let modification times be set, which object stores do not.
     """
     require_count("batches", batches, at_least=1)
     tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -36,8 +37,8 @@ def write_in_order(
     # File names follow the ranges, but a file stream goes by modification time.
     files = Folder(log.sparkSession, folder)
     names = files.names()
-    for millis, name in enumerate(names, start=time.time_ns() // 1_000_000 - len(names)):
-        files.set_modified(name, millis)
+    for second, name in enumerate(names, start=int(time.time()) - len(names)):
+        files.set_modified(name, 1000 * second)
     return files_per_batch
 
 

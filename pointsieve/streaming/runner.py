@@ -45,7 +45,12 @@ class StreamOptions:
 def without_replays(
     stream: DataFrame, key: str, *columns: str, options: StreamOptions
 ) -> DataFrame:
-    """``key`` and ``columns`` of each row once, however late and in whatever order copies come."""
+    """``key`` and ``columns`` of each row once, however late and in whatever order copies come.
+
+    Rows without the key, such as bare lines, cannot be replays and all pass.
+    """
+    if key not in stream.columns:
+        return stream.select(*columns)
     if options.replay_horizon is None:
         return stream.select(key, *columns).dropDuplicates([key])
     # Batch ids count from 0, and a row at time 0 would already be behind the first watermark.

@@ -1,5 +1,7 @@
 """The two samplers on a stream. With the same seed, they equal their batch counterparts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from pointsieve.functions.geometry import operand
@@ -20,12 +22,15 @@ def stream_reservoir(
 ) -> DataFrame:
     """Keep a uniform sample of ``size`` rows: ``seq``, ``item`` and ``slot``.
 
-    The sample is the only state. Rows may come in any order and any number of times.
+    The sample is the only state. Rows with a ``seq`` may come in any order and any number of times.
     """
     require_count("size", size, at_least=1)
     state = JobState(stream.sparkSession, folder, RESERVOIR_TABLE, size=size, seed=seed)
-    items = stream.where("item IS NOT NULL").select("seq", "item")
-    run_stream(items, state, lambda batch: update_reservoir(state, batch, size, seed), options)
+    offer = partial(update_reservoir, state, size=size, seed=seed)
+    if "seq" in stream.columns:
+        run_stream(stream.where("item IS NOT NULL"), state, offer, options)
+    else:
+        run_in_order(stream, state, lambda numbered: offer(numbered.items), options)
     return state.read("reservoir").drop("draw")
 
 

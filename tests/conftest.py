@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "pointsieve tests",
         {
-            "spark.master": "local[*]",
+            # A task may fail once, as it would if its executor were lost.
+            "spark.master": "local[*,2]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",

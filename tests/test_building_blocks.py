@@ -4,13 +4,15 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pointsieve import scratch
 from pointsieve.operators import ordering
 from pointsieve.operators.components import connected_components
 from pointsieve.operators.joins import salted_join
-from tests.support import column_of, make_frame, rows_of
+from pointsieve.operators.outliers import exact_outliers
+from tests.support import column_of, make_frame, make_points, rows_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -78,3 +80,15 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_retried_tasks_change_neither_counts_nor_results(spark):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is lost")
+
+    points = make_points(spark, np.random.default_rng(14).normal(size=(200, 2)))
+    flaky = points.mapInArrow(fail_at_the_end_of_the_first_attempt, points.schema)
+    assert scratch.materialize_sized(flaky).rows == 200
+    assert rows_of(exact_outliers(flaky, 0.3, 4)) == rows_of(exact_outliers(points, 0.3, 4))

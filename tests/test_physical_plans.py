@@ -33,6 +33,13 @@ def test_assigning_centres_does_not_shuffle(spark, plan_of):
     assert "Exchange" not in plan and plan.count(") ArrowEvalPython") == 1
 
 
+def test_filtering_assigned_points_does_not_repeat_the_search(spark, plan_of):
+    def filtered(session, folder):
+        return clustering.nearest_center(session, folder).where("dist > 1 AND site_id > 0")
+
+    assert plan_of(filtered, spark).count(") ArrowEvalPython") == 1
+
+
 def test_top_lists_do_not_sort_their_input(spark, plan_of):
     plan = plan_of(grid.smallest_cells, spark)
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

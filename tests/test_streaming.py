@@ -17,6 +17,7 @@ from pointsieve.parameters import FrequencyGoal
 from pointsieve.plans import settings, streams_sql
 from pointsieve.sources.state import JobState
 from pointsieve.sources.tables import SCHEMAS, load_points, load_sites
+from pointsieve.sources.text import read_item_stream
 from pointsieve.streaming import frequency, points, sampling, sequence
 from pointsieve.streaming.runner import StreamOptions
 from tests.support import assert_same_table, make_items, rows_of, run_sql
@@ -141,6 +142,20 @@ def test_reservoir_ignores_order_and_restarts(spark, inbox, folder):
     assert rows_of(sample) == rows_of(expected.drop("draw"))
 
 
+def test_bare_lines_are_counted_and_sampled_in_arrival_order(spark, tmp_path, folder):
+    (tmp_path / "lines").mkdir()
+    for number, part in enumerate(np.split(ITEMS, 2)):
+        (tmp_path / "lines" / str(number)).write_text("\n".join(map(str, part)))
+        # With a constant split, the rows have the shape that a socket gives them.
+        stream = read_item_stream(spark, "text", path=str(tmp_path / "lines"))
+        stream = stream.selectExpr("0 AS split", "item")
+        sample = sampling.stream_reservoir(stream, f"{folder}/sample", 10, seed=1)
+    expected = comparison.summarize(make_items(spark, ITEMS), GOAL, seed=1)
+    assert rows_of(sample) == rows_of(expected.reservoir.drop("draw"))
+    counts = frequency.stream_item_counts(stream, f"{folder}/counts")
+    assert rows_of(counts) == rows_of(expected.histogram)
+
+
 def test_stream_centres_survive_a_restart_and_a_change_of_scale(inbox, folder):
     rng = np.random.default_rng(13)
     for number, middle in enumerate((0, 1000)):
