@@ -1,6 +1,6 @@
 """Outliers, cluster centres and frequent items in large tables and streams, on Spark.
 
-* ``functions``: column expressions for geometry, parsing, time and random draws.
+* ``functions``: SQL expressions for geometry, parsing, time and random draws.
 * ``operators``: transformations from DataFrames to DataFrames.
 * ``sources``: readers, writers and the stored tables that jobs keep between runs.
 * ``jobs``: batch jobs that take parameters and write their results.

@@ -1 +1 @@
-"""Column expressions, and the small NumPy helpers that run inside tasks."""
+"""Shared SQL expressions, and the small NumPy helpers that run inside tasks."""

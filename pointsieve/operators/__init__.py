@@ -8,6 +8,6 @@ Two shapes of input recur:
   ``frequency.distinct_items``.
 
 Where an operator takes ``by``, it treats each combination of those columns, nulls included, as an
-input of its own. Operators may scan their input several times, so pass a stored or checkpointed
-table rather than the result of an expensive computation.
+input of its own. Column names have to be plain identifiers. Operators may scan their input several
+times, so pass a stored or checkpointed table rather than the result of an expensive computation.
 """

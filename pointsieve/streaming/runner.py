@@ -8,9 +8,13 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pointsieve.functions.vectorized import arrays, chunks
+from pointsieve.limits import TASK_ROWS
 from pointsieve.sources.state import JobState
 
 # Remembered keys live on disk rather than on the heap, unless the session has chosen otherwise.
@@ -52,10 +56,11 @@ def without_replays(
     if key not in stream.columns:
         return stream.select(*columns)
     if options.replay_horizon is None:
-        return stream.select(key, *columns).dropDuplicates([key])
+        return _thin_copies(stream.select(key, *columns), key).dropDuplicates([key])
     # Batch ids count from 0, and a row at time 0 would already be behind the first watermark.
     return (
-        stream.selectExpr(key, *columns, "timestamp_seconds(batch_id + 1) AS _delivery")
+        _thin_copies(stream.select(key, *columns, "batch_id"), key)
+        .selectExpr(key, *columns, "timestamp_seconds(batch_id + 1) AS _delivery")
         .withWatermark("_delivery", f"{options.replay_horizon + 1} seconds")
         .dropDuplicates([key, "_delivery"])
         .drop("_delivery")
@@ -117,6 +122,22 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
             running.result()
 
 
+def _thin_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Drop copies within each task.
+
+    Streaming de-duplication has no such step before its shuffle, so a row that is replayed in a
+    loop would otherwise swamp one task.
+    """
+    task_rows = TASK_ROWS.of(stream)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in chunks(batches, task_rows):
+            firsts = np.unique(*arrays(piece, key), return_index=True)[1]
+            yield from piece.take(firsts).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
 @contextmanager
 def _query_settings(spark: SparkSession, options: StreamOptions) -> Iterator[None]:
     """A query copies the settings when it starts, so the session is left as it was."""

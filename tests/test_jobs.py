@@ -15,8 +15,16 @@ from pointsieve.jobs.upkeep import StoredGrid, StoredHistogram, StoredOutliers
 from pointsieve.models.noise import train_and_score
 from pointsieve.operators.grid import cell_counts
 from pointsieve.sources.results import read_result
-from tests.support import column_of, distance_matrix, make_frame, make_items, make_points, rows_of
-from tests.test_outliers import MIXED, UNIT_CELL_D
+from tests.support import (
+    MIXED,
+    UNIT_CELL_D,
+    column_of,
+    distance_matrix,
+    make_frame,
+    make_items,
+    make_points,
+    rows_of,
+)
 
 
 @pytest.fixture

@@ -6,14 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pointsieve.operators import distance_sums, grid, neighbor_index, outliers, peeling, scores
-from tests.support import column_of, distance_matrix, make_points, rows_of
-
-# With d = sqrt(8) the cells have side 1, and these points give cells of all three statuses.
-UNIT_CELL_D = math.sqrt(8)
-MIXED = [
-    *((0.25, 0.25), (0.5, 0.5), (0.75, 0.25), (1.5, 0.5), (3.0, 0.5)),
-    *((-2.75, -2.75), (10, 10), (10, 10), (-20.5, 7.25)),
-]
+from tests.support import MIXED, UNIT_CELL_D, column_of, distance_matrix, make_points, rows_of
+
 ON_A_LINE = [(0, 0), (3, 4), (6, 8), (60, 80)]
 
 
