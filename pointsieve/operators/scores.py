@@ -189,18 +189,25 @@ def _reach_along_curve(x: np.ndarray, y: np.ndarray, m: int) -> np.ndarray:
 
 
 def _split_into_nodes(fixed_x: np.ndarray, fixed_y: np.ndarray, block_rows: int) -> np.ndarray:
-    """First rows and levels of the quadtree nodes, of at most ``block_rows`` rows, in a run."""
+    """First rows and levels of the blocks in a run, found by halving quadtree nodes.
+
+    A node at either end of the run may continue in another task, so it is split further. No
+    block's box then encloses locations of other blocks, which would all have to visit it.
+    """
     # The highest bit in which two successive rows differ is the level at which they part.
-    parting = (fixed_x[1:] ^ fixed_x[:-1]) | (fixed_y[1:] ^ fixed_y[:-1])
+    parting = np.array([axis[1:] ^ axis[:-1] for axis in (fixed_x, fixed_y)])
     nodes, pending = [], [(0, len(fixed_x))]
     while pending:
         start, stop = pending.pop()
-        steps = parting[start : stop - 1]
-        if stop - start <= block_rows:
-            nodes.append((start, int(steps.max(initial=0)).bit_length()))
-        else:
-            cut = start + 1 + int(steps.argmax()) if steps.any() else (start + stop) // 2
-            pending += [(cut, stop), (start, cut)]
+        steps = parting[:, start : stop - 1]
+        level = int(steps.max(initial=0)).bit_length()
+        is_whole = level == 0 or 0 < start < stop < len(fixed_x)
+        if is_whole and stop - start <= block_rows:
+            nodes.append((start, level))
+            continue
+        # The curve crosses a node's middle in x once; only failing that is the cut made in y.
+        cut = start + 1 + np.nonzero(steps >> (level - 1))[1][0] if level else (start + stop) // 2
+        pending += [(cut, stop), (start, cut)]
     return np.array(nodes, dtype=np.int32).T
 
 

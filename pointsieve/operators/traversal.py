@@ -12,9 +12,11 @@ survives its challenge is exactly the sequential result.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -69,8 +71,9 @@ def farthest_first_by_group(
 ) -> DataFrame:
     """``farthest_first`` within each group, for any number of groups of any size.
 
-    A group that fits into one task is traversed there. Larger ones are cut into blocks, which
-    challenge the group's proposal in parallel. ``max_rows`` is a known bound on the group size.
+    A group that fits into one task is traversed there. A few larger ones are traversed by scans,
+    without a shuffle. If there are too many for their pools to be collected, they are cut into
+    blocks instead. ``max_rows`` is a known bound on the size of a group.
     """
     require_count("k", k, at_least=1)
     candidates = _candidates(points, by)
@@ -79,13 +82,19 @@ def farthest_first_by_group(
         return _traverse_groups(candidates, by, k)
 
     sizes = candidates.groupBy(*by).agg(F.expr("count(*) AS size")).where(f"size > {task_rows}")
-    n_blocks = f"ceil({_BLOCKS_PER_TASK} * size / {task_rows}) AS n_blocks"
-    large = materialize_sized(sizes.selectExpr(*by, n_blocks))
+    large = materialize_sized(sizes.selectExpr("*", "monotonically_increasing_id() AS part"))
     if not large.rows:
         return _traverse_groups(candidates, by, k)
+
+    members = sized_join(candidates, large, [], by=by)
+    if large.rows * k * _LANES <= task_rows:
+        chosen = _propose_until_unbeaten(members.select("part", *_CANDIDATE), k, None)
+        of_large = points.sparkSession.createDataFrame(chosen)
+    else:
+        n_blocks = f"ceil({_BLOCKS_PER_TASK} * size / {task_rows}) AS n_blocks"
+        of_large = _traverse_blocks(members.selectExpr("part", n_blocks, *_CANDIDATE), k)
     of_small = _traverse_groups(sized_join(candidates, large, [], "left_anti", by), by, k)
-    of_large = _traverse_blocks(sized_join(candidates, large, [], by=by), [*by, "n_blocks"], k)
-    return of_small.unionByName(of_large.drop("n_blocks"))
+    return of_small.union(sized_join(of_large, large, ["part"]).select(*by, *_CENTER))
 
 
 def partition_coreset(points: DataFrame, k: int) -> DataFrame:
@@ -149,19 +158,32 @@ def _traverse_table(
 
 
 def _propose_until_unbeaten(candidates: DataFrame, k: int, shrink: float | None) -> pa.Table:
-    """Traverse one table by scans alone. The pool grows by at most one row per step and lane."""
+    """Traverse a table, or each of its few ``part``s, by scans alone.
+
+    A scan adds at most one row per part, step and lane to the collected pool.
+    """
+    by = [name for name in candidates.columns if name == "part"]
 
     def collect_offers(offer: Callable[[pa.Table], pa.Table]) -> pa.Table:
-        return _best_offers(_scan(candidates, offer, _OFFER_FIELDS), []).toArrow()
+        offers = _scan(candidates, lambda piece: _for_each_part(piece, offer), _OFFER_FIELDS)
+        return _best_offers(offers, by).toArrow()
 
-    pool = collect_offers(lambda piece: _opening_offers(piece, k, shrink))
-    proposal = traverse(pool, k, shrink)
+    pool = collect_offers(lambda rows: _opening_offers(rows, k, shrink))
+    challenged = None
     while True:
-        challenged = proposal
-        pool = pa.concat_tables([pool, collect_offers(lambda piece: _challenge(piece, challenged))])
-        proposal = traverse(pool, k, shrink)
-        if proposal["point_id"].equals(challenged["point_id"]):
+        proposal = _for_each_part(pool, lambda rows: traverse(rows, k, shrink))
+        if challenged is not None and proposal["point_id"].equals(challenged["point_id"]):
             return proposal
+        challenged = proposal
+        pool = pa.concat_tables([pool, collect_offers(partial(_challenge, proposal=proposal))])
+
+
+def _for_each_part(rows: pa.Table, step: Callable[[pa.Table], pa.Table]) -> pa.Table:
+    if "part" not in rows.column_names:
+        return step(rows)
+    rows = sorted_by(rows, "part")
+    _, starts, counts = np.unique(*arrays(rows, "part"), return_index=True, return_counts=True)
+    return pa.concat_tables(step(rows.slice(start, count)) for start, count in zip(starts, counts))
 
 
 def _traverse_groups(candidates: DataFrame, by: Sequence[str], k: int) -> DataFrame:
@@ -171,8 +193,9 @@ def _traverse_groups(candidates: DataFrame, by: Sequence[str], k: int) -> DataFr
     return centers.select(*by, *_CENTER)
 
 
-def _traverse_blocks(candidates: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """Traverse large groups side by side. Their pools and proposals stay on the cluster."""
+def _traverse_blocks(candidates: DataFrame, k: int) -> DataFrame:
+    """Traverse many large ``part``s side by side. Their pools and proposals stay on the cluster."""
+    by = ["part", "n_blocks"]
     block = [*by, "block"]
     # Caching keeps the partitioning, so only the proposals are shuffled from here on.
     blocks = (
@@ -224,6 +247,8 @@ def _challenge(piece: pa.Table, proposal: pa.Table) -> pa.Table:
     """The farthest point in each lane of a piece, before and after each proposed centre."""
     if not piece.num_rows:
         return _opening_offers(piece, 0)
+    if "part" in piece.column_names:
+        proposal = proposal.filter(pc.equal(proposal["part"], piece["part"][0]))
     piece = sorted_by(piece, "point_id")
     # Rows are dealt out to the lanes in order of id; the last one fills any empty places.
     depth = math.ceil(piece.num_rows / _LANES)

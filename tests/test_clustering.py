@@ -3,6 +3,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from pointsieve.limits import TASK_ROWS
 from pointsieve.operators import assignment, cover, kcenter, kmeans, silhouette, traversal, trimmed
 from tests.support import column_of, distance_matrix, make_points, plain_traversal, rows_of
 
@@ -35,6 +36,22 @@ def test_traversal_is_sequential_traversal_under_any_partitioning(tight_spark, p
     assert min(column_of(centers, "radius")) == radius
 
 
+@pytest.mark.parametrize("task_rows", [5000, 800, 200], ids=["in tasks", "by scans", "in blocks"])
+def test_groups_of_any_size_get_their_own_traversal(spark, task_rows):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS.key, task_rows)
+    positions = np.random.default_rng(15).integers(0, 80, (3000, 2)) / 8
+    source = "CASE WHEN point_id <= 3 THEN 'tiny' WHEN point_id <= 1200 THEN 'big' END AS source"
+    points = make_points(session, positions).selectExpr("*", source)
+    expected = [
+        (name, rank, start + pick + 1)
+        for name, start, stop in [(None, 1200, 3000), ("big", 3, 1200), ("tiny", 0, 3)]
+        for rank, pick in enumerate(plain_traversal(positions[start:stop], 6)[0], start=1)
+    ]
+    centers = traversal.farthest_first_by_group(points, ["source"], k=6)
+    assert rows_of(centers, "source", "center_rank", "point_id") == expected
+
+
 @pytest.mark.parametrize("shards, factor", [(1, 2), (3, 4), (100, 4)])
 def test_coreset_radius_is_within_its_factor_of_the_best(spark, shards, factor):
     positions = np.random.default_rng(5).normal(size=(30, 2))
