@@ -38,9 +38,9 @@ def outlier_job(
     lines, read = observed(_read_spread(spark, path, partitions))
     points = with_point_ids(parse_points(lines, on_bad))
     with timed("grid method"):
-        screening = Screening.of(classify_cells(points, d, m))
+        screening = Screening(points, d, m)
     with timed("exact method"):
-        outliers, n_outliers = materialize_sized(screening.outliers(points, d, m))
+        outliers, n_outliers = materialize_sized(screening.outliers())
 
     counts = screening.cells.agg(*grid_totals()).selectExpr(
         f"stack(5, 'points', n_points, 'rejected', {read.get['rows']} - n_points,"

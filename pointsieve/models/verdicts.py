@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pointsieve.operators.outliers import outliers_at_distances
 from pointsieve.operators.sweeps import sums_by_setting
-from pointsieve.scratch import materialize
+from pointsieve.scratch import materialize_sized
 
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def tune_thresholds(
     ties going to the lowest ``d`` and ``m``. Only labelled points are tested, but all points count
     as neighbours.
     """
-    labelled = materialize(points.select("point_id", "x", "y").join(labels, "point_id"))
+    labelled = materialize_sized(points.select("point_id", "x", "y").join(labels, "point_id"))
     predicted = outliers_at_distances(points, ds, max(ms), among=labelled)
     hits = sums_by_setting(
         predicted,
@@ -34,7 +34,7 @@ def tune_thresholds(
         tp=lambda m: f"if(n_neighbors < {m} AND is_noise, 1, 0)",
         fp=lambda m: f"if(n_neighbors < {m} AND NOT is_noise, 1, 0)",
     )
-    n_noise = labelled.selectExpr("count_if(is_noise)").scalar()
+    n_noise = labelled.frame.selectExpr("count_if(is_noise)").scalar()
     return (
         hits.withColumn("fn", n_noise - F.col("tp"))
         .selectExpr("*", "coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0D) AS f1")

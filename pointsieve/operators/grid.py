@@ -57,29 +57,34 @@ def add_cell_counts(cells: DataFrame) -> DataFrame:
 
 
 def cell_neighborhoods(
-    cells: DataFrame, by: Sequence[str] = (), prefixes: Sequence[str] = ("",)
+    cells: DataFrame,
+    by: Sequence[str] = (),
+    prefixes: Sequence[str] = ("",),
+    widths: Sequence[int] = (3, 7),
 ) -> DataFrame:
     """Add ``n3`` and ``n7``: the points in the 3x3 and 7x7 blocks about each cell.
 
     A block sum is a sum along j of sums along i: a grouping, then a window. Both run inside tiles
     of 64 x 64 cells with a margin of three, so there is a single shuffle, of 1.2 rows per cell,
     and no key can be hot. With ``prefixes``, each column ``<prefix>size`` gets a ``<prefix>n3``
-    and ``<prefix>n7`` of its own.
+    and ``<prefix>n7`` of its own. ``widths`` chooses other odd block widths.
     """
+    reaches = {"size": 0} | {f"n{width}": width // 2 for width in widths}
+    margin = max(reaches.values())
     tile = [*by, "tile_i", "tile_j"]
     for index, name in zip(CELL, ("tile_i", "tile_j")):
-        span = f"sequence(({index} - 3) >> {_TILE_BITS}, ({index} + 3) >> {_TILE_BITS})"
-        cells = cells.selectExpr("*", f"explode({span}) AS {name}")
+        first, last = (f"({index} {sign} {margin}) >> {_TILE_BITS}" for sign in "-+")
+        cells = cells.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
 
     along_i, along_j = [], []
     line = f"PARTITION BY cell_i, {', '.join(tile)} ORDER BY cell_j"
-    for prefix, (name, steps) in product(prefixes, {"size": 0, "n3": 1, "n7": 3}.items()):
+    for prefix, (name, steps) in product(prefixes, reaches.items()):
         column, frame = prefix + name, f"RANGE BETWEEN {steps} PRECEDING AND {steps} FOLLOWING"
         along_i.append(F.expr(f"sum(if(abs(di) <= {steps}, {prefix}size, 0)) AS {column}"))
         along_j.append(f"sum({column}) OVER ({line} {frame}) AS {column}" if steps else column)
     return (
         cells.repartition(*tile)
-        .selectExpr("*", "explode(sequence(-3, 3)) AS di")
+        .selectExpr("*", f"explode(sequence(-{margin}, {margin})) AS di")
         .where(f"(cell_i + di) >> {_TILE_BITS} = tile_i")
         .groupBy(*tile, F.expr("cell_i + di AS cell_i"), "cell_j")
         .agg(*along_i)
@@ -109,6 +114,12 @@ def classify_cells(points: DataFrame, d: Operand, m: int, by: Sequence[str] = ()
     return classify_grid(cell_counts(points, d, by), m, by)
 
 
+def sparse_cells(points: DataFrame, d: Operand, m: int, by: Sequence[str] = ()) -> DataFrame:
+    """The sure and the uncertain cells with ``size`` and ``n3``, without the cost of ``n7``."""
+    require_count("m", m)
+    return cell_neighborhoods(cell_counts(points, d, by), by, widths=[3]).where(f"n3 <= {m}")
+
+
 def grid_totals() -> list[Column]:
     """Aggregates of classified cells: ``n_points``, ``n_cells``, ``n_sure``, ``n_uncertain``."""
     return [

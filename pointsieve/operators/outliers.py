@@ -6,7 +6,6 @@ next to a hot spot.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,14 @@ from pyspark.sql import functions as F
 from pointsieve.functions.geometry import Operand
 from pointsieve.operators.components import connected_components
 from pointsieve.operators.distance_sums import estimate_total_distance, total_distance
-from pointsieve.operators.grid import CELL, STATUSES, assign_cells, classify_cells, grid_totals
+from pointsieve.operators.grid import (
+    CELL,
+    STATUSES,
+    assign_cells,
+    classify_cells,
+    grid_totals,
+    sparse_cells,
+)
 from pointsieve.operators.joins import sized_join, union_all
 from pointsieve.operators.neighbors import count_neighbors_of, pairs_within
 from pointsieve.operators.ordering import top_rows
@@ -22,61 +28,50 @@ from pointsieve.operators.sweeps import for_each, sums_by_setting, value_rows
 from pointsieve.parameters import require_positive
 from pointsieve.scratch import Sized, materialize, materialize_observed, materialize_sized
 
-_IS_SPARSE = "status != 'inlier'"
 
-
-@dataclass(frozen=True)
 class Screening:
-    """A checkpointed, classified grid that knows how many points it could not clear."""
-
-    cells: DataFrame
-    n_sparse_cells: int
-    n_candidates: int
-
-    @classmethod
-    def of(cls, classified: DataFrame) -> "Screening":
-        """Keep all cells, for reports that also need the totals of the grid."""
-        cells, found = materialize_observed(
-            classified.drop("n3", "n7"),
-            cells=f"count_if({_IS_SPARSE})",
-            points=f"coalesce(sum(if({_IS_SPARSE}, size, 0)), 0)",
+    """The checkpointed grid of a point set, from which its exact outliers are found.
+
+    ``cells`` is the whole classified grid if ``whole_grid`` asks for it, for reports that also give
+    the grid's own answer. ``sparse`` is the part that may hold outliers.
+    """
+
+    def __init__(
+        self, points: DataFrame, d: Operand, m: int, by: Sequence[str] = (), whole_grid: bool = True
+    ) -> None:
+        self._points, self._d, self._m, self._by = points, d, m, by
+        self.cells, found = materialize_observed(
+            (classify_cells if whole_grid else sparse_cells)(points, d, m, by),
+            cells=f"count_if(n3 <= {m})",
+            points=f"coalesce(sum(if(n3 <= {m}, size, 0)), 0)",
         )
-        return cls(cells, found["cells"], found["points"])
-
-    @classmethod
-    def of_sparse(cls, classified: DataFrame) -> "Screening":
-        """Keep only the cells that may hold outliers."""
-        return cls.of(classified.where(_IS_SPARSE))
-
-    def outliers(
-        self,
-        points: DataFrame,
-        d: Operand,
-        m: int,
-        by: Sequence[str] = (),
-        among: DataFrame | None = None,
-    ) -> DataFrame:
-        """The outliers of the ``points`` that this grid was built from, with ``n_neighbors``.
+        self.sparse = Sized(self.cells.where(f"n3 <= {m}"), found["cells"])
+        self._n_candidates = found["points"]
+
+    def outliers(self, among: Sized | None = None) -> DataFrame:
+        """The outliers, with ``n_neighbors``.
 
         ``among`` restricts the answer, but not the neighbours, to a subset of the points. Any
         further columns of it are kept.
         """
-        among = points.select(*by, "point_id", "x", "y") if among is None else among
-        sparse = Sized(self.cells.where(_IS_SPARSE).select(*by, *CELL), self.n_sparse_cells)
-        candidates = sized_join(assign_cells(among, d), sparse, CELL, "left_semi", by).drop(*CELL)
-        counted = count_neighbors_of(Sized(candidates, self.n_candidates), points, d, by)
-        return counted.where(f"n_neighbors < {m}")
+        d, by, most = self._d, self._by, self._n_candidates
+        if among is None:
+            tested = self._points.select(*by, "point_id", "x", "y")
+        else:
+            tested, most = among.frame, min(most, among.rows)
+        candidates = sized_join(assign_cells(tested, d), self.sparse, CELL, "left_semi", by)
+        counted = count_neighbors_of(Sized(candidates.drop(*CELL), most), self._points, d, by)
+        return counted.where(f"n_neighbors < {self._m}")
 
 
 def exact_outliers(
-    points: DataFrame, d: Operand, m: int, by: Sequence[str] = (), among: DataFrame | None = None
+    points: DataFrame, d: Operand, m: int, by: Sequence[str] = (), among: Sized | None = None
 ) -> DataFrame:
-    """Every outlier with ``point_id``, ``x``, ``y`` and ``n_neighbors``.
+    """Every outlier, or those ``among`` a subset, with its position and ``n_neighbors``.
 
     Points at distance exactly ``d`` and coincident points are neighbours.
     """
-    screening = Screening.of_sparse(classify_cells(points, d, m, by))
-    return screening.outliers(points, d, m, by, among)
+    return Screening(points, d, m, by, whole_grid=False).outliers(among)
 
 
 def without_outliers(points: DataFrame, d: float, m: int) -> DataFrame:
@@ -101,8 +96,8 @@ def outlier_report(points: DataFrame, d: float, m: int, by: Sequence[str] = ())
 
     Columns: ``n_points``, ``n_outliers``, ``n_cells``, ``n_sure`` and ``n_uncertain``.
     """
-    screening = Screening.of(classify_cells(points, d, m, by))
-    outliers = screening.outliers(points, d, m, by).select(*by, "n_neighbors")
+    screening = Screening(points, d, m, by)
+    outliers = screening.outliers().select(*by, "n_neighbors")
     return (
         union_all([screening.cells, outliers])
         .groupBy(*by)
@@ -123,12 +118,11 @@ def exact_outlier_summary(points: DataFrame, d: float, m: int) -> DataFrame:
 
 def grid_versus_exact(points: DataFrame, d: float, m: int) -> DataFrame:
     """For each of the three statuses: its cells, their points, and the true outliers in them."""
-    screening = Screening.of(classify_cells(points, d, m))
-    outliers = assign_cells(screening.outliers(points, d, m), d)
-    sparse = Sized(screening.cells.where(_IS_SPARSE), screening.n_sparse_cells)
+    screening = Screening(points, d, m)
+    outliers = assign_cells(screening.outliers(), d)
     rows = [
         screening.cells.select("status", "size"),
-        sized_join(outliers, sparse, CELL).select("status", "n_neighbors"),
+        sized_join(outliers, screening.sparse, CELL).select("status", "n_neighbors"),
         value_rows(points.sparkSession, "status", STATUSES),
     ]
     return (
@@ -140,12 +134,13 @@ def grid_versus_exact(points: DataFrame, d: float, m: int) -> DataFrame:
 
 
 def outliers_at_distances(
-    points: DataFrame, ds: Sequence[float], m: int, among: DataFrame | None = None
+    points: DataFrame, ds: Sequence[float], m: int, among: Sized | None = None
 ) -> DataFrame:
     """``exact_outliers`` for several distances in one job, told apart by the column ``d``."""
     for d in ds:
         require_positive("d", d)
-    among = None if among is None else for_each(among, "d", ds)
+    if among is not None:
+        among = Sized(for_each(among.frame, "d", ds), len(ds) * among.rows)
     return exact_outliers(for_each(points, "d", ds), "d", m, ["d"], among)
 
 

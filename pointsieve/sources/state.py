@@ -105,7 +105,7 @@ class JobState:
         return reader.parquet(*(f"{self.path}/{part}" for part in parts))
 
     def _drop_unused(self, commit_file: str) -> None:
-        """Delete what this object has written and no recent commit uses. Earlier runs' stays."""
+        """Delete what no recent commit uses, but only if this very object has written it."""
         self._written.add(commit_file)
         self._recent.append({commit_file}.union(*self._parts.values()))
         for entry in self._written.difference(*self._recent):
