@@ -11,7 +11,7 @@ from pointsieve.operators.kcenter import (
     kcenter_coreset,
     outlier_distance,
 )
-from pointsieve.parameters import require_count
+from pointsieve.parameters import require_count, require_path
 from pointsieve.scratch import materialize
 from pointsieve.sources.results import write_result
 from pointsieve.sources.text import line_points, read_line_table
@@ -36,6 +36,7 @@ def kcenter_outlier_job(
     require_count("m", m)
     require_count("k", k, at_least=1)
     require_count("shards", shards, at_least=1)
+    require_path("output", output)
     lines = read_line_table(spark, source) if isinstance(source, str) else source
     points = materialize(line_points(lines, on_bad))
 

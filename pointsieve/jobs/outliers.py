@@ -11,7 +11,7 @@ from pointsieve.operators.ordering import top_rows
 from pointsieve.operators.outliers import Screening, without_outliers
 from pointsieve.operators.peeling import peel_outliers
 from pointsieve.operators.points import with_point_ids
-from pointsieve.parameters import require_count, require_positive
+from pointsieve.parameters import require_count, require_path, require_positive
 from pointsieve.scratch import materialize, materialize_sized, observed
 from pointsieve.sources.results import write_result
 from pointsieve.sources.text import export_points, read_lines
@@ -34,7 +34,7 @@ def outlier_job(
     ``n``; and the ``top`` smallest ``cell``s, with their points as ``n``. The points are spread
     over at least ``partitions`` partitions.
     """
-    _check(d, m, top, partitions)
+    _check(d, m, top, partitions, output)
     lines, read = observed(_read_spread(spark, path, partitions))
     points = with_point_ids(parse_points(lines, on_bad))
     with timed("grid method"):
@@ -73,7 +73,7 @@ def grid_outlier_job(
     Returns the ``top`` smallest cells, each with ``n_points``, ``n_cells``, ``n_sure`` and
     ``n_uncertain`` of the whole input.
     """
-    _check(d, m, top, partitions)
+    _check(d, m, top, partitions, output)
     points = parse_points(_read_spread(spark, path, partitions), on_bad)
     with timed("grid method"):
         cells = materialize(classify_cells(points, d, m).drop("n3", "n7"))
@@ -103,7 +103,8 @@ def peeling_job(points: DataFrame, d: float, m: int, output: str) -> DataFrame:
     return removed.frame
 
 
-def _check(d: float, m: int, top: int, partitions: int) -> None:
+def _check(d: float, m: int, top: int, partitions: int, output: str) -> None:
+    require_path("output", output)
     require_positive("d", d)
     require_count("m", m)
     require_count("top", top)

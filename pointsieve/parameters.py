@@ -23,6 +23,12 @@ def require_choice(name: str, value: str, *choices: str) -> None:
         raise ValueError(f"{name} must be one of {', '.join(choices)}, got {value!r}")
 
 
+def require_path(name: str, value: str) -> None:
+    """Refuse a missing path, which would otherwise stand for the root of the file system."""
+    if not isinstance(value, str) or not value:
+        raise ValueError(f"{name} must be a path, got {value!r}")
+
+
 def require_share(name: str, value: float) -> None:
     """Refuse anything outside (0, 1]."""
     if not 0 < value <= 1:

@@ -29,7 +29,7 @@ class Sized(NamedTuple):
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
@@ -38,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not current or normpath(urlparse(configured).path) not in unquote(current):
             context.setCheckpointDir(configured)
     elif not current:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         temporary = tempfile.mkdtemp(prefix="pointsieve-")
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)

@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pointsieve.parameters import require_choice
+from pointsieve.parameters import require_choice, require_path
 from pointsieve.sources.files import Folder
 
 # What each format needs for every value, blank and multi-line text included, to be read back.
@@ -53,8 +53,9 @@ def publish(
     spark: SparkSession, output: str, name: str, write: Callable[[str], None], **notes: str
 ) -> dict[str, Any]:
     """Have ``write`` fill a new folder, then make that the current version of a result."""
-    if not output or not name.isidentifier():
-        raise ValueError(f"need an output folder and a plain name, got {output!r} and {name!r}")
+    require_path("output", output)
+    if not name.isidentifier():
+        raise ValueError(f"name must be a plain identifier, got {name!r}")
     path = f"{output}/{name}"
     number = (current_version(spark, path) or {"number": 0})["number"] + 1
     record = {"number": number, "folder": f"v{number}-{uuid.uuid4().hex[:8]}", **notes}

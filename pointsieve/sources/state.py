@@ -17,6 +17,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pointsieve.parameters import require_path
 from pointsieve.sources.files import Folder
 
 # This many parts of one tier are merged into one of the next. The number of parts, and of times
@@ -46,6 +47,7 @@ class JobState:
     def __init__(
         self, spark: SparkSession, folder: str, tables: Mapping[str, Table], **settings: Any
     ) -> None:
+        require_path("folder", folder)
         self.path = folder
         self._spark, self._tables, self._settings = spark, tables, settings
         self._folder, self._commits = Folder(spark, folder), Folder(spark, f"{folder}/commits")

@@ -5,14 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointsieve.operators.lines import parse_items, parse_points
 from pointsieve.operators.ordering import number_runs
-from pointsieve.parameters import require_choice
+from pointsieve.parameters import require_choice, require_path
 from pointsieve.sources.results import current_version, write_result
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``line``s of a file, folder, glob or export, each with the file ``split`` it lies in."""
-    if not path:
-        raise ValueError("a path is required")
+    require_path("path", path)
     export = current_version(spark, path)
     try:
         text = spark.read.text(export["path"] if export else path)

@@ -14,9 +14,15 @@ from pointsieve.operators.comparison import (
 from pointsieve.operators.frequency import add_item_counts, frequent_in_groups, item_counts
 from pointsieve.operators.joins import sized_join
 from pointsieve.operators.sticky import batch_rate, stream_rate
-from pointsieve.parameters import FrequencyGoal, require_choice, require_count, require_share
+from pointsieve.parameters import (
+    FrequencyGoal,
+    require_choice,
+    require_count,
+    require_path,
+    require_share,
+)
 from pointsieve.scratch import Sized, materialize_observed
-from pointsieve.sources.results import write_result
+from pointsieve.sources.results import read_result, write_result
 from pointsieve.sources.state import JobState, Table
 from pointsieve.sources.text import read_item_stream
 from pointsieve.streaming.runner import StreamOptions, run_stream, side_by_side, without_replays
@@ -124,9 +130,14 @@ def frequent_items_job(
     Writes ``<output>/report``, which is returned, and ``<output>/summary`` with the size of each
     method's structure. The job's state is kept in ``<output>/state``.
     """
+    require_path("output", output)
     summaries = stream_frequent_items(stream, f"{output}/state", n, goal, seed, rate, options)
-    write_result(frequent_items_summary(summaries), output, "summary")
-    return write_result(frequent_items_report(summaries), output, "report")
+    side_by_side(
+        stream.sparkSession,
+        lambda: write_result(frequent_items_summary(summaries), output, "summary"),
+        lambda: write_result(frequent_items_report(summaries), output, "report"),
+    )
+    return read_result(stream.sparkSession, output, "report")
 
 
 def frequent_items_from_socket(

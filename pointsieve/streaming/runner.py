@@ -114,7 +114,7 @@ def run_stream(
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run independent steps of a batch as concurrent Spark jobs, and wait for all of them."""
+    """Run independent steps as concurrent Spark jobs, and wait for all of them."""
     # Each thread gets its own copy of the query's job properties, so stopping it cancels them all.
     targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -57,6 +57,9 @@ def test_outlier_jobs_refuse_bad_input(spark, point_file, folder, job):
     for values in [(0, 1, 1, 1), (math.nan, 1, 1, 1), (1, -1, 1, 1), (1, 1, -1, 1), (1, 1, 1, 0)]:
         with pytest.raises(ValueError):
             job(spark, point_file, *values, folder)
+    for path, output in [("", folder), (point_file, "")]:
+        with pytest.raises(ValueError, match="must be a path"):
+            job(spark, path, 1, 1, 1, 1, output)
     with pytest.raises(FileNotFoundError):
         job(spark, f"{point_file}.missing", 1, 1, 1, 1, folder)
     with pytest.raises(PySparkException, match="not an x,y point"):

@@ -2,13 +2,18 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_table, run_sql
 
 AREAS = ("lines", "grid", "distances", "outliers", "clustering", "learning", "items", "streams")
 
+# These take the outlier distance from the points, so having none is an error.
+NEED_POINTS = ("auto_radius_outliers", "cluster_lines_for_outliers")
+
 
 def stated_queries():
     for area in AREAS:
@@ -19,8 +24,15 @@ def stated_queries():
 
 
 @pytest.fixture(scope="module")
-def setups(spark, tight_spark, small_tables, odd_tables):
-    return {"stored": (spark, small_tables), "odd_and_tight": (tight_spark, odd_tables)}
+def setups(spark, tight_spark, small_tables, odd_tables, tmp_path_factory):
+    empty_tables = tmp_path_factory.mktemp("empty-tables")
+    for file in Path(odd_tables).iterdir():
+        pq.write_table(pq.read_schema(file).empty_table(), empty_tables / file.name)
+    return {
+        "stored": (spark, small_tables),
+        "odd_and_tight": (tight_spark, odd_tables),
+        "empty": (spark, str(empty_tables)),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +49,11 @@ def results(request, setups):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("setup", ["stored", "odd_and_tight"])
+@pytest.mark.parametrize("setup", ["stored", "odd_and_tight", "empty"])
 @pytest.mark.parametrize("query, sql", list(stated_queries()))
 def test_query_matches_its_sql(query, sql, setup, setups, results):
-    assert_same_table(results[query, setup].result(), run_sql(setups[setup][1], sql))
+    if setup == "empty" and query.__name__ in NEED_POINTS:
+        with pytest.raises(ValueError, match="no points"):
+            results[query, setup].result()
+    else:
+        assert_same_table(results[query, setup].result(), run_sql(setups[setup][1], sql))
