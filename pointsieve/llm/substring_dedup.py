@@ -108,20 +108,28 @@ def _pieces(rows: DataFrame, length: int, windows: int) -> DataFrame:
 
 def _suspect_pieces(pieces: DataFrame, length: int, width: int) -> DataFrame:
     """The pieces with ``stretches`` whose anchor recurs, ordered so that copies are adjacent."""
-    schema = f"{_STRETCH}, offset long, anchor long, own long"
+    piece, schema = [*ROW_KEY, "start"], f"{_STRETCH}, offset long, anchor long, own long"
     stretches = settle(pieces.mapInArrow(partial(_anchor, length=length, width=width), schema))
     totals = stretches.frame.groupBy("anchor").agg(F.expr("sum(own) AS total")).where("total > 1")
     listed = "sort_array(collect_set(struct(offset, windows, anchor, own, total))) AS stretches"
     # The lowest anchor of a piece brings its copies together; large families are split.
     family = "min_by(xxhash64(anchor, pmod(xxhash64(row_id, start), total div 128 + 1)), anchor)"
+    # Both joins are between tables that grow with the corpus, so neither side is ever broadcast.
     suspects = settle(
-        look_up(stretches.frame, settle(totals), ["anchor"])
-        .groupBy(*ROW_KEY, "start")
-        .agg(F.expr(listed), F.expr(f"{family} AS family")),
-        "size(stretches)",
+        stretches.frame.join(totals.hint("merge"), "anchor")
+        .repartition(*piece)
+        .groupBy(*piece)
+        .agg(
+            F.expr(listed),
+            F.expr(f"{family} AS family"),
+            F.expr("min(offset) AS skipped"),
+            F.expr(f"max(offset + windows) + {length - 1} AS needed"),
+        )
     )
-    joined = look_up(pieces, suspects, [*ROW_KEY, "start"])
-    return spread(joined, "family").sortWithinPartitions("family")
+    trimmed = pieces.join(suspects.frame.hint("merge"), piece).withColumn(
+        "data", F.expr("substring(data, skipped + 1, needed - skipped)")
+    )
+    return spread(trimmed, "family").sortWithinPartitions("family")
 
 
 def _anchor(batches: Batches, length: int, width: int) -> Batches:
@@ -208,12 +216,13 @@ def _sort_shard(pieces: pa.RecordBatch, length: int) -> Batches:
 
     # The shard's text is the bytes that its stretches cover, each once.
     data, bounds = flat_bytes(pieces["data"])
-    begins = bounds[piece] + offset
+    start, skipped = arrays(pieces, "start", "skipped")
+    begins = (bounds[:-1] - skipped)[piece] + offset
     ends = begins + counts + length - 1
     fresh = np.minimum(ends - begins, np.diff(ends, prepend=0))
     text = data[ranges(ends - fresh, fresh)]
     positions = ranges(np.cumsum(fresh) - (ends - begins), counts)
-    starts = ranges(arrays(pieces, "start")[0][piece] + offset, counts)
+    starts = ranges(start[piece] + offset, counts)
     windows = _Windows(text, positions, pieces, np.repeat(piece, counts), starts, length)
 
     order = suffix_array(text, length)
