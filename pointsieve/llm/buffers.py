@@ -1,6 +1,6 @@
 """Moving between Arrow columns of texts and flat NumPy arrays, inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,12 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def list_array(rows: Sequence[np.ndarray]) -> pa.Array:
+    """A column of arrays of signed longs, from one or more rows of 64-bit integers."""
+    offsets = offsets_of([len(row) for row in rows]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(rows).view(np.int64))
+
+
 def struct_array(**fields) -> pa.StructArray:
     """A struct column with the given fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from pointsieve.llm.buffers import offsets_of, portions, struct_array
+from pointsieve.llm.buffers import list_array, offsets_of, portions, struct_array
 from pointsieve.llm.frames import ROW_KEY, look_up, row_key, set_aside, settle, settle_observed
 from pointsieve.llm.graph import components
+from pointsieve.llm.prefix_filter import rarest_elements
 from pointsieve.llm.similarity_sketch import (
     lane_bits,
     least_agreement,
@@ -141,7 +142,7 @@ def _verdicts(rows: DataFrame, similarity: Similarity, bucket_pairs: int) -> tup
 
 
 class _Linker:
-    """Finds enough confirmed links between ``nodes`` to connect all that share a bucket and may."""
+    """Finds enough confirmed links to connect all similar ``nodes`` that share a bucket."""
 
     def __init__(
         self, rows: DataFrame, nodes: DataFrame, similarity: Similarity, bucket_pairs: int
@@ -164,10 +165,12 @@ class _Linker:
         self._confirm(self._members.selectExpr("node AS a", "hub AS b"))
         mixed = self._mixed_buckets(self._members)
         crowded = f"outsiders * members > {self._bucket_pairs}"
-        pairs = _cross_pairs(mixed.where(f"NOT {crowded}"), self._similarity)
-        crowd = settle(mixed.where(crowded).select("node").distinct())
+        crowd = settle(mixed.where(crowded).selectExpr("node", "true AS deferred").distinct())
+        quiet = look_up(mixed.where(f"NOT {crowded}"), crowd, ["node"], "left")
+        pairs = _cross_pairs(quiet, self._similarity, deferred="deferred IS TRUE")
         if crowd.rows:
-            members = self._shared_buckets(self._rare_shingles(crowd))
+            sets = look_up(self._sets, crowd, ["node"], "left_semi")
+            members = self._shared_buckets(rarest_elements(sets, self._similarity.percent))
             self._confirm(pairs.union(members.selectExpr("node", "hub")))
             pairs = _cross_pairs(self._mixed_buckets(members), self._similarity)
         self._confirm(pairs)
@@ -209,21 +212,6 @@ class _Linker:
         )
         return settle(look_up(members, settle(mixed), ["bucket"])).frame
 
-    def _rare_shingles(self, crowd: Sized) -> DataFrame:
-        """Bucket entries for the rarest shingles of each node: more than a match could lack."""
-        shingles = look_up(self._sets, crowd, ["node"]).selectExpr(
-            "node", "CAST(size(shingles) AS long) AS size", "explode(shingles) AS bucket"
-        )
-        shared = settle(shingles.groupBy("bucket").count().where("count > 1"))
-        return settle(
-            look_up(shingles, shared, ["bucket"])
-            .groupBy("node", "size")
-            .agg(F.expr("sort_array(collect_list(struct(count, bucket))).bucket AS shared"))
-            .selectExpr("node", "size", "size - size(shared) AS own", "posexplode(shared)")
-            .selectExpr("col AS bucket", "node", "size", "own + pos AS skipped")
-            .where(f"100 * (size - skipped) >= {self._similarity.percent} * size")
-        ).frame
-
     def _confirm(self, pairs: DataFrame) -> None:
         """Add those ``pairs`` to the links whose full sets are similar, and update the labels."""
         pairs = pairs.where("a != b").distinct()
@@ -250,17 +238,21 @@ def _with_components(frame: DataFrame, labels: Sized) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _cross_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of a bucket's members from different components whose sizes allow a link."""
-    columns = ["bucket", "node", "component", "size", "size - skipped", "component != largest"]
-    left = members.selectExpr(*columns).toDF("bucket", "a", "a_in", "a_size", "a_rest", "a_out")
-    right = members.selectExpr(*columns).toDF("bucket", "b", "b_in", "b_size", "b_rest", "b_out")
+def _cross_pairs(members: DataFrame, similarity: Similarity, deferred: str = "false") -> DataFrame:
+    """Pairs of a bucket's members from different components whose sizes allow a link.
+
+    Two members that are both ``deferred`` meet again by their rare shingles if they are similar.
+    """
+    end = f"""struct(node, component, size, size - skipped AS rest,
+        component != largest AS outside, {deferred} AS deferred)"""
     return (
-        left.where("a_out")
-        .join(right.hint("merge"), "bucket")
-        .where("a_in != b_in AND (a < b OR NOT b_out)")
-        .where(similarity.reached("least(a_rest, b_rest)", "a_size", "b_size"))
-        .select("a", "b")
+        members.selectExpr("bucket", f"{end} AS a")
+        .where("a.outside")
+        .join(members.selectExpr("bucket", f"{end} AS b").hint("merge"), "bucket")
+        .where("a.component != b.component AND (a.node < b.node OR NOT b.outside)")
+        .where("NOT (a.deferred AND b.deferred)")
+        .where(similarity.reached("least(a.rest, b.rest)", "a.size", "b.size"))
+        .selectExpr("a.node AS a", "b.node AS b")
     )
 
 
@@ -283,11 +275,6 @@ def _shingle_sets(batches: Iterator[pa.Array], width: int) -> Iterator[list[np.n
             yield [shingle_set(text, width) for text in texts[part].to_pylist()]
 
 
-def _list_array(rows) -> pa.Array:
-    offsets = offsets_of([len(row) for row in rows]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(rows).view(np.int64))
-
-
 def _sketches(similarity: Similarity) -> Column:
     """The ``size``, a 128-bit ``digest`` and the ``bands`` of the shingle set of ``text``."""
 
@@ -298,7 +285,7 @@ def _sketches(similarity: Similarity) -> Column:
             yield struct_array(
                 size=pa.array([len(members) for members in sets], pa.int64()),
                 digest=pa.array([xxh3_128_digest(members) for members in sets], pa.binary()),
-                bands=_list_array(pack_bands(sketches, similarity.rows)),
+                bands=list_array(pack_bands(sketches, similarity.rows)),
             )
 
     return sketch("text")
@@ -309,6 +296,6 @@ def _sets(similarity: Similarity) -> Column:
 
     @F.arrow_udf("array<long>")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(_list_array, _shingle_sets(batches, similarity.words))
+        return map(list_array, _shingle_sets(batches, similarity.words))
 
     return shingles("text")
