@@ -8,7 +8,7 @@ _STEPS = 1200
 _BATCH_ROWS = 256
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 1e-3
-_INPUT_COST = 5e-3
+_INPUT_COST = 1e-3
 _FOLDS = 4
 
 
