@@ -1,10 +1,23 @@
 """Moving between Arrow columns of texts and flat NumPy arrays, inside a task."""
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+_WHITE_SPACE = re.compile(rb"\s|\Z")
+_SPLIT_BYTES = 1 << 20
+
+
+def word_lists(text: bytes) -> Iterator[list[bytes]]:
+    """The runs between ASCII white space, about a megabyte of them at a time."""
+    start = 0
+    while start < len(text):
+        end = _WHITE_SPACE.search(text, start + _SPLIT_BYTES).end()
+        yield text[start:end].split()
+        start = end
+
 
 def flat_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and the offsets between them. Null counts as empty."""

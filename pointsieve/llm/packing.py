@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointsieve.functions.vectorized import arrays
-from pointsieve.llm.buffers import binary_array, offsets_of, portions, ranges
+from pointsieve.llm.buffers import offsets_of, portions
 from pointsieve.llm.frames import look_up, set_aside, settle, settle_observed, spread
-from pointsieve.llm.tokenization import JsonTokenizer, Tokenizer, TokenizerFile
+from pointsieve.llm.tokenization import TokenizerFile, WordMemory
 from pointsieve.parameters import require_count
 
 _ENCODED_BYTES = 1 << 22
-_REMEMBERED_BYTES = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -62,22 +61,28 @@ def cut_pieces(
     text gives one piece that holds only ``end_id``, and a repeated row gives its pieces again.
 
     ``by_word`` encodes each distinct word once instead of at every occurrence. It is several times
-    faster, and only for tokenizers that split at white space and drop it.
+    faster, and only for tokenizers that drop white space and case.
     """
     require_count("longest", longest, 1)
     require_count("end_id", end_id)
-    if by_word and not _drops_white_space(tokenizer.open()):
-        raise ValueError("by_word needs a .json tokenizer that splits at white space and drops it")
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer._asdict())
+    if by_word and not WordMemory.suits(tokenizer.open()):
+        raise ValueError("by_word needs a .json tokenizer that drops white space and case")
+    shared = docs.sparkSession.sparkContext.broadcast({"file": tuple(tokenizer)})
 
     @F.arrow_udf("array<binary>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = TokenizerFile(**shared.value).open()
-        encoder = _WordEncoder(model) if by_word else _TextEncoder(model)
+        # A worker keeps its copy of a broadcast between tasks, and with it the words it knows.
+        if "encode" not in (worker := shared.value):
+            model = TokenizerFile(*worker["file"]).open()
+            worker["encode"] = (WordMemory(model) if by_word else model).encode_bytes
+
+        def cut(text: str) -> list[bytes]:
+            ids = worker["encode"](text) + end_id.to_bytes(4, "little")
+            return [ids[start : start + 4 * longest] for start in range(0, len(ids), 4 * longest)]
+
         for texts in batches:
-            parts = portions(offsets_of(pc.binary_length(texts)), _ENCODED_BYTES)
-            for part in parts:
-                yield _cut(*encoder.encode(texts[part]), longest, end_id)
+            for part in portions(offsets_of(pc.binary_length(texts)), _ENCODED_BYTES):
+                yield pa.array(map(cut, texts[part].to_pylist()), pa.list_(pa.binary()))
 
     rows, carried = set_aside(docs, text="coalesce(text, '')")
     # An outer explode, because a plain one adds a filter that would run the tokenizer again.
@@ -166,65 +171,3 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
         opener[piece], offset[piece] = openers[chosen], capacity.tokens - room[0, chosen]
         room[:, chosen] -= demand
     return opener, offset
-
-
-class _TextEncoder:
-    """Gives the ids of texts end to end, and the offsets between the texts."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._tokenizer.encode(text.as_py()) for text in texts]
-        return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
-
-
-class _WordEncoder:
-    """The same from a bounded memory of words, so that only new ones reach the tokenizer."""
-
-    def __init__(self, tokenizer: JsonTokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._words.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        split, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        self._words = coded.dictionary
-        self._learn(self._words[known:])
-        word = coded.indices[known:].to_numpy()
-        counts = self._counts[word]
-        ids = self._ids[ranges(offsets_of(self._counts)[word], counts)]
-        return ids, offsets_of(counts)[split.offsets.to_numpy()]
-
-    def _learn(self, words: pa.Array) -> None:
-        encoded = [(self._ids, self._counts)]
-        for part in portions(offsets_of(pc.binary_length(words)), self._tokenizer.chunk_chars):
-            if len(some := words[part].to_pylist()) > 1:
-                encoded.append(self._tokenizer.encode_words(some))
-            else:
-                ids = self._tokenizer.encode(some[0])
-                encoded.append((ids, [len(ids)]))
-        self._ids, self._counts = map(np.concatenate, zip(*encoded))
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids, self._counts = np.empty(0, np.uint32), np.empty(0, np.int64)
-
-
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    if not isinstance(tokenizer, JsonTokenizer):
-        return False
-    probe = " It's  the end,\n\tof 12 34 lines. "
-    return np.array_equal(tokenizer.encode(probe), tokenizer.encode_words(probe.split())[0])
-
-
-def _cut(ids: np.ndarray, offsets: np.ndarray, longest: int, end_id: int) -> pa.Array:
-    """For each text between ``offsets``, the list of its pieces as binary values."""
-    ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
-    offsets = offsets + np.arange(len(offsets))
-    counts = -(-np.diff(offsets) // longest)
-    starts = np.repeat(offsets[:-1], counts) + longest * ranges(np.zeros_like(counts), counts)
-    values = binary_array(ids, 4 * np.append(starts, len(ids)))
-    return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), values)

@@ -1,16 +1,13 @@
 """Shingle sets and their fast similarity sketches (Dahlgaard, Knudsen and Thorup, 2017)."""
 
 import math
-import re
 from collections.abc import Sequence
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from pointsieve.llm.buffers import scramble
+from pointsieve.llm.buffers import scramble, word_lists
 
-_WHITE_SPACE = re.compile(rb"\s|\Z")
-_SPLIT_BYTES = 1 << 20
 _EMPTY = np.uint64(2**64 - 1)
 
 # A sketch value holds its round above this many random bits, so earlier rounds always win.
@@ -22,12 +19,9 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
 
     A text with fewer words has one shingle, and one without words has none.
     """
-    parts, start = [np.empty(0, np.uint64)], 0
-    while start < len(text):
-        end = _WHITE_SPACE.search(text, start + _SPLIT_BYTES).end()
-        words = text[start:end].lower().split()
+    parts = [np.empty(0, np.uint64)]
+    for words in word_lists(text.lower()):
         parts.append(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)))
-        start = end
     shingles = words = np.concatenate(parts)
     for shift in range(1, min(width, len(words))):
         shingles = shingles[:-1] * np.uint64(0x9E3779B97F4A7C15)

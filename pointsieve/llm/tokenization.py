@@ -1,7 +1,8 @@
 """BPE tokenizers that encode texts of any length in bounded chunks, with exact results."""
 
 import os
-from collections.abc import Sequence
+import re
+import struct
 from pathlib import Path
 from typing import NamedTuple
 
@@ -9,6 +10,7 @@ import numpy as np
 import sentencepiece
 import tokenizers
 
+from pointsieve.llm.buffers import word_lists
 from pointsieve.parameters import require_count
 
 # The columns of a table of marks, which has one row per token.
@@ -39,6 +41,10 @@ class Tokenizer:
             chunk_chars *= 4
         return self._ids(text)
 
+    def encode_bytes(self, text: str) -> bytes:
+        """Those ids as little-endian unsigned 32-bit integers."""
+        return self.encode(text).astype("<u4", copy=False).tobytes()
+
     def _spliced(self, text: str, chunk_chars: int) -> list[np.ndarray] | None:
         """The ids in parts, or None if not even an overlap of a whole chunk comes into step."""
         parts, held = [], self._marks(text, 0, chunk_chars)
@@ -100,17 +106,17 @@ class JsonTokenizer(Tokenizer):
         self._model = tokenizers.Tokenizer.from_buffer(model)
         self._model.no_truncation()
         self._model.no_padding()
+        self._merges = self._model.model
         special = self._model.get_added_tokens_decoder().values()
         self.agreement += max((len(token.content.encode()) for token in special), default=0)
 
-    def encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of ``words``, each encoded on its own, end to end; and how many each has."""
-        found = self._model.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        return np.array(found.ids, np.uint32), counts
+    def merge(self, word: str) -> list[int]:
+        """The ids of a word that needs no normalising and no splitting."""
+        return [token.id for token in self._merges.tokenize(word)]
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._model.encode(text, add_special_tokens=False).ids, np.uint32)
+        [found] = self._model.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, np.uint32)
 
     def _marks(self, text: str, start: int, end: int) -> np.ndarray:
         found = self._model.encode(text[start:end], add_special_tokens=False)
@@ -119,6 +125,46 @@ class JsonTokenizer(Tokenizer):
         return np.column_stack([np.array(found.ids, np.int64), offsets, opens_word])
 
 
+class WordMemory(dict):
+    """Maps words to their ids as bytes, so that only new words reach the tokenizer.
+
+    This suits tokenizers that drop white space and case and split letters from punctuation. It
+    keeps the first ``most_words`` short words, among which are nearly all frequent ones.
+    """
+
+    _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+    _PROBE = " It's  THE end,\n\tof 12 Éclairs!! and qwzrtx (lines). "
+    _LONGEST = 32
+
+    def __init__(self, tokenizer: JsonTokenizer, most_words: int = 1_000_000) -> None:
+        self._tokenizer, self._most_words = tokenizer, most_words
+
+    @classmethod
+    def suits(cls, tokenizer: Tokenizer) -> bool:
+        """Whether ``tokenizer`` treats a text with all those cases as this class assumes."""
+        if not isinstance(tokenizer, JsonTokenizer):
+            return False
+        return cls(tokenizer).encode_bytes(cls._PROBE) == tokenizer.encode_bytes(cls._PROBE)
+
+    def encode_bytes(self, text: str) -> bytes:
+        """The same as the tokenizer's ``encode_bytes``."""
+        sections = word_lists(text.encode())
+        return b"".join(b"".join(map(self.__getitem__, words)) for words in sections)
+
+    def __missing__(self, word: bytes) -> bytes:
+        plain = self._PLAIN.fullmatch(text := word.decode())
+        if plain and (stem := plain[1].lower()) != text:
+            ids = self[stem.encode()] + self[plain[2].encode()]
+        elif plain and word.isascii() and len(word) <= self._LONGEST:
+            merged = self._tokenizer.merge(text)
+            ids = struct.pack(f"<{len(merged)}I", *merged)
+        else:
+            ids = self._tokenizer.encode_bytes(text)
+        if len(self) < self._most_words and len(word) <= self._LONGEST:
+            self[word] = ids
+        return ids
+
+
 class TokenizerFile(NamedTuple):
     """The content of a tokenizer's file, a few megabytes that can be sent to executors."""
 

@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from itertools import accumulate, groupby
 
@@ -7,7 +8,7 @@ import pytest
 
 from pointsieve.llm import queries
 from pointsieve.llm.packing import Capacity, assemble_sequences, best_fit, cut_pieces, pack_pieces
-from pointsieve.llm.tokenization import TokenizerFile
+from pointsieve.llm.tokenization import TokenizerFile, WordMemory
 from tests.llm.corpora import (
     ODD_ROWS,
     assert_untouched,
@@ -89,6 +90,16 @@ def test_sequences_give_back_the_tokens_of_odd_and_long_texts(spark, by_word):
     assert in_order(read_back) == in_order(plain_pieces(rows, 64))
 
 
+def test_remembered_words_equal_the_tokenizer_around_any_character():
+    tokenizer, draw = TokenizerFile.read(WORDS).open(), random.Random(0)
+    signs = [*map(chr, range(0x400)), *"\u2003\u2028\u3000\ufeff", "'s", "'LL", "<|endoftext|>"]
+    texts = [f"J{sign} {sign}a Ab{sign}. a.{sign} {sign}" for sign in signs]
+    texts += ["".join(draw.choices([*signs[:256], *"aJ .'" * 50], k=30)) for _ in range(3000)]
+    memory = WordMemory(tokenizer, most_words=500)
+    assert [text for text in texts if memory.encode_bytes(text) != tokenizer.encode_bytes(text)] == []
+    assert len(memory) == 500
+
+
 def test_tokenizers_that_keep_white_space_cannot_go_by_word(spark):
     with pytest.raises(ValueError, match="white space"):
         cut_pieces(make_docs(spark, []), TokenizerFile.read("byte_bpe_50k.json"), 8, 0, True)
