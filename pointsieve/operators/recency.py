@@ -16,7 +16,7 @@ def window_candidates(points: DataFrame, d: float, m: int, window_micros: int) -
     Points that share a slot and a cell with a diagonal below ``d`` are all neighbours of the
     later ones among them, so only the first ``m`` of each such group are in doubt.
     """
-    slotted = points.selectExpr("*", f"{_slot(window_micros)} AS slot")
+    slotted = points.selectExpr("*", f"{time_slot(window_micros)} AS slot")
     placed = assign_cells(slotted, CLIQUE_SCALE * d)
     earliest = top_rows_per_group(placed, [*CELL, "slot"], ["micros", "point_id"], m)
     return earliest.select(*points.columns)
@@ -29,7 +29,7 @@ def count_recent_neighbors(
 
     A neighbour lies within ``d``, and its time is that of the probe or up to a window earlier.
     """
-    slot = _slot(window_micros)
+    slot = time_slot(window_micros)
     visits = probes.frame.selectExpr("*", f"explode(array({slot} - 1, {slot})) AS slot")
     targets = points.selectExpr(
         "point_id AS target_id", "micros AS target_micros", "x", "y", f"{slot} AS slot"
@@ -39,5 +39,6 @@ def count_recent_neighbors(
     return per_probe(recent, probes.frame.columns, "count(*) - 1 AS n_neighbors")
 
 
-def _slot(window_micros: int) -> str:
+def time_slot(window_micros: int) -> str:
+    """SQL for the number of the slot that holds ``micros``."""
     return f"coalesce((micros - pmod(micros, {window_micros}L)) div {window_micros}L, 0L)"

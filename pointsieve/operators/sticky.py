@@ -62,13 +62,16 @@ def sticky_sample_batch_rate(items: DataFrame, goal: FrequencyGoal, seed: int) -
     This needs no stream length, but the table grows with the number of batches.
     """
     items = materialize(items)
-    sizes = materialize_sized(items.groupBy("batch_id").agg(F.expr("count(*) AS batch_size")))
-    rate = f"{operand(goal.batch_admissions)} / batch_size"
-    admitted = admissions(sized_join(items, sizes, ["batch_id"]), rate, seed)
-    return count_since_admission(items, admitted)
+    return count_since_admission(items, admissions(with_batch_rates(items, goal), "rate", seed))
 
 
-def extend_sticky_table(table: DataFrame, items: DataFrame, rate: float, seed: int) -> DataFrame:
+def with_batch_rates(items: DataFrame, goal: FrequencyGoal) -> DataFrame:
+    """Add the admission ``rate`` that follows from the size of each row's ``batch_id``."""
+    rate = F.expr(f"{operand(goal.batch_admissions)} / count(*) AS rate")
+    return sized_join(items, materialize_sized(items.groupBy("batch_id").agg(rate)), ["batch_id"])
+
+
+def extend_sticky_table(table: DataFrame, items: DataFrame, rate: Operand, seed: int) -> DataFrame:
     """The sticky table after further ``items``, which all come later than those it has seen."""
     tracked = materialize_sized(
         table.unionByName(admissions(items, rate, seed).selectExpr("*", "0L AS cnt"))

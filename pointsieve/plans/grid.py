@@ -7,7 +7,7 @@ from pointsieve.jobs.upkeep import StoredGrid
 from pointsieve.operators import grid, points
 from pointsieve.plans.settings import DELIVERIES, GRID_SWEEP_DS, HOT_CELL_SHARE, SWEEP_MS, TOP, D, M
 from pointsieve.scratch import fresh_folder
-from pointsieve.sources.replay import split_into_loads
+from pointsieve.sources.backfill import split_into_loads
 from pointsieve.sources.results import write_result
 from pointsieve.sources.tables import load_points, read_table
 

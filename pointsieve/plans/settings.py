@@ -42,16 +42,12 @@ HELD_OUT = "point_id % 5 = 0"
 
 GOAL = FrequencyGoal(phi=0.01, eps=0.001, delta=0.01)
 PER_BATCH_GOAL = FrequencyGoal(phi=0.07, eps=0.03, delta=0.1)
+OPEN_ENDED_GOAL = FrequencyGoal(phi=0.04, eps=0.03, delta=0.1)
 SWEEP_PHIS = (0.0001, 0.001, 0.005, 0.01, 0.02, 0.07, 0.2)
 SWEEP_EPSILONS = (0.0005, 0.001, 0.002, 0.005, 0.009)
 PORT_SAMPLE_SIZE = 1000
 TRIALS = 20
 SEED = 42
 
-# A stored log is replayed to streaming and incremental jobs in this many batches or loads.
+# A stored log is fed to streaming and incremental jobs in at least this many batches or loads.
 DELIVERIES = 3
-
-
-def prefix_length(length: int) -> int:
-    """How many items of a stream the queries that stop early take: four fifths."""
-    return 4 * length // 5

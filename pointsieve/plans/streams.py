@@ -1,122 +1,63 @@
-"""Queries that replay a stored log through a streaming job and return what the job has stored."""
+"""Queries that stream a stored log through a job that accepts its rows in any order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pointsieve.operators.lines import parse_items
-from pointsieve.plans.settings import DELIVERIES, FINE_K, GOAL, RECENT, SEED, D, M, prefix_length
+from pointsieve.plans.settings import DELIVERIES, FINE_K, GOAL, RECENT, SEED, D, M
 from pointsieve.scratch import fresh_folder
-from pointsieve.sources.replay import replay_as_stream
-from pointsieve.sources.tables import load_items, load_points, load_sites, read_table
-from pointsieve.streaming import frequency, points, sampling, sequence
-from pointsieve.streaming.runner import StreamOptions
-
-
-def ingest_item_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The stream lines as a stored item log, each item with its arrival position."""
-    lines = _replay(spark, folder, "item_lines", "seq", "batch_id", "line")
-    return sequence.stream_sequence(parse_items(lines, "drop"), fresh_folder(spark, "item-log"))
-
-
-def stream_sequence(spark: SparkSession, folder: str) -> DataFrame:
-    """The arrivals of all ports as one log, numbered without gaps."""
-    arrivals = _replay(spark, folder, "item_arrivals", "seq", "port", "item")
-    return sequence.stream_sequence(arrivals, fresh_folder(spark, "item-log"))
-
-
-def stream_prefix(spark: SparkSession, folder: str) -> DataFrame:
-    """Exactly the first four fifths of the items; the stream is stopped there."""
-    n = prefix_length(load_items(spark, folder).count())
-    arrivals = _replay(spark, folder, "item_arrivals", "seq", "port", "item")
-    return sequence.stream_prefix(arrivals, fresh_folder(spark, "first-items"), n)
-
-
-def stream_stop_at_n(spark: SparkSession, folder: str) -> DataFrame:
-    """What each port had contributed when the stream was stopped."""
-    return (
-        stream_prefix(spark, folder)
-        .groupBy("port")
-        .agg(
-            F.expr("count(*) AS n_items"),
-            F.expr("count(DISTINCT item) AS n_distinct"),
-            F.expr("max(seq) AS last_seq"),
-        )
-    )
+from pointsieve.sources.backfill import stream_files
+from pointsieve.sources.tables import SCHEMAS, load_points, load_sites
+from pointsieve.streaming import frequency, points, sampling
 
 
 def stream_item_counts(spark: SparkSession, folder: str) -> DataFrame:
     """A running exact histogram."""
-    arrivals = _replay(spark, folder, "item_arrivals", "seq", "item")
-    return frequency.stream_item_counts(arrivals, fresh_folder(spark, "histogram"), _options(spark))
+    arrivals = _stream(spark, folder, "item_arrivals")
+    return frequency.stream_item_counts(arrivals, fresh_folder(spark, "histogram"))
 
 
 def stream_window_frequent_items(spark: SparkSession, folder: str) -> DataFrame:
     """The frequent items of every hour, corrected as late rows arrive."""
-    arrivals = _replay(spark, folder, "item_arrivals", "seq", "sent_at", "item")
+    arrivals = _stream(spark, folder, "item_arrivals")
     state = fresh_folder(spark, "hours")
-    return frequency.stream_hourly_frequent_items(arrivals, state, GOAL.phi, _options(spark))
+    return frequency.stream_hourly_frequent_items(arrivals, state, GOAL.phi)
 
 
 def stream_reservoir(spark: SparkSession, folder: str) -> DataFrame:
     """A uniform sample of a stream of unknown length."""
-    arrivals = _replay(spark, folder, "item_arrivals", "seq", "item")
+    arrivals = _stream(spark, folder, "item_arrivals")
     state = fresh_folder(spark, "reservoir")
     return sampling.stream_reservoir(arrivals, state, GOAL.reservoir_size, SEED)
 
 
-def stream_sticky(spark: SparkSession, folder: str) -> DataFrame:
-    """A sticky table carried across the batches of a stream."""
-    length = load_items(spark, folder).count()
-    arrivals = _replay(spark, folder, "item_arrivals", "seq", "item")
-    return sampling.stream_sticky(arrivals, fresh_folder(spark, "sticky"), length, GOAL, SEED)
-
-
-def frequent_items_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The frequent items among the first four fifths of the stream lines, by all three methods."""
-    items = parse_items(read_table(spark, folder, "item_lines"), "drop")
-    n = prefix_length(items.select("seq").distinct().count())
-    stream = parse_items(_replay(spark, folder, "item_lines", "seq", "line"), "drop")
-    return frequency.frequent_items_job(stream, fresh_folder(spark, "frequent"), n, GOAL, SEED)
-
-
 def stream_grid_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of the feed's grid that hold sure or possible outliers."""
-    feed, state = _feed(spark, folder), fresh_folder(spark, "feed-grid")
-    return points.stream_grid_outliers(feed, state, D, M, _options(spark))
+    feed, state = _stream(spark, folder, "point_feed"), fresh_folder(spark, "feed-grid")
+    return points.stream_grid_outliers(feed, state, D, M)
 
 
 def stream_score_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each arrival that is an outlier against the stored points."""
     stored, state = load_points(spark, folder), fresh_folder(spark, "alerts")
-    return points.stream_score_arrivals(_feed(spark, folder), state, stored, D, M, _options(spark))
+    return points.stream_score_arrivals(_stream(spark, folder, "point_feed"), state, stored, D, M)
 
 
 def stream_window_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The arrivals that were outliers among those of the preceding 24 hours."""
-    feed, state = _feed(spark, folder, "seen_at"), fresh_folder(spark, "recent-outliers")
-    return points.stream_window_outliers(feed, state, D, M, RECENT, _options(spark))
+    feed, state = _stream(spark, folder, "point_feed"), fresh_folder(spark, "recent-outliers")
+    return points.stream_window_outliers(feed, state, D, M, RECENT)
 
 
 def stream_center_radius(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's load and radius per day."""
-    feed, state = _feed(spark, folder, "seen_at"), fresh_folder(spark, "coverage")
-    return points.stream_center_radius(feed, state, load_sites(spark, folder), _options(spark))
+    feed, state = _stream(spark, folder, "point_feed"), fresh_folder(spark, "coverage")
+    return points.stream_center_radius(feed, state, load_sites(spark, folder))
 
 
 def stream_kcenter(spark: SparkSession, folder: str) -> DataFrame:
     """Centres that cover the feed, from one pass and a summary of bounded size."""
-    return points.stream_kcenter(_feed(spark, folder), fresh_folder(spark, "feed-cover"), FINE_K)
-
-
-def _options(spark: SparkSession) -> StreamOptions:
-    """One state partition per core, since the state does not have to outlast this cluster."""
-    return StreamOptions(partitions=spark.sparkContext.defaultParallelism)
-
-
-def _feed(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return _replay(spark, folder, "point_feed", "arrival_id", "x", "y", *columns)
+    feed, state = _stream(spark, folder, "point_feed"), fresh_folder(spark, "feed-cover")
+    return points.stream_kcenter(feed, state, FINE_K)
 
 
-def _replay(spark: SparkSession, folder: str, table: str, order: str, *columns: str) -> DataFrame:
-    log = read_table(spark, folder, table).select(order, *columns)
-    return replay_as_stream(log, order, fresh_folder(spark, "replay"), DELIVERIES)
+def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return stream_files(spark, f"{folder}/{table}.parquet", SCHEMAS[table], DELIVERIES)

@@ -40,12 +40,6 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def set_modified(self, name: str, millis: int) -> None:
-        """Set a file's modification time, or fail if the file system ignores that."""
-        self._system.setTimes(self._locate(name), millis, -1)
-        if self._system.getFileStatus(self._locate(name)).getModificationTime() != millis:
-            raise OSError(f"the file system of {self.path} cannot set modification times")
-
     def remove(self, name: str) -> None:
         """Delete an entry that the caller has itself created in this run."""
         self._system.delete(self._locate(name), True)

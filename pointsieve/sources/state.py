@@ -31,11 +31,13 @@ _RETAINED_COMMITS = 32
 class Table(NamedTuple):
     """The columns of a table and, if it is updated by key, how rows of the same key combine.
 
-    With ``combine``, an update only writes the changed rows, and reading merges them in.
+    With ``combine``, an update only writes the changed rows, and reading merges them in. Parts are
+    stored in ``order`` of a column, if one is named, so that a filter on it skips most of them.
     """
 
     schema: str
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    order: str | None = None
 
 
 class JobState:
@@ -98,7 +100,10 @@ class JobState:
 
     def _write(self, name: str, rows: DataFrame, tier: int = 0) -> str:
         part = f"{name}/{uuid.uuid4().hex}-{tier}"
-        rows.to(StructType.fromDDL(self._tables[name].schema)).write.parquet(f"{self.path}/{part}")
+        rows = rows.to(StructType.fromDDL(self._tables[name].schema))
+        if order := self._tables[name].order:
+            rows = rows.sortWithinPartitions(order)
+        rows.write.option("parquet.page.row.count.limit", 2000).parquet(f"{self.path}/{part}")
         self._written.add(part)
         return part
 

@@ -52,13 +52,18 @@ def export_points(points: DataFrame, output: str, name: str) -> DataFrame:
 
 
 def read_item_stream(
-    spark: SparkSession, source: str, on_bad: str = "fail", **options: str | int
+    spark: SparkSession,
+    source: str,
+    on_bad: str = "fail",
+    by_name: bool = False,
+    **options: str | int,
 ) -> DataFrame:
     """A stream of ``item``s from ``"socket"`` (``host``, ``port``) or ``"text"`` files (``path``).
 
     Such items have no ``seq``. They come with the ``split`` of the source that they were read
     from, by which ``streaming.sequence`` numbers them. A socket cannot be read again, so what was
-    in flight when a job stopped is lost; files have no such gap.
+    in flight when a job stopped is lost; files have no such gap. The files of a batch count from
+    the oldest, or ``by_name``.
     """
     require_choice("source", source, "socket", "text")
     reader = spark.readStream.format(source).options(**options)
@@ -66,7 +71,7 @@ def read_item_stream(
         # With more partitions, the lines of a batch would be dealt out and lose their order.
         lines = reader.option("numPartitions", 1).load().selectExpr("value AS line", "0 AS split")
     else:
-        fields = ("file_modification_time", "file_path", "file_block_start")
+        fields = ("file_modification_time", "file_path", "file_block_start")[by_name:]
         split = f"struct({', '.join(f'_metadata.{field}' for field in fields)}) AS split"
         lines = reader.load().selectExpr("value AS line", split)
     return parse_items(lines, on_bad)

@@ -5,14 +5,19 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointsieve.functions.clock import start_of_hour
+from pointsieve.functions.clock import MICROS_PER_HOUR, micros_since, start_of_hour
 from pointsieve.operators.comparison import (
     Summaries,
     frequent_items_report,
     frequent_items_summary,
 )
-from pointsieve.operators.frequency import add_item_counts, frequent_in_groups, item_counts
-from pointsieve.operators.joins import sized_join
+from pointsieve.operators.frequency import (
+    add_item_counts,
+    is_frequent,
+    item_counts,
+    leading_items,
+    most_frequent,
+)
 from pointsieve.operators.sticky import batch_rate, stream_rate
 from pointsieve.parameters import (
     FrequencyGoal,
@@ -21,18 +26,20 @@ from pointsieve.parameters import (
     require_path,
     require_share,
 )
-from pointsieve.scratch import Sized, materialize_observed
+from pointsieve.scratch import Sized
 from pointsieve.sources.results import read_result, write_result
 from pointsieve.sources.state import JobState, Table
 from pointsieve.sources.text import read_item_stream
-from pointsieve.streaming.runner import StreamOptions, run_stream, side_by_side, without_replays
+from pointsieve.streaming.locality import ranges_of
+from pointsieve.streaming.replays import SEEN_TABLE, run_without_replays
+from pointsieve.streaming.runner import StreamOptions, side_by_side
 from pointsieve.streaming.sampling import (
     RESERVOIR_TABLE,
     STICKY_TABLE,
     update_reservoir,
     update_sticky,
 )
-from pointsieve.streaming.sequence import ItemBatch, run_in_order, stream_length
+from pointsieve.streaming.sequence import ItemBatch, ordered_state, run_in_order, stream_length
 
 RATE_CHOICES = ("global", "per_batch")
 
@@ -43,9 +50,12 @@ def stream_item_counts(
     stream: DataFrame, folder: str, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Keep the exact histogram of a stream whose rows come in any order and may be replayed."""
-    state = JobState(stream.sparkSession, folder, _HISTOGRAM_TABLE)
-    items = without_replays(stream.where("item IS NOT NULL"), "seq", "item", options=options)
-    run_stream(items, state, lambda batch: state.append("histogram", item_counts(batch)), options)
+    state = JobState(stream.sparkSession, folder, _HISTOGRAM_TABLE | SEEN_TABLE)
+
+    def absorb(batch: Sized) -> None:
+        state.append("histogram", item_counts(batch.frame))
+
+    run_without_replays(_readable(stream, "item"), "seq", state, absorb, options)
     return state.read("histogram")
 
 
@@ -55,33 +65,25 @@ def stream_hourly_frequent_items(
     """Keep the frequent items of every clock hour of ``sent_at``, however late rows arrive.
 
     Columns: ``window_start``, ``item``, ``cnt`` and the hour's ``n_items``. A batch only
-    recomputes the hours that it has rows for.
+    reads and replaces the hours that it has rows for.
     """
     require_share("phi", phi)
-    hour = ["window_start"]
+    hour, columns = ["hour", "window_start"], "hour long, window_start timestamp_ntz, item long"
     tables = {
-        "counts": Table("window_start timestamp_ntz, item long, cnt long", _add_hourly_counts),
-        "frequent": Table("window_start timestamp_ntz, item long, cnt long, n_items long"),
+        "counts": Table(f"{columns}, cnt long", _add_hourly_counts, order="hour"),
+        "leaders": Table(f"{columns}, cnt long, n_items long", _latest_leaders),
     }
-    state = JobState(stream.sparkSession, folder, tables, phi=phi)
+    state = JobState(stream.sparkSession, folder, tables | SEEN_TABLE, phi=phi)
 
-    def absorb(batch: DataFrame) -> None:
-        timed_items = batch.selectExpr(f"{start_of_hour('sent_at')} AS window_start", "item")
-        added = state.append("counts", item_counts(timed_items, hour))
-        hours, found = materialize_observed(
-            added.select(*hour).distinct(), earliest="string(min(window_start))"
-        )
-        if found["rows"]:
-            touched = Sized(hours, found["rows"])
-            recent = state.read("counts", f"window_start >= TIMESTAMP_NTZ '{found['earliest']}'")
-            revised = frequent_in_groups(sized_join(recent, touched, hour, "left_semi"), hour, phi)
-            untouched = sized_join(state.read("frequent"), touched, hour, "left_anti")
-            state.replace("frequent", untouched.unionByName(revised))
+    def absorb(batch: Sized) -> None:
+        items = batch.frame.selectExpr(f"{start_of_hour('sent_at')} AS window_start", "item")
+        items = items.selectExpr("*", f"{micros_since('window_start')} div {MICROS_PER_HOUR} hour")
+        added = state.append("counts", item_counts(items, hour))
+        touched = state.read("counts", ranges_of(added, "hour"))
+        state.append("leaders", leading_items(touched, hour, most_frequent(phi)))
 
-    usable = stream.where("item IS NOT NULL AND sent_at IS NOT NULL")
-    items = without_replays(usable, "seq", "item", "sent_at", options=options)
-    run_stream(items, state, absorb, options)
-    return state.read("frequent")
+    run_without_replays(_readable(stream, "item", "sent_at"), "seq", state, absorb, options)
+    return state.read("leaders").where(is_frequent("cnt", "n_items", phi)).drop("hour")
 
 
 def stream_frequent_items(
@@ -101,7 +103,7 @@ def stream_frequent_items(
     require_count("n", n, at_least=1)
     require_choice("rate", rate, *RATE_CHOICES)
     tables = {**_HISTOGRAM_TABLE, **RESERVOIR_TABLE, **STICKY_TABLE}
-    state = JobState(stream.sparkSession, folder, tables, n=n, seed=seed, rate=rate, **asdict(goal))
+    state = ordered_state(stream, folder, tables, n=n, seed=seed, rate=rate, **asdict(goal))
 
     def absorb(batch: ItemBatch) -> None:
         chance = stream_rate(goal, n) if rate == "global" else batch_rate(goal, batch.n_offered)
@@ -163,4 +165,16 @@ def frequent_items_from_socket(
 
 
 def _add_hourly_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("window_start", "item").agg(F.expr("sum(cnt) AS cnt"))
+    return counts.groupBy("hour", "window_start", "item").agg(F.expr("sum(cnt) AS cnt"))
+
+
+def _latest_leaders(leaders: DataFrame) -> DataFrame:
+    """An hour only grows, so its rows with the highest ``n_items`` replace all others."""
+    latest = leaders.selectExpr("*", "max(n_items) OVER (PARTITION BY hour) AS latest")
+    return latest.where("n_items = latest").drop("latest").distinct()
+
+
+def _readable(stream: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, and ``seq`` if there is one, of the rows in which none of them is null."""
+    kept = [name for name in stream.columns if name in ("seq", *columns)]
+    return stream.select(kept).where(" AND ".join(f"{name} IS NOT NULL" for name in columns))

@@ -4,25 +4,36 @@ Rows have an ``arrival_id``, ``x`` and ``y``, and where time matters ``seen_at``
 any order and may be replayed. Rows without a usable position are skipped.
 """
 
+import math
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointsieve.functions.clock import micros_since
+from pointsieve.functions.geometry import operand
 from pointsieve.jobs.upkeep import CELLS_TABLE
 from pointsieve.operators.assignment import nearest_center
 from pointsieve.operators.cover import CELLS_PER_CENTER, COVER_SCHEMA, as_cover, merge_covers
-from pointsieve.operators.grid import CELL, cell_counts, classify_grid
+from pointsieve.operators.grid import (
+    CELL,
+    assign_cells,
+    cell_counts,
+    cell_neighborhoods,
+    classify_grid,
+)
 from pointsieve.operators.joins import sized_join
 from pointsieve.operators.neighbor_index import NeighborIndex
 from pointsieve.operators.points import locations, valid_points
-from pointsieve.operators.recency import count_recent_neighbors, window_candidates
+from pointsieve.operators.recency import count_recent_neighbors, time_slot, window_candidates
 from pointsieve.operators.traversal import farthest_first
 from pointsieve.parameters import require_count, require_positive
-from pointsieve.scratch import Sized, materialize, materialize_sized, observed
+from pointsieve.scratch import Sized, materialize_sized
 from pointsieve.sources.state import JobState, Table
-from pointsieve.streaming.runner import StreamOptions, run_stream, without_replays
+from pointsieve.streaming.locality import patches_in_reach, with_patch
+from pointsieve.streaming.replays import SEEN_TABLE, run_without_replays
+from pointsieve.streaming.runner import StreamOptions, run_stream
 
 
 def stream_grid_outliers(
@@ -31,9 +42,12 @@ def stream_grid_outliers(
     """Keep the cell sizes of the stream; return the cells that are ``sure`` or ``uncertain``."""
     require_positive("d", d)
     require_count("m", m)
-    state = JobState(stream.sparkSession, folder, {"cells": CELLS_TABLE}, d=d)
-    arrivals = _distinct_arrivals(stream, options)
-    run_stream(arrivals, state, lambda batch: state.append("cells", cell_counts(batch, d)), options)
+    state = JobState(stream.sparkSession, folder, {"cells": CELLS_TABLE, **SEEN_TABLE}, d=d)
+
+    def absorb(batch: Sized) -> None:
+        state.append("cells", cell_counts(batch.frame, d))
+
+    _run_arrivals(stream, state, absorb, options)
     cells = classify_grid(state.read("cells"), m)
     return cells.where("status != 'inlier'").select(*CELL, "size", "status")
 
@@ -48,22 +62,38 @@ def stream_score_arrivals(
 ) -> DataFrame:
     """Append an alert for each arrival with fewer than ``m`` of the fixed ``points`` within ``d``.
 
-    ``points`` is indexed once, and coincident arrivals of a batch are looked up together.
+    The first run stores the locations of ``points`` and the cells that are too dense for an alert.
+    A batch reads both only near its own arrivals, and measures only those outside such cells.
     """
+    require_positive("d", d)
     require_count("m", m)
-    alerts = Table("arrival_id long, x double, y double, n_neighbors long")
-    state = JobState(stream.sparkSession, folder, {"alerts": alerts}, d=d, m=m)
-    index = NeighborIndex(materialize(locations(points)), d)
-
-    def absorb(batch: DataFrame) -> None:
-        arrivals, n_arrivals = materialize_sized(batch)
-        spots = locations(arrivals.withColumnRenamed("arrival_id", "point_id"))
-        counted = index.count_near(Sized(spots.drop("weight"), n_arrivals))
-        isolated = materialize_sized(counted.where(f"n_near < {m}"))
-        flagged = sized_join(arrivals, isolated, ["x", "y"])
-        state.append("alerts", flagged.withColumnRenamed("n_near", "n_neighbors"))
-
-    run_stream(_distinct_arrivals(stream, options), state, absorb, options)
+    tables = {
+        "alerts": Table("arrival_id long, x double, y double, n_neighbors long"),
+        "locations": Table("x double, y double, weight long, patch long", order="patch"),
+        "dense": Table("cell_i long, cell_j long, patch long", order="patch"),
+    }
+    state = JobState(stream.sparkSession, folder, tables | SEEN_TABLE, d=d, m=m)
+    if not state.version:
+        side = operand(d / math.sqrt(8))
+        dense = cell_neighborhoods(cell_counts(points, d), widths=[3]).where(f"n3 >= {m}")
+        corners = dense.selectExpr(*CELL, f"cell_i * {side} AS x", f"cell_j * {side} AS y")
+        with state.commit():
+            state.append("locations", with_patch(locations(points), d))
+            state.append("dense", with_patch(corners, d))
+
+    def absorb(batch: Sized) -> None:
+        nearby = patches_in_reach(batch.frame, d)
+        spots = locations(batch.frame.withColumnRenamed("arrival_id", "point_id"))
+        dense = materialize_sized(state.read("dense", nearby))
+        doubtful = sized_join(assign_cells(spots, d), dense, CELL, "left_anti")
+        doubtful = materialize_sized(doubtful.select("point_id", "x", "y"))
+        if doubtful.rows:
+            counted = NeighborIndex(state.read("locations", nearby), d).count_near(doubtful)
+            isolated = materialize_sized(counted.where(f"n_near < {m}"))
+            flagged = sized_join(batch.frame, isolated, ["x", "y"])
+            state.append("alerts", flagged.withColumnRenamed("n_near", "n_neighbors"))
+
+    _run_arrivals(stream, state, absorb, options)
     return state.read("alerts")
 
 
@@ -78,42 +108,38 @@ def stream_window_outliers(
     """Keep the arrivals with fewer than ``m`` others within ``d`` in the ``window`` up to them.
 
     Late rows can only add neighbours. A batch therefore recounts its own doubtful arrivals and the
-    stored outliers whose window it reaches, and reads only that stretch of the history.
+    stored outliers near its rows, and reads the history only in the patches that those can reach.
     """
     require_positive("d", d)
     require_count("m", m)
     span = window // timedelta(microseconds=1)
     require_positive("window", span)
-    is_outlier = f"n_neighbors < {m}"
-    columns = "point_id long, seen_at timestamp_ntz, micros long, x double, y double"
+    is_outlier, slot = f"n_neighbors < {m}", time_slot(span)
+    columns = "point_id long, seen_at timestamp_ntz, micros long, x double, y double, patch long"
     tables = {
-        "history": Table(columns),
-        "outliers": Table(f"{columns}, n_neighbors long", _latest_counts),
+        "history": Table(columns, order="patch"),
+        "outliers": Table(f"{columns}, n_neighbors long", _latest_counts, order="patch"),
     }
-    state = JobState(stream.sparkSession, folder, tables, d=d, m=m, window_micros=span)
+    state = JobState(stream.sparkSession, folder, tables | SEEN_TABLE, d=d, m=m, window_micros=span)
 
-    def absorb(batch: DataFrame) -> None:
-        batch = batch.selectExpr(
+    def absorb(batch: Sized) -> None:
+        timed = batch.frame.selectExpr(
             "arrival_id AS point_id", "seen_at", f"{micros_since('seen_at')} AS micros", "x", "y"
         )
-        batch, observation = observed(batch, first="min(micros)", last="max(micros)")
-        added, times = state.append("history", batch), observation.get
-        if not times["rows"]:
-            return
-        first, last = times["first"], times["last"] + span
-        affected = state.read("outliers", f"micros BETWEEN {first} AND {last}").where(is_outlier)
+        added = state.append("history", with_patch(timed, d, slot))
+        reached = patches_in_reach(added, d, slot, f"{slot} + 1")
+        affected = state.read("outliers", reached).where(is_outlier)
         doubtful = materialize_sized(
             window_candidates(added, d, m, span)
             .selectExpr("*", "false AS is_stored")
             .union(affected.selectExpr(*added.columns, "true"))
         )
-        history = state.read("history", f"micros BETWEEN {first - span} AND {last}")
+        history = state.read("history", patches_in_reach(doubtful.frame, d, f"{slot} - 1", slot))
         # A stored outlier is retired by a later row with a count of m or more.
         recounted = count_recent_neighbors(doubtful, history, d, span)
         state.append("outliers", recounted.where(f"is_stored OR {is_outlier}"))
 
-    arrivals = _distinct_arrivals(stream.where("seen_at IS NOT NULL"), options, "seen_at")
-    run_stream(arrivals, state, absorb, options)
+    _run_arrivals(stream.where("seen_at IS NOT NULL"), state, absorb, options, "seen_at")
     outliers = state.read("outliers").where(is_outlier)
     return outliers.selectExpr("point_id AS arrival_id", "seen_at", "n_neighbors")
 
@@ -123,16 +149,15 @@ def stream_center_radius(
 ) -> DataFrame:
     """Keep, per ``day`` and nearest ``site_id``, the arrivals' ``n_points`` and ``radius``."""
     coverage = Table("day date, site_id long, n_points long, radius double", _merge_coverage)
-    state = JobState(stream.sparkSession, folder, {"coverage": coverage})
+    state = JobState(stream.sparkSession, folder, {"coverage": coverage, **SEEN_TABLE})
 
-    def absorb(batch: DataFrame) -> None:
-        served = nearest_center(batch, sites, "site_id").selectExpr(
+    def absorb(batch: Sized) -> None:
+        served = nearest_center(batch.frame, sites, "site_id").selectExpr(
             "date(seen_at) AS day", "site_id", "1L AS n_points", "dist AS radius"
         )
         state.append("coverage", _merge_coverage(served))
 
-    arrivals = _distinct_arrivals(stream.where("seen_at IS NOT NULL"), options, "seen_at")
-    run_stream(arrivals, state, absorb, options)
+    _run_arrivals(stream.where("seen_at IS NOT NULL"), state, absorb, options, "seen_at")
     return state.read("coverage", "site_id IS NOT NULL")
 
 
@@ -157,8 +182,15 @@ def stream_kcenter(
     return centers.selectExpr("point_id AS arrival_id", "x", "y")
 
 
-def _distinct_arrivals(stream: DataFrame, options: StreamOptions, *columns: str) -> DataFrame:
-    return without_replays(valid_points(stream), "arrival_id", "x", "y", *columns, options=options)
+def _run_arrivals(
+    stream: DataFrame,
+    state: JobState,
+    absorb: Callable[[Sized], None],
+    options: StreamOptions,
+    *columns: str,
+) -> None:
+    arrivals = valid_points(stream).select("arrival_id", "x", "y", *columns)
+    run_without_replays(arrivals, "arrival_id", state, absorb, options)
 
 
 def _merge_coverage(rows: DataFrame) -> DataFrame:

@@ -3,31 +3,17 @@
 import math
 import threading
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from pointsieve.functions.vectorized import arrays, chunks
-from pointsieve.limits import TASK_ROWS
+from pointsieve.parameters import require_choice
 from pointsieve.sources.state import JobState
 
-# Remembered keys live on disk rather than on the heap, unless the session has chosen otherwise.
-_STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 _POLL_SECONDS = 0.05
-_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -35,36 +21,16 @@ class StreamOptions:
     """How a streaming job runs. By default it works through what is available and then ends.
 
     ``interval``, such as ``"10 seconds"``, makes it keep waiting for more. ``timeout`` ends it
-    after that many seconds. ``replay_horizon`` is a promise that no row arrives more than that many
-    ``batch_id``s behind the newest; it lets jobs that accept any order forget older keys.
-    ``partitions`` replaces the session's shuffle partitions; each costs a little in every batch.
+    after that many seconds. ``on_late`` tells a job that depends on order what to do with a new row
+    that comes after later ones: ``"fail"``, or ``"set_aside"`` into a table of late rows.
     """
 
     interval: str | None = None
     timeout: float | None = None
-    replay_horizon: int | None = None
-    partitions: int | None = None
-
+    on_late: str = "fail"
 
-def without_replays(
-    stream: DataFrame, key: str, *columns: str, options: StreamOptions
-) -> DataFrame:
-    """``key`` and ``columns`` of each row once, however late and in whatever order copies come.
-
-    Rows without the key, such as bare lines, cannot be replays and all pass.
-    """
-    if key not in stream.columns:
-        return stream.select(*columns)
-    if options.replay_horizon is None:
-        return _thin_copies(stream.select(key, *columns), key).dropDuplicates([key])
-    # Batch ids count from 0, and a row at time 0 would already be behind the first watermark.
-    return (
-        _thin_copies(stream.select(key, *columns, "batch_id"), key)
-        .selectExpr(key, *columns, "timestamp_seconds(batch_id + 1) AS _delivery")
-        .withWatermark("_delivery", f"{options.replay_horizon + 1} seconds")
-        .dropDuplicates([key, "_delivery"])
-        .drop("_delivery")
-    )
+    def __post_init__(self) -> None:
+        require_choice("on_late", self.on_late, "fail", "set_aside")
 
 
 def run_stream(
@@ -85,11 +51,7 @@ def run_stream(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with busy:
-            if complete.is_set():
-                return
-            if number <= state.facts.get("batch_number", -1):
-                # Stateful steps of the stream still have to see the rows.
-                batch.write.format("noop").mode("append").save()
+            if complete.is_set() or number <= state.facts.get("batch_number", -1):
                 return
             with state.commit():
                 state.facts["batch_number"] = number
@@ -99,8 +61,7 @@ def run_stream(
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
-    with _query_settings(stream.sparkSession, options):
-        query = writer.option("checkpointLocation", f"{state.path}/checkpoint").start()
+    query = writer.option("checkpointLocation", f"{state.path}/checkpoint").start()
 
     deadline = time.monotonic() + (math.inf if options.timeout is None else options.timeout)
     try:
@@ -120,39 +81,3 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
     with ThreadPoolExecutor(len(steps)) as pool:
         for running in [pool.submit(target) for target in targets]:
             running.result()
-
-
-def _thin_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Drop copies within each task.
-
-    Streaming de-duplication has no such step before its shuffle, so a row that is replayed in a
-    loop would otherwise swamp one task.
-    """
-    task_rows = TASK_ROWS.of(stream)
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in chunks(batches, task_rows):
-            firsts = np.unique(*arrays(piece, key), return_index=True)[1]
-            yield from piece.take(firsts).to_batches()
-
-    return stream.mapInArrow(thin, stream.schema)
-
-
-@contextmanager
-def _query_settings(spark: SparkSession, options: StreamOptions) -> Iterator[None]:
-    """A query copies the settings when it starts, so the session is left as it was."""
-    with _STARTING:
-        settings = {key: spark.conf.get(key, value) for key, value in _STATE_STORE_DEFAULTS.items()}
-        if options.partitions:
-            settings["spark.sql.shuffle.partitions"] = str(options.partitions)
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)

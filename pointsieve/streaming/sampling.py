@@ -1,17 +1,25 @@
 """The two samplers on a stream. With the same seed, they equal their batch counterparts."""
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pointsieve.functions.geometry import operand
+from pointsieve.functions.geometry import Operand, operand
 from pointsieve.operators.reservoir import contenders, lowest_draws, with_draws
-from pointsieve.operators.sticky import STICKY_SCHEMA, extend_sticky_table, stream_rate
-from pointsieve.parameters import FrequencyGoal, require_count
+from pointsieve.operators.sticky import (
+    STICKY_SCHEMA,
+    batch_rate,
+    extend_sticky_table,
+    stream_rate,
+    with_batch_rates,
+)
+from pointsieve.parameters import FrequencyGoal, require_count, require_path
 from pointsieve.scratch import observed
+from pointsieve.sources.results import write_result
 from pointsieve.sources.state import JobState, Table
 from pointsieve.streaming.runner import StreamOptions, run_stream
-from pointsieve.streaming.sequence import run_in_order
+from pointsieve.streaming.sequence import ItemBatch, ordered_state, run_in_order, stream_length
 
 RESERVOIR_TABLE = {"reservoir": Table("seq long, item long, draw double, slot int")}
 STICKY_TABLE = {"sticky": Table(STICKY_SCHEMA)}
@@ -25,7 +33,7 @@ def stream_reservoir(
     The sample is the only state. Rows with a ``seq`` may come in any order and any number of times.
     """
     require_count("size", size, at_least=1)
-    state = JobState(stream.sparkSession, folder, RESERVOIR_TABLE, size=size, seed=seed)
+    state = ordered_state(stream, folder, RESERVOIR_TABLE, size=size, seed=seed)
     offer = partial(update_reservoir, state, size=size, seed=seed)
     if "seq" in stream.columns:
         run_stream(stream.where("item IS NOT NULL"), state, offer, options)
@@ -37,20 +45,65 @@ def stream_reservoir(
 def stream_sticky(
     stream: DataFrame,
     folder: str,
-    length: int,
+    length: int | None,
     goal: FrequencyGoal,
     seed: int,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Keep the sticky table of an ordered stream that is expected to bring ``length`` items.
 
-    Nothing is stored about items that were never admitted.
+    If the length is not known, the rate follows the size of each ``batch_id``, whose rows must then
+    arrive together, or without that column the size of each delivery. No count is kept for items
+    that were never admitted.
     """
-    require_count("length", length)
-    rate = stream_rate(goal, length)
-    state = JobState(stream.sparkSession, folder, STICKY_TABLE, rate=rate, seed=seed)
-    run_in_order(stream, state, lambda new: update_sticky(state, new.items, rate, seed), options)
-    return state.read("sticky")
+    return _run_sticky(stream, folder, length, goal, seed, options).read("sticky")
+
+
+def sticky_items_job(
+    stream: DataFrame,
+    output: str,
+    goal: FrequencyGoal,
+    seed: int,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Find the frequent items of an ordered stream of unknown length, without a histogram.
+
+    Writes and returns ``<output>/report``: the sticky table with the length so far as ``n_items``,
+    and ``is_frequent``. ``<output>/summary`` has the size of that table, ``<output>/state`` the
+    job's state.
+    """
+    require_path("output", output)
+    state = _run_sticky(stream, f"{output}/state", None, goal, seed, options)
+    length = stream_length(state)
+    n_items, threshold = f"{length}L AS n_items", operand(goal.sticky_threshold(length))
+    table = state.read("sticky").selectExpr("*", n_items, f"cnt >= {threshold} AS is_frequent")
+    sizes = "count(*) AS structure_size", "count_if(is_frequent) AS n_reported"
+    write_result(table.selectExpr(n_items, *sizes), output, "summary")
+    return write_result(table, output, "report")
+
+
+def _run_sticky(
+    stream: DataFrame,
+    folder: str,
+    length: int | None,
+    goal: FrequencyGoal,
+    seed: int,
+    options: StreamOptions,
+) -> JobState:
+    if length is not None:
+        require_count("length", length)
+    state = ordered_state(stream, folder, STICKY_TABLE, length=length, seed=seed, **asdict(goal))
+
+    def absorb(batch: ItemBatch) -> None:
+        if length is not None:
+            update_sticky(state, batch.items, stream_rate(goal, length), seed)
+        elif "batch_id" in batch.items.columns:
+            update_sticky(state, with_batch_rates(batch.items, goal), "rate", seed)
+        else:
+            update_sticky(state, batch.items, batch_rate(goal, batch.n_offered), seed)
+
+    run_in_order(stream, state, absorb, options)
+    return state
 
 
 def update_reservoir(state: JobState, items: DataFrame, size: int, seed: int) -> None:
@@ -67,6 +120,6 @@ def update_reservoir(state: JobState, items: DataFrame, size: int, seed: int) ->
         state.facts["highest_draw"] = observation.get["highest_draw"]
 
 
-def update_sticky(state: JobState, items: DataFrame, rate: float, seed: int) -> None:
+def update_sticky(state: JobState, items: DataFrame, rate: Operand, seed: int) -> None:
     """Count a batch of new items in the stored sticky table."""
     state.replace("sticky", extend_sticky_table(state.read("sticky"), items, rate, seed))

@@ -1,22 +1,25 @@
 """Item streams in which order matters: positions, and stopping at the n-th item.
 
 These jobs need a source that delivers batches by ascending ``seq``; within a batch any order will
-do. A row at or below the highest ``seq`` so far is then a replay, so one number is all the state
-that it takes to count each row once. Items without ``seq``, as ``read_item_stream`` gives them,
-are numbered as they arrive.
+do. Replays are recognised whenever they come. A row that is new but lies below the highest ``seq``
+so far has lost its place: it fails the job, or is stored and counted as late if the options say so.
+Items without ``seq``, as ``read_item_stream`` gives them, are numbered as they arrive.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Mapping
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointsieve.jobs.timing import logger
 from pointsieve.operators.ordering import first_rows, number_rows, number_runs
 from pointsieve.parameters import require_count
-from pointsieve.scratch import Sized, materialize, materialize_observed
+from pointsieve.scratch import Sized, materialize, materialize_sized
+from pointsieve.sources.files import Folder
 from pointsieve.sources.state import JobState, Table
-from pointsieve.streaming.runner import StreamOptions, run_stream
+from pointsieve.streaming.replays import SEEN_TABLE, distinct_keys, remember, unseen
+from pointsieve.streaming.runner import StreamOptions, run_stream, side_by_side
 
 
 class ItemBatch(NamedTuple):
@@ -31,6 +34,21 @@ class ItemBatch(NamedTuple):
     n_offered: int
 
 
+def ordered_state(
+    stream: DataFrame, folder: str, tables: Mapping[str, Table], **settings: Any
+) -> JobState:
+    """The state of a job with the given ``tables`` that is run by ``run_in_order``."""
+    return JobState(stream.sparkSession, folder, {**tables, **SEEN_TABLE}, **settings)
+
+
+def late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """``seq`` and ``item`` of what the job with its state in ``folder`` has set aside."""
+    late = Folder(spark, f"{folder}/late")
+    paths = [late.path] if late.names() else []
+    # A batch that failed after writing here has written the same rows again.
+    return spark.read.schema("seq long, item long").parquet(*paths).distinct()
+
+
 def stream_length(state: JobState) -> int:
     """The number of items that ``run_in_order`` has passed on."""
     return state.facts.get("length", 0)
@@ -46,24 +64,31 @@ def run_in_order(
     """Pass each readable item to ``absorb`` once, and stop after the first ``n`` if given."""
 
     def advance(batch: DataFrame) -> None:
-        length = stream_length(state)
-        if "seq" not in batch.columns:
-            numbered = number_runs(batch, "split", "seq")
-            batch = numbered.withColumn("seq", F.expr(f"seq + {length}"))
-        elif length:
-            batch = batch.where(f"seq > {state.facts['last_seq']}").distinct()
-        else:
-            batch = batch.distinct()
-        items, found = materialize_observed(batch, last_seq="max(seq)")
-        taken = found["rows"] if n is None else min(found["rows"], n - length)
-        if taken < found["rows"]:
-            items = materialize(first_rows(Sized(items, found["rows"]), ["seq"], taken))
-        if taken:
-            absorb(ItemBatch(items, length, found["rows"]))
-            state.facts.update(length=length + taken, last_seq=found["last_seq"])
+        length, is_bare = stream_length(state), "seq" not in batch.columns
+        if is_bare:
+            batch = number_runs(batch, "split", "seq").withColumn("seq", F.expr(f"seq + {length}"))
+        items, found = distinct_keys(batch, "seq")
+        fresh, last_seq = Sized(items, found["rows"]), state.facts.get("last_seq")
+        if length and fresh.rows and found["low"] <= last_seq:
+            earlier = items.where(f"seq <= {last_seq}")
+            _handle_late(unseen(state, earlier, "seq", found["low"], last_seq), state, options)
+            fresh = materialize_sized(items.where(f"seq > {last_seq}"))
+        if not fresh.rows:
+            return
+        count = fresh.rows if n is None else min(fresh.rows, n - length)
+        taken = first_rows(fresh, ["seq"], count)
+        taken = materialize(taken) if count < fresh.rows else taken
+        side_by_side(
+            batch.sparkSession,
+            lambda: absorb(ItemBatch(taken, length, fresh.rows)),
+            lambda: is_bare or remember(state, taken, "seq"),
+        )
+        state.facts.update(length=length + count, last_seq=found["high"])
 
     readable = stream.where("item IS NOT NULL")
     run_stream(readable, state, advance, options, lambda: stream_length(state) == n)
+    if n is not None and (length := stream_length(state)) < n:
+        logger.warning("only %d of %d items have come; the results cover those", length, n)
 
 
 def stream_sequence(
@@ -71,7 +96,7 @@ def stream_sequence(
 ) -> DataFrame:
     """Keep a log of the items, each with its ``position``: from 1, without gaps or repeats."""
     table = Table(f"{_item_schema(stream)}, position long")
-    state = JobState(stream.sparkSession, folder, {"items": table})
+    state = ordered_state(stream, folder, {"items": table})
 
     def absorb(batch: ItemBatch) -> None:
         numbered = number_rows(batch.items, ["seq"], "_in_batch")
@@ -86,11 +111,24 @@ def stream_prefix(
 ) -> DataFrame:
     """Store exactly the first ``n`` items and stop, or all of them if the source ends first."""
     require_count("n", n)
-    state = JobState(stream.sparkSession, folder, {"items": Table(_item_schema(stream))}, n=n)
+    state = ordered_state(stream, folder, {"items": Table(_item_schema(stream))}, n=n)
     run_in_order(stream, state, lambda batch: state.append("items", batch.items), options, n)
     return state.read("items")
 
 
+def _handle_late(rows: DataFrame, state: JobState, options: StreamOptions) -> None:
+    late, count = materialize_sized(rows)
+    if not count:
+        return
+    message = f"{count} new rows came after seq {state.facts['last_seq']} had been passed on"
+    if options.on_late == "fail":
+        raise ValueError(f"{message}; deliver in order, or use on_late='set_aside'")
+    late.write.parquet(f"{state.path}/late", mode="append")
+    remember(state, late, "seq")
+    state.facts["n_late"] = state.facts.get("n_late", 0) + count
+    logger.warning("%s; %d are set aside in %s/late", message, state.facts["n_late"], state.path)
+
+
 def _item_schema(stream: DataFrame) -> str:
     if "seq" not in stream.columns:
         stream = stream.selectExpr("0L AS seq", "*").drop("split")

@@ -1,5 +1,7 @@
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from pointsieve import limits
@@ -50,14 +52,20 @@ def either_spark(request):
     return request.getfixturevalue(request.param)
 
 
+def stored_tables(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -65,6 +73,14 @@ def odd_tables(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd-tables"))
 
 
+@pytest.fixture(scope="session")
+def empty_tables(odd_tables, tmp_path_factory):
+    tables = tmp_path_factory.mktemp("empty-tables")
+    for file in Path(odd_tables).iterdir():
+        pq.write_table(pq.read_schema(file).empty_table(), tables / file.name)
+    return str(tables)
+
+
 @pytest.fixture
 def folder(tmp_path):
     """A path for a job's output or state."""

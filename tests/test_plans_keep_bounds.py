@@ -190,11 +190,10 @@ def assert_counts_from_admission(table, arrivals) -> None:
     assert all(occurrences[item][-cnt] == admit_seq for item, admit_seq, cnt in table)
 
 
-def test_sticky_table_is_the_same_on_a_stream(spark, medium_tables, arrivals, counts):
+def test_sticky_table_counts_from_admission(spark, medium_tables, arrivals, counts):
     table = rows_of(sampling.sticky_sample(spark, medium_tables))
     assert_counts_from_admission(table, arrivals)
     assert_near(len(table), expected_table_size(counts, GOAL.eps))
-    assert rows_of(streams.stream_sticky(spark, medium_tables)) == table
 
     length = len(arrivals)
     reported = [(item, n, length) for item, _, n in table if n >= (GOAL.phi - GOAL.eps) * length]
@@ -225,12 +224,6 @@ def test_report_summary_and_labels_agree(spark, medium_tables, counts):
     assert_near(sticky[2], expected_table_size(counts, GOAL.eps))
 
 
-def test_stream_report_covers_exactly_the_first_items(spark, tables):
-    stream = sql_rows(tables, f"SELECT item FROM ({common_sql.LINE_ITEMS}) ORDER BY seq")
-    counts = Counter(item for (item,) in stream[: 4 * len(stream) // 5])
-    assert_valid_report(streams.frequent_items_stream_job(spark, tables), counts)
-
-
 def test_epsilon_sweep_stays_within_its_bounds(spark, medium_tables, counts):
     sweep = sampling.sticky_epsilon_sweep(spark, medium_tables).collect()
     assert sorted(row.eps for row in sweep) == list(settings.SWEEP_EPSILONS)

@@ -2,9 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_table, run_sql
@@ -24,10 +22,7 @@ def stated_queries():
 
 
 @pytest.fixture(scope="module")
-def setups(spark, tight_spark, small_tables, odd_tables, tmp_path_factory):
-    empty_tables = tmp_path_factory.mktemp("empty-tables")
-    for file in Path(odd_tables).iterdir():
-        pq.write_table(pq.read_schema(file).empty_table(), empty_tables / file.name)
+def setups(spark, tight_spark, small_tables, odd_tables, empty_tables):
     return {
         "stored": (spark, small_tables),
         "odd_and_tight": (tight_spark, odd_tables),

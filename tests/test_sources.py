@@ -9,7 +9,7 @@ from pointsieve.operators import lines
 from pointsieve.operators.frequency import add_item_counts
 from pointsieve.sources import state as state_module
 from pointsieve.sources import text
-from pointsieve.sources.replay import split_into_loads
+from pointsieve.sources.backfill import split_into_loads, stream_files
 from pointsieve.sources.results import read_result, write_result
 from pointsieve.sources.state import JobState, Table
 from tests.support import column_of, make_frame, make_points, rows_of
@@ -97,6 +97,18 @@ def test_loads_hold_every_row_once(spark):
     assert loads == [[-5, 0, 0, 0, 0], [3], [8, 9]]
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_table_is_streamed_in_several_batches_and_in_place_if_it_can(spark, folder, files):
+    spark.range(60, numPartitions=files).write.parquet(folder)
+    stream = stream_files(spark, folder, "id long", 3).select("id", "_metadata.file_path")
+    batches = []
+    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    ids, paths = zip(*sorted(sum(batches, [])))
+    assert len(batches) == 3 and ids == tuple(range(60))
+    assert all((folder in path) == (files > 1) for path in paths)
+
+
 def test_a_failed_commit_leaves_the_last_one(spark, folder):
     state, one = JobState(spark, folder, COUNTS), make_frame(spark, item=[1], cnt=[1])
     with state.commit():

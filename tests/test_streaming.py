@@ -15,12 +15,13 @@ from pyspark.errors import StreamingQueryException
 from pointsieve.operators import comparison, sticky
 from pointsieve.parameters import FrequencyGoal
 from pointsieve.plans import settings, streams_sql
+from pointsieve.sources.results import read_result
 from pointsieve.sources.state import JobState
 from pointsieve.sources.tables import SCHEMAS, load_points, load_sites
 from pointsieve.sources.text import read_item_stream
 from pointsieve.streaming import frequency, points, sampling, sequence
 from pointsieve.streaming.runner import StreamOptions
-from tests.support import assert_same_table, make_items, rows_of, run_sql
+from tests.support import assert_same_table, column_of, make_items, rows_of, run_sql
 
 GOAL = FrequencyGoal(phi=0.1, eps=0.05, delta=0.1)
 ITEMS = np.random.default_rng(12).zipf(1.5, 600)
@@ -93,10 +94,99 @@ def test_a_batch_counts_once_if_the_job_dies_in_it(inbox, folder, monkeypatch, s
     assert dict(rows_of(frequency.stream_item_counts(stream, folder))) == Counter(ITEMS.tolist())
 
 
-def test_a_replay_within_the_horizon_is_recognised(inbox, folder):
+def test_replays_and_first_deliveries_are_told_apart_however_late(inbox, folder):
     stream = inbox.deliver(LOG[:300], LOG[400:], LOG[500:], LOG[250:])
-    counts = frequency.stream_item_counts(stream, folder, StreamOptions(replay_horizon=1))
-    assert dict(rows_of(counts)) == Counter(ITEMS.tolist())
+    assert dict(rows_of(frequency.stream_item_counts(stream, folder))) == Counter(ITEMS.tolist())
+
+
+def test_neighbouring_keys_of_any_size_and_sign_are_kept_apart(inbox, folder):
+    keys = [-(2**63), -65, -64, -1, 0, 63, 64, 2**60, 2**60 + 1, 2**63 - 2, 2**63 - 1]
+    batches = [pa.table({"seq": part, "item": part}) for part in (keys[::2], keys, keys[1::2])]
+    counts = frequency.stream_item_counts(inbox.deliver(*batches), folder)
+    assert rows_of(counts) == [(key, 1) for key in keys]
+
+
+def test_thirty_batches_give_the_rows_of_three(spark, tmp_path):
+    def run(count):
+        inbox, size = Inbox(spark, tmp_path / f"inbox{count}"), len(LOG) // count
+        stream = inbox.deliver(*(LOG[start : start + size] for start in range(0, len(LOG), size)))
+        counts = frequency.stream_item_counts(stream, f"{tmp_path}/counts{count}")
+        table = sampling.stream_sticky(stream, f"{tmp_path}/sticky{count}", len(LOG), GOAL, seed=1)
+        return rows_of(counts), rows_of(table)
+
+    assert run(30) == run(3)
+
+
+def test_rows_that_are_stored_out_of_order_fail_or_are_set_aside(spark, inbox, folder, small_tables):
+    stored = pq.read_table(f"{small_tables}/item_arrivals.parquet")
+    quarter = len(stored) // 4 + 1
+    stream = inbox.deliver(*(stored[n * quarter : (n + 1) * quarter] for n in range(4)))
+    with pytest.raises(StreamingQueryException, match="new rows came after seq"):
+        sequence.stream_sequence(stream, folder)
+    assert sequence.late_rows(spark, folder).isEmpty()
+
+    log = sequence.stream_sequence(stream, folder, StreamOptions(on_late="set_aside"))
+    logged, late = rows_of(log, "seq", "item"), rows_of(sequence.late_rows(spark, folder))
+    readable = {(row["seq"], row["item"]) for row in stored.to_pylist() if row["item"] is not None}
+    assert late and sorted(logged + late) == sorted(readable)
+    assert column_of(log, "position", "seq") == list(range(1, len(logged) + 1))
+
+
+@pytest.mark.parametrize("length", [600, None], ids=["known length", "unknown length"])
+def test_sticky_table_resumes_after_a_stop(spark, inbox, folder, length):
+    for delivery in ([LOG[:250]], [LOG[100:250], LOG[250:]]):
+        table = sampling.stream_sticky(inbox.deliver(*delivery), folder, length, GOAL, seed=1)
+    log = spark.createDataFrame(LOG)
+    if length:
+        assert rows_of(table) == rows_of(sticky.sticky_sample(log, length, GOAL, seed=1))
+    else:
+        assert rows_of(table) == rows_of(sticky.sticky_sample_batch_rate(log, GOAL, seed=1))
+
+
+def test_sticky_job_writes_its_frequent_items_and_its_size(spark, inbox, folder):
+    stream = inbox.deliver(LOG[:250], LOG[250:], schema="seq long, item long")
+    report = sampling.sticky_items_job(stream, folder, GOAL, seed=1)
+    frequent = column_of(report.where("is_frequent"), "item")
+    assert {1, 2} <= set(frequent) and all((ITEMS == item).sum() >= 30 for item in frequent)
+    assert rows_of(read_result(spark, folder, "summary")) == [(600, report.count(), len(frequent))]
+
+
+def rows_scanned(frame) -> int:
+    """How many rows Parquet has to hand over for ``frame``, a filter on stored files."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return scans.head().metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize("name", ["window_frequent_items", "score_arrivals", "window_outliers"])
+def test_a_small_batch_reads_no_more_when_unrelated_rows_grow(spark, tmp_path, monkeypatch, name):
+    def rows(ids):
+        times = (ids * 600_000_000).astype("datetime64[us]")
+        keys = dict.fromkeys(["seq", "item", "arrival_id", "point_id"], ids)
+        return pa.table(keys | {"sent_at": times, "seen_at": times, "x": ids * 0.3, "y": ids * 0.0})
+
+    def scanned(history):
+        tables, read, counts = tmp_path / str(history), JobState.read, []
+        inbox, earlier = Inbox(spark, tmp_path / f"in{history}"), rows(np.arange(2, history))
+        spark.createDataFrame(earlier).write.parquet(f"{tables}/points.parquet")
+
+        def run(batch):
+            schema = SCHEMAS["item_arrivals" if "item" in name else "point_feed"]
+            ANY_ORDER_JOBS[name](inbox.deliver(batch, schema=schema), f"{tables}/job", str(tables))
+
+        def spy(state, table, where="true"):
+            if where != "true" and table != "seen":
+                counts.append(rows_scanned(state._scan(table, state._parts[table]).where(where)))
+            return read(state, table, where)
+
+        run(earlier)
+        with monkeypatch.context() as patch:
+            patch.setattr(JobState, "read", spy)
+            run(rows(np.array([1, history])))
+        return counts
+
+    # A scan reads at most the first and last page, of 2,000 rows, in each of three files.
+    assert all(max(scanned(history)) <= 12_010 for history in (20_000, 200_000))
 
 
 def test_three_summaries_equal_the_batch_ones_despite_restart_and_replay(spark, inbox, folder):
@@ -128,11 +218,12 @@ def test_a_live_stream_stops_inside_the_batch_with_the_nth_item(spark, inbox, fo
     assert not spark.streams.active
 
 
-def test_a_short_stream_ends_with_its_actual_length(inbox, folder):
+def test_a_short_stream_ends_with_its_actual_length(inbox, folder, caplog):
     stream = inbox.deliver(LOG[:200])
     assert sequence.stream_prefix(stream, folder, 1000).count() == 200
     waiting = StreamOptions(interval="50 milliseconds", timeout=1)
     assert sequence.stream_prefix(stream, folder, 1000, waiting).count() == 200
+    assert "only 200 of 1000 items" in caplog.text
 
 
 def test_reservoir_ignores_order_and_restarts(spark, inbox, folder):
