@@ -1,5 +1,7 @@
 """Moving between Arrow columns of texts and flat NumPy arrays, inside a task."""
 
+import ctypes
+import platform
 import re
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -89,3 +91,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
     mixed *= np.uint64(0x94D049BB133111EB)
     mixed ^= mixed >> 31
     return mixed
+
+
+def release_memory() -> None:
+    """Hand freed buffers back to the system. The allocators would keep them for good."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

@@ -1,10 +1,11 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsieve.limits import BROADCAST_ROWS
@@ -13,7 +14,12 @@ from pointsieve.scratch import Sized, materialize_observed
 # The columns by which a result finds its way back to its input row; see ``row_key``.
 ROW_KEY = ["row_id", "row_tag"]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    # The shuffle files of a finished action go at once, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python workers and the JVM each hold several copies of a batch of texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @dataclass(frozen=True)
@@ -52,23 +58,27 @@ def row_key(identifier: str, *content: str) -> dict[str, str]:
     }
 
 
-def settle_observed(frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``frame``, measure it on the way, and release the shuffles that led to it.
-
-    Nothing can need those shuffle files again, and for corpus-sized steps it matters that they go
-    now rather than at some later garbage collection.
-    """
-    conf = frame.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
+@contextmanager
+def lean(spark: SparkSession) -> Iterator[None]:
+    """Run the actions of a block with little disk and memory; the session is left as it was."""
+    before = {key: spark.conf.get(key) for key in _LEAN_SETTINGS}
     try:
-        return materialize_observed(frame, **metrics)
+        for key, value in _LEAN_SETTINGS.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def settle_observed(frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``frame``, measure it on the way, and release the shuffles that led to it."""
+    with lean(frame.sparkSession):
+        return materialize_observed(frame, **metrics)
 
 
 def settle(frame: DataFrame, weight: str = "1") -> Sized:
-    """Checkpoint and count ``frame``. A row that holds arrays may count as ``weight`` rows."""
+    """Checkpoint and count ``frame``. A wide row may count as ``weight`` rows."""
     frame, metrics = settle_observed(frame, weight=f"coalesce(sum({weight}), 0)")
     return Sized(frame, metrics["weight"])
 

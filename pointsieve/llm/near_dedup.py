@@ -154,7 +154,7 @@ class _Linker:
         self._members = self._shared_buckets(entries)
         wanted = look_up(nodes, settle(self._members.select("node").distinct()), ["node"])
         wanted = settle(wanted.select(*ROW_KEY, "node", "size", "bands"))
-        self._sketches = Sized(wanted.frame.drop(*ROW_KEY), wanted.rows * similarity.bands // 4)
+        self._sketches = Sized(wanted.frame.drop(*ROW_KEY), wanted.rows * similarity.bands)
         keys = Sized(wanted.frame.select(*ROW_KEY, "node"), wanted.rows)
         texts = look_up(rows, keys, ROW_KEY).select("node", "text").dropDuplicates(["node"])
         self._sets = settle(texts.select("node", _sets(similarity).alias("shingles"))).frame
@@ -192,7 +192,7 @@ class _Linker:
             )
             .where("members > 1")
         )
-        members = look_up(entries, settle(hubs), ["bucket"])
+        members = look_up(entries, settle(hubs, weight="4"), ["bucket"])
         members = members.where(self._similarity.reached("size - skipped", "size", "smallest"))
         return settle(members.drop("members", "smallest")).frame
 

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointsieve.functions.vectorized import arrays
-from pointsieve.llm.buffers import offsets_of, portions
+from pointsieve.llm.buffers import offsets_of, portions, release_memory
 from pointsieve.llm.frames import look_up, set_aside, settle, settle_observed, spread
 from pointsieve.llm.tokenization import TokenizerFile, WordMemory
 from pointsieve.parameters import require_count
 
-_ENCODED_BYTES = 1 << 22
+_ENCODED_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -75,6 +75,7 @@ def cut_pieces(
         if "encode" not in (worker := shared.value):
             model = TokenizerFile(*worker["file"]).open()
             worker["encode"] = (WordMemory(model) if by_word else model).encode_bytes
+        release_memory()
 
         def cut(text: str) -> list[bytes]:
             ids = worker["encode"](text) + end_id.to_bytes(4, "little")

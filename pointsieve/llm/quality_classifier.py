@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointsieve.llm.buffers import release_memory
 from pointsieve.llm.frames import look_up, set_aside, settle
 from pointsieve.llm.network import Network, fit_network
 from pointsieve.llm.word_vectors import learn_word_vectors, pool
@@ -56,27 +57,10 @@ def fit_quality_model(
     require_count("max_training_rows", max_training_rows, 1)
     require_count("hidden_units", hidden_units, 1)
     vectors = learn_word_vectors(docs, dimensions=dimensions, seed=seed)
-
-    votes = labels.selectExpr("doc_id", "int(quality) AS quality").where("quality IN (0, 1)")
-    docs = docs.select("doc_id", "text")
-    chosen = settle(
-        votes.groupBy("doc_id")
-        .agg(F.expr("avg(quality) >= 0.5 AS good"))
-        .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-        .limit(max_training_rows)
-    )
-    # Should an id have several texts, one of them stands for it.
-    examples = look_up(docs, chosen, ["doc_id"]).withColumn(
-        "features", _over_features(docs, vectors, "array<double>", list)
-    )
-    examples = examples.groupBy("doc_id", "good").agg(F.min("features").alias("features"))
-    table = examples.toArrow().sort_by("doc_id")
-
-    width = pool(pa.array([""]), vectors).shape[1]
-    features = pc.list_flatten(table["features"]).to_numpy().reshape(len(table), width)
-    good = table["good"].to_numpy().astype(bool)
+    features, good = _examples(docs, labels, vectors, max_training_rows, seed)
     network = fit_network(features, good, hidden_units, seed)
+    del features
+    release_memory()
     return QualityModel(vectors, network, int(good.sum()), int((~good).sum()))
 
 
@@ -97,6 +81,31 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) ->
     return docs.where(_score(docs, model) >= threshold)
 
 
+def _examples(
+    docs: DataFrame, labels: DataFrame, vectors: np.ndarray, max_training_rows: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features of the documents to train on, and whether each is good."""
+    votes = labels.selectExpr("doc_id", "int(quality) AS quality").where("quality IN (0, 1)")
+    docs = docs.select("doc_id", "text")
+    chosen = settle(
+        votes.groupBy("doc_id")
+        .agg(F.expr("avg(quality) >= 0.5 AS good"))
+        .join(docs.select("doc_id").distinct(), "doc_id")
+        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
+        .limit(max_training_rows)
+    )
+    # Should an id have several texts, one of them stands for it.
+    examples = look_up(docs, chosen, ["doc_id"]).withColumn(
+        "features", _over_features(docs, vectors, "array<double>", list)
+    )
+    examples = examples.groupBy("doc_id", "good").agg(F.min("features").alias("features"))
+    table = examples.toArrow().sort_by("doc_id")
+
+    width = pool(pa.array([""]), vectors).shape[1]
+    features = pc.list_flatten(table["features"]).to_numpy().reshape(len(table), width)
+    return features, table["good"].to_numpy().astype(bool)
+
+
 def _score(docs: DataFrame, model: QualityModel) -> Column:
     # Rounding hides the last bits, in which a matrix product depends on the rows beside it.
     return F.round(_over_features(docs, model.vectors, "double", model.network.probabilities), 12)

@@ -129,14 +129,15 @@ class WordMemory(dict):
     """Maps words to their ids as bytes, so that only new words reach the tokenizer.
 
     This suits tokenizers that drop white space and case and split letters from punctuation. It
-    keeps the first ``most_words`` short words, among which are nearly all frequent ones.
+    keeps the first ``most_words`` short words, among which are nearly all frequent ones. The
+    default takes about 90 MB and stops just before the dictionary would double its table.
     """
 
     _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
     _PROBE = " It's  THE end,\n\tof 12 Éclairs!! and qwzrtx (lines). "
     _LONGEST = 32
 
-    def __init__(self, tokenizer: JsonTokenizer, most_words: int = 1_000_000) -> None:
+    def __init__(self, tokenizer: JsonTokenizer, most_words: int = 690_000) -> None:
         self._tokenizer, self._most_words = tokenizer, most_words
 
     @classmethod

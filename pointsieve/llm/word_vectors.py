@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pointsieve.functions.vectorized import arrays
 from pointsieve.llm.buffers import changes, flat_bytes, portions, ranges, runs, scramble
+from pointsieve.llm.frames import lean
 from pointsieve.parameters import require_count
 
 # Texts are read in sections of this size, which bounds memory. A section's end also ends a word.
@@ -57,8 +58,9 @@ def learn_word_vectors(
 
     schema = ", ".join(f"{name} long" for name in ("slot", *sums))
     partial = docs.select("text").toDF("text").mapInArrow(accumulate, schema)
-    totals = partial.groupBy("slot").agg(*(F.sum(name).alias(name) for name in sums)).toArrow()
-    slot, seen, *context = arrays(totals, "slot", *sums)
+    totals = partial.groupBy("slot").agg(*(F.sum(name).alias(name) for name in sums))
+    with lean(docs.sparkSession):
+        slot, seen, *context = arrays(totals.toArrow(), "slot", *sums)
 
     # Without what any word would have gathered by chance, common neighbours would dominate.
     context = np.column_stack(context)
