@@ -10,6 +10,9 @@ COORDINATE_LIMIT = 1e9
 # cannot put a neighbour outside of it.
 BOX_MARGIN = 1.000001
 
+# Cell indices stay below this, which leaves room to add offsets to them in 64 bits.
+_INDEX_LIMIT = 2.0**62
+
 Operand = str | float
 
 
@@ -35,8 +38,13 @@ def distance_to(x: Operand, y: Operand) -> str:
 
 
 def cell_index(coordinate: str, d: Operand) -> str:
-    """Index of a coordinate on the grid whose cells have the diagonal ``d / 2``."""
-    return f"floor({coordinate} / ({operand(d)} / sqrt(8D)))"
+    """Index of a coordinate on the grid whose cells have the diagonal ``d / 2``.
+
+    An index that does not fit is an error, because ``floor`` would merge all such cells into one.
+    """
+    steps = f"{coordinate} / ({operand(d)} / sqrt(8D))"
+    complaint = f"raise_error('the distance is too small for a grid that reaches ' || {coordinate})"
+    return f"floor(if(abs({steps}) >= {operand(_INDEX_LIMIT)}, {complaint}, {steps}))"
 
 
 def indices_in_reach(coordinate: str, reach: str, width: str) -> str:

@@ -8,6 +8,9 @@ import pyarrow as pa
 # Distance matrices are built in pieces of this many entries, which stay in the CPU cache.
 _MATRIX_ENTRIES = 1 << 15
 
+# Strips are searched for a circle this much larger, so that rounding cannot hide a neighbour.
+_STRIP_MARGIN = 1.001
+
 
 def chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """Regroup a partition into tables of at least ``rows`` and fewer than ``2 * rows`` rows.
@@ -74,3 +77,36 @@ def nearest_of(
         index[to_center < dist] = center
         np.minimum(dist, to_center, out=dist)
     return index, dist
+
+
+class Strips:
+    """Positions sorted into upright strips, in which a circle covers one range of each strip."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, radius: float, per_radius: int) -> None:
+        self._reach, self._per_radius = radius * _STRIP_MARGIN, per_radius
+        self._width = self._reach / per_radius
+        # Complex numbers sort by their real and then by their imaginary part.
+        keys = np.floor(x / self._width) + 1j * y
+        self._order = np.argsort(keys, kind="stable")
+        self._keys, self._x, self._y = keys[self._order], x[self._order], y[self._order]
+        self._radius = radius
+
+    def weight_near(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """For each position, the total ``weight`` of those within the radius, in bounded memory."""
+        weight, totals, home = weight[self._order], np.zeros(len(x), weight.dtype), x / self._width
+        for step in range(-self._per_radius, self._per_radius + 1):
+            strip = np.floor(home) + step
+            aside = np.maximum(strip - home, home - strip - 1).clip(0) / self._per_radius
+            height = self._reach * np.sqrt(1 - aside.clip(max=1) ** 2)
+            first = np.searchsorted(self._keys, strip + 1j * (y - height))
+            counts = np.searchsorted(self._keys, strip + 1j * (y + height), "right") - first
+            probes = np.flatnonzero(counts * (strip - np.floor(home) == step))
+            cuts = np.flatnonzero(np.diff(counts[probes].cumsum() // _MATRIX_ENTRIES)) + 1
+            for some in np.split(probes, cuts) if len(probes) else ():
+                sizes = counts[some]
+                starts = sizes.cumsum() - sizes
+                other = np.repeat(first[some] - starts, sizes) + np.arange(sizes.sum())
+                own_x, own_y = np.repeat(x[some], sizes), np.repeat(y[some], sizes)
+                near = distances(own_x, own_y, self._x[other], self._y[other]) <= self._radius
+                totals[some] += np.add.reduceat(weight[other] * near, starts)
+        return totals

@@ -1,6 +1,5 @@
 """A classifier that learns from labelled points how local density marks noise."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -19,16 +18,14 @@ _NAME = "noise_model"
 # Further digits of a score would only show the order in which the fit added up its terms.
 _SCORE_DIGITS = 6
 
-# The features are the logarithms of these counts about a point's cell. Beyond the saturation
-# count, more density says nothing new, and hot spots would only drag on the fit.
+# The features are the logarithms of these counts about a point's cell.
 _COUNTS = ("size", "n3", "n7")
-_SATURATION = 1000
 
 
 def density_features(points: DataFrame, d: float) -> DataFrame:
     """``point_id`` and ``features``: how full the point's cell and its 3x3 and 7x7 blocks are."""
     cells = materialize_sized(cell_neighborhoods(cell_counts(points, d)))
-    features = ", ".join(f"ln(least({count}, {_SATURATION}))" for count in _COUNTS)
+    features = ", ".join(f"ln({count})" for count in _COUNTS)
     return sized_join(assign_cells(points, d), cells, CELL).selectExpr(
         "point_id", f"array({features}) AS features"
     )
@@ -49,14 +46,16 @@ class NoiseModel:
         crowded one is not, keeps the fit defined when a label is missing.
         """
         examples, found = materialize_observed(
-            examples.select("features", "is_noise"), noise="count_if(is_noise)"
+            examples.select("features", "is_noise"),
+            noise="count_if(is_noise)",
+            densest="greatest(max(array_max(features)), 1D)",
         )
         noise_weight, other_weight = (
             operand(found["rows"] / max(1, 2 * count))
             for count in (found["noise"], found["rows"] - found["noise"])
         )
         prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
-            f"array_repeat((1 - id) * {operand(math.log(_SATURATION))}, {len(_COUNTS)})",
+            f"array_repeat((1 - id) * {operand(found['densest'])}, {len(_COUNTS)})",
             "double(id)",
             "1D",
         )

@@ -57,12 +57,12 @@ def merge_covers(covers: DataFrame, size: int) -> DataFrame:
 def _coarsen(piece: pa.Table, size: int) -> pa.RecordBatch:
     # A level that is too fine for the first rows is too fine for all. Merging at theirs first
     # leaves far fewer rows for the search that follows.
-    at_least = _finest_level(piece.slice(0, 4 * size), size)
+    at_least = finest_level(piece.slice(0, 4 * size), size)
     thinned = _merge_cells(sorted_by(piece, "point_id"), at_least)
-    return _merge_cells(thinned, _finest_level(thinned, size))
+    return _merge_cells(thinned, finest_level(thinned, size))
 
 
-def _finest_level(rows: pa.Table | pa.RecordBatch, size: int) -> int:
+def finest_level(rows: pa.Table | pa.RecordBatch, size: int) -> int:
     """The lowest level, from that of the rows themselves, with at most ``size`` cells."""
     levels = _LEVELS[_LEVELS.index(int(np.max(arrays(rows, "level")))) :]
     return levels[bisect_left(levels, True, key=lambda one: _cell_numbers(rows, one).max() < size)]

@@ -114,7 +114,7 @@ class RadialSummary:
 
         The mean distance to a cell lies between the distance R to its centroid and
         ``sqrt(R*R + variance)``. That proves for each target whether a coarse summary was good
-        enough; only the others go on to a finer one.
+        enough; only the others go on to a finer one, until every result is proven.
         """
         require_share("tolerance", tolerance)
         is_unproven = f"error > {operand(tolerance)}"
@@ -126,11 +126,11 @@ class RadialSummary:
             estimated, found = materialize_observed(
                 estimate(targets, cells), unproven=f"count_if({is_unproven})"
             )
-            if not found["unproven"] or step <= tolerance:
+            if not found["unproven"]:
                 return union_all([*proven, estimated]).drop("error")
             proven.append(estimated.where(f"NOT {is_unproven}"))
             targets = Sized(estimated.where(is_unproven).drop("totals", "error"), found["unproven"])
-            step = max(step / 3, tolerance)
+            step /= 3
 
 
 def _estimate_by_broadcast(targets: Sized, cells: Sized) -> DataFrame:

@@ -21,13 +21,9 @@ from pointsieve.operators.assignment import (
 from pointsieve.operators.grid import approx_outlier_summary
 from pointsieve.operators.outliers import without_outliers
 from pointsieve.operators.sweeps import for_each, value_rows
-from pointsieve.operators.traversal import (
-    farthest_first,
-    farthest_first_by_group,
-    partition_coreset,
-)
+from pointsieve.operators.traversal import farthest_first, farthest_first_by_group
 from pointsieve.parameters import require_count
-from pointsieve.scratch import materialize, materialize_sized
+from pointsieve.scratch import materialize
 
 
 def shard_points(points: DataFrame, shards: int, scramble: bool = False) -> DataFrame:
@@ -126,13 +122,12 @@ def kcenter_per_group(points: DataFrame, by: Sequence[str], k: int) -> DataFrame
     return farthest_first_by_group(points, by, k).withColumn("radius", final_radius)
 
 
-def kcenter_in_one_scan(points: DataFrame, k: int) -> DataFrame:
-    """Choose hundreds of centres in a single scan, by using the input's partitions as shards.
+def kcenter_by_traversal(points: DataFrame, k: int) -> DataFrame:
+    """The farthest-first centres of all points, which take only a few scans even for hundreds.
 
-    A second scan adds ``n_points`` and ``cluster_radius``, ties going to the lowest ``point_id``.
+    One more scan adds ``n_points`` and ``cluster_radius``, ties going to the lowest ``point_id``.
     """
-    coreset, size = materialize_sized(partition_coreset(points, k))
-    centers = farthest_first(coreset, k, max_rows=size).select("point_id", "x", "y")
+    centers = farthest_first(points, k).select("point_id", "x", "y")
     return describe_clusters(points, centers, "point_id")
 
 

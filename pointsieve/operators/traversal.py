@@ -97,16 +97,6 @@ def farthest_first_by_group(
     return of_small.union(sized_join(of_large, large, ["part"]).select(*by, *_CENTER))
 
 
-def partition_coreset(points: DataFrame, k: int) -> DataFrame:
-    """The ``k`` farthest-first centres of each piece of the input, in one scan with no shuffle.
-
-    Which points are chosen depends on how the input is partitioned.
-    """
-    require_count("k", k, at_least=1)
-    centers = _scan(_candidates(points), lambda piece: traverse(piece, k), _CHOICE_FIELDS)
-    return centers.select("point_id", "x", "y")
-
-
 def traverse(candidates: pa.Table, k: int, shrink: float | None = None) -> pa.Table:
     """The traversal of rows that fit in memory; adds ``center_rank`` and ``radius``."""
     candidates = sorted_by(candidates, "point_id")
@@ -176,6 +166,7 @@ def _propose_until_unbeaten(candidates: DataFrame, k: int, shrink: float | None)
             return proposal
         challenged = proposal
         pool = pa.concat_tables([pool, collect_offers(partial(_challenge, proposal=proposal))])
+        pool = pool.filter(~pool.select([*by, "point_id"]).to_pandas().duplicated().to_numpy(bool))
 
 
 def _for_each_part(rows: pa.Table, step: Callable[[pa.Table], pa.Table]) -> pa.Table:

@@ -4,8 +4,9 @@ Plain farthest-first spends its centres on stray points. Here the points are red
 cover, on which a greedy search for dense discs runs once per guess of the radius, all guesses in
 parallel. The best set of centres is then measured against every point.
 
-The radius is at most 3.3 times the best possible plus a few cell diagonals of the cover. While
-``k + z`` is at most 113, a cell's side is itself below the best radius.
+The cover has ``400 * k + z`` cells, which makes their side less than 2/9 of the best radius for any
+``k`` and ``z``. A search needs memory in proportion to it and compares only nearby cells. The radius
+is at most 7.1 times the best possible, and in practice within a few percent of it.
 """
 
 import math
@@ -16,16 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointsieve.functions.vectorized import arrays, distances, row_slices, with_columns
+from pointsieve.functions.vectorized import Strips, arrays, distances, nearest_of, with_columns
 from pointsieve.operators.assignment import nearest_center
-from pointsieve.operators.cover import CELLS_PER_CENTER, as_cover, merge_covers
+from pointsieve.operators.cover import as_cover, finest_level, merge_covers
 from pointsieve.operators.ordering import top_rows
 from pointsieve.operators.traversal import traverse
 from pointsieve.parameters import require_count
 from pointsieve.scratch import materialize
 
-# A search holds all distances within the cover, which limits its size.
-_LARGEST_COVER = 4096
+# A disc touches at most this many cells whose side is a ninth of its radius.
+_CELLS_PER_DISC = 400
+
+# For each guess the cover is merged into cells this much smaller, which bounds those in a disc.
+_CELLS_PER_GUESS = 16
 
 # Successive guesses of the radius differ by this factor.
 _GUESS_RATIO = 1.1
@@ -36,6 +40,9 @@ _CLEARANCES = (1.0, 1.5, 3.0)
 
 _RECENTERINGS = 12
 
+# The outline of a cluster is taken to be its outermost members in this many directions.
+_DIRECTIONS = 32
+
 
 def kcenter_trimmed(points: DataFrame, k: int, z: int) -> DataFrame:
     """Choose up to ``k`` centres and up to ``z`` points to leave out.
@@ -46,8 +53,7 @@ def kcenter_trimmed(points: DataFrame, k: int, z: int) -> DataFrame:
     """
     require_count("k", k, at_least=1)
     require_count("z", z)
-    size = max(min(CELLS_PER_CENTER * (k + z), _LARGEST_COVER), k)
-    centers = _best_centers(merge_covers(as_cover(points), size), k, z)
+    centers = _best_centers(merge_covers(as_cover(points), _CELLS_PER_DISC * k + z), k, z)
 
     assigned = nearest_center(points, centers).where("dist > 0")
     farthest = materialize(top_rows(assigned, [F.desc("dist"), "point_id"], z + 1))
@@ -64,22 +70,18 @@ def kcenter_trimmed(points: DataFrame, k: int, z: int) -> DataFrame:
 def _best_centers(cover_rows: DataFrame, k: int, z: int) -> DataFrame:
     spark = cover_rows.sparkSession
     cover = cover_rows.toArrow()
-    guesses = _radius_guesses(cover, k, z)
-    x, y, weight = arrays(cover, "x", "y", "weight")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        apart = np.empty((len(x), len(x)), dtype=np.float32)
-        for rows in row_slices(*apart.shape):
-            apart[rows] = distances(x[rows, None], y[rows, None], x, y)
         for batch in batches:
             for guess in guesses[batch["id"].to_numpy()]:
-                for clearance in _CLEARANCES:
-                    start = _densest_discs(apart, weight, k, guess, clearance * guess)
-                    radius, picks = _recenter(apart, weight, start, k, z)
+                for start in _densest_discs(*shared.value, k, guess):
+                    radius, picks = _recenter(*shared.value, start, k, z)
                     yield pa.record_batch({"radius": [radius], "picks": [picks.tolist()]})
 
     picks = range(cover.num_rows)
     if cover.num_rows > k:
+        guesses = _radius_guesses(cover, k, z)
+        shared = spark.sparkContext.broadcast(arrays(cover, "x", "y", "weight"))
         results = spark.range(len(guesses)).mapInArrow(search, "radius double, picks array<long>")
         picks = results.orderBy("radius", "picks").first()["picks"]
     centers = cover.take(np.array(picks, dtype=np.int64)).select(["point_id", "x", "y"])
@@ -88,40 +90,49 @@ def _best_centers(cover_rows: DataFrame, k: int, z: int) -> DataFrame:
 
 
 def _radius_guesses(cover: pa.Table, k: int, z: int) -> np.ndarray:
-    """A geometric ladder between the bounds that a plain traversal gives for the best radius."""
+    """A geometric ladder from below the best radius to well above it.
+
+    A disc that is no wider than a cell touches four at most. So the best radius exceeds half the
+    side of any grid that has more than ``4 * k + z`` cells, unless it is 0.
+    """
     unserved = with_columns(cover, gap=np.full(cover.num_rows, np.inf))
-    (radii,) = arrays(traverse(unserved, k + z), "radius")
-    radii = radii[k - 1 :][radii[k - 1 :] > 0]
-    if not len(radii):
-        return np.zeros(1)
-    low, high = radii[-1] / 2, radii[0]
+    high = 2 * traverse(unserved, k)["radius"][-1].as_py()
+    steps = np.concatenate([np.diff(np.unique(axis)) for axis in arrays(cover, "x", "y")])
+    low = max(2.0 ** (finest_level(cover, 4 * k + z) - 2), steps.min() / 2)
+    high = max(high, low)
     return np.geomspace(low, high, math.ceil(math.log(high / low, _GUESS_RATIO)) + 1)
 
 
 def _densest_discs(
-    apart: np.ndarray, weight: np.ndarray, k: int, radius: float, clearance: float
-) -> np.ndarray:
-    """Keep picking the disc with the most weight that no earlier pick has cleared."""
-    inside = apart <= radius
-    gain = np.einsum("ij,j->i", inside, weight)
-    uncleared = np.ones(len(weight), dtype=bool)
-    picks = []
-    while len(picks) < k and uncleared.any():
-        picks.append(gain.argmax())
-        cleared = uncleared & (apart[picks[-1]] <= clearance)
-        gain -= np.einsum("i,ij->j", weight[cleared], inside[cleared])
-        uncleared &= ~cleared
-    return np.array(picks)
+    x: np.ndarray, y: np.ndarray, weight: np.ndarray, k: int, radius: float
+) -> Iterator[np.ndarray]:
+    """For each clearance, keep picking the disc with the most weight that is not yet cleared."""
+    side = radius / _CELLS_PER_GUESS
+    cells = np.floor(x / side) + 1j * np.floor(y / side)
+    _, firsts, cell = np.unique(cells, return_index=True, return_inverse=True)
+    x, y, weight = x[firsts], y[firsts], np.bincount(cell, weight)
+    whole = Strips(x, y, radius, 2).weight_near(x, y, weight)
+    for clearance in _CLEARANCES:
+        gain, uncleared, picks = whole.copy(), np.ones(len(x), dtype=bool), []
+        while len(picks) < k and uncleared.any():
+            picks.append(gain.argmax())
+            apart = distances(x, y, x[picks[-1]], y[picks[-1]])
+            cleared = uncleared & (apart <= clearance * radius)
+            reached = apart <= (clearance + 1.001) * radius
+            lost = Strips(x[cleared], y[cleared], radius, 2)
+            gain[reached] -= lost.weight_near(x[reached], y[reached], weight[cleared])
+            uncleared &= ~cleared
+        yield firsts[picks]
 
 
 def _recenter(
-    apart: np.ndarray, weight: np.ndarray, picks: np.ndarray, k: int, z: int
+    x: np.ndarray, y: np.ndarray, weight: np.ndarray, picks: np.ndarray, k: int, z: int
 ) -> tuple[float, np.ndarray]:
     """Use any spare centres, move each to the middle of its cluster, and return the best seen."""
     best = (math.inf, picks)
     for _ in range(k + _RECENTERINGS):
         picks = np.unique(picks)
-        gap, owner = apart[picks].min(axis=0), apart[picks].argmin(axis=0)
+        owner, gap = nearest_of(x, y, x[picks], y[picks])
         outside_in = np.argsort(-gap, kind="stable")
         kept = outside_in[weight[outside_in].cumsum() > z]
         radius = float(gap[kept].max(initial=0.0))
@@ -134,8 +145,15 @@ def _recenter(
         moved = picks.copy()
         for index in np.unique(owner[kept]):
             members = kept[owner[kept] == index]
-            moved[index] = members[apart[np.ix_(members, members)].max(axis=1).argmin()]
+            moved[index] = members[_middle(x[members], y[members])]
         if np.array_equal(moved, picks):
             break
         picks = moved
     return best
+
+
+def _middle(x: np.ndarray, y: np.ndarray) -> int:
+    """The position whose largest distance to the outline of all is smallest."""
+    angles = np.linspace(0, 2 * np.pi, _DIRECTIONS, endpoint=False)[:, None]
+    outline = np.unique((x * np.cos(angles) + y * np.sin(angles)).argmax(axis=1))
+    return distances(x, y, x[outline, None], y[outline, None]).max(axis=0).argmin()

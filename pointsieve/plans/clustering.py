@@ -62,8 +62,8 @@ def kcenter_per_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kcenter_many_centers(spark: SparkSession, folder: str) -> DataFrame:
-    """Hundreds of centres from one scan, with the size and radius of their clusters."""
-    return coresets.kcenter_in_one_scan(load_points(spark, folder), settings.MANY_K)
+    """Hundreds of centres, with the size and radius of their clusters."""
+    return coresets.kcenter_by_traversal(load_points(spark, folder), settings.MANY_K)
 
 
 def kcenter_without_outliers(spark: SparkSession, folder: str) -> DataFrame:
