@@ -1,10 +1,9 @@
 """Assigning points to their nearest centre, and the radius that results.
 
 A set of centres that is small enough travels inside the plan, so the points are never shuffled.
-A larger set is searched by distance joins of growing radius.
+A larger set is searched through a tree, one join per level.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -17,8 +16,8 @@ from pointsieve.functions.geometry import distance_to
 from pointsieve.functions.vectorized import arrays, nearest_of, with_columns
 from pointsieve.operators.distance_sums import with_each
 from pointsieve.operators.joins import few_rows, union_all
-from pointsieve.operators.neighbors import pairs_within
-from pointsieve.scratch import Sized, materialize_observed, materialize_sized
+from pointsieve.operators.nearest import nearest_target
+from pointsieve.scratch import materialize_sized
 
 _NEAREST = "struct<label: bigint, dist: double>"
 
@@ -34,7 +33,7 @@ def nearest_center(points: DataFrame, centers: DataFrame, label: str = "center_r
     """
     rows = few_rows(centers.select(label, "x", "y"))
     if rows is None:
-        return _search_outwards(points, centers, label)
+        return _nearest_in_tree(points, centers, label)
     find = _nearest_in_code if len(rows) <= _MOST_CENTERS_IN_CODE else _nearest_in_numpy
     label_type = centers.schema[label].dataType.simpleString()
     # A later filter cannot be pushed below a generator, where it would repeat the whole search.
@@ -82,7 +81,7 @@ def radius_by_plan(points: DataFrame, centers: DataFrame, plan: str) -> DataFram
     if rows is None:
         every_plan = with_each(points, materialize_sized(centers.select(plan).distinct()))
         unlabelled = centers.selectExpr("*", "0 AS _center")
-        reached = _search_outwards(every_plan, unlabelled, "_center", [plan])
+        reached = _nearest_in_tree(every_plan, unlabelled, "_center", [plan])
     else:
         reached = _farthest_in_each_batch(points, rows, centers.schema[plan])
     return (
@@ -146,24 +145,8 @@ def _farthest_in_each_batch(points: DataFrame, centers: list[Row], plan: StructF
     )
 
 
-def _search_outwards(
+def _nearest_in_tree(
     points: DataFrame, centers: DataFrame, label: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Assign distinct rows to a large set of centres, doubling the radius for those left over."""
-    centers, found = materialize_observed(
-        centers.select(*by, label, "x", "y"), extent="greatest(max(x) - min(x), max(y) - min(y))"
-    )
-    radius = found["extent"] / math.sqrt(found["rows"]) or 1.0
-    pending, assigned = materialize_sized(points), []
-    while pending.rows or not assigned:
-        offers = pairs_within(pending, centers, radius, by)
-        best, found = materialize_observed(
-            union_all([offers.selectExpr("*", f"struct(dist, {label}) AS offer"), pending.frame])
-            .groupBy(*points.columns)
-            .agg(F.expr("min(offer) AS offer")),
-            missed="count_if(offer IS NULL)",
-        )
-        assigned.append(best.where("offer IS NOT NULL"))
-        pending = Sized(best.where("offer IS NULL").drop("offer"), found["missed"])
-        radius *= 2
-    return union_all(assigned).select(*points.columns, f"offer.{label}", "offer.dist")
+    found = nearest_target(points, centers, label, by)
+    return found.selectExpr(*points.columns, f"nearest.label AS {label}", "nearest.dist")

@@ -4,18 +4,14 @@ In all of them ``keys`` are ordinary join columns, and ``by`` are further join c
 null matches null.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pointsieve.limits import BROADCAST_ROWS, GROUP_ROWS, INLINE_ROWS
-from pointsieve.scratch import Sized, materialize_observed
-
-# Only keys that hold one part in this many of the rows are salted, which bounds the broadcast
-# list of them. Lighter keys are too small a share of the work to hold it up.
-_MOST_HOT_KEYS = 100_000
+from pointsieve.scratch import Sized, materialize, materialize_sized
 
 # Key sizes are estimated from about this many rows per full group. The estimate only decides
 # where rows meet; every row takes part in the join.
@@ -71,8 +67,10 @@ def salted_join(
     if not hot.rows:
         return _join(left, right.hint("merge"), keys, how, by)
 
+    with_slices = _slice_lookup(hot, keys, by)
+
     def sliced(side: DataFrame, own: str, other: str) -> DataFrame:
-        return _join(side, F.broadcast(hot.frame), keys, "left", by).select(
+        return with_slices(side).select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), F.expr(f"coalesce({own}_slices, 1L)")).alias(own),
             F.expr(f"explode(sequence(0L, coalesce({other}_slices, 1L) - 1)) AS {other}"),
@@ -94,19 +92,41 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Sized:
         return f"least(greatest({needed}, 1L), {most_slices}L)"
 
     witnesses = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
-    large, found = materialize_observed(
+    return materialize_sized(
         witnesses.sample(fraction=fraction, seed=0)
         .groupBy(*keys)
         .agg(
-            F.expr("count(*) AS witnesses"),
+            F.expr("(count_if(is_left) + 1D) * (count_if(NOT is_left) + 1D) AS _pairs"),
             F.expr(f"{slices('is_left')} AS _left_slices"),
             F.expr(f"{slices('NOT is_left')} AS _right_slices"),
         )
-        .where("_left_slices > 1 OR _right_slices > 1"),
-        total="coalesce(sum(witnesses), 0)",
+        .where("_left_slices > 1 OR _right_slices > 1")
     )
-    hot = large.where(f"witnesses * {_MOST_HOT_KEYS} >= {found['total']}").drop("witnesses")
-    return Sized(hot, min(found["rows"], _MOST_HOT_KEYS))
+
+
+def _slice_lookup(
+    hot: Sized, keys: Sequence[str], by: Sequence[str]
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the slice counts of ``hot`` keys to rows, however many those are.
+
+    The keys with the most estimated pairs are broadcast. If there are more, the rest is looked up
+    in a shuffle, in which the rows of the broadcast keys are scattered.
+    """
+    limit = BROADCAST_ROWS.of(hot.frame)
+    if hot.rows <= limit:
+        return lambda rows: _join(rows, F.broadcast(hot.frame), keys, "left", by)
+    counts = F.struct("_left_slices", "_right_slices")
+    worst = hot.frame.orderBy(F.desc("_pairs")).limit(limit)
+    worst = materialize(worst.select(*keys, *by, counts.alias("_worst")))
+    rest = hot.frame.select(*keys, *by, F.lit(0).alias("_scatter"), counts.alias("_rest"))
+
+    def look_up(rows: DataFrame) -> DataFrame:
+        scatter = F.when(F.isnull("_worst"), 0).otherwise(F.hash(*rows.columns))
+        marked = _join(rows, F.broadcast(worst), keys, "left", by).withColumn("_scatter", scatter)
+        found = _join(marked, rest.hint("merge"), [*keys, "_scatter"], "left", by)
+        return found.withColumn("_counts", F.coalesce("_worst", "_rest")).select("*", "_counts.*")
+
+    return look_up
 
 
 def _join(

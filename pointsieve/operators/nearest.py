@@ -8,7 +8,7 @@ the search follows the local spacing of the targets, and a far stray costs other
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointsieve.functions.geometry import NEAREST_IN_BOX, distance_to
@@ -41,13 +41,17 @@ def candidates(spots: DataFrame, targets: Sized, by: Sequence[str] = ()) -> Data
     """Each of the distinct ``spots`` with the few ``target``s that may be nearest to it."""
     visits = spots.selectExpr("*", "0L AS node", "double('inf') AS bound")
     witnesses = f"transform(children, child -> {distance_to('child.target.x', 'child.target.y')})"
-    for level in reversed(_levels(targets, by)):
+    for depth, level in enumerate(reversed(_levels(targets, by))):
+        if depth > 1:
+            # What a spot has learnt in one branch also prunes its others.
+            tightest = F.min("bound").over(Window.partitionBy(*spots.columns))
+            visits = visits.withColumn("bound", tightest).where("gap <= bound")
         visits = materialize(
             sized_join(visits, level, ["node"], by=by, side_is_even=True)
             .selectExpr(*spots.columns, "children", f"least(bound, array_min({witnesses})) bound")
             .selectExpr(*spots.columns, "bound", "inline(children)")
-            .where(f"{NEAREST_IN_BOX} <= bound")
-            .select(*spots.columns, "node", "bound", "target")
+            .selectExpr(*spots.columns, "node", "bound", "target", f"{NEAREST_IN_BOX} AS gap")
+            .where("gap <= bound")
         )
     return visits
 

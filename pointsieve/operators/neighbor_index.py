@@ -1,10 +1,10 @@
 """Counting all neighbours of every point, without listing the pairs in dense places.
 
-Coincident points are one weighted location, and ordinary buckets are counted by the bucket join.
-A *crowded* bucket is not joined. It is split, as often as needed, into squares that know their
-bounding box and weight. A probe adds up the squares inside its circle, skips those outside, and
-only descends into those that the edge of the circle cuts. Once a square fits into a task, that
-task continues the same descent in memory.
+Coincident points are one weighted location, and ordinary buckets are counted by the bucket join,
+or tile by tile if a set is counted against itself. A *crowded* bucket is not joined. It is split,
+as often as needed, into squares that know their bounding box and weight. A probe adds up the
+squares inside its circle, skips those outside, and only descends into those that the edge of the
+circle cuts. Once a square fits into a task, that task continues the same descent in memory.
 """
 
 import numpy as np
@@ -12,8 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointsieve.functions.geometry import FARTHEST_IN_BOX, NEAREST_IN_BOX, operand
-from pointsieve.functions.vectorized import arrays, distances, with_columns
+from pointsieve.functions.geometry import (
+    BOX_MARGIN,
+    FARTHEST_IN_BOX,
+    NEAREST_IN_BOX,
+    indices_in_reach,
+    operand,
+)
+from pointsieve.functions.vectorized import Strips, arrays, distances, with_columns
 from pointsieve.limits import GROUP_ROWS, TASK_ROWS
 from pointsieve.operators.joins import sized_join, union_all
 from pointsieve.operators.neighbors import home_bucket, pairs_within, per_probe, visit_buckets
@@ -31,11 +37,14 @@ _STRIPS = 4
 # In memory, boxes with no more locations than this are compared one by one.
 _SMALLEST_BOX = 32
 
+# A tile is this many distances wide. With its margin it touches at most 196 ordinary buckets.
+_TILE_WIDTH = 24
+
 
 def neighbor_counts(points: DataFrame, d: float) -> DataFrame:
     """``n_neighbors``, the number of other points within ``d``, for every ``point_id``."""
     spots = materialize_sized(locations(points))
-    counted = NeighborIndex(spots.frame, d).count_near(spots)
+    counted = NeighborIndex(spots.frame, d).count_own(spots)
     return spread_to_points(counted, points).selectExpr("point_id", "n_near - 1 AS n_neighbors")
 
 
@@ -62,11 +71,24 @@ class NeighborIndex:
 
     def count_near(self, probes: Sized) -> DataFrame:
         """Add ``n_near``, the number of indexed points within ``d``, to probes with an id."""
+        nothing = probes.frame.selectExpr("*", "0L AS n_near")
+        return self._with_crowded(probes, [nothing, pairs_within(probes, self._ordinary, self._d)])
+
+    def count_own(self, spots: Sized) -> DataFrame:
+        """``count_near`` for the indexed locations themselves, with far fewer comparisons."""
+        if not self._levels:
+            return _count_in_tiles(spots.frame, self._d)
+        placed = spots.frame.selectExpr("*", f"{home_bucket(self._d)} AS bucket", "'' AS path")
+        ordinary, crowded = (
+            sized_join(placed, self._levels[0], _SQUARE, how).select(spots.frame.columns)
+            for how in ("left_anti", "left_semi")
+        )
+        across = pairs_within(materialize_sized(crowded), self._ordinary, self._d)
+        return self._with_crowded(spots, [_count_in_tiles(ordinary, self._d), across])
+
+    def _with_crowded(self, probes: Sized, shares: list[DataFrame]) -> DataFrame:
+        """Sum the ``shares`` of each probe's count with those from crowded buckets."""
         d, columns = operand(self._d), probes.frame.columns
-        shares = [
-            probes.frame.selectExpr("*", "0L AS n_near"),
-            pairs_within(probes, self._ordinary, self._d),
-        ]
         visits = visit_buckets(probes.frame, self._d).selectExpr("*", "'' AS path")
         leaf_visits = []
         for squares in self._levels:
@@ -116,6 +138,26 @@ class NeighborIndex:
         return visitors.groupBy(*task).cogroup(copies.groupBy(*task)).applyInArrow(count, schema)
 
 
+def _count_in_tiles(spots: DataFrame, d: float) -> DataFrame:
+    """Add ``n_near`` among locations of ordinary buckets, which are shuffled 1.2 times each."""
+    reach, width = operand(BOX_MARGIN * d), operand(_TILE_WIDTH * d)
+    columns = spots.columns
+
+    def count(tile: pa.Table) -> pa.Table:
+        x, y, weight = arrays(tile, "x", "y", "weight")
+        own = tile.filter(tile["is_home"]).select(columns)
+        near = Strips(x, y, d, 3).weight_near(*arrays(own, "x", "y"), weight)
+        return with_columns(own, n_near=near)
+
+    return (
+        spots.selectExpr("*", f"explode({indices_in_reach('x', reach, width)}) AS i")
+        .selectExpr("*", f"explode({indices_in_reach('y', reach, width)}) AS j")
+        .selectExpr("*", f"i = floor(x / {width}) AND j = floor(y / {width}) AS is_home")
+        .groupBy("i", "j")
+        .applyInArrow(count, spots.selectExpr("*", "0L AS n_near").schema)
+    )
+
+
 def _descend(members: DataFrame) -> DataFrame:
     """Move members, joined to their squares, into a part of the square unless it is a leaf."""
 

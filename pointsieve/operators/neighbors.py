@@ -17,6 +17,7 @@ from pointsieve.functions.geometry import (
     indices_in_reach,
     operand,
 )
+from pointsieve.limits import BROADCAST_ROWS
 from pointsieve.operators.joins import sized_join
 from pointsieve.operators.points import locations
 from pointsieve.parameters import require_positive
@@ -42,6 +43,12 @@ def pairs_within(
     residents = targets.selectExpr("*", f"{home_bucket(d)} AS bucket").withColumnsRenamed(
         {"x": "target_x", "y": "target_y"}
     )
+    if sparse and visits.rows > BROADCAST_ROWS.of(targets):
+        # Thinly spread probes visit few of the targets, and only those have to be shuffled.
+        visits = materialize_sized(visits.frame)
+        visited = materialize_sized(visits.frame.select(*by, "bucket").distinct())
+        if visited.rows <= BROADCAST_ROWS.of(targets):
+            residents = materialize(sized_join(residents, visited, ["bucket"], "left_semi", by))
     return (
         sized_join(residents, visits, ["bucket"], by=by, side_is_even=sparse)
         .selectExpr("*", f"{distance_to('target_x', 'target_y')} AS dist")
@@ -63,15 +70,32 @@ def distance_join(left: DataFrame, right: DataFrame, d: float) -> DataFrame:
 def location_pairs(points: DataFrame, d: float) -> DataFrame:
     """Each pair of different locations within ``d``, once, named by their lowest point ids.
 
-    ``n_pairs`` is the number of point pairs that a row stands for.
+    ``n_pairs`` is the number of point pairs that a row stands for. A location looks only to its
+    right, through buckets of half the usual width, so that no pair is measured twice.
     """
+    require_positive("d", d)
     spots, n_spots = materialize_sized(locations(points))
-    left = spots.selectExpr("point_id AS left_id", "weight AS left_weight", "x", "y")
-    right = spots.selectExpr("point_id AS right_id", "weight AS right_weight", "x", "y")
+    reach, width, height = (_times(d, f) for f in (BOX_MARGIN, _BUCKET_WIDTH / 2, _BUCKET_WIDTH))
+    column = f"floor(x / {width})"
+    visits = (
+        spots.selectExpr("*", f"explode(sequence({column}, floor((x + {reach}) / {width}))) AS i")
+        .selectExpr("*", f"explode({indices_in_reach('y', reach, height)}) AS j")
+        .selectExpr(*spots.columns, f"{_bucket('i', 'j')} AS bucket")
+    )
+    others = spots.selectExpr(
+        *(f"{name} AS other_{name}" for name in spots.columns),
+        f"{_bucket(column, f'floor(y / {height})')} AS bucket",
+    )
     return (
-        pairs_within(Sized(left, n_spots), right, d)
-        .where("left_id < right_id")
-        .selectExpr("left_id", "right_id", "dist", "left_weight * right_weight AS n_pairs")
+        sized_join(visits, Sized(others, n_spots), ["bucket"])
+        .where("x < other_x OR x = other_x AND y < other_y")
+        .selectExpr(
+            "least(point_id, other_point_id) AS left_id",
+            "greatest(point_id, other_point_id) AS right_id",
+            f"{distance_to('other_x', 'other_y')} AS dist",
+            "weight * other_weight AS n_pairs",
+        )
+        .where(f"dist <= {operand(d)}")
     )
 
 

@@ -116,11 +116,12 @@ def fixed_point(coordinate: str) -> str:
     return f"(floor({clamped} * {2**_FRACTION_BITS}D) + {2**60}L)"
 
 
-def z_sorted(frame: DataFrame) -> DataFrame:
+def z_sorted(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sort rows along a Z-curve through ``x`` and ``y``; adds ``fixed_x`` and ``fixed_y``.
 
     Rows that are close on the curve are close in the plane, and range partitioning gives every
-    task the same number of them however uneven the density is.
+    task the same number of them however uneven the density is. Each group of ``by`` gets a curve
+    of its own.
     """
     kept = [*frame.columns, "fixed_x", "fixed_y"]
     words = {
@@ -138,5 +139,5 @@ def z_sorted(frame: DataFrame) -> DataFrame:
     keyed = frame.selectExpr(
         *kept, "shiftleft(_high_x, 1) | _high_y AS _high", "shiftleft(_low_x, 1) | _low_y AS _low"
     )
-    order = ["_high", "_low", "x", "y"]
+    order = [*by, "_high", "_low", "x", "y"]
     return keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_high", "_low")

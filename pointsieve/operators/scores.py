@@ -11,7 +11,7 @@ stray, so the search adapts to the data:
 3. One task scores each block against itself and those guests.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,13 @@ from pointsieve.functions.geometry import BOX_MARGIN, NEAREST_IN_BOX, distance_t
 from pointsieve.functions.vectorized import (
     arrays,
     chunks,
+    distances,
     row_slices,
     squared_distances,
     with_columns,
 )
 from pointsieve.limits import GROUP_ROWS, TASK_ROWS
-from pointsieve.operators.joins import sized_join, union_all
+from pointsieve.operators.joins import salted_join, sized_join, union_all
 from pointsieve.operators.ordering import fixed_point, top_rows_per_group, z_sorted
 from pointsieve.operators.points import locations, spread_to_points
 from pointsieve.parameters import require_count, require_share
@@ -45,7 +46,7 @@ _BLOCKS = (
     " min_x double, max_x double, min_y double, max_y double,"
     " members array<struct<point_id: long, x: double, y: double, weight: long, reach: double>>"
 )
-_SCORES = "point_id long, x double, y double, weight long, score double"
+_SPOT_FIELDS = "point_id long, x double, y double, weight long"
 _LEVELS_IN_USE = "coalesce(bit_or(shiftleft(1L, level)), 1L)"
 
 
@@ -54,26 +55,18 @@ def outlier_scores(points: DataFrame, m: int) -> DataFrame:
 
     It is null if there are fewer than ``m`` other points.
     """
-    require_count("m", m, at_least=1)
-    task_rows, block_rows = TASK_ROWS.of(points), max(2, GROUP_ROWS.of(points) // 8)
+    scored = _search(points, m, _score_block, "score double", weighted=True)
+    return spread_to_points(scored, points).select("point_id", "score")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pack_blocks(run, m, block_rows) for run in chunks(batches, task_rows))
 
-    spots = materialize(locations(points))
-    blocks, found = materialize_observed(
-        z_sorted(spots).mapInArrow(pack, _BLOCKS), levels=_LEVELS_IN_USE
-    )
-    members = blocks.selectExpr("block AS home", "level", "inline(members)")
-    boxes = Sized(blocks.drop("members"), found["rows"])
-    guests = _nearest_guests(_visits(members, boxes, found["levels"]), blocks, m)
-    scored = (
-        members.selectExpr("home", *_SPOT, "true AS is_member")
-        .unionByName(guests.selectExpr("home", *_SPOT, "false AS is_member"))
-        .groupBy("home")
-        .applyInArrow(lambda block: _score_block(block, m), _SCORES)
-    )
-    return spread_to_points(scored, points).select("point_id", "score")
+def nearest_neighbors(points: DataFrame, m: int) -> DataFrame:
+    """Each location with its ``m`` nearest others, as ``neighbors`` with ``neighbor`` and ``dist``.
+
+    A location is named by its lowest ``point_id``, and ties go to the lowest name. The list is null
+    if there are fewer than ``m`` others.
+    """
+    field = "neighbors array<struct<neighbor: long, dist: double>>"
+    return _search(points, m, _list_block, field, weighted=False)
 
 
 def calibrate_distance(points: DataFrame, m: int, share: float) -> DataFrame:
@@ -90,6 +83,38 @@ def calibrate_distance(points: DataFrame, m: int, share: float) -> DataFrame:
     )
 
 
+def _search(
+    points: DataFrame,
+    m: int,
+    finish: Callable[[pa.Table, int], pa.Table],
+    field: str,
+    weighted: bool,
+) -> DataFrame:
+    """The locations with the ``field`` that ``finish`` finds from their block and its guests.
+
+    If ``weighted``, coincident points are neighbours of each other.
+    """
+    require_count("m", m, at_least=1)
+    task_rows, block_rows = TASK_ROWS.of(points), max(2, GROUP_ROWS.of(points) // 8)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_pack_blocks(run, m, block_rows, weighted) for run in chunks(batches, task_rows))
+
+    spots = materialize(locations(points))
+    blocks, found = materialize_observed(
+        z_sorted(spots).mapInArrow(pack, _BLOCKS), levels=_LEVELS_IN_USE
+    )
+    members = blocks.selectExpr("block AS home", "level", "inline(members)")
+    boxes = Sized(blocks.drop("members"), found["rows"])
+    guests = _nearest_guests(_visits(members, boxes, found["levels"]), blocks, m)
+    return (
+        members.selectExpr("home", *_SPOT, "true AS is_member")
+        .unionByName(guests.selectExpr("home", *_SPOT, "false AS is_member"))
+        .groupBy("home")
+        .applyInArrow(lambda block: finish(block, m), f"{_SPOT_FIELDS}, {field}")
+    )
+
+
 def _visits(members: DataFrame, boxes: Sized, block_levels: int) -> DataFrame:
     """Each location with every other ``block`` whose bounding box is within its reach."""
     # The circle is covered by up to four nodes. They are no smaller than the home block, so
@@ -112,7 +137,6 @@ def _visits(members: DataFrame, boxes: Sized, block_levels: int) -> DataFrame:
         sized_join(probes, directory, _NODE)
         .where(f"block != home AND {NEAREST_IN_BOX} <= reach")
         .selectExpr("block", "home", "point_id AS probe", "x", "y", "reach")
-        .repartition("block")
         .dropDuplicates(["block", "probe"])
     )
 
@@ -148,8 +172,10 @@ def _ancestors(rows: DataFrame, level_bits: int, condition: str) -> DataFrame:
 
 def _nearest_guests(visits: DataFrame, blocks: DataFrame, m: int) -> DataFrame:
     """For each visiting location, the ``m`` nearest locations within reach in other blocks."""
+    # A block has few members but may have any number of visitors.
+    hosts = blocks.select("block", "members")
     met = (
-        visits.join(blocks.select("block", "members").hint("merge"), "block")
+        salted_join(materialize(visits), hosts, ["block"], right_is_even=True)
         .selectExpr("home", "probe", "x", "y", "reach", "explode(members) AS guest")
         .selectExpr("*", f"{distance_to('guest.x', 'guest.y')} AS dist")
         .where("dist <= reach")
@@ -158,10 +184,10 @@ def _nearest_guests(visits: DataFrame, blocks: DataFrame, m: int) -> DataFrame:
     return top_rows_per_group(met, ["probe"], ["dist", "point_id"], m)
 
 
-def _pack_blocks(run: pa.Table, m: int, block_rows: int) -> pa.RecordBatch:
+def _pack_blocks(run: pa.Table, m: int, block_rows: int, weighted: bool) -> pa.RecordBatch:
     """Turn a run of locations in Z-order into one row per block."""
     point_id, x, y, weight, fixed_x, fixed_y = arrays(run, *_SPOT, "fixed_x", "fixed_y")
-    reach = np.where(weight > m, 0.0, _reach_along_curve(x, y, m))
+    reach = np.where(weighted & (weight > m), 0.0, _reach_along_curve(x, y, m))
     starts, levels = _split_into_nodes(fixed_x, fixed_y, block_rows)
     members = pa.StructArray.from_arrays([point_id, x, y, weight, reach], [*_SPOT, "reach"])
     return pa.record_batch(
@@ -224,6 +250,26 @@ def _score_block(block: pa.Table, m: int) -> pa.Table:
     return with_columns(members, score=_mth_distance(*arrays(members, "x", "y"), near_x, near_y, m))
 
 
+def _list_block(block: pa.Table, m: int) -> pa.Table:
+    """List the neighbours of a block's members among its members and guests."""
+    members = block.filter(block["is_member"]).select(_SPOT)
+    near = block.take(np.unique(*arrays(block, "point_id"), return_index=True)[1])
+    (own, x, y), (names, near_x, near_y) = (arrays(rows, *_SPOT[:3]) for rows in (members, near))
+    picks = np.zeros((len(own), m), dtype=np.intp)
+    for rows in row_slices(len(own), len(names)) if len(names) > m else ():
+        apart = distances(x[rows, None], y[rows, None], near_x, near_y)
+        apart[own[rows, None] == names] = np.inf
+        reach = np.partition(apart, m - 1, axis=1)[:, m - 1 : m]
+        nearer, tied = apart < reach, apart == reach
+        tied &= tied.cumsum(axis=1) <= m - nearer.sum(axis=1, keepdims=True)
+        picks[rows] = np.nonzero(nearer | tied)[1].reshape(-1, m)
+    dist = distances(x[:, None], y[:, None], near_x[picks], near_y[picks])
+    entries = pa.StructArray.from_arrays([names[picks].ravel(), dist.ravel()], ["neighbor", "dist"])
+    too_few = pa.array(np.full(len(own), len(names) <= m))
+    lists = pa.ListArray.from_arrays(np.arange(len(own) + 1) * m, entries, mask=too_few)
+    return members.append_column("neighbors", lists)
+
+
 def _mth_distance(
     x: np.ndarray, y: np.ndarray, near_x: np.ndarray, near_y: np.ndarray, m: int
 ) -> np.ndarray:
