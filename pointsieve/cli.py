@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pointsieve.jobs.clustering import kcenter_outlier_job
-from pointsieve.jobs.outliers import grid_outlier_job, outlier_job
+from pointsieve.jobs.outliers import grid_outlier_job, outlier_job, outlier_list_job
 from pointsieve.jobs.timing import logger
 from pointsieve.operators.lines import ON_BAD_CHOICES
 from pointsieve.parameters import FrequencyGoal
@@ -21,8 +21,6 @@ from pointsieve.streaming.frequency import (
 )
 from pointsieve.streaming.runner import StreamOptions
 
-_PRINTED_ROWS = 500
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the arguments, run the job that they name, and print its report."""
@@ -34,7 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         report = options.run(build_session(f"pointsieve {options.job}"), options)
     except (ValueError, FileNotFoundError) as error:
         parser.error(str(error))
-    report.show(_PRINTED_ROWS, truncate=False)
+    # The size of every report follows from the parameters, so it is printed whole.
+    report.show(report.count(), truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -52,6 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
     for job in (
         add_job("outliers", "exact and grid outliers", run=_outliers, method=outlier_job),
         add_job("grid-outliers", "grid outliers alone", run=_outliers, method=grid_outlier_job),
+        add_job("outlier-list", "every exact outlier, with its file and line", run=_outlier_list),
     ):
         job.add_argument("path", help="file, folder or glob of x,y lines")
         job.add_argument("-d", type=float, required=True, help="neighbour distance")
@@ -84,6 +84,12 @@ def _outliers(spark: SparkSession, o: argparse.Namespace) -> DataFrame:
     return report.orderBy(*(name for name in ("kind", "rank") if name in report.columns))
 
 
+def _outlier_list(spark: SparkSession, o: argparse.Namespace) -> DataFrame:
+    outliers = outlier_list_job(spark, o.path, o.d, o.m, o.partitions, o.output, o.on_bad)
+    read_result(spark, o.output, "totals").show()
+    return outliers.where(f"rank <= {o.top}").orderBy("rank")
+
+
 def _kcenter(spark: SparkSession, o: argparse.Namespace) -> DataFrame:
     return kcenter_outlier_job(spark, o.path, o.m, o.k, o.shards, o.output, o.on_bad)
 

@@ -1,13 +1,21 @@
 """Loading raw lines, with the malformed ones set aside rather than lost."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pointsieve.operators.joins import sized_join
 from pointsieve.operators.lines import bad_item_lines, bad_point_lines, parse_points
-from pointsieve.scratch import Sized, observed
+from pointsieve.scratch import materialize_sized
 from pointsieve.sources.results import write_result
 from pointsieve.sources.state import JobState, Table
 
+# A file's lines are told apart by their ``place``, the distance of their id from its first.
+_FINGERPRINT = "struct(max(place) AS last, count(*) AS lines, bit_xor(xxhash64(place, line)) digest)"
+
+
+def _longest_versions(files: DataFrame) -> DataFrame:
+    return files.groupBy("file_name").agg(F.max("loaded").alias("loaded"))
+
 
 class PointTable:
     """A typed point table, loaded from ``x,y`` files, and the quarantine of their bad lines."""
@@ -15,7 +23,10 @@ class PointTable:
     _TABLES = {
         "points": Table("point_id long, file_name string, x double, y double"),
         "quarantine": Table("line_id long, file_name string, line string, reason string"),
-        "files": Table("file_name string"),
+        "files": Table(
+            "file_name string, loaded struct<last: long, lines: long, digest: long>",
+            _longest_versions,
+        ),
     }
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -24,19 +35,21 @@ class PointTable:
     def load(self, lines: DataFrame) -> None:
         """Add whole files, given as ``line_id``, ``file_name`` and ``line``.
 
-        Every line ends up in exactly one of the two tables. Files loaded before are skipped.
+        Every line ends up in exactly one of the two tables. Of a file that was loaded before, only
+        the lines that it has gained at its end are added. If it has changed in any other way, the
+        whole load is refused.
         """
         state = self._state
-        if n_loaded := state.facts.get("n_files", 0):
-            loaded = Sized(state.read("files"), n_loaded)
-            lines = sized_join(lines, loaded, ["file_name"], "left_anti")
-        files, added = observed(lines.select("file_name").distinct())
-        points = parse_points(lines, "drop").withColumnRenamed("line_id", "point_id")
+        firsts = lines.groupBy("file_name").agg(F.min("line_id").alias("first_id"))
+        files = materialize_sized(firsts.join(state.read("files"), "file_name", "left"))
+        lines = sized_join(lines, files, ["file_name"]).selectExpr("*", "line_id - first_id place")
+        if state.version:
+            _refuse_changes(lines.where("place <= loaded.last"))
+        new = lines.where("loaded IS NULL OR place > loaded.last")
         with state.commit():
-            state.append("points", points)
-            state.append("quarantine", bad_point_lines(lines))
-            state.append("files", files)
-            state.facts["n_files"] = n_loaded + added.get["rows"]
+            state.append("points", parse_points(new, "drop").selectExpr("*", "line_id point_id"))
+            state.append("quarantine", bad_point_lines(new))
+            state.append("files", lines.groupBy("file_name").agg(F.expr(f"{_FINGERPRINT} loaded")))
 
     def points(self) -> DataFrame:
         """``point_id``, which is the line's id, ``file_name``, ``x`` and ``y``."""
@@ -50,3 +63,9 @@ class PointTable:
 def quarantine_item_lines(lines: DataFrame, output: str) -> DataFrame:
     """Store the stream lines that are not integers, each once, as ``<output>/quarantine``."""
     return write_result(bad_item_lines(lines).distinct(), output, "quarantine")
+
+
+def _refuse_changes(known: DataFrame) -> None:
+    now = known.groupBy("file_name", "loaded").agg(F.expr(f"{_FINGERPRINT} AS now"))
+    if changed := now.where("now != loaded").orderBy("file_name").first():
+        raise ValueError(f"{changed.file_name} has changed since it was loaded")

@@ -7,14 +7,14 @@ from pointsieve.jobs.timing import timed
 from pointsieve.operators.grid import classify_cells, grid_totals, label_points, smallest_cells
 from pointsieve.operators.joins import sized_join, union_all
 from pointsieve.operators.lines import parse_points
-from pointsieve.operators.ordering import top_rows
-from pointsieve.operators.outliers import Screening, without_outliers
+from pointsieve.operators.ordering import number_rows, top_rows
+from pointsieve.operators.outliers import Screening, exact_outliers, without_outliers
 from pointsieve.operators.peeling import peel_outliers
 from pointsieve.operators.points import with_point_ids
 from pointsieve.parameters import require_count, require_path, require_positive
 from pointsieve.scratch import materialize, materialize_sized, observed
 from pointsieve.sources.results import write_result
-from pointsieve.sources.text import export_points, read_lines
+from pointsieve.sources.text import export_points, line_points, read_line_table, read_lines
 
 
 def outlier_job(
@@ -32,7 +32,7 @@ def outlier_job(
     Rows by ``kind``: the counts ``points``, ``rejected``, ``outliers``, ``sure`` and
     ``uncertain``, with rank 0; the ``top`` most isolated ``outlier``s, with their neighbours as
     ``n``; and the ``top`` smallest ``cell``s, with their points as ``n``. The points are spread
-    over at least ``partitions`` partitions.
+    over at least ``partitions`` partitions. All outliers are stored as ``<output>/outliers``.
     """
     _check(d, m, top, partitions, output)
     lines, read = observed(_read_spread(spark, path, partitions))
@@ -40,7 +40,8 @@ def outlier_job(
     with timed("grid method"):
         screening = Screening(points, d, m)
     with timed("exact method"):
-        outliers, n_outliers = materialize_sized(screening.outliers())
+        outliers, found = observed(screening.outliers().drop("point_id"))
+        outliers, n_outliers = write_result(outliers, output, "outliers"), found.get["rows"]
 
     counts = screening.cells.agg(*grid_totals()).selectExpr(
         f"stack(5, 'points', n_points, 'rejected', {read.get['rows']} - n_points,"
@@ -58,6 +59,40 @@ def outlier_job(
     return write_result(report, output, "report")
 
 
+def outlier_list_job(
+    spark: SparkSession,
+    source: DataFrame | str,
+    d: float,
+    m: int,
+    partitions: int,
+    output: str,
+    on_bad: str = "fail",
+) -> DataFrame:
+    """Store every exact outlier as ``<output>/outliers``, traced to its file and line.
+
+    ``source`` is a table with ``line_id``, ``file_name`` and ``line``, or the path of text files.
+    ``line_no`` counts all lines of a file from 1, and ``rank`` starts at the most isolated outlier.
+    ``<output>/totals`` has ``n_points`` and ``n_outliers``. Returns the list as stored.
+    """
+    _check(d, m, 0, partitions, output)
+    lines = read_line_table(spark, source) if isinstance(source, str) else source
+    points, n_points = materialize_sized(line_points(_spread(lines, partitions), on_bad))
+    with timed("exact method"):
+        outliers = materialize_sized(exact_outliers(points, d, m))
+
+    places = lines.selectExpr("file_name", "line_id AS point_id")
+    places = number_rows(places, ["file_name", "point_id"])
+    firsts = materialize_sized(places.groupBy("file_name").agg(F.expr("min(position) AS first")))
+    traced = sized_join(places, outliers, ["point_id"], side_is_even=True)
+    traced = sized_join(traced, firsts, ["file_name"], side_is_even=True).selectExpr(
+        "file_name", "position - first + 1 AS line_no", "x", "y", "n_neighbors"
+    )
+    order = ["n_neighbors", F.col("x") + 0.0, F.col("y") + 0.0, "file_name", "line_no"]
+    totals = spark.sql(f"SELECT {n_points}L AS n_points, {outliers.rows}L AS n_outliers")
+    write_result(totals, output, "totals")
+    return write_result(number_rows(materialize(traced), order, "rank"), output, "outliers")
+
+
 def grid_outlier_job(
     spark: SparkSession,
     path: str,
@@ -112,6 +147,9 @@ def _check(d: float, m: int, top: int, partitions: int, output: str) -> None:
 
 
 def _read_spread(spark: SparkSession, path: str, partitions: int) -> DataFrame:
-    """The lines in ``path``. They are only shuffled if the files give too few partitions."""
-    lines = read_lines(spark, path).select("line")
+    return _spread(read_lines(spark, path).select("line"), partitions)
+
+
+def _spread(lines: DataFrame, partitions: int) -> DataFrame:
+    """Lines are only shuffled if they come in too few partitions."""
     return lines.repartition(partitions) if lines.rdd.getNumPartitions() < partitions else lines

@@ -22,6 +22,7 @@ from pointsieve.operators.grid import (
     sparse_cells,
 )
 from pointsieve.operators.joins import sized_join, union_all
+from pointsieve.operators.nearest import nearest_target
 from pointsieve.operators.neighbors import count_neighbors_of, pairs_within
 from pointsieve.operators.ordering import top_rows
 from pointsieve.operators.sweeps import for_each, sums_by_setting, value_rows
@@ -80,6 +81,21 @@ def without_outliers(points: DataFrame, d: float, m: int) -> DataFrame:
     return sized_join(points, outliers, ["point_id"], "left_anti")
 
 
+def nearest_inliers(points: DataFrame, d: float, m: int) -> DataFrame:
+    """For every outlier: ``inlier_id``, ``inlier_x``, ``inlier_y`` and ``dist`` of the nearest
+    point that is not one. Ties go to the lowest id, and all four are null if there is none."""
+    outliers, count = materialize_sized(exact_outliers(points, d, m))
+    ids = Sized(outliers.select("point_id"), count)
+    inliers = sized_join(points, ids, ["point_id"], "left_anti")
+    return nearest_target(outliers, inliers, "point_id").selectExpr(
+        "point_id",
+        "nearest.label AS inlier_id",
+        "nearest.x AS inlier_x",
+        "nearest.y AS inlier_y",
+        "nearest.dist",
+    )
+
+
 def top_outliers(points: DataFrame, d: float, m: int, top: int) -> DataFrame:
     """The ``top`` outliers with the fewest neighbours, and their ``total_dist`` to all points."""
     ranked = top_rows(exact_outliers(points, d, m), ["n_neighbors", "point_id"], top)

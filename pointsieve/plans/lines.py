@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pointsieve.jobs import outliers
 from pointsieve.jobs.clustering import kcenter_outlier_job
 from pointsieve.jobs.ingest import PointTable, quarantine_item_lines
-from pointsieve.jobs.outliers import export_inliers_job
 from pointsieve.operators import lines
-from pointsieve.plans.settings import SHARDS, D, K, M
+from pointsieve.plans.settings import PARTITIONS, SHARDS, D, K, M
 from pointsieve.scratch import fresh_folder
 from pointsieve.sources.tables import load_points, read_table
 from pointsieve.sources.text import line_points
@@ -43,10 +43,17 @@ def item_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_inlier_files(spark: SparkSession, folder: str) -> DataFrame:
     """The points without their outliers, written as text files and read back."""
-    return export_inliers_job(load_points(spark, folder), D, M, fresh_folder(spark, "export"))
+    points, output = load_points(spark, folder), fresh_folder(spark, "export")
+    return outliers.export_inliers_job(points, D, M, output)
 
 
 def cluster_lines_for_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Grid outlier counts of the point lines, with their k-center radius as the distance."""
     raw, output = read_table(spark, folder, "point_lines"), fresh_folder(spark, "kcenter-outliers")
     return kcenter_outlier_job(spark, raw, M, K, SHARDS, output, on_bad="drop")
+
+
+def outlier_list_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every outlier of the point lines, most isolated first, with its file and line."""
+    raw, output = read_table(spark, folder, "point_lines"), fresh_folder(spark, "outlier-list")
+    return outliers.outlier_list_job(spark, raw, D, M, PARTITIONS, output, on_bad="drop")

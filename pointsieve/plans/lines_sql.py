@@ -43,3 +43,12 @@ reach AS MATERIALIZED (SELECT max(dist) FROM ({sql.assigned("p", "centers")}))
 SELECT {sql.N_POINTS}, (FROM reach) AS radius, {sql.GRID_COUNTS}
 FROM ({sql.classified("p", "(FROM reach)", M)})
 """
+
+OUTLIER_LIST_JOB = f"""
+WITH p AS MATERIALIZED (
+    SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS line_no, x, y
+    FROM ({sql.POINT_LINES}) QUALIFY is_point
+)
+SELECT *, row_number() OVER (ORDER BY n_neighbors, x, y, file_name, line_no) AS rank
+FROM ({sql.neighbors("p", D)}) WHERE n_neighbors < {M}
+"""

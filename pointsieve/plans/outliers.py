@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointsieve.jobs.outliers import peeling_job
 from pointsieve.jobs.upkeep import StoredOutliers
-from pointsieve.operators import outliers, scores
+from pointsieve.operators import local_factor, outliers, scores
 from pointsieve.operators.points import timeline_points
 from pointsieve.plans import settings
 from pointsieve.plans.settings import TOP, D, M
@@ -88,3 +88,13 @@ def outlier_distance_scores(spark: SparkSession, folder: str) -> DataFrame:
 def calibrate_outlier_distance(spark: SparkSession, folder: str) -> DataFrame:
     """The distance at which about five percent of the points are outliers."""
     return scores.calibrate_distance(load_points(spark, folder), M, settings.OUTLIER_SHARE)
+
+
+def outlier_nearest_inlier(spark: SparkSession, folder: str) -> DataFrame:
+    """Every outlier with the nearest point that is not one, to show where it may belong."""
+    return outliers.nearest_inliers(load_points(spark, folder), D, M)
+
+
+def local_outlier_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point scored against the density of its own neighbours."""
+    return local_factor.local_outlier_factor(load_points(spark, folder), M)

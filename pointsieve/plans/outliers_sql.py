@@ -121,3 +121,28 @@ EXACT_TOTAL_DISTANCES = f"""
 SELECT a.point_id, a.n_neighbors, sum({sql.DISTANCE}) AS total_dist
 FROM outliers a, p b GROUP BY ALL
 """
+
+OUTLIER_NEAREST_INLIER = f"""
+{_OUTLIERS}, inliers AS (FROM p ANTI JOIN outliers USING (point_id))
+SELECT a.point_id, b.point_id AS inlier_id, b.x AS inlier_x, b.y AS inlier_y, {sql.DISTANCE} AS dist
+FROM outliers a LEFT JOIN inliers b ON true
+QUALIFY row_number() OVER (PARTITION BY a.point_id ORDER BY dist, b.point_id) = 1
+"""
+
+LOCAL_OUTLIER_FACTOR = f"""
+WITH p AS ({sql.POINTS}), spots AS MATERIALIZED (SELECT x, y, min(point_id) AS id FROM p GROUP BY ALL),
+links AS MATERIALIZED (
+    SELECT a.id, b.id AS neighbor, {sql.DISTANCE} AS dist FROM spots a JOIN spots b ON a.id != b.id
+    WHERE (SELECT count(*) FROM spots) > {M}
+    QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY dist, b.id) <= {M}
+), reaches AS (
+    SELECT id AS neighbor, max(dist) AS reach FROM links GROUP BY id
+), spreads AS (
+    SELECT id, avg(greatest(dist, reach)) AS spread FROM links JOIN reaches USING (neighbor)
+    GROUP BY id
+), factors AS (
+    SELECT l.id, if(min(b.spread) > 0, avg(a.spread / b.spread), NULL) AS factor
+    FROM links l JOIN spreads a ON a.id = l.id JOIN spreads b ON b.id = l.neighbor GROUP BY l.id
+)
+SELECT point_id, factor FROM p JOIN spots USING (x, y) LEFT JOIN factors USING (id)
+"""

@@ -4,6 +4,9 @@ A result lives in ``<output>/<name>``. Every run writes a new version there and,
 complete, records it as the current one. Readers therefore see the old result or the new one and
 never a mix, a failed run changes nothing, and no job ever deletes what it finds in its output
 folder. Superseded versions can be cleared out at leisure.
+
+Each version is an ordinary folder of files. Its path is logged, and ``result_path`` gives the
+current one for any other reader.
 """
 
 import json
@@ -14,6 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pointsieve.jobs.timing import logger
 from pointsieve.parameters import require_choice, require_path
 from pointsieve.sources.files import Folder
 
@@ -49,6 +53,11 @@ def read_result(spark: SparkSession, output: str, name: str) -> DataFrame:
     return _load(spark, require_version(spark, f"{output}/{name}"))
 
 
+def result_path(spark: SparkSession, output: str, name: str) -> str:
+    """The folder that holds the files of the current ``<output>/<name>``, and no others."""
+    return require_version(spark, f"{output}/{name}")["path"]
+
+
 def publish(
     spark: SparkSession, output: str, name: str, write: Callable[[str], None], **notes: str
 ) -> dict[str, Any]:
@@ -61,6 +70,7 @@ def publish(
     record = {"number": number, "folder": f"v{number}-{uuid.uuid4().hex[:8]}", **notes}
     write(f"{path}/{record['folder']}")
     _versions(spark, path).publish_text(f"{number:012d}.json", json.dumps(record))
+    logger.info("%s is now in %s/%s", name, path, record["folder"])
     return {**record, "path": f"{path}/{record['folder']}"}
 
 

@@ -1,5 +1,8 @@
 """Headerless text: files of ``x,y`` points, and streams with one integer per line."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,9 +11,14 @@ from pointsieve.operators.ordering import number_runs
 from pointsieve.parameters import require_choice, require_path
 from pointsieve.sources.results import current_version, write_result
 
+_IN_A_RESULT = re.compile(r"(.+)/(v\d+-[0-9a-f]{8}|_versions)/[^/]+")
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line``s of a file, folder, glob or export, each with the file ``split`` it lies in."""
+    """The ``line``s of a file, folder, glob or export, each with the file ``split`` it lies in.
+
+    Of an export, only the current version is read, also where a glob matches the earlier ones.
+    """
     require_path("path", path)
     export = current_version(spark, path)
     try:
@@ -19,6 +27,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"no such file or folder: {path}") from error
         raise
+    files = filter(None, map(_IN_A_RESULT.fullmatch, [] if export else text.inputFiles()))
+    for result, version in {file.groups() for file in files}:
+        current = current_version(spark, unquote(result))
+        if current and version != current["folder"]:
+            text = text.where(f"NOT contains(_metadata.file_path, '/{version}/')")
     return text.selectExpr(
         "value AS line", "struct(_metadata.file_path, _metadata.file_block_start) AS split"
     )

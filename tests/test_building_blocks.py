@@ -23,6 +23,12 @@ def test_salting_does_not_change_a_join(tight_spark, how):
     assert rows_of(salted_join(left, right, [], how, by=["key"])) == rows_of(plain)
 
 
+def test_more_hot_keys_than_can_be_broadcast_are_all_salted(tight_spark):
+    left = tight_spark.range(3000).selectExpr("id AS a", "id % 25 AS key")
+    right = tight_spark.range(100).selectExpr("id AS b", "id % 50 AS key")
+    assert rows_of(salted_join(left, right, ["key"])) == rows_of(left.join(right, "key"))
+
+
 def test_a_hot_key_is_spread_over_all_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)

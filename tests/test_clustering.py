@@ -5,6 +5,8 @@ import pytest
 
 from pointsieve.limits import TASK_ROWS
 from pointsieve.operators import assignment, cover, kcenter, kmeans, silhouette, traversal, trimmed
+from pointsieve.operators.nearest import candidates
+from pointsieve.scratch import materialize_sized
 from tests.support import column_of, distance_matrix, make_points, plain_traversal, rows_of
 
 SQUARE = [(0, 0), (1, 0), (0, 1), (1, 1)]
@@ -116,3 +118,29 @@ def test_trimming_leaves_out_the_strays_and_is_near_the_best(spark):
 def test_trimming_leaves_nothing_out_when_centres_reach_every_point(spark):
     result = trimmed.kcenter_trimmed(make_points(spark, SQUARE * 2), k=5, z=2)
     assert rows_of(result, "role", "radius") == [("center", 0)] * 4
+
+
+def test_trimming_finds_tight_clusters_among_thousands_of_strays(spark):
+    rng = np.random.default_rng(16)
+    disc = np.sqrt(rng.random(3000)) * np.exp(2j * np.pi * rng.random(3000))
+    clusters = np.column_stack([disc.real + 30 * (np.arange(3000) % 10), disc.imag])
+    positions = rng.permutation(np.concatenate([clusters, rng.uniform(-1e4, 1e4, (5000, 2))]))
+    assert trimmed.kcenter_trimmed(make_points(spark, positions), k=10, z=5000).first().radius < 1.2
+
+
+def test_many_centres_do_not_depend_on_partitions_or_limits(spark, tight_spark):
+    positions = np.random.default_rng(17).normal(size=(2000, 2))
+    whole = kcenter.kcenter_by_traversal(make_points(spark, positions).coalesce(1), 12)
+    pieces = kcenter.kcenter_by_traversal(make_points(tight_spark, positions).repartition(7), 12)
+    assert rows_of(pieces) == rows_of(whole)
+
+
+def test_a_stray_among_thousands_of_centres_adds_no_candidates(spark):
+    rng = np.random.default_rng(18)
+    sites, positions = [*rng.random((5000, 2)), (1e6, 1e6)], [*rng.random((1000, 2)), (-500, 0.5)]
+    centers, points = make_points(spark, sites), make_points(spark, positions)
+    assigned = assignment.nearest_center(points, centers.toDF("site", "x", "y"), "site")
+    expected = distance_matrix(positions, sites).argmin(axis=1) + 1
+    assert column_of(assigned, "site", "point_id") == expected.tolist()
+    targets = materialize_sized(centers.selectExpr("x", "y", "struct(x, y) AS target"))
+    assert candidates(points.select("x", "y"), targets).count() < 5 * len(positions)

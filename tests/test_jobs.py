@@ -10,11 +10,20 @@ from pointsieve import cli
 from pointsieve.jobs.clustering import cluster_job, kcenter_outlier_job
 from pointsieve.jobs.ingest import PointTable
 from pointsieve.jobs.item_summaries import DailySummaries
-from pointsieve.jobs.outliers import export_inliers_job, grid_outlier_job, outlier_job, peeling_job
+from pointsieve.jobs.outliers import (
+    export_inliers_job,
+    grid_outlier_job,
+    label_points_job,
+    outlier_job,
+    outlier_list_job,
+    peeling_job,
+)
 from pointsieve.jobs.upkeep import StoredGrid, StoredHistogram, StoredOutliers
-from pointsieve.models.noise import train_and_score
+from pointsieve.models.noise import density_features, train_and_score
 from pointsieve.operators.grid import cell_counts
-from pointsieve.sources.results import read_result
+from pointsieve.sources.results import read_result, result_path
+from pointsieve.sources.state import JobState
+from pointsieve.sources.text import read_points
 from tests.support import (
     MIXED,
     UNIT_CELL_D,
@@ -50,6 +59,23 @@ def test_outlier_job_writes_its_report_and_logs_its_times(spark, point_file, fol
         ("uncertain", 0, 2, None, None, None, None),
     ]
     assert "grid method took" in caplog.text and "exact method took" in caplog.text
+    assert column_of(read_result(spark, folder, "outliers"), "x") == [-20.5, -2.75, 10, 10]
+
+
+def test_outlier_list_traces_each_outlier_to_its_line(spark, tmp_path, folder):
+    (tmp_path / "a.csv").write_text("x,y\n0,0\n9,9\n")
+    (tmp_path / "b.csv").write_text("0,1\n\n-5,5\n")
+    path = f"{tmp_path}/*.csv"
+    listed = run_command(spark, f"outlier-list {path} -d 1 -m 1 --on-bad drop --output {folder}")
+    traced = [(row.file_name[-5:], *row[1:]) for row in listed]
+    assert traced == [("b.csv", 3, -5, 5, 0, 1), ("a.csv", 3, 9, 9, 0, 2)]
+    assert outlier_list_job(spark, path, 1, 0, 2, folder, on_bad="drop").isEmpty()
+    assert rows_of(read_result(spark, folder, "totals")) == [(4, 0)]
+    for values in [("", 1, 1, 1), (path, 0, 1, 1), (path, 1, -1, 1), (path, 1, 1, 0)]:
+        with pytest.raises(ValueError):
+            outlier_list_job(spark, *values, folder)
+    with pytest.raises(PySparkException, match="not an x,y point"):
+        outlier_list_job(spark, path, 1, 1, 1, folder)
 
 
 @pytest.mark.parametrize("job", [outlier_job, grid_outlier_job])
@@ -66,11 +92,21 @@ def test_outlier_jobs_refuse_bad_input(spark, point_file, folder, job):
         job(spark, point_file, 1, 1, 1, 1, folder)
 
 
-def test_kcenter_job_reads_text_files(spark, point_file, folder):
+def test_kcenter_job_refuses_bad_input(spark, point_file, folder):
+    for values in [(-1, 1, 1), (1, 0, 1), (1, 1, 0)]:
+        with pytest.raises(ValueError):
+            kcenter_outlier_job(spark, point_file, *values, folder)
+    with pytest.raises(PySparkException, match="not an x,y point"):
+        kcenter_outlier_job(spark, point_file, 1, 1, 1, folder)
+
+
+def test_kcenter_job_reads_text_files_and_logs_its_rounds(spark, point_file, folder, caplog):
+    caplog.set_level(logging.INFO, "pointsieve")
     report = kcenter_outlier_job(spark, point_file, 3, 3, 2, folder, on_bad="drop")
     assert rows_of(report) == [(9, math.sqrt(18), 3, 2)]
     centers = read_result(spark, folder, "centers")
     assert column_of(centers, "point_id", "center_rank") == [1, 9, 7]
+    assert all(f"{step} took" in caplog.text for step in ("the shards", "the coreset", "radius"))
 
 
 def test_cluster_job_stores_every_assignment(spark, folder):
@@ -84,6 +120,16 @@ def test_an_export_replaces_the_last_and_feeds_the_other_jobs(spark, folder):
         export_inliers_job(make_points(spark, MIXED), UNIT_CELL_D, m, folder)
     cells = grid_outlier_job(spark, f"{folder}/inliers", UNIT_CELL_D, 3, 1, 1, folder)
     assert rows_of(cells) == [(1, 1, 0, 1, 5, 3, 0, 1)]
+    for pattern in ("inliers/*", "inliers/*/part-*"):
+        assert read_points(spark, f"{folder}/{pattern}").count() == 5
+    assert spark.read.text(result_path(spark, folder, "inliers")).count() == 5
+
+
+def test_a_second_labelling_replaces_the_first(spark, folder):
+    for m in (100, 0):
+        label_points_job(make_points(spark, MIXED), UNIT_CELL_D, m, folder)
+    stored = spark.read.parquet(result_path(spark, folder, "labels"))
+    assert column_of(stored, "status") == ["inlier"] * len(MIXED)
 
 
 def test_peeling_job_stores_the_core(spark, folder):
@@ -101,6 +147,20 @@ def test_loading_a_file_again_adds_nothing(spark, folder):
     assert rows_of(table.quarantine()) == [(2, "a", " ?", "short")]
 
 
+def test_a_grown_file_loses_no_line_and_a_changed_one_is_refused(spark, folder):
+    def load(*texts):
+        lines = make_frame(spark, line_id=range(len(texts)), line=texts)
+        PointTable(spark, folder).load(lines.selectExpr("*", "'a' AS file_name"))
+
+    load("1,2")
+    load("1,2", "3,4", "?")
+    for changed in (["1,2", "3,5", "?"], ["1,2"]):
+        with pytest.raises(ValueError, match="a has changed"):
+            load(*changed)
+    assert rows_of(PointTable(spark, folder).points()) == [(0, "a", 1, 2), (1, "a", 3, 4)]
+    assert rows_of(PointTable(spark, folder).quarantine()) == [(2, "a", "?", "short")]
+
+
 @pytest.fixture
 def growing_set(spark):
     """Stored positions, later ones, and loads of the latter that overlap and come out of order."""
@@ -117,6 +177,25 @@ def test_stored_grid_counts_each_arrival_once(spark, folder, growing_set):
     assert rows_of(grid.cells()) == rows_of(cell_counts(make_points(spark, [*stored, *later]), 1.0))
 
 
+def test_a_grid_merge_that_is_stopped_half_way_counts_once(spark, folder, growing_set, monkeypatch):
+    stored, later, loads = growing_set
+    points, append = make_points(spark, stored), JobState.append
+
+    def stop_at_the_cells(state, name, rows):
+        if name == "cells":
+            raise KeyboardInterrupt
+        return append(state, name, rows)
+
+    grid = StoredGrid(points, 1.0, folder)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(JobState, "append", stop_at_the_cells)
+        grid.merge(loads[-1])
+    grid = StoredGrid(points, 1.0, folder)
+    assert rows_of(grid.cells()) == rows_of(cell_counts(points, 1.0))
+    grid.merge(loads[-1])
+    assert rows_of(grid.cells()) == rows_of(cell_counts(make_points(spark, [*stored, *later]), 1.0))
+
+
 def test_refreshed_outliers_equal_those_found_from_scratch(spark, folder, growing_set):
     stored, later, loads = growing_set
     for load in loads:
@@ -160,6 +239,19 @@ def test_held_out_labels_affect_no_score(spark, folder):
     assert scores(True) == pytest.approx(scores(False), abs=1e-12)
 
 
+def test_density_features_tell_dense_spots_apart(spark):
+    features = density_features(make_points(spark, [(0, 0)] * 2000 + [(9, 9)] * 4000), 0.5)
+    densities = column_of(features.selectExpr("exp(features[0]) AS size").distinct(), "size")
+    assert densities == pytest.approx([2000, 4000])
+
+
+def test_command_line_prints_a_long_report_whole(spark, tmp_path, folder, capsys, monkeypatch):
+    (tmp_path / "line.csv").write_text("".join(f"{x},0\n" for x in range(600)))
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    cli.main(f"grid-outliers {tmp_path}/line.csv -d 1 -m 1 --top 600 --output {folder}".split())
+    assert capsys.readouterr().out.count("\n|") == 601
+
+
 def run_command(spark, command: str):
     options = cli.build_parser().parse_args(command.split())
     return options.run(spark, options).collect()

@@ -168,7 +168,8 @@ def test_a_small_batch_reads_no_more_when_unrelated_rows_grow(spark, tmp_path, m
     def scanned(history):
         tables, read, counts = tmp_path / str(history), JobState.read, []
         inbox, earlier = Inbox(spark, tmp_path / f"in{history}"), rows(np.arange(2, history))
-        spark.createDataFrame(earlier).write.parquet(f"{tables}/points.parquet")
+        tables.mkdir()
+        pq.write_table(earlier, tables / "points.parquet")
 
         def run(batch):
             schema = SCHEMAS["item_arrivals" if "item" in name else "point_feed"]
