@@ -1,21 +1,35 @@
 """One-bit codes of randomly rotated vectors, with error bounds (RaBitQ; Gao and Long, 2024)."""
 
 import math
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 
+# Shorter vectors are padded to this length before they are rotated, which narrows the bounds.
+_FEWEST_BITS = 256
+
+
+class Coded(NamedTuple):
+    """The packed sign bits of vectors, and their *factors*: each one's cosine with its corner."""
+
+    codes: np.ndarray
+    factors: np.ndarray
+
 
 class Codebook:
-    """The corners of a randomly rotated cube, against which unit vectors are quantised."""
+    """The corners of two randomly rotated cubes, against which unit vectors are quantised.
+
+    A corner divided by its factor is an unbiased estimate of the vector. The errors on the two
+    *sides*, 0 and 1, are independent, so the product of one estimate from each is unbiased too.
+    """
 
     _built: ClassVar[dict[tuple[int, int], "Codebook"]] = {}
 
     def __init__(self, dimensions: int, seed: int) -> None:
-        self.bits = 64 * math.ceil(dimensions / 64)
-        normal = np.random.default_rng([seed, dimensions]).standard_normal((self.bits, dimensions))
-        axes, triangle = np.linalg.qr(normal)
-        self._rotation = (axes * np.sign(np.diag(triangle))).T
+        self.bits = max(_FEWEST_BITS, 8 * math.ceil(dimensions / 8))
+        random = np.random.default_rng([seed, dimensions])
+        axes, triangles = np.linalg.qr(random.standard_normal((2, self.bits, dimensions)))
+        self._rotations = axes * np.sign(np.diagonal(triangles, axis1=1, axis2=2))[:, None]
 
     @classmethod
     def shared(cls, dimensions: int, seed: int) -> "Codebook":
@@ -24,27 +38,34 @@ class Codebook:
             cls._built[dimensions, seed] = cls(dimensions, seed)
         return cls._built[dimensions, seed]
 
-    def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The packed sign bits of each vector, and its *factor*: its cosine with that corner."""
-        rotated = units @ self._rotation
-        return np.packbits(rotated > 0, axis=1), np.abs(rotated).sum(axis=1) / math.sqrt(self.bits)
-
-    def estimate(self, codes: np.ndarray, factors: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """Unbiased estimates of the cosines of coded vectors (rows) with ``units`` (columns)."""
-        corners = np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
-        corners /= (factors * math.sqrt(self.bits)).astype(np.float32)[:, None]
-        return corners @ (units @ self._rotation).astype(np.float32).T
+    def encode(self, units: np.ndarray, side: int) -> Coded:
+        """The nearest corner of one side's cube to each unit vector."""
+        rotated = units @ self._rotations[side].T
+        factors = np.abs(rotated).sum(axis=1) / math.sqrt(self.bits)
+        return Coded(np.packbits(rotated > 0, axis=1), factors.astype(np.float32))
 
-    def margins(self, factors: np.ndarray, cosine: float, risk: float) -> np.ndarray:
-        """How far an estimate can fall short of a true value of ``cosine`` or more.
+    def compare(
+        self, left: Coded, right: Coded, cosine: float, risk: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Estimated cosines of ``left`` (side 0, rows) with ``right`` (side 1), and their margins.
 
-        The error is the product of the sines of both angles, over the factor, times a coordinate
-        of a random unit vector. It exceeds the margin with probability below ``risk``.
+        If a true cosine is ``cosine`` or more, estimate plus margin falls short of that with
+        probability below ``risk``. Each side's error is at right angles to its vector, has the
+        tangent of its corner's angle as length, and points in a random direction.
         """
-        coordinate = min(1.0, math.sqrt(-2 * math.log(risk) / (self.bits - 1)))
-        sines = np.sqrt(np.maximum(1 - factors**2, 0)) * math.sqrt(1 - cosine**2)
-        rounding = self.bits * np.finfo(np.float32).eps
-        return sines / factors * coordinate + rounding
+        rows, columns = self._decode(left, 0), self._decode(right, 1)
+        share = min(1.0, math.sqrt(-2 * math.log(risk / 2) / (self.bits - 1)))
+        row_error, column_error = (
+            share * np.sqrt(np.maximum(side.factors**-2 - 1, 0)) for side in (left, right)
+        )
+        first = row_error * math.sqrt(1 - cosine**2) + self.bits * np.finfo(np.float32).eps
+        across = np.square(rows).sum(axis=1) - np.maximum(cosine - first, 0) ** 2
+        return rows @ columns.T, first[:, None] + np.outer(np.sqrt(across.clip(0)), column_error)
+
+    def _decode(self, coded: Coded, side: int) -> np.ndarray:
+        corners = np.unpackbits(coded.codes, axis=1).astype(np.float32) * 2 - 1
+        corners /= coded.factors[:, None] * math.sqrt(self.bits)
+        return corners @ self._rotations[side].astype(np.float32)
 
 
 def rescaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

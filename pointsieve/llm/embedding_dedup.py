@@ -1,9 +1,10 @@
 """Grouping embeddings whose cosine reaches a threshold.
 
-Equal vectors become one weighted node, and each node gets a binary code and a correction factor.
-Nodes meet in tiles of two bounded blocks. There the codes give an unbiased estimate of each cosine,
-and only pairs whose confidence bound reaches the threshold are recomputed exactly. A tile returns
-link counts and a spanning forest, never the pairs.
+Equal vectors become one weighted node, and each node gets binary codes and correction factors. Only
+those travel to the tiles, in which two bounded blocks of nodes meet. There they give an unbiased
+estimate of each cosine. Full vectors are fetched just for the nodes of pairs whose confidence bound
+reaches the threshold, and those pairs are recomputed exactly. A tile returns link counts and a
+spanning forest, never the pairs.
 
 Two things keep the number of tiles from growing with the square of the input. A large group is
 split into buckets by random sign bits, in enough independent bands to keep the stated recall. And
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointsieve.functions.vectorized import arrays
-from pointsieve.llm.binary_codes import Codebook, rescaled, unit_vectors
+from pointsieve.llm.binary_codes import Codebook, Coded, rescaled, unit_vectors
 from pointsieve.llm.buffers import binary_array, flat_bytes, struct_array
 from pointsieve.llm.frames import look_up, set_aside, settle, spread
 from pointsieve.llm.graph import components, lowest_reachable
@@ -30,7 +31,7 @@ from pointsieve.parameters import require_count, require_share
 from pointsieve.scratch import Sized
 
 # The chance that the confidence bound dismisses a pair that is linked.
-_DISMISSAL_RISK = 1e-9
+_DISMISSAL_RISK = 1e-7
 
 # Clumps are sought among the nodes that share this many bytes of their codes. Those beyond the
 # largest ones get no pivot and are compared in tiles like all other nodes.
@@ -38,13 +39,14 @@ _CELL_BYTES = 3
 _MOST_PIVOTS = 256
 
 _BUCKET = ["group", "band", "key"]
+_TILE = [*_BUCKET, "low", "high"]
 
 
 @dataclass(frozen=True)
 class Search:
     """Vectors are linked at a cosine of ``threshold`` or more.
 
-    A pair exactly at the threshold is overlooked with probability ``miss`` at most, a closer one
+    A pair exactly at the threshold is overlooked with probability about ``miss``, a closer one
     more rarely, and no pair below it is ever linked. A tile holds two blocks of ``block_rows``.
     """
 
@@ -67,7 +69,8 @@ class Search:
 
     def bits(self, rows: int) -> int:
         """The band width at which a group of ``rows`` sends each vector to the fewest tiles."""
-        return min(range(48), key=lambda bits: self.bands(bits) * (self.block_rows + rows / 2**bits))
+        costs = [self.bands(bits) * (self.block_rows + rows / 2**bits) for bits in range(48)]
+        return costs.index(min(costs))
 
 
 def group_similar_vectors(
@@ -88,7 +91,8 @@ def group_similar_vectors(
             "exists(embedding, x -> x != 0)",
         ]
     )
-    group = ", ".join(["size(embedding) AS dimensions", *(f"struct(`{name}`)" for name in by)])
+    columns = (f"`{name}` AS by{place}" for place, name in enumerate(by))
+    group = ", ".join(["size(embedding) AS dimensions", *columns])
     hashes = ", ".join(f"xxhash64({half}, struct({group}), embedding)" for half in range(2))
     rows, carried = set_aside(
         embeddings,
@@ -107,12 +111,14 @@ def group_similar_vectors(
     ).frame
     nodes = settle(nodes.withColumn("clump", _clumps(nodes, search))).frame
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, search)
+    def per_tile(members: DataFrame, step, schema) -> DataFrame:
+        tiles = spread(members, *_TILE).groupBy(*_TILE)
+        return tiles.applyInArrow(lambda tile: step(tile, search), schema)
 
-    tile = [*_BUCKET, "low", "high"]
-    tiles = spread(_tiles(_buckets(nodes, search), search.block_rows), *tile).groupBy(*tile)
-    found = tiles.applyInArrow(compare, "node long, links long, root long")
+    members = _tiles(_buckets(nodes, search), search.block_rows)
+    doubtful = settle(per_tile(members, _screen_tile, members.schema)).frame
+    doubtful = doubtful.join(nodes.select("node", "weight", "vector").hint("merge"), "node")
+    found = per_tile(doubtful, _compare_tile, "node long, links long, root long")
     verdicts = _verdicts(nodes, settle(found.union(_clump_links(nodes))).frame)
     results = {
         "n_links": F.expr("coalesce(n_links, 0L)"),
@@ -136,14 +142,17 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _codes(search: Search) -> Column:
-    """The ``code`` and ``factor`` of ``vector``."""
+    """The code and factor of ``vector`` for either side of a comparison."""
 
     def encode(units: np.ndarray, _) -> pa.Array:
-        codes, factors = Codebook.shared(units.shape[1], search.seed).encode(units)
-        offsets = np.arange(len(codes) + 1) * codes.shape[1]
-        return struct_array(code=binary_array(codes.ravel(), offsets), factor=pa.array(factors))
-
-    @F.arrow_udf("struct<code: binary, factor: double>")
+        fields = {}
+        for side in range(2):
+            codes, factors = Codebook.shared(units.shape[1], search.seed).encode(units, side)
+            offsets = np.arange(len(codes) + 1) * codes.shape[1]
+            fields |= {f"code{side}": binary_array(codes.ravel(), offsets), f"factor{side}": factors}
+        return struct_array(**fields)
+
+    @F.arrow_udf("struct<code0: binary, factor0: float, code1: binary, factor1: float>")
     def code(vectors: pa.Array) -> pa.Array:
         return _per_length(vectors, encode)
 
@@ -152,7 +161,7 @@ def _codes(search: Search) -> Column:
 
 def _clumps(nodes: DataFrame, search: Search) -> Column:
     """The number of the first pivot within half the threshold angle of ``vector``, or -1."""
-    cells = nodes.withColumn("cell", F.xxhash64("group", F.substring("code", 1, _CELL_BYTES)))
+    cells = nodes.withColumn("cell", F.xxhash64("group", F.substring("code0", 1, _CELL_BYTES)))
     sizes = cells.groupBy("cell").count().where(f"count > {search.block_rows // 8}")
     largest = Sized(sizes.orderBy(F.desc("count"), "cell").limit(_MOST_PIVOTS), _MOST_PIVOTS)
     means = (
@@ -214,7 +223,7 @@ def _buckets(nodes: DataFrame, search: Search) -> DataFrame:
         return _per_length(vectors, of_length)
 
     keyed = look_up(nodes.drop("digest", "id"), settle(groups), ["group"])
-    keyed = settle(keyed.withColumn("keys", keys("vector", "bits"))).frame
+    keyed = settle(keyed.withColumn("keys", keys("vector", "bits")).drop("vector", "weight")).frame
     return keyed.selectExpr("*", "posexplode(keys) AS (band, key)").drop("keys")
 
 
@@ -262,23 +271,36 @@ def _tiles(entries: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
+def _doubtful_pairs(tile: pa.Table, search: Search) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of a tile's pairs that their codes cannot rule out."""
+    clump, block, low, high = arrays(tile, "clump", "block", "low", "high")
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+
+    def coded(side: int, rows: np.ndarray) -> Coded:
+        codes = flat_bytes(tile[f"code{side}"])[0].reshape(len(tile), -1)
+        return Coded(codes[rows], tile[f"factor{side}"].to_numpy()[rows])
+
+    codebook = Codebook.shared(tile["group"][0]["dimensions"].as_py(), search.seed)
+    bounds = codebook.compare(coded(0, left), coded(1, right), search.threshold, _DISMISSAL_RISK)
+    a, b = np.nonzero(np.add(*bounds) >= search.threshold)
+    a, b = left[a], right[b]
+    fresh = ((clump[a] != clump[b]) | (clump[a] < 0)) & ((a < b) | (low[0] != high[0]))
+    return a[fresh], b[fresh]
+
+
+def _screen_tile(tile: pa.Table, search: Search) -> pa.Table:
+    """The rows of a tile whose vectors are needed."""
+    return tile.take(np.unique(np.concatenate(_doubtful_pairs(tile, search))))
+
+
 def _compare_tile(tile: pa.Table, search: Search) -> pa.Table:
     """For each linked ``node`` of a tile, the weight of its ``links`` and a ``root`` it reaches."""
-    node, weight, factor, clump, block = arrays(tile, "node", "weight", "factor", "clump", "block")
-    low, high, band, bits = (tile[name][0].as_py() for name in ("low", "high", "band", "bits"))
+    node, weight = arrays(tile, "node", "weight")
+    band, bits = tile["band"][0].as_py(), tile["bits"][0].as_py()
     vectors, norms = rescaled(_matrix(tile["vector"]))
     units = vectors / norms[:, None]
-    codes = flat_bytes(tile["code"])[0].reshape(len(tile), -1)
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-
-    codebook = Codebook.shared(units.shape[1], search.seed)
-    needed = search.threshold - codebook.margins(factor[left], search.threshold, _DISMISSAL_RISK)
-    doubtful = codebook.estimate(codes[left], factor[left], units[right]) >= needed[:, None]
-    a, b = np.nonzero(doubtful)
-    a, b = left[a], right[b]
-    fresh = ((clump[a] != clump[b]) | (clump[a] < 0)) & ((a < b) | (low != high))
-    a, b = a[fresh], b[fresh]
 
+    a, b = _doubtful_pairs(tile, search)
     (rows, row), (columns, column) = (np.unique(end, return_inverse=True) for end in (a, b))
     cosines = (vectors[rows] @ vectors[columns].T)[row, column] / (norms[a] * norms[b])
     a, b = a[cosines >= search.threshold], b[cosines >= search.threshold]

@@ -46,9 +46,10 @@ def test_estimates_are_unbiased_and_keep_their_bounds():
     errors, margins = [], []
     for seed in range(400):
         codebook = Codebook(48, seed)
-        codes, factors = codebook.encode(pair[:1])
-        errors.append(codebook.estimate(codes, factors, pair[1:]).item() - 0.93)
-        margins.append(codebook.margins(factors, 0.93, risk=0.05).item())
+        left, right = codebook.encode(pair[:1], side=0), codebook.encode(pair[1:], side=1)
+        estimate, margin = codebook.compare(left, right, 0.93, risk=0.05)
+        errors.append(estimate.item() - 0.93)
+        margins.append(margin.item())
     assert abs(np.mean(errors)) < 4 * np.std(errors) / 20
     assert np.mean(-np.array(errors) > margins) <= 0.05
     assert max(margins) < 0.15
