@@ -149,7 +149,8 @@ def _codes(search: Search) -> Column:
         for side in range(2):
             codes, factors = Codebook.shared(units.shape[1], search.seed).encode(units, side)
             offsets = np.arange(len(codes) + 1) * codes.shape[1]
-            fields |= {f"code{side}": binary_array(codes.ravel(), offsets), f"factor{side}": factors}
+            fields[f"code{side}"] = binary_array(codes.ravel(), offsets)
+            fields[f"factor{side}"] = factors
         return struct_array(**fields)
 
     @F.arrow_udf("struct<code0: binary, factor0: float, code1: binary, factor1: float>")
@@ -252,10 +253,10 @@ def _tiles(entries: DataFrame, block_rows: int) -> DataFrame:
     )
     layout = (
         counts.groupBy(*_BUCKET, "part")
-        .agg(F.expr(f"ceil(sum(count) / {block_rows}) AS own"), F.expr("collect_list(clump) AS all"))
+        .agg(F.expr(f"ceil(sum(count) / {block_rows}) AS own"), F.expr("array_agg(clump) clumps"))
         .withColumn("first", F.sum("own").over(bucket.orderBy("part")) - F.col("own"))
         .withColumn("blocks", F.sum("own").over(bucket))
-        .selectExpr(*_BUCKET, "explode(all) AS clump", "part", "first", "own", "blocks")
+        .selectExpr(*_BUCKET, "explode(clumps) AS clump", "part", "first", "own", "blocks")
     )
     partners = """explode(filter(sequence(0L, coalesce(blocks, 1L) - 1),
         other -> coalesce(part, -1) < 0 OR other < first OR other >= first + own)) AS partner"""

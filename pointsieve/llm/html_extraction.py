@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 from pointsieve.llm.frames import ROW_KEY, look_up, row_key, set_aside, settle
 from pointsieve.llm.html_outline import Outline
-from pointsieve.llm.text_sql import quoted
+from pointsieve.llm.text_sql import decodable, quoted
 from pointsieve.parameters import require_count, require_share
 from pointsieve.scratch import Sized
 
@@ -57,7 +57,8 @@ def extract_main_text(
     ``page_id`` may be null. Null or empty ``html`` gives an empty text. Pages of any length and
     depth are read whole, in linear time.
     """
-    rows, carried = set_aside(pages, **row_key("page_id", "url", "html"), host=_HOST, html="html")
+    key = row_key("page_id", "url", "html")
+    rows, carried = set_aside(pages, **key, host=_HOST, html=decodable("html"))
     deletions = _template_ranges(rows, around_article, within_article)
     extracted = look_up(rows, deletions, ROW_KEY, "left").select(*carried.columns, _main_text())
     extracted = extracted.select("*", "main.*")
@@ -104,7 +105,7 @@ def _subtrees() -> Column:
 
     @F.arrow_udf(from_arrow_type(kind))
     def outline(pages: pa.Array) -> pa.Array:
-        return pa.array((describe(html.as_py() or "") for html in pages), kind, size=len(pages))
+        return pa.array((describe(html.as_py()) for html in pages), kind, size=len(pages))
 
     return outline("html").alias("outline")
 
@@ -122,7 +123,7 @@ def _main_text() -> Column:
     @F.arrow_udf(from_arrow_type(kind))
     def main(pages: pa.Array, templates: pa.Array) -> pa.Array:
         inputs = zip(pages, templates)
-        texts = [extract(html.as_py() or "", ranges.as_py() or []) for html, ranges in inputs]
+        texts = [extract(html.as_py(), ranges.as_py() or []) for html, ranges in inputs]
         return pa.array(texts, kind)
 
     return main("html", "template").alias("main")

@@ -31,6 +31,7 @@ _BLOCKS = (
     | set("address blockquote caption dd details dl dt fieldset figcaption figure hgroup".split())
     | set("legend li ol p pre summary table tbody tfoot th thead tr ul".split())
 )
+_NEVER_CHROME = _HEADINGS | {"main"}
 
 # Elements that end an open one of these kinds, unless it lies outside the enclosing list or table.
 _ENDS_OPEN = {
@@ -50,8 +51,10 @@ _CHROME_WORDS = set(
     popup promo related replies reply search share sidebar social sponsor sponsored subscribe
     toolbar topbar""".split()
 )
-# A class that starts like this describes a layout or a topic, not the element itself.
-_DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# A class like this describes a layout, a topic or a setting, not the element itself.
+_DESCRIPTIVE = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|[a-z]++[-_](?:open|closed|enabled|disabled))"
+)
 
 
 @dataclass(slots=True, eq=False)
@@ -63,6 +66,7 @@ class _Element:
     path: int
     end: int = 0
     holds_article: bool = False
+    holds_title: bool = False
     content: list[str] = field(default_factory=list)
 
 
@@ -139,6 +143,7 @@ class Outline:
         self._current = element = _Element(tag, role, self._current, len(self.blocks), path)
         self._open[tag] += 1
         self._unseen += role == "unseen"
+        element.holds_title = tag == "h1"
         element.holds_article = role == "main" or tag == "h1" and self._open["article"] > 0
         if tag in _BLOCKS:
             self._enclosing.append(element)
@@ -169,13 +174,21 @@ class Outline:
             self._containers.pop()
         self._current = element.parent
         self._current.holds_article |= element.holds_article
+        self._current.holds_title |= element.holds_title
         self._open[element.tag] -= 1
         self._unseen -= element.role == "unseen"
         return element.tag
 
     def _locate_article(self) -> tuple[list[bool], range]:
-        # A wrapper around the article is not chrome, whatever it is called.
-        chrome = self._inside(e for e in self._closed if e.role == "chrome" and not e.holds_article)
+        chars = list(accumulate(map(len, self.blocks), initial=0))
+
+        def is_wrapper(element: _Element) -> bool:
+            """What lies around the article is not chrome, whatever it is called."""
+            has_most = 2 * (chars[element.end] - chars[element.first]) > chars[-1]
+            is_plain = element.tag in ("div", "form", "section")
+            return element.holds_article or element.holds_title and has_most and is_plain
+
+        chrome = self._inside(e for e in self._closed if e.role == "chrome" and not is_wrapper(e))
         for role in ("article", "main"):
             inside = self._inside(e for e in self._closed if e.role == role)
             if kept := [n for n, within in enumerate(inside) if within and not chrome[n]]:
@@ -201,6 +214,6 @@ def _role(tag: str, attributes: str) -> str:
             return values["role"]
         names = " ".join(values.get(name, "") for name in ("role", "class", "id"))
         words = re.findall("[a-z]+", _DESCRIPTIVE.sub("", names))
-        if tag in _BLOCKS - _HEADINGS - {"main"} and not _CHROME_WORDS.isdisjoint(words):
+        if tag in _BLOCKS and tag not in _NEVER_CHROME and not _CHROME_WORDS.isdisjoint(words):
             return "chrome"
     return tag if tag in ("article", "main") else role

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pointsieve.functions.vectorized import arrays
 from pointsieve.llm.buffers import offsets_of, portions, release_memory
 from pointsieve.llm.frames import look_up, set_aside, settle, settle_observed, spread
+from pointsieve.llm.text_sql import decodable
 from pointsieve.llm.tokenization import TokenizerFile, WordMemory
 from pointsieve.parameters import require_count
 
@@ -85,7 +86,7 @@ def cut_pieces(
             for part in portions(offsets_of(pc.binary_length(texts)), _ENCODED_BYTES):
                 yield pa.array(map(cut, texts[part].to_pylist()), pa.list_(pa.binary()))
 
-    rows, carried = set_aside(docs, text="coalesce(text, '')")
+    rows, carried = set_aside(docs, text=decodable("text"))
     # An outer explode, because a plain one adds a filter that would run the tokenizer again.
     cut = rows.select("*", F.posexplode_outer(pieces("text")).alias("piece", "ids")).selectExpr(
         "*", f"piece * {longest}L AS start", "length(ids) div 4 AS length"

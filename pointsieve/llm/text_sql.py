@@ -16,6 +16,11 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def decodable(text: str) -> str:
+    """``text`` as Python can take it: empty for null, with U+FFFD for bytes that are not UTF-8."""
+    return f"make_valid_utf8(coalesce({text}, ''))"
+
+
 def words(text: str) -> str:
     """The array of runs between ASCII white space; empty for null."""
     return f"regexp_extract_all(coalesce({text}, ''), {quoted(WORD)}, 0)"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointsieve.llm.frames import set_aside
+from pointsieve.llm.text_sql import decodable
 from pointsieve.llm.tokenization import TokenizerFile
 from pointsieve.parameters import require_count
 
@@ -33,7 +34,7 @@ def count_tokens(
         for texts in batches:
             yield pa.array([len(encode(text.as_py())) for text in texts], pa.int64())
 
-    rows, carried = set_aside(docs, text="coalesce(text, '')")
+    rows, carried = set_aside(docs, text=decodable("text"))
     counts = {"n_bytes": F.octet_length("text").cast("long"), "n_tokens": tokens("text")}
     return carried.restore(rows.withColumns(counts), *counts)
 

@@ -112,7 +112,8 @@ def vote_features() -> Column:
 def _ballots() -> Column:
     """The votes cast, each with its ``key``. Being a candidate counts as a vote in favour."""
     votes = f"array_append(votes, struct('{_PREVALENCE}' AS labeler, true AS vote))"
-    return F.expr(f"transform({votes}, v -> struct(kind || '/' || v.labeler AS key, v.vote AS vote))")
+    keyed = "struct(kind || '/' || ballot.labeler AS key, ballot.vote AS vote)"
+    return F.expr(f"transform({votes}, ballot -> {keyed})")
 
 
 def _table(values: Mapping[str, float]) -> Column:

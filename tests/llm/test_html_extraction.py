@@ -31,7 +31,7 @@ def article_of(html):
     ("html", "blocks"),
     [
         ("a < b &amp;&#x41;&copy; &lt;p&gt; &amp;lt;", ["a < b &A© <p> &lt;"]),
-        ("<P>one <b>t</b>wo\n\t x<p><b>three<br>four</P>five", ["one two x", "three", "four", "five"]),
+        ("<P>one <b>t</b>wo\n\t x<p><b>3<br>four</P>five", ["one two x", "3", "four", "five"]),
         ('<title>t</title><script>a="</p>"</script><!-- <p>c --><p title="a>b">x', ["x"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f", list("abcdef")),
         ("<nav>m</nav><header>h</header>x<aside>s</aside><form>f</form><footer>f", ["x"]),
@@ -40,6 +40,8 @@ def article_of(html):
         ("out<article><p>x<div class='ad top'>a</div><div id=comments>c</div></article>", ["x"]),
         ("<article><header><h1>t</h1></header><p><a href=x>link</a></article>", ["t", "link"]),
         ("<form><div class=sidebar-layout><main><p>x</main><p>s</div></form>", ["x"]),
+        ("<form><div id=header><h1>s</h1></div><h1>t</h1><p>the text</form>", ["t", "the text"]),
+        ("<article class='post comments-open'><p>x<article class=comment>c", ["x"]),
         ("<div class=has-sidebar><p>x</div><div role=navigation>n</div>", ["x"]),
         ("<p>x<script>never closed <p>y", ["x"]),
     ],

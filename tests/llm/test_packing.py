@@ -96,7 +96,8 @@ def test_remembered_words_equal_the_tokenizer_around_any_character():
     texts = [f"J{sign} {sign}a Ab{sign}. a.{sign} {sign}" for sign in signs]
     texts += ["".join(draw.choices([*signs[:256], *"aJ .'" * 50], k=30)) for _ in range(3000)]
     memory = WordMemory(tokenizer, most_words=500)
-    assert [text for text in texts if memory.encode_bytes(text) != tokenizer.encode_bytes(text)] == []
+    for text in texts:
+        assert memory.encode_bytes(text) == tokenizer.encode_bytes(text)
     assert len(memory) == 500
 
 

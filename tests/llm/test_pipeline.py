@@ -6,6 +6,7 @@ from tests.llm.corpora import ODD_ROWS, in_order, make_docs, prose, stored_rows,
 from tests.llm.test_near_dedup import brute_force
 from tests.llm.test_packing import plain_pieces, sequences_of
 from tests.llm.test_personal_data import certain_spans
+from tests.llm.test_quality_classifier import make_labels
 from tests.support import rows_of
 
 
@@ -41,7 +42,7 @@ def test_stored_documents_with_odd_rows_among_them(spark, medium_tables, folder)
 
 
 def test_odd_rows_reach_every_stage_when_there_are_no_labels(spark, tmp_path, folder):
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    make_labels(spark, []).write.parquet(f"{tmp_path}/labels.parquet")
     # The address is made up.
     rows = [*ODD_ROWS, (1, f"{prose(1, 100_000)} jo@example.org")]
     passed = assert_every_stage_takes_effect(spark, make_docs(spark, rows), str(tmp_path), folder)
@@ -50,5 +51,5 @@ def test_odd_rows_reach_every_stage_when_there_are_no_labels(spark, tmp_path, fo
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     make_docs(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    make_labels(spark, []).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

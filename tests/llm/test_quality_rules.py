@@ -36,9 +36,9 @@ def plain_measures(rows):
         windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
         seen = Counter(windows)
         repeated = {i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(5)}
-        counts = sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
+        counts = sum(map(len, words)), sum(map(text.count, "#*$%&|<>"))
         failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
-        yield doc_id, len(words), *counts, len(repeated), failed
+        yield doc_id, len(words), *counts, len(lines) - len(set(lines)), len(repeated), failed
 
 
 def with_symbols(seed):

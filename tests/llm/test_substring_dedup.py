@@ -116,8 +116,8 @@ def test_clashing_columns_and_an_empty_table(spark):
 
 
 def test_query_on_stored_documents(spark, small_tables):
-    expected = []
-    for doc_id, spans, kept in brute_force(stored_rows(small_tables, "documents", "doc_id", "text"), 200):
+    expected, rows = [], stored_rows(small_tables, "documents", "doc_id", "text")
+    for doc_id, spans, kept in brute_force(rows, 200):
         removed = sum(end - start for start, end in spans)
         digest = hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, len(kept) + removed, removed, len(spans), digest))

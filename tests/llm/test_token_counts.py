@@ -79,6 +79,12 @@ def test_odd_rows_long_texts_and_clashing_columns(spark):
     assert totals == [(None, len(rows), sum(n_bytes), sum(n_tokens), 1)]
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
+    docs = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
+    [row] = count_tokens(docs, TokenizerFile.read(PIECES)).select("n_tokens").collect()
+    assert row.n_tokens == len(library_encoder(PIECES)("a\ufffdb"))
+
+
 def test_empty_table(spark):
     assert count_tokens(make_docs(spark, []), TokenizerFile.read(PIECES)).collect() == []
 
