@@ -5,16 +5,19 @@ tables. All but the last return the columns of ``documents``. The operators' doc
 becomes of null values, empty and very long texts and repeated rows. No documents give no pieces.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointsieve.llm import queries
 from pointsieve.llm.mixing import plan_mix, take_mix
 from pointsieve.llm.near_dedup import Similarity, drop_near_duplicates
-from pointsieve.llm.packing import pack_pieces
+from pointsieve.llm.packing import assemble_sequences, pack_pieces
 from pointsieve.llm.personal_data import mask_personal_data
 from pointsieve.llm.quality_classifier import drop_low_quality
 from pointsieve.scratch import fresh_folder
+from pointsieve.session import build_session
 
 # Any further columns of the input are left behind.
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -66,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and store one row of token ids per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args()
+    pieces = run(build_session("corpus pipeline"), options.tables)
+    assemble_sequences(pieces).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

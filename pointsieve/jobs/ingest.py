@@ -10,7 +10,9 @@ from pointsieve.sources.results import write_result
 from pointsieve.sources.state import JobState, Table
 
 # A file's lines are told apart by their ``place``, the distance of their id from its first.
-_FINGERPRINT = "struct(max(place) AS last, count(*) AS lines, bit_xor(xxhash64(place, line)) digest)"
+_FINGERPRINT = (
+    "struct(max(place) AS last, count(*) AS lines, bit_xor(xxhash64(place, line)) AS digest)"
+)
 
 
 def _longest_versions(files: DataFrame) -> DataFrame:

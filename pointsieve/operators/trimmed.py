@@ -4,9 +4,9 @@ Plain farthest-first spends its centres on stray points. Here the points are red
 cover, on which a greedy search for dense discs runs once per guess of the radius, all guesses in
 parallel. The best set of centres is then measured against every point.
 
-The cover has ``400 * k + z`` cells, which makes their side less than 2/9 of the best radius for any
-``k`` and ``z``. A search needs memory in proportion to it and compares only nearby cells. The radius
-is at most 7.1 times the best possible, and in practice within a few percent of it.
+The cover has ``400 * k + z`` cells, which makes their side less than 2/9 of the best radius for
+any ``k`` and ``z``. A search needs memory in proportion to it and compares only nearby cells. The
+radius is at most 7.1 times the best possible, and usually far closer to it.
 """
 
 import math

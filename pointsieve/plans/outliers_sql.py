@@ -130,7 +130,8 @@ QUALIFY row_number() OVER (PARTITION BY a.point_id ORDER BY dist, b.point_id) =
 """
 
 LOCAL_OUTLIER_FACTOR = f"""
-WITH p AS ({sql.POINTS}), spots AS MATERIALIZED (SELECT x, y, min(point_id) AS id FROM p GROUP BY ALL),
+WITH p AS ({sql.POINTS}),
+spots AS MATERIALIZED (SELECT x, y, min(point_id) AS id FROM p GROUP BY ALL),
 links AS MATERIALIZED (
     SELECT a.id, b.id AS neighbor, {sql.DISTANCE} AS dist FROM spots a JOIN spots b ON a.id != b.id
     WHERE (SELECT count(*) FROM spots) > {M}

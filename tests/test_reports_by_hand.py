@@ -23,7 +23,8 @@ from tests.support import (
 
 def test_items_that_enter_and_leave(spark):
     days = [date(2025, 3, day) for day in (3, 3, 3, 4, 4, 4, 6)]
-    changes = frequency.frequent_item_changes(make_items(spark, [1, 1, 2, 2, 2, 1, 9], day=days), 0.5)
+    items = make_items(spark, [1, 1, 2, 2, 2, 1, 9], day=days)
+    changes = frequency.frequent_item_changes(items, 0.5)
     assert rows_of(changes) == [(days[3], 1, "left", 1, 2), (days[3], 2, "entered", 2, 1)]
 
 

@@ -117,7 +117,7 @@ def test_thirty_batches_give_the_rows_of_three(spark, tmp_path):
     assert run(30) == run(3)
 
 
-def test_rows_that_are_stored_out_of_order_fail_or_are_set_aside(spark, inbox, folder, small_tables):
+def test_rows_stored_out_of_order_fail_or_are_set_aside(spark, inbox, folder, small_tables):
     stored = pq.read_table(f"{small_tables}/item_arrivals.parquet")
     quarter = len(stored) // 4 + 1
     stream = inbox.deliver(*(stored[n * quarter : (n + 1) * quarter] for n in range(4)))
