@@ -1,8 +1,8 @@
 """Grouping documents whose sets of word shingles are nearly the same.
 
 Documents with the same set become one node. Nodes whose sketches agree in a whole band share a
-bucket, and every link is confirmed on the full sets. Only the components matter, so a bucket is
-never expanded into its pairs:
+bucket, and every link is confirmed on the full sets. Only the components matter, so most pairs
+of a bucket are never formed:
 
 1. Each member is compared with the bucket's hub alone. That connects most families, at any size.
 2. Where a bucket still spans several components, the members outside its largest one are compared
@@ -10,6 +10,9 @@ never expanded into its pairs:
 3. If those would be many pairs, as when a passage is common to unrelated documents, the members are
    first put into new buckets by their rarest shingles. Similar sets must share one of those, so
    this loses no link, and documents that have only the passage in common no longer meet.
+
+What stays quadratic is a large family whose members all lie just below the threshold of each other,
+with none between them. Nothing but comparing them can show that no two are linked.
 """
 
 from collections.abc import Iterator

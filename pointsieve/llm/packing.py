@@ -53,7 +53,7 @@ class Capacity:
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer: TokenizerFile, longest: int, end_id: int, by_word: bool = False
+    docs: DataFrame, tokenizer: TokenizerFile, longest: int, end_id: int, word_memory: int = 0
 ) -> DataFrame:
     """Tokenize each text, append ``end_id``, and cut what is longer than ``longest`` tokens.
 
@@ -61,13 +61,14 @@ def cut_pieces(
     its ``ids`` as little-endian unsigned 32-bit integers, in place of ``text``. A null or empty
     text gives one piece that holds only ``end_id``, and a repeated row gives its pieces again.
 
-    ``by_word`` encodes each distinct word once instead of at every occurrence. It is several times
-    faster, and only for tokenizers that drop white space and case.
+    With a ``word_memory``, each worker remembers the ids of that many words, at about 140 bytes
+    each. That is several times faster, and only for tokenizers that drop white space and case.
     """
     require_count("longest", longest, 1)
     require_count("end_id", end_id)
-    if by_word and not WordMemory.suits(tokenizer.open()):
-        raise ValueError("by_word needs a .json tokenizer that drops white space and case")
+    require_count("word_memory", word_memory)
+    if word_memory and not WordMemory.suits(tokenizer.open()):
+        raise ValueError("word_memory needs a .json tokenizer that drops white space and case")
     shared = docs.sparkSession.sparkContext.broadcast({"file": tuple(tokenizer)})
 
     @F.arrow_udf("array<binary>")
@@ -75,7 +76,8 @@ def cut_pieces(
         # A worker keeps its copy of a broadcast between tasks, and with it the words it knows.
         if "encode" not in (worker := shared.value):
             model = TokenizerFile(*worker["file"]).open()
-            worker["encode"] = (WordMemory(model) if by_word else model).encode_bytes
+            encoder = WordMemory(model, word_memory) if word_memory else model
+            worker["encode"] = encoder.encode_bytes
         release_memory()
 
         def cut(text: str) -> list[bytes]:

@@ -21,6 +21,9 @@ CONTEXT_TOKENS = 4096
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_repeats": 2}
 SEQUENCE = Capacity(tokens=2048)
 
+# Just below a size at which a Python dictionary doubles its table.
+WORD_MEMORY = 690_000
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``embeddings`` and ``pages``."""
@@ -33,10 +36,10 @@ def quality_model(docs: DataFrame, folder: str) -> QualityModel:
     return fit_quality_model(docs, labels.where(f"NOT {HELD_OUT}"))
 
 
-def training_pieces(docs: DataFrame) -> DataFrame:
+def training_pieces(docs: DataFrame, word_memory: int = WORD_MEMORY) -> DataFrame:
     """The tokens of ``docs``, each ended by id 0, in pieces that fit a sequence."""
     tokenizer = TokenizerFile.read("word_bpe_49k.json")
-    return cut_pieces(docs, tokenizer, SEQUENCE.longest_piece, end_id=0, by_word=True)
+    return cut_pieces(docs, tokenizer, SEQUENCE.longest_piece, end_id=0, word_memory=word_memory)
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:

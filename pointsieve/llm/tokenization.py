@@ -129,15 +129,14 @@ class WordMemory(dict):
     """Maps words to their ids as bytes, so that only new words reach the tokenizer.
 
     This suits tokenizers that drop white space and case and split letters from punctuation. It
-    keeps the first ``most_words`` short words, among which are nearly all frequent ones. The
-    default takes about 90 MB and stops just before the dictionary would double its table.
+    keeps the first ``most_words`` short words, among which are nearly all frequent ones.
     """
 
     _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
     _PROBE = " It's  THE end,\n\tof 12 Éclairs!! and qwzrtx (lines). "
     _LONGEST = 32
 
-    def __init__(self, tokenizer: JsonTokenizer, most_words: int = 690_000) -> None:
+    def __init__(self, tokenizer: JsonTokenizer, most_words: int) -> None:
         self._tokenizer, self._most_words = tokenizer, most_words
 
     @classmethod
@@ -145,7 +144,7 @@ class WordMemory(dict):
         """Whether ``tokenizer`` treats a text with all those cases as this class assumes."""
         if not isinstance(tokenizer, JsonTokenizer):
             return False
-        return cls(tokenizer).encode_bytes(cls._PROBE) == tokenizer.encode_bytes(cls._PROBE)
+        return cls(tokenizer, 0).encode_bytes(cls._PROBE) == tokenizer.encode_bytes(cls._PROBE)
 
     def encode_bytes(self, text: str) -> bytes:
         """The same as the tokenizer's ``encode_bytes``."""

@@ -75,11 +75,11 @@ def test_a_piece_that_cannot_fit_is_refused(spark, length):
         pack_pieces(make_frame(spark, length=[5, length]))
 
 
-@pytest.mark.parametrize("by_word", [False, True])
-def test_sequences_give_back_the_tokens_of_odd_and_long_texts(spark, by_word):
+@pytest.mark.parametrize("word_memory", [0, 1000])
+def test_sequences_give_back_the_tokens_of_odd_and_long_texts(spark, word_memory):
     rows = [*ODD_ROWS, *numbered(["a " * 63, "a " * 64, prose(1, 20_000), "z" * 40_000 + " z"])]
     docs, capacity = with_clashes(make_docs(spark, rows), "Length", "serial"), Capacity(64)
-    pieces = cut_pieces(docs, TokenizerFile.read(WORDS), 64, end_id=0, by_word=by_word)
+    pieces = cut_pieces(docs, TokenizerFile.read(WORDS), 64, end_id=0, word_memory=word_memory)
     packed = pack_pieces(pieces, capacity)
     sequences_of(packed, capacity)
     assert_untouched(packed)
@@ -103,7 +103,7 @@ def test_remembered_words_equal_the_tokenizer_around_any_character():
 
 def test_tokenizers_that_keep_white_space_cannot_go_by_word(spark):
     with pytest.raises(ValueError, match="white space"):
-        cut_pieces(make_docs(spark, []), TokenizerFile.read("byte_bpe_50k.json"), 8, 0, True)
+        cut_pieces(make_docs(spark, []), TokenizerFile.read("byte_bpe_50k.json"), 8, 0, 1000)
 
 
 def test_empty_table(spark):
