@@ -48,7 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats included, and place its pieces and their ``ids`` in sequences."""
-    pieces = queries.training_pieces(docs.select("doc_id", "text"))
+    # By now the executors' heaps have grown to their limit, which leaves less for Python workers.
+    pieces = queries.training_pieces(docs.select("doc_id", "text"), queries.WORD_MEMORY // 2)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), queries.SEQUENCE)
 
 
