@@ -25,7 +25,7 @@ from pointsieve.operators.joins import sized_join, union_all
 from pointsieve.operators.neighbors import home_bucket, pairs_within, per_probe, visit_buckets
 from pointsieve.operators.points import locations, spread_to_points
 from pointsieve.parameters import require_positive
-from pointsieve.scratch import Sized, materialize, materialize_sized
+from pointsieve.scratch import Sized, materialize, materialize_sized, store
 
 # A square is a bucket or a part of one; ``path`` has one letter for each split that led to it.
 _SQUARE = ("bucket", "path")
@@ -67,7 +67,7 @@ class NeighborIndex:
             placed = materialize(_descend(sized_join(members, squares, _SQUARE)))
             self._leaves.append(placed.where("is_leaf").drop("is_leaf"))
             members = placed.where("NOT is_leaf").drop("is_leaf")
-            squares = materialize_sized(self._squares(members))
+            squares = store(self._squares(members))
 
     def count_near(self, probes: Sized) -> DataFrame:
         """Add ``n_near``, the number of indexed points within ``d``, to probes with an id."""

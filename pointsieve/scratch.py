@@ -74,3 +74,16 @@ def materialize_sized(frame: DataFrame) -> Sized:
     """Checkpoint ``frame`` and count it in the same pass."""
     frame, metrics = materialize_observed(frame)
     return Sized(frame, metrics["rows"])
+
+
+def store(frame: DataFrame) -> Sized:
+    """Write ``frame`` as a table in the shared folder, and continue from that table.
+
+    This is for loops that join a table with something derived from it. A checkpoint keeps Spark's
+    estimate of its size, and a join multiplies those of its sides, so their digits would double
+    with each round until planning took longer than the work. A table starts from its true size.
+    """
+    spark = frame.sparkSession
+    frame.write.parquet(folder := fresh_folder(spark, "table"))
+    table = spark.read.schema(frame.schema).parquet(folder)
+    return Sized(table, table.count())
