@@ -27,6 +27,7 @@ from pointsieve.llm.binary_codes import Codebook, Coded, rescaled, unit_vectors
 from pointsieve.llm.buffers import binary_array, flat_bytes, struct_array
 from pointsieve.llm.frames import look_up, set_aside, settle, spread
 from pointsieve.llm.graph import components, lowest_reachable
+from pointsieve.llm.hot_keys import look_up_skewed
 from pointsieve.parameters import require_count, require_share
 from pointsieve.scratch import Sized
 
@@ -125,7 +126,7 @@ def group_similar_vectors(
         "component_id": F.expr("coalesce(lowest, vec_id)"),
         "kept": F.expr("coalesce(lowest = vec_id, true)"),
     }
-    judged = look_up(rows, verdicts, ["digest"], "left")
+    judged = look_up_skewed(rows, verdicts, ["digest"], "left")
     return carried.restore(judged.withColumns(results), *results)
 
 
@@ -201,7 +202,7 @@ def _clump_links(nodes: DataFrame) -> DataFrame:
     totals = members.groupBy("group", "clump").agg(
         F.sum("weight").alias("total"), F.min("node").alias("root")
     )
-    members = look_up(members, settle(totals), ["group", "clump"])
+    members = look_up_skewed(members, settle(totals), ["group", "clump"])
     return members.selectExpr("node", "total - weight AS links", "root")
 
 
@@ -223,7 +224,7 @@ def _buckets(nodes: DataFrame, search: Search) -> DataFrame:
 
         return _per_length(vectors, of_length)
 
-    keyed = look_up(nodes.drop("digest", "id"), settle(groups), ["group"])
+    keyed = look_up_skewed(nodes.drop("digest", "id"), settle(groups), ["group"])
     keyed = settle(keyed.withColumn("keys", keys("vector", "bits")).drop("vector", "weight")).frame
     return keyed.selectExpr("*", "posexplode(keys) AS (band, key)").drop("keys")
 
@@ -261,7 +262,7 @@ def _tiles(entries: DataFrame, block_rows: int) -> DataFrame:
     partners = """explode(filter(sequence(0L, coalesce(blocks, 1L) - 1),
         other -> coalesce(part, -1) < 0 OR other < first OR other >= first + own)) AS partner"""
     return (
-        look_up(entries, settle(layout), [*_BUCKET, "clump"], "left")
+        look_up_skewed(entries, settle(layout), [*_BUCKET, "clump"], "left")
         .selectExpr("*", "coalesce(first + pmod(xxhash64(node), own), 0L) AS block", partners)
         .selectExpr(
             *(f"`{name}`" for name in entries.columns),
@@ -328,4 +329,5 @@ def _verdicts(nodes: DataFrame, found: DataFrame) -> Sized:
     )
     linked = settle(linked).frame
     lowest = settle(linked.groupBy("component").agg(F.min("id").alias("lowest")))
-    return settle(look_up(linked, lowest, ["component"]).select("digest", "n_links", "lowest"))
+    linked = look_up_skewed(linked, lowest, ["component"])
+    return settle(linked.select("digest", "n_links", "lowest"))

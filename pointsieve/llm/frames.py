@@ -86,19 +86,12 @@ def settle(frame: DataFrame, weight: str = "1") -> Sized:
 def look_up(rows: DataFrame, side: Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join with a counted ``side`` that has one row per key; broadcast it only if it is small.
 
-    Beyond the limit both sides are shuffled, and adaptive execution splits hot keys of ``rows``.
+    Beyond the limit both sides are shuffled. For keys that many rows share, see ``hot_keys``.
     """
     strategy = "broadcast" if side.rows <= BROADCAST_ROWS.of(rows) else "merge"
     return rows.join(side.frame.hint(strategy), list(keys), how)
 
 
-def join_groups(rows: DataFrame, side: Sized, by: Sequence[str], how: str = "left") -> DataFrame:
-    """``look_up`` by columns in which null matches null."""
-    group = F.struct(*by)
-    keyed = Sized(side.frame.withColumn("_group", group).drop(*by), side.rows)
-    return look_up(rows.withColumn("_group", group), keyed, ["_group"], how).drop("_group")
-
-
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all shuffle partitions, for small rows that mean much work."""
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

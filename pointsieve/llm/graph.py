@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from pointsieve.functions.vectorized import arrays
 from pointsieve.limits import TASK_ROWS
-from pointsieve.llm.frames import look_up, settle
-from pointsieve.scratch import Sized
+from pointsieve.llm.frames import settle
+from pointsieve.llm.hot_keys import look_up_skewed
+from pointsieve.scratch import Sized, store
 
 
 def components(links: Sized, depth: int = 0) -> Sized:
@@ -20,7 +21,7 @@ def components(links: Sized, depth: int = 0) -> Sized:
     because that choice is a plain aggregate. What is left once it fits a task is finished there.
     """
     if links.rows <= TASK_ROWS.of(links.frame):
-        return settle(links.frame.coalesce(1).mapInArrow(_label, "node long, component long"))
+        return store(links.frame.coalesce(1).mapInArrow(_label, "node long, component long"))
 
     ends = links.frame.selectExpr("stack(2, a, b, b, a) AS (node, other)")
     lowest = f"min_by(choice, xxhash64({depth}, choice)) AS target"
@@ -32,12 +33,13 @@ def components(links: Sized, depth: int = 0) -> Sized:
     moved = links.frame
     for end in ("a", "b"):
         side = Sized(moves.frame.withColumnRenamed("node", end), moves.rows)
-        moved = look_up(moved, side, [end]).drop(end).withColumnRenamed("target", end)
+        moved = look_up_skewed(moved, side, [end], census=links.frame)
+        moved = moved.drop(end).withColumnRenamed("target", end)
     smaller = moved.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    labels = components(settle(smaller.distinct()), depth + 1)
+    labels = components(store(smaller.distinct()), depth + 1)
     side = Sized(labels.frame.withColumnRenamed("node", "target"), labels.rows)
-    labelled = look_up(moves.frame, side, ["target"], "left")
-    return settle(labelled.selectExpr("node", "coalesce(component, target) AS component"))
+    labelled = look_up_skewed(moves.frame, side, ["target"], "left")
+    return store(labelled.selectExpr("node", "coalesce(component, target) AS component"))
 
 
 def lowest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
 from pointsieve.llm.frames import ROW_KEY, look_up, row_key, set_aside, settle
+from pointsieve.llm.hot_keys import look_up_skewed
 from pointsieve.llm.html_outline import Outline
 from pointsieve.llm.text_sql import decodable, quoted
 from pointsieve.parameters import require_count, require_share
@@ -73,14 +74,15 @@ def _template_ranges(rows: DataFrame, around: Recurrence, within: Recurrence) ->
     outlines = settle(outlines.select(*ROW_KEY, "site", "outline.*")).frame
     sites = outlines.groupBy("site").agg(F.count_distinct("article").alias("host_pages"))
     subtrees = outlines.selectExpr(*ROW_KEY, "site", "article", "inline(subtrees)")
-    counts = (
+    counts = settle(
         subtrees.groupBy("site", "subtree")
         .agg(F.count_distinct("article").alias("pages"))
         .where(f"pages >= {min(around.pages, within.pages)}")
     )
-    recurring = look_up(counts, settle(sites), ["site"]).where(f"{around.sql} OR {within.sql}")
+    recurring = look_up_skewed(counts.frame, settle(sites), ["site"])
+    recurring = settle(recurring.where(f"{around.sql} OR {within.sql}"))
     return settle(
-        look_up(subtrees, settle(recurring), ["site", "subtree"])
+        look_up_skewed(subtrees, recurring, ["site", "subtree"])
         .where(f"if(in_article, {within.sql}, {around.sql})")
         .groupBy(*ROW_KEY)
         .agg(F.collect_set(F.array("first", "end")).alias("template")),

@@ -13,12 +13,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointsieve.llm.frames import join_groups, set_aside, settle, settle_observed
+from pointsieve.llm.frames import set_aside, settle
+from pointsieve.llm.hot_keys import join_groups
 from pointsieve.llm.text_sql import words
 from pointsieve.operators.joins import union_all
 from pointsieve.operators.ordering import number_rows
 from pointsieve.parameters import require_count, require_positive
-from pointsieve.scratch import Sized
+from pointsieve.scratch import Sized, store
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -135,19 +136,18 @@ def _thresholds(ledger: DataFrame, sources: DataFrame, bucket_bits: int) -> Size
             inside = settle(inside).frame
             ledger = inside.select(ledger.columns)
         shift = max(0, shift - bucket_bits)
-        boundaries, found = settle_observed(
+        boundaries = store(
             inside.groupBy("source", "wanted", F.shiftright("draw", shift).alias("bucket"))
             .agg(*map(F.expr, ("sum(size) AS size", "min(draw) AS low", "max(draw) AS high")))
             .withColumn("wanted", F.col("wanted") - (F.sum("size").over(earlier) - F.col("size")))
-            .where("wanted >= 0 AND wanted < size"),
-            undecided="count_if(low < high)",
-        )
+            .where("wanted >= 0 AND wanted < size")
+        ).frame
         single = boundaries.where("low = high")
         decided.append(single.selectExpr("source", "low + int(2 * wanted >= size) AS threshold"))
-        if not found["undecided"]:
-            break
         undecided = boundaries.where("low < high").selectExpr(
             "source", "wanted", "bucket AS prefix"
         )
+        if undecided.isEmpty():
+            break
     found = Sized(union_all(decided), sources.rows)
     return settle(join_groups(sources.frame, found, ["source"]).fillna(0, ["threshold"]))

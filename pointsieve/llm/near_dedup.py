@@ -28,6 +28,7 @@ from xxhash import xxh3_128_digest
 from pointsieve.llm.buffers import list_array, offsets_of, portions, struct_array
 from pointsieve.llm.frames import ROW_KEY, look_up, row_key, set_aside, settle, settle_observed
 from pointsieve.llm.graph import components
+from pointsieve.llm.hot_keys import look_up_skewed, salted_look_up
 from pointsieve.llm.prefix_filter import rarest_elements
 from pointsieve.llm.similarity_sketch import (
     lane_bits,
@@ -36,7 +37,7 @@ from pointsieve.llm.similarity_sketch import (
     shingle_set,
     sketch_sets,
 )
-from pointsieve.operators.joins import union_all
+from pointsieve.operators.joins import salted_join, union_all
 from pointsieve.parameters import require_count
 from pointsieve.scratch import Sized
 
@@ -119,19 +120,20 @@ def _verdicts(rows: DataFrame, similarity: Similarity, bucket_pairs: int) -> tup
         .where("copies > 1")
         .drop("copies")
     )
-    sketched = look_up(sketched, sets, ["digest"], "left")
+    sketched = look_up_skewed(sketched, sets, ["digest"], "left")
     sketched = sketched.withColumn("node", F.coalesce("node", "serial"))
     nodes = sketched.where("digest IS NOT NULL AND node = serial")
     labels = _Linker(rows, nodes, similarity, bucket_pairs).run()
 
-    grouped = _with_components(sketched.drop("bands"), labels)
+    grouped = _with_components(sketched, labels)
+    grouped = settle(grouped.select(*ROW_KEY, "doc_id", "size", "component")).frame
     lowest = settle(
         grouped.groupBy("component")
         .agg(F.min("doc_id").alias("lowest"), F.count("*").alias("members"))
         .where("members > 1")
     )
     verdicts, found = settle_observed(
-        look_up(grouped, lowest, ["component"], "left")
+        look_up_skewed(grouped, lowest, ["component"], "left")
         .groupBy(
             *ROW_KEY,
             F.expr("size AS n_shingles"),
@@ -195,15 +197,15 @@ class _Linker:
             )
             .where("members > 1")
         )
-        members = look_up(entries, settle(hubs, weight="4"), ["bucket"])
+        members = look_up_skewed(entries, settle(hubs, weight="4"), ["bucket"])
         members = members.where(self._similarity.reached("size - skipped", "size", "smallest"))
         return settle(members.drop("members", "smallest")).frame
 
     def _mixed_buckets(self, members: DataFrame) -> DataFrame:
         """The members, hubs aside, of buckets that still span several components."""
-        members = _with_components(members.where("node != hub"), self._labels)
+        labelled = _with_components(members.where("node != hub"), self._labels)
         mixed = (
-            members.groupBy("bucket", "component")
+            labelled.groupBy("bucket", "component")
             .count()
             .groupBy("bucket")
             .agg(
@@ -213,14 +215,14 @@ class _Linker:
             )
             .where("outsiders > 0")
         )
-        return settle(look_up(members, settle(mixed), ["bucket"])).frame
+        return settle(look_up_skewed(labelled, settle(mixed), ["bucket"], census=members)).frame
 
     def _confirm(self, pairs: DataFrame) -> None:
         """Add those ``pairs`` to the links whose full sets are similar, and update the labels."""
-        pairs = pairs.where("a != b").distinct()
+        pairs = proposed = settle(pairs.where("a != b").distinct()).frame
         for end in ("a", "b"):
             side = self._sketches.frame.toDF(end, f"{end}_size", f"{end}_bands")
-            pairs = look_up(pairs, Sized(side, self._sketches.rows), [end])
+            pairs = look_up_skewed(pairs, Sized(side, self._sketches.rows), [end], census=proposed)
         likely = settle(pairs.where(_plausible(self._similarity)).drop("a_bands", "b_bands"))
         if self._links and not likely.rows:
             return
@@ -228,7 +230,7 @@ class _Linker:
         ends = settle(likely.frame.selectExpr("explode(array(a, b)) AS node").distinct())
         sets, pairs = look_up(self._sets, ends, ["node"]), likely.frame
         for end in ("b", "a"):
-            pairs = pairs.join(sets.toDF(end, f"{end}_set").hint("merge"), end)
+            pairs = salted_look_up(pairs, sets.toDF(end, f"{end}_set"), [end], census=likely.frame)
         shared = "size(array_intersect(a_set, b_set))"
         linked = pairs.where(self._similarity.reached(shared, "a_size", "b_size"))
         self._links.append(settle(linked.select("a", "b")))
@@ -237,7 +239,7 @@ class _Linker:
 
 
 def _with_components(frame: DataFrame, labels: Sized) -> DataFrame:
-    labelled = look_up(frame, labels, ["node"], "left")
+    labelled = look_up_skewed(frame, labels, ["node"], "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
@@ -248,10 +250,9 @@ def _cross_pairs(members: DataFrame, similarity: Similarity, deferred: str = "fa
     """
     end = f"""struct(node, component, size, size - skipped AS rest,
         component != largest AS outside, {deferred} AS deferred)"""
+    outsiders = members.selectExpr("bucket", f"{end} AS a").where("a.outside")
     return (
-        members.selectExpr("bucket", f"{end} AS a")
-        .where("a.outside")
-        .join(members.selectExpr("bucket", f"{end} AS b").hint("merge"), "bucket")
+        salted_join(outsiders, members.selectExpr("bucket", f"{end} AS b"), ["bucket"])
         .where("a.component != b.component AND (a.node < b.node OR NOT b.outside)")
         .where("NOT (a.deferred AND b.deferred)")
         .where(similarity.reached("least(a.rest, b.rest)", "a.size", "b.size"))

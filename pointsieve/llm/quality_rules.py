@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointsieve.llm.frames import join_groups, set_aside, settle
+from pointsieve.llm.frames import set_aside, settle
+from pointsieve.llm.hot_keys import join_groups
 from pointsieve.llm.text_sql import WORD, let, quoted, words
 from pointsieve.operators.joins import sized_join, union_all
 from pointsieve.parameters import require_count, require_positive

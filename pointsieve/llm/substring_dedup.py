@@ -31,6 +31,7 @@ from pointsieve.llm.buffers import (
     runs,
 )
 from pointsieve.llm.frames import ROW_KEY, look_up, row_key, set_aside, settle, spread
+from pointsieve.llm.hot_keys import look_up_skewed, salted_look_up
 from pointsieve.llm.suffix_arrays import (
     LARGEST_SHARD,
     common_prefixes,
@@ -116,7 +117,7 @@ def _suspect_pieces(pieces: DataFrame, length: int, width: int) -> DataFrame:
     family = "min_by(xxhash64(anchor, pmod(xxhash64(row_id, start), total div 128 + 1)), anchor)"
     # Both joins are between tables that grow with the corpus, so neither side is ever broadcast.
     suspects = settle(
-        stretches.frame.join(totals.hint("merge"), "anchor")
+        salted_look_up(stretches.frame, totals, ["anchor"])
         .repartition(*piece)
         .groupBy(*piece)
         .agg(
@@ -252,14 +253,15 @@ def _repeats_across(sent: DataFrame, length: int, width: int, most: int) -> Iter
     while True:
         sizes = sent.groupBy("anchor").count()
         hot = settle(sizes.where(f"count > {most}").select("anchor"))
-        calm = look_up(sent, hot, ["anchor"], "left_anti") if hot.rows else sent
+        calm = look_up_skewed(sent, hot, ["anchor"], "left_anti") if hot.rows else sent
         calm = spread(calm, "anchor").sortWithinPartitions("anchor")
         yield calm.mapInArrow(partial(_merge, length=length), _STRETCH)
         if not hot.rows:
             return
         width = length - (length - width) // 12
         split = partial(_split, length=length, width=width)
-        sent = settle(look_up(sent, hot, ["anchor"], "left_semi").mapInArrow(split, _RUN)).frame
+        crowded = look_up_skewed(sent, hot, ["anchor"], "left_semi")
+        sent = settle(crowded.mapInArrow(split, _RUN)).frame
         if width == length:
             break
     # The anchors are now whole windows. A hot one cannot be split, but it can be counted.
@@ -267,7 +269,7 @@ def _repeats_across(sent: DataFrame, length: int, width: int, most: int) -> Iter
         *ROW_KEY, "start + shift AS start", f"substring(data, shift + 1, {length}) AS data"
     )
     twice = settle(single.groupBy("data").count().where("count > 1"), str(length // 16 + 1))
-    yield look_up(single, twice, ["data"]).selectExpr(*ROW_KEY, "start", "1L AS windows")
+    yield look_up_skewed(single, twice, ["data"]).selectExpr(*ROW_KEY, "start", "1L AS windows")
 
 
 def _merge(batches: Batches, length: int) -> Batches:
