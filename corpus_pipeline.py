@@ -6,10 +6,12 @@ becomes of null values, empty and very long texts and repeated rows. No document
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointsieve.jobs.timing import logger, timed
 from pointsieve.llm import queries
 from pointsieve.llm.mixing import plan_mix, take_mix
 from pointsieve.llm.near_dedup import Similarity, drop_near_duplicates
@@ -18,6 +20,7 @@ from pointsieve.llm.personal_data import mask_personal_data
 from pointsieve.llm.quality_classifier import drop_low_quality
 from pointsieve.scratch import fresh_folder
 from pointsieve.session import build_session
+from pointsieve.sources.results import current_version, publish
 
 # Any further columns of the input are left behind.
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -64,21 +67,45 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``; each result is stored in the shared folder and reread."""
-    folder = fresh_folder(spark, "corpus")
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
+    return resume(spark, sf_dir, fresh_folder(spark, "corpus"))
+
+
+def resume(spark: SparkSession, tables: str, work: str) -> DataFrame:
+    """``run`` with the stages' results in ``work``, reusing those that an earlier call finished.
+
+    A result counts only once it is complete, and only for the input that it was made from: if a
+    file of ``tables`` has changed, every stage runs again. Changes to the stages' code or settings
+    are not noticed, so take a new folder after those.
+    """
+    docs, origin = queries.read_corpus_table(spark, tables, "documents"), _stamp(spark, tables)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        version = current_version(spark, f"{work}/{name}")
+        if not version or version.get("origin") != origin:
+            with timed(name):
+                write = stage(spark, docs, tables).write.parquet
+                version = publish(spark, work, name, write, origin=origin)
+        docs, origin = spark.read.parquet(version["path"]), version["folder"]
     return docs
 
 
+def _stamp(spark: SparkSession, tables: str) -> str:
+    """A digest of the names, sizes and times of the input files. Their content is not read."""
+    paths = [f"{tables}/{name}.parquet" for name in ("documents", "labels")]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def main() -> None:
     """Run the pipeline and store one row of token ids per training sequence."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--work", help="folder for the stages' results; name it again to resume")
     options = parser.parse_args()
-    pieces = run(build_session("corpus pipeline"), options.tables)
+    logging.basicConfig(format="%(message)s")
+    logger.setLevel(logging.INFO)
+    spark = build_session("corpus pipeline")
+    pieces = resume(spark, options.tables, options.work or fresh_folder(spark, "corpus"))
     assemble_sequences(pieces).write.parquet(options.output)
 
 

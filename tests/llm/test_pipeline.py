@@ -1,5 +1,9 @@
 from collections import Counter
 
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 import corpus_pipeline
 from pointsieve.llm import queries
 from tests.llm.corpora import ODD_ROWS, in_order, make_docs, prose, stored_rows, with_clashes
@@ -53,3 +57,30 @@ def test_no_documents_give_no_pieces(spark, tmp_path):
     make_docs(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     make_labels(spark, []).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_failed_run_resumes_unless_its_input_has_changed(spark, tmp_path, folder, monkeypatch):
+    tables, calls, broken = str(tmp_path), [], {"second"}
+
+    def stage(name):
+        def apply(spark, docs, sf_dir):
+            calls.append(name)
+            mark = "raise_error('stage failed')" if name in broken else f"' {name}'"
+            return docs.selectExpr("doc_id", f"text || {mark} AS text")
+
+        return name, apply
+
+    def resume():
+        calls.clear()
+        return rows_of(corpus_pipeline.resume(spark, tables, folder))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    make_docs(spark, [(1, "a")]).write.parquet(f"{tables}/documents.parquet")
+    make_labels(spark, []).write.parquet(f"{tables}/labels.parquet")
+    with pytest.raises((PySparkException, Py4JJavaError), match="stage failed"):
+        resume()
+    broken.clear()
+    assert resume() == [(1, "a first second")] and calls == ["second"]
+    assert resume() == [(1, "a first second")] and calls == []
+    make_docs(spark, [(2, "b")]).write.parquet(f"{tables}/documents.parquet", "append")
+    assert resume() == [(1, "a first second"), (2, "b first second")]
