@@ -51,10 +51,13 @@ def set_aside(frame: DataFrame, **working: str) -> tuple[DataFrame, Carried]:
 
 
 def row_key(identifier: str, *content: str) -> dict[str, str]:
-    """SQL for ``ROW_KEY``: never null, and different for rows that share only their id."""
+    """SQL for ``ROW_KEY``: never null, and different for rows that share only their id.
+
+    The tag has 64 bits because any share of the rows may lack an id or have the same one.
+    """
     return {
         "row_id": f"coalesce(CAST({identifier} AS long), 0L)",
-        "row_tag": f"hash({identifier} IS NULL, {', '.join(content)})",
+        "row_tag": f"xxhash64({identifier} IS NULL, {', '.join(content)})",
     }
 
 

@@ -46,7 +46,7 @@ from pointsieve.parameters import require_count
 Batches = Iterator[pa.RecordBatch]
 
 # Windows that start at consecutive bytes of a document.
-_STRETCH = "row_id long, row_tag int, start long, windows long"
+_STRETCH = "row_id long, row_tag long, start long, windows long"
 # A stretch with its anchor, its bytes, and one byte per window that lists them in suffix order.
 _RUN = f"{_STRETCH}, anchor long, data binary, sorted binary"
 _STRETCH_COLUMNS = [*ROW_KEY, "start", "windows"]
