@@ -79,6 +79,19 @@ def nearest_of(
     return index, dist
 
 
+def lowest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes ``0 .. size - 1``, the lowest one that the links connect it to."""
+    root = np.arange(size)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+        a, b = root[a], root[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+    return root
+
+
 class Strips:
     """Positions sorted into upright strips, in which a circle covers one range of each strip."""
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointsieve.functions.vectorized import arrays, chunks
+from pointsieve.functions.vectorized import arrays, chunks, lowest_reachable
 from pointsieve.limits import TASK_ROWS
 from pointsieve.operators.joins import sized_join
 from pointsieve.operators.ordering import z_sorted
@@ -53,18 +53,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _label_patch(edges: pa.Table) -> pa.RecordBatch:
-    """Components within one patch: hook roots onto lower roots, then flatten, until stable."""
+    """The components within one patch, each node with the position of one of its edges."""
     node, other, x, y = arrays(edges, "node", "other", "x", "y")
     nodes, first_seen, ends = np.unique(
         np.concatenate([node, other]), return_index=True, return_inverse=True
     )
-    root = np.arange(len(nodes))
-    ends = ends.reshape(2, -1)
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, jumped := root[root]):
-            root = jumped
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
+    root = lowest_reachable(len(nodes), *ends.reshape(2, -1))
     edge = first_seen % len(node)
     return pa.record_batch({"node": nodes, "component": nodes[root], "x": x[edge], "y": y[edge]})
