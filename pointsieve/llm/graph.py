@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from pointsieve.functions.vectorized import arrays
+from pointsieve.functions.vectorized import arrays, lowest_reachable
 from pointsieve.limits import TASK_ROWS
 from pointsieve.llm.frames import settle
 from pointsieve.llm.hot_keys import look_up_skewed
@@ -42,19 +42,6 @@ def components(links: Sized, depth: int = 0) -> Sized:
     return store(labelled.selectExpr("node", "coalesce(component, target) AS component"))
 
 
-def lowest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of the nodes ``0 .. size - 1``, the lowest one that the links connect it to."""
-    root = np.arange(size)
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, jumped := root[root]):
-            root = jumped
-        a, b = root[a], root[b]
-        apart = a != b
-        a, b = a[apart], b[apart]
-    return root
-
-
 def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if batches := list(batches):
         ends = np.concatenate(arrays(pa.Table.from_batches(batches), "a", "b"))

@@ -8,7 +8,7 @@ from pointsieve.llm.frames import look_up, settle
 
 @pytest.fixture
 def plans_of(spark, small_tables, monkeypatch, capsys):
-    """The plans of a query's result and of everything that it checkpoints or collects."""
+    """The plans of a query's result and of everything that it checkpoints, writes or collects."""
     frame = type(spark.range(0))
 
     def explained(action):
@@ -16,6 +16,7 @@ def plans_of(spark, small_tables, monkeypatch, capsys):
 
     for name in ("checkpoint", "collect"):
         monkeypatch.setattr(frame, name, explained(getattr(frame, name)))
+    monkeypatch.setattr(frame, "write", property(explained(frame.write.fget)))
 
     def run(query) -> str:
         query(spark, small_tables).explain()
