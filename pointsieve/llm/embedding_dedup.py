@@ -10,10 +10,12 @@ Two things keep the number of tiles from growing with the square of the input. A
 split into buckets by random sign bits, in enough independent bands to keep the stated recall. And
 a dense clump is never compared with itself: all vectors within half the threshold angle of one
 pivot are linked with each other by the triangle inequality.
+
+Bands are searched a few at a time, so the shuffle on disk does not grow with their number.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,12 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointsieve.functions.vectorized import arrays
+from pointsieve.functions.vectorized import arrays, lowest_reachable
 from pointsieve.llm.binary_codes import Codebook, Coded, rescaled, unit_vectors
 from pointsieve.llm.buffers import binary_array, flat_bytes, struct_array
-from pointsieve.llm.frames import look_up, set_aside, settle, spread
-from pointsieve.llm.graph import components, lowest_reachable
+from pointsieve.llm.frames import look_up, set_aside, settle, settle_observed, spread
+from pointsieve.llm.graph import components
 from pointsieve.llm.hot_keys import look_up_skewed
+from pointsieve.operators.joins import union_all
 from pointsieve.parameters import require_count, require_share
 from pointsieve.scratch import Sized
 
@@ -49,17 +52,20 @@ class Search:
 
     A pair exactly at the threshold is overlooked with probability about ``miss``, a closer one
     more rarely, and no pair below it is ever linked. A tile holds two blocks of ``block_rows``.
+    One pass over the vectors searches ``pass_bands`` bands, which does not change the result.
     """
 
     threshold: float = 0.93
     miss: float = 1e-4
     block_rows: int = 1024
     seed: int = 0
+    pass_bands: int = 8
 
     def __post_init__(self) -> None:
         require_share("threshold", self.threshold)
         require_share("miss", self.miss)
         require_count("block_rows", self.block_rows, 1)
+        require_count("pass_bands", self.pass_bands, 1)
 
     def bands(self, bits: int) -> int:
         """How many bands of ``bits`` random signs it takes for a linked pair to share one."""
@@ -111,16 +117,8 @@ def group_similar_vectors(
         .drop("coded")
     ).frame
     nodes = settle(nodes.withColumn("clump", _clumps(nodes, search))).frame
-
-    def per_tile(members: DataFrame, step, schema) -> DataFrame:
-        tiles = spread(members, *_TILE).groupBy(*_TILE)
-        return tiles.applyInArrow(lambda tile: step(tile, search), schema)
-
-    members = _tiles(_buckets(nodes, search), search.block_rows)
-    doubtful = settle(per_tile(members, _screen_tile, members.schema)).frame
-    doubtful = doubtful.join(nodes.select("node", "weight", "vector").hint("merge"), "node")
-    found = per_tile(doubtful, _compare_tile, "node long, links long, root long")
-    verdicts = _verdicts(nodes, settle(found.union(_clump_links(nodes))).frame)
+    found = [_tile_links(entries, nodes, search) for entries in _passes(nodes, search)]
+    verdicts = _verdicts(nodes, union_all([*found, _clump_links(nodes)]))
     results = {
         "n_links": F.expr("coalesce(n_links, 0L)"),
         "component_id": F.expr("coalesce(lowest, vec_id)"),
@@ -203,13 +201,43 @@ def _clump_links(nodes: DataFrame) -> DataFrame:
         F.sum("weight").alias("total"), F.min("node").alias("root")
     )
     members = look_up_skewed(members, settle(totals), ["group", "clump"])
-    return members.selectExpr("node", "total - weight AS links", "root")
+    return settle(members.selectExpr("node", "total - weight AS links", "root")).frame
+
 
+def _tile_links(entries: DataFrame, nodes: DataFrame, search: Search) -> DataFrame:
+    """What the tiles of some bands' ``entries`` report."""
 
-def _buckets(nodes: DataFrame, search: Search) -> DataFrame:
-    """Each node once per ``band`` of its group, with its ``key`` there and the band's ``bits``."""
+    def per_tile(members: DataFrame, step, schema) -> DataFrame:
+        tiles = spread(members, *_TILE).groupBy(*_TILE)
+        return settle(tiles.applyInArrow(lambda tile: step(tile, search), schema)).frame
+
+    members = _tiles(entries, search.block_rows)
+    doubtful = per_tile(members, _screen_tile, members.schema)
+    doubtful = doubtful.join(nodes.select("node", "weight", "vector").hint("merge"), "node")
+    return per_tile(doubtful, _compare_tile, "node long, links long, root long")
+
+
+def _passes(nodes: DataFrame, search: Search) -> Iterator[DataFrame]:
+    """Each node once per ``band`` of its group, with its ``key`` there and the band's ``bits``.
+
+    A smaller group has fewer bands, and so takes part in only the first passes. Keys are not
+    stored: those of all bands would outweigh the vectors, and they cost one matrix product.
+    """
     widths = F.lit([search.bits(2**power) for power in range(64)])
     groups = nodes.groupBy("group").agg(widths[F.ceil(F.log2(F.count("*")))].alias("bits"))
+    groups, found = settle_observed(groups, widest="coalesce(max(bits), 0)")
+    nodes = nodes.drop("digest", "id", "weight")
+    nodes = look_up_skewed(nodes, Sized(groups, found["rows"]), ["group"])
+    for first in range(0, search.bands(found["widest"]), search.pass_bands):
+        unfinished = [bits for bits in range(found["widest"] + 1) if search.bands(bits) > first]
+        keyed = nodes.where(F.col("bits").isin(unfinished)).withColumn("keys", _keys(search, first))
+        # An outer explode, because a plain one adds a filter that would compute the keys again.
+        entries = keyed.selectExpr("*", "posexplode_outer(keys) AS (band, key)")
+        yield entries.drop("vector", "keys").withColumn("band", F.col("band") + first)
+
+
+def _keys(search: Search, first: int) -> Column:
+    """The keys of ``vector`` in the bands of ``bits`` that the pass from band ``first`` covers."""
 
     @F.arrow_udf("array<long>")
     def keys(vectors: pa.Array, bits: pa.Array) -> pa.Array:
@@ -217,25 +245,21 @@ def _buckets(nodes: DataFrame, search: Search) -> DataFrame:
             widths, found = bits.to_numpy()[part], [None] * len(part)
             for width in np.unique(widths).tolist():
                 chosen = np.flatnonzero(widths == width)
-                signs = _band_keys(units[chosen], width, search.bands(width), search.seed)
-                for place, row in zip(chosen, signs):
+                bands = range(first, search.bands(width))[: search.pass_bands]
+                signs = [_band_keys(units[chosen], width, band, search.seed) for band in bands]
+                for place, row in zip(chosen, np.column_stack(signs)):
                     found[place] = row
             return pa.array(found, pa.list_(pa.int64()))
 
         return _per_length(vectors, of_length)
 
-    keyed = look_up_skewed(nodes.drop("digest", "id"), settle(groups), ["group"])
-    keyed = settle(keyed.withColumn("keys", keys("vector", "bits")).drop("vector", "weight")).frame
-    return keyed.selectExpr("*", "posexplode(keys) AS (band, key)").drop("keys")
+    return keys("vector", "bits")
 
 
-def _band_keys(units: np.ndarray, bits: int, bands: int, seed: int) -> np.ndarray:
-    """For each vector and each of the first ``bands``, its sides of ``bits`` random planes."""
-    planes = np.random.default_rng([seed, bits, 1]).standard_normal((bands, bits, units.shape[1]))
-    keys = np.empty((len(units), bands), np.int64)
-    for band, normals in enumerate(planes):
-        keys[:, band] = (units @ normals.T > 0) @ (1 << np.arange(bits))
-    return keys
+def _band_keys(units: np.ndarray, bits: int, band: int, seed: int) -> np.ndarray:
+    """For each vector, its sides of the ``bits`` random planes of one ``band``."""
+    normals = np.random.default_rng([seed, bits, band, 1]).standard_normal((bits, units.shape[1]))
+    return (units @ normals.T > 0) @ (1 << np.arange(bits))
 
 
 def _tiles(entries: DataFrame, block_rows: int) -> DataFrame:
@@ -307,7 +331,10 @@ def _compare_tile(tile: pa.Table, search: Search) -> pa.Table:
     cosines = (vectors[rows] @ vectors[columns].T)[row, column] / (norms[a] * norms[b])
     a, b = a[cosines >= search.threshold], b[cosines >= search.threshold]
     # A pair counts only in the first band that it shares.
-    for keys in _band_keys(units, bits, band if len(a) else 0, search.seed).T:
+    for earlier in range(band):
+        if not len(a):
+            break
+        keys = _band_keys(units, bits, earlier, search.seed)
         apart = keys[a] != keys[b]
         a, b = a[apart], b[apart]
 

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from pointsieve.llm import queries
+from pointsieve.llm import embedding_dedup, queries
 from pointsieve.llm.binary_codes import Codebook, unit_vectors
 from pointsieve.llm.embedding_dedup import Search, group_similar_vectors
 from tests.llm.corpora import assert_untouched, in_order, lowest_ids, stored_rows, with_clashes
@@ -63,11 +63,19 @@ def test_tiles_and_clumps_give_the_exact_answer(tight_spark, block_rows):
     assert rows_of(result, *COLUMNS) == brute_force(rows)
 
 
-def test_bands_count_each_link_once(spark):
-    rows, search = clustered_rows(), Search(block_rows=16, miss=1e-7)
+def test_bands_count_each_link_once_and_are_shuffled_a_few_at_a_time(spark, monkeypatch):
+    rows, search = clustered_rows(), Search(block_rows=16, miss=1e-7, pass_bands=18)
     assert search.bits(1024) > 0
+    shuffled, tiles = [], embedding_dedup._tiles
+
+    def counted(entries, block_rows):
+        shuffled.append(entries.count())
+        return tiles(entries, block_rows)
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counted)
     result = group_similar_vectors(make_embeddings(spark, rows), search, ["label"])
     assert rows_of(result, *COLUMNS) == brute_force(rows)
+    assert len(shuffled) > 2 and max(shuffled) <= search.pass_bands * len(rows)
 
 
 def test_work_per_vector_grows_far_slower_than_a_group():
