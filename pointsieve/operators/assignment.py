@@ -1,10 +1,11 @@
 """Assigning points to their nearest centre, and the radius that results.
 
 A set of centres that is small enough travels inside the plan, so the points are never shuffled.
-A larger set is searched through a tree, one join per level.
+A larger set is searched through a tree, one join per level, and its radius is found without
+assigning most of the points.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,9 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from pointsieve.functions.geometry import distance_to
 from pointsieve.functions.vectorized import arrays, nearest_of, with_columns
-from pointsieve.operators.distance_sums import with_each
+from pointsieve.operators.coverage import farthest_points
 from pointsieve.operators.joins import few_rows, union_all
 from pointsieve.operators.nearest import nearest_target
-from pointsieve.scratch import materialize_sized
 
 _NEAREST = "struct<label: bigint, dist: double>"
 
@@ -33,7 +33,8 @@ def nearest_center(points: DataFrame, centers: DataFrame, label: str = "center_r
     """
     rows = few_rows(centers.select(label, "x", "y"))
     if rows is None:
-        return _nearest_in_tree(points, centers, label)
+        found = nearest_target(points, centers, label)
+        return found.selectExpr(*points.columns, f"nearest.label AS {label}", "nearest.dist")
     find = _nearest_in_code if len(rows) <= _MOST_CENTERS_IN_CODE else _nearest_in_numpy
     label_type = centers.schema[label].dataType.simpleString()
     # A later filter cannot be pushed below a generator, where it would repeat the whole search.
@@ -47,7 +48,8 @@ def nearest_center(points: DataFrame, centers: DataFrame, label: str = "center_r
 def clustering_radius(points: DataFrame, centers: DataFrame) -> DataFrame:
     """One row with ``radius``: the largest distance from a point to its nearest centre."""
     unlabelled = centers.selectExpr("0 AS _center", "x", "y")
-    return nearest_center(points, unlabelled, "_center").selectExpr("max(dist) AS radius")
+    measure = farthest_points if few_rows(unlabelled) is None else nearest_center
+    return measure(points, unlabelled, "_center").selectExpr("max(dist) AS radius")
 
 
 def describe_clusters(
@@ -70,7 +72,7 @@ def summarize_assignment(
 
 
 def radius_by_plan(points: DataFrame, centers: DataFrame, plan: str) -> DataFrame:
-    """Compare several sets of centres, told apart by the column ``plan``, in one scan.
+    """Compare several sets of centres, told apart by the column ``plan``.
 
     One row per plan: ``n_centers``, ``radius``, and ``farthest_point_id``, the lowest id at that
     distance. The last two are null if there are no points. Centres without a plan are ignored.
@@ -79,9 +81,7 @@ def radius_by_plan(points: DataFrame, centers: DataFrame, plan: str) -> DataFram
     centers = centers.where(f"{plan} IS NOT NULL").select(plan, "x", "y")
     rows = few_rows(centers)
     if rows is None:
-        every_plan = with_each(points, materialize_sized(centers.select(plan).distinct()))
-        unlabelled = centers.selectExpr("*", "0 AS _center")
-        reached = _nearest_in_tree(every_plan, unlabelled, "_center", [plan])
+        reached = farthest_points(points, centers, plan)
     else:
         reached = _farthest_in_each_batch(points, rows, centers.schema[plan])
     return (
@@ -143,10 +143,3 @@ def _farthest_in_each_batch(points: DataFrame, centers: list[Row], plan: StructF
     return points.mapInArrow(farthest, StructType([*points.schema, *added])).withColumn(
         plan.name, F.get(names, "number")
     )
-
-
-def _nearest_in_tree(
-    points: DataFrame, centers: DataFrame, label: str, by: Sequence[str] = ()
-) -> DataFrame:
-    found = nearest_target(points, centers, label, by)
-    return found.selectExpr(*points.columns, f"nearest.label AS {label}", "nearest.dist")

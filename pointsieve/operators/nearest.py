@@ -27,21 +27,23 @@ def nearest_target(
 
     Ties go to the lowest ``label``. It is null if there is no such target.
     """
-    targets = materialize_sized(
-        targets.groupBy(*by, "x", "y").agg(F.expr(f"min(struct({label} AS label, x, y)) AS target"))
-    )
+    return nearest_in_tree(points, box_tree(targets, label, by), by)
+
+
+def nearest_in_tree(points: DataFrame, tree: Sequence[Sized], by: Sequence[str] = ()) -> DataFrame:
+    """``nearest_target`` for targets whose ``box_tree`` has been built already."""
     spots = materialize_sized(points.select(*by, "x", "y").distinct())
     offer = f"struct({distance_to('target.x', 'target.y')} AS dist, target.*)"
-    offers = candidates(spots.frame, targets, by).selectExpr(*by, "x", "y", f"{offer} AS offer")
+    offers = candidates(spots.frame, tree, by).selectExpr(*by, "x", "y", f"{offer} AS offer")
     best = offers.groupBy(*by, "x", "y").agg(F.min("offer").alias("nearest"))
     return sized_join(points, materialize_sized(best), ["x", "y"], "left", by)
 
 
-def candidates(spots: DataFrame, targets: Sized, by: Sequence[str] = ()) -> DataFrame:
+def candidates(spots: DataFrame, tree: Sequence[Sized], by: Sequence[str] = ()) -> DataFrame:
     """Each of the distinct ``spots`` with the few ``target``s that may be nearest to it."""
     visits = spots.selectExpr("*", "0L AS node", "double('inf') AS bound")
     witnesses = f"transform(children, child -> {distance_to('child.target.x', 'child.target.y')})"
-    for depth, level in enumerate(reversed(_levels(targets, by))):
+    for depth, level in enumerate(tree):
         if depth > 1:
             # What a spot has learnt in one branch also prunes its others.
             tightest = F.min("bound").over(Window.partitionBy(*spots.columns))
@@ -56,8 +58,15 @@ def candidates(spots: DataFrame, targets: Sized, by: Sequence[str] = ()) -> Data
     return visits
 
 
-def _levels(targets: Sized, by: Sequence[str]) -> list[Sized]:
-    """The nodes with their ``children``, from the bottom up; each sized by its children."""
+def box_tree(points: DataFrame, label: str, by: Sequence[str] = ()) -> list[Sized]:
+    """The levels of ``node``s with their ``children``, from the root, node 0, down.
+
+    Each is sized by its children. Those of the last level are the distinct locations, each with the
+    lowest ``label`` there.
+    """
+    targets = materialize_sized(
+        points.groupBy(*by, "x", "y").agg(F.expr(f"min(struct({label} AS label, x, y)) AS target"))
+    )
     in_order = z_sorted(targets.frame, by).withColumn("range", F.spark_partition_id())
     ends = [(end, axis) for axis in "xy" for end in ("min", "max")]
     box = [f"{end}_{axis}" for end, axis in ends]
@@ -77,4 +86,4 @@ def _levels(targets: Sized, by: Sequence[str]) -> list[Sized]:
         )
         levels.append(Sized(nodes.select(*by, "node", "children"), count))
         count, highest = parents, highest >> _FAN_BITS
-    return levels
+    return levels[::-1]

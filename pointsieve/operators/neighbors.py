@@ -18,10 +18,11 @@ from pointsieve.functions.geometry import (
     operand,
 )
 from pointsieve.limits import BROADCAST_ROWS
+from pointsieve.operators.bloom import sift
 from pointsieve.operators.joins import sized_join
 from pointsieve.operators.points import locations
 from pointsieve.parameters import require_positive
-from pointsieve.scratch import Sized, materialize, materialize_sized
+from pointsieve.scratch import Sized, materialize, materialize_observed, materialize_sized
 
 # Buckets are a little more than twice the distance wide, so a circle touches at most four.
 _BUCKET_WIDTH = 2.001
@@ -45,10 +46,10 @@ def pairs_within(
     )
     if sparse and visits.rows > BROADCAST_ROWS.of(targets):
         # Thinly spread probes visit few of the targets, and only those have to be shuffled.
-        visits = materialize_sized(visits.frame)
-        visited = materialize_sized(visits.frame.select(*by, "bucket").distinct())
-        if visited.rows <= BROADCAST_ROWS.of(targets):
-            residents = materialize(sized_join(residents, visited, ["bucket"], "left_semi", by))
+        buckets = f"approx_count_distinct(xxhash64({', '.join([*by, 'bucket'])}))"
+        stored, found = materialize_observed(visits.frame, buckets=buckets)
+        visits = Sized(stored, found["rows"])
+        residents = sift(residents, Sized(stored, found["buckets"]), [*by, "bucket"])
     return (
         sized_join(residents, visits, ["bucket"], by=by, side_is_even=sparse)
         .selectExpr("*", f"{distance_to('target_x', 'target_y')} AS dist")

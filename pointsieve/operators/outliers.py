@@ -1,8 +1,9 @@
 """Exact distance-based outliers: points with fewer than ``m`` others within distance ``d``.
 
 The grid clears every point of a dense cell without measuring a distance. The other cells hold at
-most ``m`` points each, so counting the neighbours of their points is linear in the input, even
-next to a hot spot.
+most ``m`` points each, so counting the neighbours of their points is linear in the input, even next
+to a hot spot. Where those cells are too many to broadcast, Bloom filters still keep most points
+that are neither in nor near one of them out of the shuffles.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointsieve.functions.geometry import Operand
+from pointsieve.limits import BROADCAST_ROWS
+from pointsieve.operators.bloom import sift
 from pointsieve.operators.components import connected_components
 from pointsieve.operators.distance_sums import estimate_total_distance, total_distance
 from pointsieve.operators.grid import (
@@ -60,7 +63,10 @@ class Screening:
             tested = self._points.select(*by, "point_id", "x", "y")
         else:
             tested, most = among.frame, min(most, among.rows)
-        candidates = sized_join(assign_cells(tested, d), self.sparse, CELL, "left_semi", by)
+        tested = assign_cells(tested, d)
+        if self.sparse.rows > BROADCAST_ROWS.of(tested):
+            tested = sift(tested, self.sparse, [*by, *CELL])
+        candidates = sized_join(tested, self.sparse, CELL, "left_semi", by)
         counted = count_neighbors_of(Sized(candidates.drop(*CELL), most), self._points, d, by)
         return counted.where(f"n_neighbors < {self._m}")
 

@@ -5,8 +5,7 @@ import pytest
 
 from pointsieve.limits import TASK_ROWS
 from pointsieve.operators import assignment, cover, kcenter, kmeans, silhouette, traversal, trimmed
-from pointsieve.operators.nearest import candidates
-from pointsieve.scratch import materialize_sized
+from pointsieve.operators.nearest import box_tree, candidates
 from tests.support import column_of, distance_matrix, make_points, plain_traversal, rows_of
 
 SQUARE = [(0, 0), (1, 0), (0, 1), (1, 1)]
@@ -142,5 +141,5 @@ def test_a_stray_among_thousands_of_centres_adds_no_candidates(spark):
     assigned = assignment.nearest_center(points, centers.toDF("site", "x", "y"), "site")
     expected = distance_matrix(positions, sites).argmin(axis=1) + 1
     assert column_of(assigned, "site", "point_id") == expected.tolist()
-    targets = materialize_sized(centers.selectExpr("x", "y", "struct(x, y) AS target"))
-    assert candidates(points.select("x", "y"), targets).count() < 5 * len(positions)
+    tree = box_tree(centers, "point_id")
+    assert candidates(points.select("x", "y"), tree).count() < 5 * len(positions)
