@@ -181,6 +181,15 @@ def item_stats(arrivals: DataFrame, group: str) -> DataFrame:
     )
 
 
+def contributions(items: DataFrame, group: str) -> DataFrame:
+    """What each ``group`` has sent: ``n_items``, ``n_distinct`` and its ``last_seq``."""
+    return items.groupBy(group).agg(
+        F.expr("count(*) AS n_items"),
+        F.expr("count(DISTINCT item) AS n_distinct"),
+        F.expr("max(seq) AS last_seq"),
+    )
+
+
 def approx_distinct_items(arrivals: DataFrame, group: str) -> DataFrame:
     """``est_distinct`` items per ``group`` and, on a row where that is null, over all.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointsieve.jobs.item_summaries import DailySummaries
 from pointsieve.operators import frequency
+from pointsieve.operators.heavy_hitters import heavy_hitters
 from pointsieve.plans.settings import GOAL, SWEEP_PHIS
 from pointsieve.scratch import fresh_folder
 from pointsieve.sources.tables import load_items, read_table
@@ -25,8 +26,8 @@ def approx_distinct_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def frequent_items(spark: SparkSession, folder: str) -> DataFrame:
-    """The items that make up at least one percent of the stream."""
-    return frequency.frequent_items(load_items(spark, folder), GOAL.phi)
+    """The items that make up at least one percent of the stream, found without a histogram."""
+    return heavy_hitters(read_table(spark, folder, "item_arrivals"), GOAL.phi)
 
 
 def frequent_items_per_port(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import pytest
 
-from pointsieve.plans import clustering, distances, grid, items, outliers
+from pointsieve.operators.frequency import frequent_items
+from pointsieve.plans import clustering, distances, grid, outliers
+from pointsieve.sources.tables import load_items
 
 
 @pytest.fixture
@@ -47,7 +49,7 @@ def test_top_lists_do_not_sort_their_input(spark, plan_of):
 
 def test_frequent_items_read_and_count_the_stream_once(spark, plan_of):
     def executed(session, folder):
-        result = items.frequent_items(session, folder)
+        result = frequent_items(load_items(session, folder), 0.01)
         result.collect()
         return result
 
