@@ -13,6 +13,7 @@ from pointsieve.operators.peeling import peel_outliers
 from pointsieve.operators.points import with_point_ids
 from pointsieve.parameters import require_count, require_path, require_positive
 from pointsieve.scratch import materialize, materialize_sized, observed
+from pointsieve.sources.catalog import Layout, write_table
 from pointsieve.sources.results import write_result
 from pointsieve.sources.text import export_points, line_points, read_line_table, read_lines
 
@@ -117,9 +118,15 @@ def grid_outlier_job(
     return smallest.withColumns({name: F.expr(f"{n}L") for name, n in totals.asDict().items()})
 
 
-def label_points_job(rows: DataFrame, d: float, m: int, output: str) -> DataFrame:
-    """Store every row's cell and grid status as ``<output>/labels`` and return that table."""
-    return write_result(label_points(rows, d, m), output, "labels")
+def label_points_job(
+    rows: DataFrame, d: float, m: int, output: str, table: str = "labelled_points"
+) -> DataFrame:
+    """Store every row's cell and grid status as ``<output>/labels``, and return them as stored.
+
+    They replace the content of ``table``, in which the few outliers can be read without the rest.
+    """
+    layout = Layout(partition_by=["status"])
+    return write_table(label_points(rows, d, m), output, "labels", table, layout=layout)
 
 
 def export_inliers_job(points: DataFrame, d: float, m: int, output: str) -> DataFrame:

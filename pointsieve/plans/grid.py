@@ -8,7 +8,7 @@ from pointsieve.operators import grid, points
 from pointsieve.plans.settings import DELIVERIES, GRID_SWEEP_DS, HOT_CELL_SHARE, SWEEP_MS, TOP, D, M
 from pointsieve.scratch import fresh_folder
 from pointsieve.sources.backfill import split_into_loads
-from pointsieve.sources.results import write_result
+from pointsieve.sources.catalog import write_table
 from pointsieve.sources.tables import load_points, read_table
 
 
@@ -43,8 +43,9 @@ def classify_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_classified_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """The classified grid, written as CSV for tools outside Spark and read back."""
-    return write_result(classify_cells(spark, folder), fresh_folder(spark, "grid"), "cells", "csv")
+    """The classified grid as the table ``classified_cells``, in CSV for tools outside Spark."""
+    cells, output = classify_cells(spark, folder), fresh_folder(spark, "grid")
+    return write_table(cells, output, "cells", "classified_cells", "csv")
 
 
 def approx_outlier_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pointsieve.sources.files import Folder
 
 # What each format needs for every value, blank and multi-line text included, to be read back.
 _TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_FORMAT_OPTIONS = {
+FORMAT_OPTIONS = {
     "parquet": {},
     "orc": {},
     "text": {},
@@ -41,9 +41,9 @@ _FORMAT_OPTIONS = {
 
 def write_result(result: DataFrame, output: str, name: str, format: str = "parquet") -> DataFrame:
     """Store ``result`` as ``<output>/<name>``, replacing an earlier one; return it as stored."""
-    require_choice("format", format, *_FORMAT_OPTIONS)
+    require_choice("format", format, *FORMAT_OPTIONS)
     spark = result.sparkSession
-    writer = result.write.format(format).options(**_FORMAT_OPTIONS[format])
+    writer = result.write.format(format).options(**FORMAT_OPTIONS[format])
     version = publish(spark, output, name, writer.save, format=format, schema=result.schema.json())
     return _load(spark, version)
 
@@ -96,4 +96,4 @@ def _versions(spark: SparkSession, path: str) -> Folder:
 
 def _load(spark: SparkSession, version: dict[str, Any]) -> DataFrame:
     schema, format = StructType.fromJson(json.loads(version["schema"])), version["format"]
-    return spark.read.load(version["path"], format, schema, **_FORMAT_OPTIONS[format])
+    return spark.read.load(version["path"], format, schema, **FORMAT_OPTIONS[format])

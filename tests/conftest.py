@@ -6,7 +6,9 @@ import pytest
 
 from pointsieve import limits
 from pointsieve.session import build_session
+from pointsieve.sources.state import JobState
 from tests.odd_tables import write_odd_tables
+from tests.support import Inbox
 
 # Low enough for a few hundred rows to take every path that is meant for very large inputs.
 TIGHT_LIMITS = {
@@ -25,6 +27,7 @@ def spark(tmp_path_factory):
             # A task may fail once, as it would if its executor were lost.
             "spark.master": "local[*,2]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             # This zone skips an hour during the week that the test data covers.
@@ -85,3 +88,21 @@ def empty_tables(odd_tables, tmp_path_factory):
 def folder(tmp_path):
     """A path for a job's output or state."""
     return str(tmp_path / "job")
+
+
+@pytest.fixture
+def inbox(spark, tmp_path):
+    return Inbox(spark, tmp_path / "inbox")
+
+
+@pytest.fixture
+def appended(monkeypatch):
+    """For each table of a job's state, the rows of every append to it."""
+    parts, append = {}, JobState.append
+
+    def recorded(state, name, rows):
+        parts.setdefault(name, []).append((stored := append(state, name, rows)).collect())
+        return stored
+
+    monkeypatch.setattr(JobState, "append", recorded)
+    return parts
