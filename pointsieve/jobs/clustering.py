@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointsieve.jobs.timing import timed
 from pointsieve.operators.assignment import nearest_center, summarize_assignment
+from pointsieve.operators.density import density_clusters
 from pointsieve.operators.kcenter import (
     coreset_centers,
     grid_outliers_at,
@@ -13,6 +14,7 @@ from pointsieve.operators.kcenter import (
 )
 from pointsieve.parameters import require_count, require_path
 from pointsieve.scratch import materialize
+from pointsieve.sources.catalog import Layout, write_table
 from pointsieve.sources.results import write_result
 from pointsieve.sources.text import line_points, read_line_table
 
@@ -61,3 +63,15 @@ def cluster_job(points: DataFrame, k: int, shards: int, output: str) -> DataFram
     assigned = nearest_center(points, centers).select("point_id", "center_rank", "dist")
     clusters = summarize_assignment(write_result(assigned, output, "assignments"), centers)
     return clusters.selectExpr("*", "max(cluster_radius) OVER () AS radius")
+
+
+def density_cluster_job(
+    points: DataFrame, d: float, m: int, output: str, table: str = "density_clusters"
+) -> DataFrame:
+    """Store every point's role and cluster as ``<output>/clusters``, and return them as stored.
+
+    They replace the content of ``table``, in which the noise can be read without the rest.
+    """
+    require_path("output", output)
+    layout = Layout(partition_by=["role"])
+    return write_table(density_clusters(points, d, m), output, "clusters", table, layout=layout)

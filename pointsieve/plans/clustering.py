@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointsieve.jobs.clustering import cluster_job
+from pointsieve.jobs import clustering as jobs
 from pointsieve.operators import assignment, kmeans, silhouette, traversal, trimmed
 from pointsieve.operators import kcenter as coresets
 from pointsieve.plans import settings
@@ -38,7 +38,7 @@ def kcenter(spark: SparkSession, folder: str) -> DataFrame:
 
 def kcenter_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster the points, store centres and assignments, and describe each cluster."""
-    return cluster_job(load_points(spark, folder), K, SHARDS, fresh_folder(spark, "clusters"))
+    return jobs.cluster_job(load_points(spark, folder), K, SHARDS, fresh_folder(spark, "clusters"))
 
 
 def auto_radius_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,6 +94,18 @@ def clustering_radius(spark: SparkSession, folder: str) -> DataFrame:
     return radii.withColumnRenamed("n_centers", "n_sites")
 
 
+def source_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each source alone covers the whole set: the radius with its points as centres."""
+    points = load_points(spark, folder, "source_id")
+    return assignment.radius_by_plan(points, points, "source_id")
+
+
+def density_cluster_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point as core or border point of a cluster of any shape, or as noise."""
+    points, output = load_points(spark, folder), fresh_folder(spark, "density-clusters")
+    return jobs.density_cluster_job(points, D, M, output)
+
+
 def kmeans_from_kcenter(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster means, refined from farthest-first centres."""
     return kmeans.kmeans_from_kcenter(load_points(spark, folder), K, settings.KMEANS_ITERATIONS)

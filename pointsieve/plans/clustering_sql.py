@@ -96,6 +96,35 @@ SELECT plan_name, n_sites, radius, point_id AS farthest_point_id FROM served
 QUALIFY row_number() OVER (PARTITION BY plan_name ORDER BY radius DESC, point_id) = 1
 """
 
+SOURCE_COVERAGE = f"""
+{_POINTS}, served AS (
+    SELECT a.source_id, count(*) AS n_centers, min({sql.DISTANCE}) AS radius, b.point_id
+    FROM p a, p b WHERE a.source_id IS NOT NULL GROUP BY ALL
+)
+SELECT source_id, n_centers, radius, point_id AS farthest_point_id FROM served
+QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY radius DESC, point_id) = 1
+"""
+
+DENSITY_CLUSTER_JOB = f"""
+{_POINTS}, pairs AS MATERIALIZED (
+    SELECT a.point_id AS node, b.point_id AS other, {sql.DISTANCE} AS dist
+    FROM p a JOIN p b ON {sql.within(D)}
+), core AS MATERIALIZED (
+    SELECT node FROM pairs GROUP BY node HAVING count(*) > {M}
+), reached AS MATERIALIZED (
+    SELECT *, node IN (FROM core) AS is_core FROM pairs WHERE other IN (FROM core)
+), links AS MATERIALIZED (
+    SELECT node, other FROM reached WHERE is_core
+), members AS (
+    SELECT r.node AS point_id, if(is_core, 'core', 'border') AS role, component AS cluster_id
+    FROM reached r JOIN ({sql.components("links")}) c ON c.node = r.other
+    QUALIFY row_number() OVER (PARTITION BY r.node ORDER BY dist, other) = 1
+)
+SELECT point_id, coalesce(role, 'noise') AS role, cluster_id,
+    nullif(count(cluster_id) OVER (PARTITION BY cluster_id), 0) AS cluster_size
+FROM p LEFT JOIN members USING (point_id)
+"""
+
 
 def _lloyd_step(step: int) -> str:
     return f"""
