@@ -3,6 +3,9 @@
 * ``html_extraction``: main text of web pages, without the templates of their sites.
 * ``quality_rules``, ``quality_classifier``: telling prose from junk, without and with labels.
 * ``near_dedup``, ``substring_dedup``, ``embedding_dedup``: repeated documents, passages, meanings.
+* ``language_id``: learning to tell languages apart, and labelling documents.
+* ``collocations``, ``phrase_mining``: the frequent phrases of each language, and the set ones.
+* ``conversations``, ``prefix_trie``: the openings that conversations share.
 * ``personal_data``: finding and masking contact details, account numbers and secrets.
 * ``token_counts``, ``mixing``, ``packing``: sizing, weighting and laying out the training set.
 

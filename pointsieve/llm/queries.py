@@ -2,20 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pointsieve.llm.collocations import find_collocations
 from pointsieve.llm.embedding_dedup import Search, group_similar_vectors
 from pointsieve.llm.html_extraction import extract_main_text
+from pointsieve.llm.language_id import fit_language_model, identify_languages
 from pointsieve.llm.mixing import plan_mix
 from pointsieve.llm.near_dedup import Similarity, group_near_duplicates
 from pointsieve.llm.packing import Capacity, cut_pieces, pack_pieces
 from pointsieve.llm.personal_data import find_personal_data
+from pointsieve.llm.phrase_mining import Mining
 from pointsieve.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from pointsieve.llm.quality_rules import judge_documents
 from pointsieve.llm.substring_dedup import remove_repeats
 from pointsieve.llm.token_counts import count_tokens
 from pointsieve.llm.tokenization import TokenizerFile
 
-# A quarter of the labels is never learnt from, so that accuracy can be measured.
+# Some labels are never learnt from, so that accuracy can be measured.
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS string)) % 4 = 2, false)"
+LANGUAGE_HELD_OUT = "coalesce(crc32(CAST(doc_id AS string)) % 5 = 0, false)"
 QUALITY_THRESHOLD = 0.7
 CONTEXT_TOKENS = 4096
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_repeats": 2}
@@ -26,7 +30,7 @@ WORD_MEMORY = 690_000
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``embeddings`` and ``pages``."""
+    """One of ``documents``, ``labels``, ``embeddings``, ``pages`` and ``conversations``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -134,3 +138,18 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_corpus_table(spark, folder, "documents")
     grouped = group_near_duplicates(docs, Similarity(words=4, percent=80))
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words, from ten occurrences."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return find_collocations(docs, 2000, Mining(min_count=10, max_words=3), absorbing_percent=50)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The likeliest language of each document, and whether its label was held out."""
+    docs = read_corpus_table(spark, folder, "documents")
+    model = fit_language_model(docs.where(f"NOT {LANGUAGE_HELD_OUT}"))
+    return identify_languages(docs, model).selectExpr(
+        "doc_id", f"{LANGUAGE_HELD_OUT} AS held_out", "lang_pred", "score"
+    )

@@ -1,4 +1,4 @@
-"""What the de-duplication queries return, as brute-force SQL for DuckDB.
+"""What the de-duplication and collocation queries return, as brute-force SQL for DuckDB.
 
 These compare every pair and every window, so they suit only small tables with unique ids.
 """
@@ -94,3 +94,43 @@ SELECT doc_id, coalesce(size, 0) AS n_shingles, coalesce(lowest, doc_id) AS comp
     doc_id = component_id AS kept
 FROM documents LEFT JOIN sizes USING (doc_id) LEFT JOIN components ON a = doc_id
 """
+
+COLLOCATIONS = rf"""
+WITH
+    pieces AS (
+        SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+        FROM documents, unnest(regexp_split_to_array(
+            translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[.,;:!?\x0A-\x0D]'
+        )) AS split(piece)
+    ),
+    lengths AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+    counts AS MATERIALIZED (
+        SELECT lang, phrase, count(*) AS f
+        FROM (
+            SELECT lang,
+                unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS phrase
+            FROM pieces, range(1, 4) AS sizes(size)
+        )
+        GROUP BY ALL HAVING f >= 10
+    ),
+    absorbed AS (
+        SELECT part.lang, part.phrase
+        FROM (SELECT lang, f, unnest([phrase[1:2], phrase[2:3]]) AS pair FROM counts
+            WHERE len(phrase) = 3) longer
+        JOIN counts part ON part.lang = longer.lang AND part.phrase = pair
+        WHERE 100 * longer.f >= 50 * part.f
+    ),
+    scored AS (
+        SELECT whole.lang, array_to_string(whole.phrase, ' ') AS phrase, whole.f AS a,
+            head.f AS l, rest.f AS r,
+            (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+        FROM (SELECT *, unnest(range(1, len(phrase))) AS cut
+            FROM counts ANTI JOIN absorbed USING (lang, phrase)) whole
+        JOIN counts head ON head.lang = whole.lang AND head.phrase = whole.phrase[:cut]
+        JOIN counts rest ON rest.lang = whole.lang AND rest.phrase = whole.phrase[cut + 1:]
+        QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.phrase ORDER BY score, cut) = 1
+    )
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN lengths USING (lang) QUALIFY rank <= 2000
+"""

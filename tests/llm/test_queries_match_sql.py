@@ -1,4 +1,4 @@
-"""The de-duplication queries return what brute-force SQL does."""
+"""The de-duplication and collocation queries return what brute-force SQL does."""
 
 import math
 
@@ -16,12 +16,13 @@ def odd_corpus(tmp_path_factory):
     """Unusable and tiny values, copies, and chains whose ends are not linked directly."""
     folder, words = tmp_path_factory.mktemp("odd-corpus"), prose(1, 140).split()
     texts = [text for _, text in ODD_ROWS] + ["ONE", "é" * 150 + "a", "É b", "é B"]
+    texts += ["New York\tCity; new\x0byork É city. " * 10, "la " * 13]
     texts += [" ".join(words[start : start + 100]) for start in range(0, 40, 8)]
     vectors = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0] * 3] * 2
     vectors += [[math.cos(0.3 * step), math.sin(0.3 * step)] for step in (3, 1, 2, 0, 0, 9)]
     labels = [label for label in (1, 2, None) for _ in vectors]
     tables = {
-        "documents": {"doc_id": range(len(texts)), "text": texts},
+        "documents": {"doc_id": range(len(texts)), "text": texts, "lang": ["xx"] * len(texts)},
         "embeddings": {"vec_id": range(len(labels)), "embedding": 3 * vectors, "label": labels},
     }
     for name, columns in tables.items():
@@ -30,7 +31,9 @@ def odd_corpus(tmp_path_factory):
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "odd_corpus"])
-@pytest.mark.parametrize("name", ["similar_embeddings", "repeated_passages", "near_duplicates"])
+@pytest.mark.parametrize(
+    "name", ["similar_embeddings", "repeated_passages", "near_duplicates", "collocations"]
+)
 def test_query_matches_its_sql(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
     result = getattr(queries, name)(spark, folder)
