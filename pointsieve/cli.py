@@ -2,24 +2,29 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointsieve.jobs.clustering import kcenter_outlier_job
+from pointsieve.jobs.clustering import density_cluster_job, kcenter_outlier_job
 from pointsieve.jobs.outliers import grid_outlier_job, outlier_job, outlier_list_job
 from pointsieve.jobs.timing import logger
 from pointsieve.operators.lines import ON_BAD_CHOICES
 from pointsieve.parameters import FrequencyGoal
 from pointsieve.session import build_session
+from pointsieve.sources.catalog import attach_results
 from pointsieve.sources.results import read_result
-from pointsieve.sources.text import read_item_stream
+from pointsieve.sources.tables import SCHEMAS
+from pointsieve.sources.text import read_item_stream, read_points
 from pointsieve.streaming.frequency import (
     RATE_CHOICES,
     frequent_items_from_socket,
     frequent_items_job,
 )
-from pointsieve.streaming.runner import StreamOptions
+from pointsieve.streaming.logs import follow_item_logs
+from pointsieve.streaming.reorder import reorder_by_time
+from pointsieve.streaming.runner import ON_LATE_CHOICES, StreamOptions
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -28,8 +33,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
+    spark = build_session(f"pointsieve {options.job}")
     try:
-        report = options.run(build_session(f"pointsieve {options.job}"), options)
+        report = options.run(spark, options)
+        if options.database:
+            attach_results(spark, options.output, options.database)
     except (ValueError, FileNotFoundError) as error:
         parser.error(str(error))
     # The size of every report follows from the parameters, so it is printed whole.
@@ -45,9 +53,21 @@ def build_parser() -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=summary, description=summary)
         job.add_argument("--output", required=True, help="folder for the results")
         job.add_argument("--on-bad", choices=ON_BAD_CHOICES, default="fail", help="bad lines")
+        job.add_argument("--database", help="database in which the results become tables")
         job.set_defaults(**defaults)
         return job
 
+    def add_log_job(name: str, summary: str, run: Callable) -> argparse.ArgumentParser:
+        job = jobs.add_parser(name, help=summary, description=summary)
+        job.add_argument("--state", required=True, help="folder for the log; reuse it to resume")
+        job.set_defaults(run=run, database=None)
+        return add_pace(job)
+
+    def add_pace(job: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        job.add_argument("--interval", help="keep looking for more, as in '5 seconds'")
+        job.add_argument("--timeout", type=float, help="seconds after which to stop and report")
+        return job
+
     for job in (
         add_job("outliers", "exact and grid outliers", run=_outliers, method=outlier_job),
         add_job("grid-outliers", "grid outliers alone", run=_outliers, method=grid_outlier_job),
@@ -65,9 +85,24 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("-k", type=int, required=True, help="number of centres")
     job.add_argument("--shards", type=int, default=4, help="shards of the coreset")
 
+    job = add_job("density-clusters", "clusters of any shape, and noise", run=_density_clusters)
+    job.add_argument("path", help="file, folder or glob of x,y lines")
+    job.add_argument("-d", type=float, required=True, help="neighbour distance")
+    job.add_argument("-m", type=int, required=True, help="neighbours that a core point has")
+
+    job = add_log_job("follow-logs", "store the lines of growing files", _follow_logs)
+    job.add_argument("path", help="folder of text files that are being appended to")
+
+    job = add_log_job("reorder", "store items in the order in which they were sent", _reorder)
+    job.add_argument("path", help="folder of Parquet files with seq, batch_id, sent_at and item")
+    job.add_argument("--lag", type=float, required=True, help="seconds that a row may trail")
+    job.add_argument("--on-late", choices=ON_LATE_CHOICES, default="fail", help="later rows")
+    job.add_argument("--drain", action="store_true", help="the source has ended for good")
+
     job = add_job("frequent-items", "frequent items of a stream of integers", run=_frequent_items)
     source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--path", help="folder of text files, read from the oldest")
+    source.add_argument("--follow", help="folder of text files that are being appended to")
     source.add_argument("--socket", metavar="HOST:PORT", help="TCP server that sends lines")
     job.add_argument("-n", type=int, required=True, help="items to read")
     job.add_argument("--phi", type=float, required=True, help="share of a frequent item")
@@ -75,7 +110,8 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--delta", type=float, required=True, help="its failure probability")
     job.add_argument("--rate", choices=RATE_CHOICES, default="global", help="its admission rate")
     job.add_argument("--seed", type=int, default=0, help="seed of the random draws")
-    job.add_argument("--timeout", type=float, help="seconds after which to report what has come")
+    job.add_argument("--snapshot-every", type=int, help="items between reports while it runs")
+    add_pace(job)
     return parser
 
 
@@ -94,13 +130,38 @@ def _kcenter(spark: SparkSession, o: argparse.Namespace) -> DataFrame:
     return kcenter_outlier_job(spark, o.path, o.m, o.k, o.shards, o.output, o.on_bad)
 
 
+def _density_clusters(spark: SparkSession, o: argparse.Namespace) -> DataFrame:
+    points = read_points(spark, o.path, o.on_bad)
+    return density_cluster_job(points, o.d, o.m, o.output).selectExpr(
+        "count_if(point_id = cluster_id) AS n_clusters",
+        *(f"count_if(role = '{role}') AS n_{role}" for role in ("core", "border", "noise")),
+    )
+
+
+def _follow_logs(spark: SparkSession, o: argparse.Namespace) -> DataFrame:
+    lines = follow_item_logs(spark, o.path, o.state, StreamOptions(o.interval, o.timeout))
+    return lines.selectExpr(
+        "count_if(line_no = 1) AS n_files", "count(*) AS n_lines", "count(item) AS n_items"
+    )
+
+
+def _reorder(spark: SparkSession, o: argparse.Namespace) -> DataFrame:
+    stream = spark.readStream.schema(SCHEMAS["item_arrivals"]).parquet(o.path)
+    options = StreamOptions(o.interval, o.timeout, o.on_late, drain=o.drain)
+    rows = reorder_by_time(stream, o.state, timedelta(seconds=o.lag), options)
+    return rows.groupBy("status").count().orderBy("status")
+
+
 def _frequent_items(spark: SparkSession, o: argparse.Namespace) -> DataFrame:
     job = (o.output, o.n, FrequencyGoal(o.phi, o.eps, o.delta), o.seed, o.rate)
     if o.socket:
         host, _, port = o.socket.rpartition(":")
-        report = frequent_items_from_socket(spark, host, int(port), *job, o.on_bad, o.timeout)
+        pace = o.timeout, o.snapshot_every
+        report = frequent_items_from_socket(spark, host, int(port), *job, o.on_bad, *pace)
     else:
-        stream = read_item_stream(spark, "text", o.on_bad, path=o.path)
-        report = frequent_items_job(stream, *job, StreamOptions(timeout=o.timeout))
+        source, path = ("growing", o.follow) if o.follow else ("text", o.path)
+        stream = read_item_stream(spark, source, o.on_bad, path=path)
+        options = StreamOptions(o.interval, o.timeout)
+        report = frequent_items_job(stream, *job, options, o.snapshot_every)
     read_result(spark, o.output, "summary").orderBy("method").show()
     return report.orderBy("method", "rank")

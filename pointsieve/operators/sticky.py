@@ -14,7 +14,7 @@ from pointsieve.functions.draws import uniform_draw
 from pointsieve.functions.geometry import Operand, operand
 from pointsieve.operators.joins import sized_join
 from pointsieve.parameters import FrequencyGoal
-from pointsieve.scratch import materialize, materialize_sized
+from pointsieve.scratch import Sized, materialize, materialize_sized
 
 STICKY_SCHEMA = "item long, admit_seq long, cnt long"
 
@@ -71,21 +71,37 @@ def with_batch_rates(items: DataFrame, goal: FrequencyGoal) -> DataFrame:
     return sized_join(items, materialize_sized(items.groupBy("batch_id").agg(rate)), ["batch_id"])
 
 
-def extend_sticky_table(table: DataFrame, items: DataFrame, rate: Operand, seed: int) -> DataFrame:
-    """The sticky table after further ``items``, which all come later than those it has seen."""
-    tracked = materialize_sized(
-        table.unionByName(admissions(items, rate, seed).selectExpr("*", "0L AS cnt"))
-        .groupBy("item")
-        .agg(F.expr("min(admit_seq) AS admit_seq"), F.expr("sum(cnt) AS cnt"))
-    )
-    counted = sized_join(items.select("seq", "item"), tracked, ["item"]).where("seq >= admit_seq")
+def tally_batch(items: DataFrame, rate: Operand, seed: int) -> DataFrame:
+    """All that a sticky table needs to know of a batch, as one row per ``item``.
+
+    A tracked item gains ``cnt``. An untracked one is admitted if it has an ``admit_seq``, and
+    starts with ``admitted_cnt``.
+    """
+    admitted = materialize_sized(admissions(items, rate, seed))
     return (
-        tracked.frame.unionByName(counted.selectExpr("item", "admit_seq", "1L AS cnt"))
+        sized_join(items.select("seq", "item"), admitted, ["item"], "left")
         .groupBy("item", "admit_seq")
-        .agg(F.expr("sum(cnt) AS cnt"))
+        .agg(F.expr("count(*) AS cnt"), F.expr("count_if(seq >= admit_seq) AS admitted_cnt"))
     )
 
 
+def sticky_increments(table: DataFrame, tallies: Sized) -> DataFrame:
+    """What a later batch adds to a sticky ``table``: a row for each entry it makes or raises."""
+    batch = Sized(tallies.frame.select("item", "cnt"), tallies.rows)
+    raised = sized_join(table.select("item", "admit_seq"), batch, ["item"], side_is_even=True)
+    made = tallies.frame.where("admit_seq IS NOT NULL").select("item", "admit_seq", "admitted_cnt")
+    return (
+        raised.union(made)
+        .groupBy("item")
+        .agg(F.expr("min(admit_seq) AS admit_seq"), F.expr("max(cnt) AS cnt"))
+    )
+
+
+def add_sticky_increments(increments: DataFrame) -> DataFrame:
+    """The sticky table that a stack of increments amounts to."""
+    return increments.groupBy("item", "admit_seq").agg(F.expr("sum(cnt) AS cnt"))
+
+
 def sticky_frequent_items(table: DataFrame, length: int, goal: FrequencyGoal) -> DataFrame:
     """The rows of a sticky table that were counted often enough to be reported as frequent."""
     return table.where(f"cnt >= {operand(goal.sticky_threshold(length))}")

@@ -49,5 +49,8 @@ PORT_SAMPLE_SIZE = 1000
 TRIALS = 20
 SEED = 42
 
-# A stored log is fed to streaming and incremental jobs in at least this many batches or loads.
+# How long a row waits for rows that were sent before it.
+SENDING_LAG = timedelta(hours=1)
+
+# A stored log is fed to streaming and incremental jobs in about this many batches or loads.
 DELIVERIES = 3

@@ -1,18 +1,75 @@
-"""Queries that stream a stored log through a job that accepts its rows in any order."""
+"""Queries that stream a log as it is stored, with its replays and its rows out of order.
+
+Jobs that depend on order get a reorder buffer with the lag that the stored files turn out to need.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pointsieve.operators.frequency import contributions
+from pointsieve.operators.lines import parse_items
 from pointsieve.plans.settings import DELIVERIES, FINE_K, GOAL, RECENT, SEED, D, M
 from pointsieve.scratch import fresh_folder
-from pointsieve.sources.backfill import stream_files
-from pointsieve.sources.tables import SCHEMAS, load_points, load_sites
-from pointsieve.streaming import frequency, points, sampling
+from pointsieve.sources.backfill import Backfill
+from pointsieve.sources.tables import SCHEMAS, load_items, load_points, load_sites, read_table
+from pointsieve.streaming import counts, frequency, points, sampling, sequence
+from pointsieve.streaming.runner import StreamOptions
+from pointsieve.streaming.snapshots import Snapshots
+
+
+def ingest_item_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The stream lines as a stored item log, each item with its arrival position."""
+    lines, options = _buffered(spark, folder, "item_lines", "batch_id", "line")
+    log = fresh_folder(spark, "item-log")
+    return sequence.stream_sequence(parse_items(lines, "drop"), log, options)
+
+
+def stream_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """The arrivals of all ports as one log, numbered without gaps."""
+    arrivals, options = _buffered(spark, folder, "item_arrivals", "port", "item")
+    return sequence.stream_sequence(arrivals, fresh_folder(spark, "item-log"), options)
+
+
+def stream_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly the first four fifths of the items; the stream is stopped there."""
+    arrivals, options = _buffered(spark, folder, "item_arrivals", "port", "item")
+    n = 4 * load_items(spark, folder).count() // 5
+    return sequence.stream_prefix(arrivals, fresh_folder(spark, "first-items"), n, options)
+
+
+def stream_stop_at_n(spark: SparkSession, folder: str) -> DataFrame:
+    """What each port had contributed when the stream was stopped."""
+    return contributions(stream_prefix(spark, folder), "port")
+
+
+def stream_sticky(spark: SparkSession, folder: str) -> DataFrame:
+    """A sticky table carried across the batches of a stream."""
+    arrivals, options = _buffered(spark, folder, "item_arrivals", "item")
+    length, state = load_items(spark, folder).count(), fresh_folder(spark, "sticky")
+    return sampling.stream_sticky(arrivals, state, length, GOAL, SEED, options)
+
+
+def frequent_items_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The frequent items among the first four fifths of the stream lines, by all three methods."""
+    lines, options = _buffered(spark, folder, "item_lines", "line")
+    stored = parse_items(read_table(spark, folder, "item_lines"), "drop")
+    n, output = 4 * stored.select("seq").distinct().count() // 5, fresh_folder(spark, "frequent")
+    items = parse_items(lines, "drop")
+    return frequency.frequent_items_job(items, output, n, GOAL, SEED, options=options)
+
+
+def frequent_item_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The three methods' answers and the job's progress, as published after each batch."""
+    arrivals, options = _buffered(spark, folder, "item_arrivals", "item")
+    n, state = max(1, load_items(spark, folder).count()), fresh_folder(spark, "frequent")
+    snapshots = Snapshots(fresh_folder(spark, "snapshots"))
+    frequency.stream_frequent_items(arrivals, state, n, GOAL, SEED, "global", options, snapshots)
+    return snapshots.read(spark)
 
 
 def stream_item_counts(spark: SparkSession, folder: str) -> DataFrame:
     """A running exact histogram."""
     arrivals = _stream(spark, folder, "item_arrivals")
-    return frequency.stream_item_counts(arrivals, fresh_folder(spark, "histogram"))
+    return counts.stream_item_counts(arrivals, fresh_folder(spark, "histogram"))
 
 
 def stream_window_frequent_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,5 +116,16 @@ def stream_kcenter(spark: SparkSession, folder: str) -> DataFrame:
     return points.stream_kcenter(feed, state, FINE_K)
 
 
+def _backfill(spark: SparkSession, folder: str, table: str) -> Backfill:
+    return Backfill(spark, f"{folder}/{table}.parquet", SCHEMAS[table], DELIVERIES)
+
+
 def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return stream_files(spark, f"{folder}/{table}.parquet", SCHEMAS[table], DELIVERIES)
+    return _backfill(spark, folder, table).stream()
+
+
+def _buffered(
+    spark: SparkSession, folder: str, table: str, *columns: str
+) -> tuple[DataFrame, StreamOptions]:
+    log = _backfill(spark, folder, table)
+    return log.stream().select("seq", *columns), StreamOptions(lag=log.lag("seq"), drain=True)

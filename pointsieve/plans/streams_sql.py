@@ -3,6 +3,31 @@
 from pointsieve.plans import common_sql as sql
 from pointsieve.plans.settings import GOAL, RECENT, D, M
 
+INGEST_ITEM_STREAM = f"""
+SELECT *, row_number() OVER (ORDER BY seq) AS position FROM ({sql.LINE_ITEMS})
+"""
+
+STREAM_SEQUENCE = f"""
+SELECT seq, port, item, row_number() OVER (ORDER BY seq) AS position FROM ({sql.ITEMS})
+"""
+
+STREAM_PREFIX = f"""
+SELECT seq, port, item FROM ({STREAM_SEQUENCE}) QUALIFY position <= 4 * count(*) OVER () // 5
+"""
+
+STREAM_STOP_AT_N = f"""
+SELECT port, count(*) AS n_items, count(DISTINCT item) AS n_distinct, max(seq) AS last_seq
+FROM ({STREAM_PREFIX}) GROUP BY port
+"""
+
+# The rows of the exact method in the snapshots that were taken after the listed ``lengths``.
+EXACT_SNAPSHOTS = f"""
+SELECT n_items, item, count(*) AS true_cnt,
+    row_number() OVER (PARTITION BY n_items ORDER BY item)::INTEGER AS rank
+FROM unnest({{lengths}}::BIGINT[]) AS taken(n_items) JOIN ({STREAM_SEQUENCE}) ON position <= n_items
+GROUP BY n_items, item HAVING true_cnt / n_items >= {GOAL.phi}::DOUBLE
+"""
+
 STREAM_ITEM_COUNTS = f"SELECT item, count(*) AS cnt FROM ({sql.ITEMS}) GROUP BY item"
 
 STREAM_WINDOW_FREQUENT_ITEMS = f"""

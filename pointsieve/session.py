@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this library."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state may outgrow the heap, and a batch should only upload what it has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -21,3 +27,16 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Start a session on whatever cluster the application was submitted to."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return builder.getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session other SQL ``settings`` for a block, and then put its own back."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

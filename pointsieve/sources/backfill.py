@@ -1,5 +1,6 @@
 """Feeding a stored log to an incremental job: as a stream of its files, or in loads."""
 
+import math
 from itertools import pairwise
 from posixpath import split
 
@@ -10,21 +11,50 @@ from pointsieve.parameters import require_count
 from pointsieve.scratch import fresh_folder
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, batches: int) -> DataFrame:
-    """A Parquet table as a stream of at least ``batches`` batches, in no particular order.
+class Backfill:
+    """A Parquet table that is to be streamed as it is stored, in about ``batches`` batches.
 
-    Its files are read where they lie. Only a table of fewer files than that is divided first.
+    Its files are read where they lie, from the oldest. Only a table of fewer files than that is
+    first cut into consecutive pieces. Nothing is sorted.
     """
-    require_count("batches", batches, at_least=1)
-    log = spark.read.schema(schema).parquet(path)
-    files = len(log.inputFiles())
-    if files < batches:
-        path, files = fresh_folder(spark, "divided"), batches
-        log.repartition(batches).write.parquet(path)
-    # As a pattern, the path may also name a single file.
-    folder, name = split(path.rstrip("/"))
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files // batches)
-    return reader.parquet(f"{folder}/{{{name}}}")
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, batches: int) -> None:
+        require_count("batches", batches, at_least=1)
+        log = spark.read.schema(schema).parquet(path)
+        if len(log.inputFiles()) < batches:
+            path = fresh_folder(spark, "divided")
+            log.write.option("maxRecordsPerFile", math.ceil(log.count() / batches)).parquet(path)
+            log = spark.read.schema(schema).parquet(path)
+        self._log, self._path = log, path
+        self._files_per_batch = max(1, len(log.inputFiles()) // batches)
+
+    def stream(self) -> DataFrame:
+        """The rows as a stream."""
+        reader = self._log.sparkSession.readStream.schema(self._log.schema)
+        # As a pattern, the path may also name a single file.
+        folder, name = split(self._path.rstrip("/"))
+        return reader.option("maxFilesPerTrigger", self._files_per_batch).parquet(
+            f"{folder}/{{{name}}}"
+        )
+
+    def lag(self, key: str) -> int:
+        """The least lag of a reorder buffer on the integer ``key`` with which no row can be late.
+
+        A row is only overtaken by those of older files, or of other files of the same age. Measured
+        on a feed's history, this also tells which lag to give the live feed.
+        """
+        files = self._log.selectExpr(
+            "_metadata.file_modification_time AS age", "_metadata.file_path AS file", key
+        )
+        ranges = files.groupBy("age", "file").agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        ages = ranges.groupBy("age").agg(
+            F.min("low").alias("low"), F.max("high").alias("high"), F.count("*").alias("files")
+        )
+        # By now there is at most one row per file.
+        older = "max(high) OVER (ORDER BY age ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        ahead = f"CAST(greatest({older}, if(files > 1, high, NULL)) AS decimal(20))"
+        needed = ages.selectExpr(f"{ahead} - low + 1 AS lag").agg(F.max("lag")).first()[0]
+        return max(int(needed or 0), 0)
 
 
 def split_into_loads(log: DataFrame, order: str, loads: int) -> list[DataFrame]:

@@ -1,5 +1,6 @@
 """The input tables, each stored as ``<folder>/<name>.parquet``, and their usual cleaning."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pointsieve.operators.frequency import distinct_items
@@ -23,6 +24,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table that a job appends to. It is empty until the job has first done so."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.read.schema(schema).parquet()
+
+
 def load_points(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """``point_id``, ``x``, ``y`` and further ``columns`` of the points with a usable position."""
     return valid_points(read_table(spark, folder, "points")).select("point_id", "x", "y", *columns)

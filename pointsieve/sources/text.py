@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pointsieve.operators.lines import parse_items, parse_points
 from pointsieve.operators.ordering import number_runs
 from pointsieve.parameters import require_choice, require_path
+from pointsieve.sources.growing import follow_lines
 from pointsieve.sources.results import current_version, write_result
 
 _IN_A_RESULT = re.compile(r"(.+)/(v\d+-[0-9a-f]{8}|_versions)/[^/]+")
@@ -71,14 +72,18 @@ def read_item_stream(
     by_name: bool = False,
     **options: str | int,
 ) -> DataFrame:
-    """A stream of ``item``s from ``"socket"`` (``host``, ``port``) or ``"text"`` files (``path``).
+    """A stream of ``item``s from a ``"socket"`` (``host``, ``port``) or from the files in ``path``.
 
-    Such items have no ``seq``. They come with the ``split`` of the source that they were read
-    from, by which ``streaming.sequence`` numbers them. A socket cannot be read again, so what was
-    in flight when a job stopped is lost; files have no such gap. The files of a batch count from
-    the oldest, or ``by_name``.
+    Files are finished ``"text"``, or still ``"growing"``. Such items have no ``seq``. They come
+    with the ``split`` of the source that they were read from, by which ``streaming.sequence``
+    numbers them. A socket cannot be read again, so what was in flight when a job stopped is lost;
+    files have no such gap. Within a batch, growing files count by name, and finished ones from the
+    oldest or ``by_name``.
     """
-    require_choice("source", source, "socket", "text")
+    require_choice("source", source, "socket", "text", "growing")
+    if source == "growing":
+        split = "struct(file_name, split_start) AS split"
+        return parse_items(follow_lines(spark, **options).selectExpr("line", split), on_bad)
     reader = spark.readStream.format(source).options(**options)
     if source == "socket":
         # With more partitions, the lines of a batch would be dealt out and lose their order.

@@ -1,4 +1,4 @@
-"""Item counts and frequent items on a stream."""
+"""Frequent items on a stream."""
 
 from dataclasses import asdict
 
@@ -18,7 +18,7 @@ from pointsieve.operators.frequency import (
     leading_items,
     most_frequent,
 )
-from pointsieve.operators.sticky import batch_rate, stream_rate
+from pointsieve.operators.sticky import batch_rate, stream_rate, tally_batch
 from pointsieve.parameters import (
     FrequencyGoal,
     require_choice,
@@ -26,7 +26,7 @@ from pointsieve.parameters import (
     require_path,
     require_share,
 )
-from pointsieve.scratch import Sized
+from pointsieve.scratch import Sized, materialize_sized
 from pointsieve.sources.results import read_result, write_result
 from pointsieve.sources.state import JobState, Table
 from pointsieve.sources.text import read_item_stream
@@ -40,23 +40,15 @@ from pointsieve.streaming.sampling import (
     update_sticky,
 )
 from pointsieve.streaming.sequence import ItemBatch, ordered_state, run_in_order, stream_length
+from pointsieve.streaming.snapshots import LEADERS_TABLE, Snapshots
 
 RATE_CHOICES = ("global", "per_batch")
 
-_HISTOGRAM_TABLE = {"histogram": Table("item long, cnt long", add_item_counts)}
-
-
-def stream_item_counts(
-    stream: DataFrame, folder: str, options: StreamOptions = StreamOptions()
-) -> DataFrame:
-    """Keep the exact histogram of a stream whose rows come in any order and may be replayed."""
-    state = JobState(stream.sparkSession, folder, _HISTOGRAM_TABLE | SEEN_TABLE)
-
-    def absorb(batch: Sized) -> None:
-        state.append("histogram", item_counts(batch.frame))
-
-    run_without_replays(_readable(stream, "item"), "seq", state, absorb, options)
-    return state.read("histogram")
+_SUMMARY_TABLES = {
+    "histogram": Table("item long, cnt long", add_item_counts, order="item"),
+    **RESERVOIR_TABLE,
+    **STICKY_TABLE,
+}
 
 
 def stream_hourly_frequent_items(
@@ -94,28 +86,44 @@ def stream_frequent_items(
     seed: int,
     rate: str = "global",
     options: StreamOptions = StreamOptions(),
+    snapshots: Snapshots | None = None,
 ) -> Summaries:
     """Keep the histogram, reservoir and sticky table of the first ``n`` items of a stream.
 
     All three see the same items from one read of the ordered stream, and change in one commit.
     The sticky ``rate`` is ``global``, set by ``n``, or ``per_batch``, set by each batch's size.
+    A job that takes ``snapshots`` has to do so from its first run on.
     """
     require_count("n", n, at_least=1)
     require_choice("rate", rate, *RATE_CHOICES)
-    tables = {**_HISTOGRAM_TABLE, **RESERVOIR_TABLE, **STICKY_TABLE}
-    state = ordered_state(stream, folder, tables, n=n, seed=seed, rate=rate, **asdict(goal))
+    settings = dict(asdict(goal), n=n, seed=seed, rate=rate, snapshots=bool(snapshots))
+    state = ordered_state(stream, folder, _SUMMARY_TABLES | LEADERS_TABLE, **settings)
 
-    def absorb(batch: ItemBatch) -> None:
+    def summaries() -> Summaries:
+        tables = {name: state.read(name) for name in _SUMMARY_TABLES}
+        return Summaries(goal, stream_length(state), **tables)
+
+    def count(batch: ItemBatch) -> DataFrame:
         chance = stream_rate(goal, n) if rate == "global" else batch_rate(goal, batch.n_offered)
+        tallies = materialize_sized(tally_batch(batch.items, chance, seed))
         side_by_side(
             batch.items.sparkSession,
-            lambda: state.append("histogram", item_counts(batch.items)),
+            lambda: state.append("histogram", tallies.frame),
+            lambda: update_sticky(state, tallies),
+        )
+        return tallies.frame
+
+    def absorb(batch: ItemBatch) -> None:
+        counts, _ = side_by_side(
+            batch.items.sparkSession,
+            lambda: count(batch),
             lambda: update_reservoir(state, batch.items, goal.reservoir_size, seed),
-            lambda: update_sticky(state, batch.items, chance, seed),
         )
+        if snapshots:
+            snapshots.follow(state, batch, counts, summaries())
 
     run_in_order(stream, state, absorb, options, n)
-    return Summaries(goal, stream_length(state), **{name: state.read(name) for name in tables})
+    return summaries()
 
 
 def frequent_items_job(
@@ -126,14 +134,18 @@ def frequent_items_job(
     seed: int,
     rate: str = "global",
     options: StreamOptions = StreamOptions(),
+    snapshot_every: int | None = None,
 ) -> DataFrame:
     """Find the frequent items among the first ``n`` of a stream by all three methods.
 
     Writes ``<output>/report``, which is returned, and ``<output>/summary`` with the size of each
-    method's structure. The job's state is kept in ``<output>/state``.
+    method's structure. The job's state is kept in ``<output>/state``. With ``snapshot_every``, the
+    report so far is added to ``<output>/snapshots`` whenever that many more items have come.
     """
     require_path("output", output)
-    summaries = stream_frequent_items(stream, f"{output}/state", n, goal, seed, rate, options)
+    snapshots = None if snapshot_every is None else Snapshots(f"{output}/snapshots", snapshot_every)
+    state = f"{output}/state"
+    summaries = stream_frequent_items(stream, state, n, goal, seed, rate, options, snapshots)
     side_by_side(
         stream.sparkSession,
         lambda: write_result(frequent_items_summary(summaries), output, "summary"),
@@ -153,6 +165,7 @@ def frequent_items_from_socket(
     rate: str = "global",
     on_bad: str = "fail",
     timeout: float | None = None,
+    snapshot_every: int | None = None,
 ) -> DataFrame:
     """Run ``frequent_items_job`` on the integer lines that a TCP server sends.
 
@@ -161,7 +174,7 @@ def frequent_items_from_socket(
     """
     stream = read_item_stream(spark, "socket", on_bad, host=host, port=port)
     options = StreamOptions(interval="0 seconds", timeout=timeout)
-    return frequent_items_job(stream, output, n, goal, seed, rate, options)
+    return frequent_items_job(stream, output, n, goal, seed, rate, options, snapshot_every)
 
 
 def _add_hourly_counts(counts: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ of them. It is stored with the job's other tables and changes in the same commit
 """
 
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,38 +28,47 @@ def run_without_replays(
     state: JobState,
     absorb: Callable[[Sized], None],
     options: StreamOptions,
-) -> None:
+) -> bool:
     """Pass each ``key`` to ``absorb`` once, in checkpointed batches. Rows may come in any order.
 
-    Rows without the key, such as bare lines, cannot be replays and all pass.
+    Rows without the key, such as bare lines, cannot be replays and all pass. Tells whether the
+    source was exhausted.
     """
 
     def advance(batch: DataFrame) -> None:
         if key not in batch.columns:
             return absorb(materialize_sized(batch))
-        rows, found = distinct_keys(batch, key)
-        fresh, highest = Sized(rows, found["rows"]), state.facts.get("highest_key")
-        if fresh.rows and highest is not None and found["low"] <= highest:
-            fresh = materialize_sized(unseen(state, rows, key, found["low"], found["high"]))
-        if fresh.rows:
-            steps = lambda: absorb(fresh), lambda: remember(state, fresh.frame, key)
+        fresh, found = first_deliveries(state, batch, key)
+        if found["rows"]:
+            steps = lambda: absorb(Sized(fresh, found["rows"])), lambda: remember(state, fresh, key)
             side_by_side(batch.sparkSession, *steps)
-            if highest is None or found["high"] > highest:
-                state.facts["highest_key"] = found["high"]
 
-    run_stream(stream, state, advance, options)
+    return run_stream(stream, state, advance, options)
 
 
-def distinct_keys(batch: DataFrame, key: str) -> tuple[DataFrame, dict[str, int]]:
-    """A checkpoint with one row per ``key``; its ``rows``, and its ``low`` and ``high`` key."""
-    return materialize_observed(batch.dropDuplicates([key]), low=f"min({key})", high=f"max({key})")
+def first_deliveries(
+    state: JobState, batch: DataFrame, key: str, **metrics: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """A checkpoint of one row for each ``key`` not seen before, which the caller must ``remember``.
 
-
-def unseen(state: JobState, rows: DataFrame, key: str, low: int, high: int) -> DataFrame:
-    """The ``rows``, whose keys are distinct and lie from ``low`` to ``high``, not seen before."""
+    It comes with its ``rows``, its ``low`` and ``high`` key, further SQL aggregates, and the number
+    of rows that were ``received``.
+    """
+    metrics.update(low=f"min({key})", high=f"max({key})")
+    others = (F.first(name).alias(name) for name in batch.columns if name != key)
+    distinct = batch.groupBy(key).agg(F.count("*").alias("_copies"), *others)
+    rows, found = materialize_observed(distinct, received="coalesce(sum(_copies), 0)", **metrics)
+    rows = rows.select(batch.columns)
+    if not found["rows"]:
+        return rows, found
+    low, high, highest = found["low"], found["high"], state.facts.get("highest_key")
+    state.facts["highest_key"] = high if highest is None else max(high, highest)
+    if highest is None or low > highest:
+        return rows, found
     seen = state.read("seen", f"key_range BETWEEN {low >> 6} AND {high >> 6}")
     is_seen = f"key_range = shiftright({key}, 6) AND getbit(bits, int({key} & 63)) = 1"
-    return rows.join(seen, F.expr(is_seen), "left_anti")
+    rows, unseen = materialize_observed(rows.join(seen, F.expr(is_seen), "left_anti"), **metrics)
+    return rows, found | unseen
 
 
 def remember(state: JobState, rows: DataFrame, key: str) -> None:

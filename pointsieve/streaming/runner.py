@@ -6,13 +6,17 @@ import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pointsieve.parameters import require_choice
+from pointsieve.parameters import require_choice, require_count
 from pointsieve.sources.state import JobState
 
+ON_LATE_CHOICES = ("fail", "set_aside")
+
 _POLL_SECONDS = 0.05
 
 
@@ -21,16 +25,51 @@ class StreamOptions:
     """How a streaming job runs. By default it works through what is available and then ends.
 
     ``interval``, such as ``"10 seconds"``, makes it keep waiting for more. ``timeout`` ends it
-    after that many seconds. ``on_late`` tells a job that depends on order what to do with a new row
-    that comes after later ones: ``"fail"``, or ``"set_aside"`` into a table of late rows.
+    after that many seconds.
+
+    The others are for jobs that depend on order. A row waits for earlier ones until the highest
+    ``seq`` is ``lag`` ahead of it. ``drain`` says that the source has ended for good once it is
+    exhausted, so that the rows still waiting are passed on; otherwise they wait for the next run.
+    ``on_late`` tells what to do with a new row whose place has been passed: ``"fail"``, or
+    ``"set_aside"`` into a table of late rows.
     """
 
     interval: str | None = None
     timeout: float | None = None
     on_late: str = "fail"
+    lag: int = 0
+    drain: bool = False
 
     def __post_init__(self) -> None:
-        require_choice("on_late", self.on_late, "fail", "set_aside")
+        require_choice("on_late", self.on_late, *ON_LATE_CHOICES)
+        require_count("lag", self.lag)
+
+
+def start_query(writer: DataStreamWriter, folder: str, options: StreamOptions) -> StreamingQuery:
+    """Start a query with its checkpoint in ``folder``, or resume the one that is there."""
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+    return writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint").start()
+
+
+def run_query(
+    start: Callable[[], StreamingQuery],
+    options: StreamOptions,
+    is_complete: Callable[[], bool] = lambda: False,
+) -> bool:
+    """Let a query run as long as it should, and tell whether it has exhausted its source."""
+    deadline = time.monotonic() + (math.inf if options.timeout is None else options.timeout)
+    query = start()
+    try:
+        while not is_complete() and time.monotonic() < deadline:
+            if not query.awaitTermination(_POLL_SECONDS):
+                continue
+            if not query.lastProgress or "latestOffset" in query.lastProgress.durationMs:
+                return not options.interval
+            # It has only repeated an interrupted batch, without asking its source for more.
+            query = start()
+        return False
+    finally:
+        query.stop()
 
 
 def run_stream(
@@ -39,14 +78,15 @@ def run_stream(
     absorb: Callable[[DataFrame], None],
     options: StreamOptions,
     is_complete: Callable[[], bool] = lambda: False,
-) -> None:
+) -> bool:
     """Call ``absorb`` on every batch, each time within one commit of ``state``.
 
     The batch number is part of that commit, so a batch that Spark offers again after a failure is
-    recognised and changes nothing. Stops early once ``is_complete`` holds.
+    recognised and changes nothing. Stops early once ``is_complete`` holds. Tells whether it ended
+    because the source was exhausted instead.
     """
     if is_complete():
-        return
+        return False
     busy, complete = threading.Lock(), threading.Event()
 
     def on_batch(batch: DataFrame, number: int) -> None:
@@ -59,25 +99,17 @@ def run_stream(
             if is_complete():
                 complete.set()
 
-    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{state.path}/checkpoint").start()
-
-    deadline = time.monotonic() + (math.inf if options.timeout is None else options.timeout)
+    start = partial(start_query, stream.writeStream.foreachBatch(on_batch), state.path, options)
     try:
-        while not complete.is_set() and time.monotonic() < deadline:
-            if query.awaitTermination(_POLL_SECONDS):
-                break
+        return run_query(start, options, complete.is_set) and not complete.is_set()
     finally:
-        query.stop()
         # An interrupted batch has either committed or rolled back by the time it lets go.
         busy.acquire()
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run independent steps as concurrent Spark jobs, and wait for all of them."""
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps as concurrent Spark jobs, and wait for all of their results."""
     # Each thread gets its own copy of the query's job properties, so stopping it cancels them all.
     targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        for running in [pool.submit(target) for target in targets]:
-            running.result()
+        return [running.result() for running in [pool.submit(target) for target in targets]]

@@ -5,24 +5,26 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pointsieve.functions.geometry import Operand, operand
+from pointsieve.functions.geometry import operand
 from pointsieve.operators.reservoir import contenders, lowest_draws, with_draws
 from pointsieve.operators.sticky import (
     STICKY_SCHEMA,
+    add_sticky_increments,
     batch_rate,
-    extend_sticky_table,
+    sticky_increments,
     stream_rate,
+    tally_batch,
     with_batch_rates,
 )
 from pointsieve.parameters import FrequencyGoal, require_count, require_path
-from pointsieve.scratch import observed
+from pointsieve.scratch import Sized, materialize_sized, observed
 from pointsieve.sources.results import write_result
 from pointsieve.sources.state import JobState, Table
 from pointsieve.streaming.runner import StreamOptions, run_stream
 from pointsieve.streaming.sequence import ItemBatch, ordered_state, run_in_order, stream_length
 
 RESERVOIR_TABLE = {"reservoir": Table("seq long, item long, draw double, slot int")}
-STICKY_TABLE = {"sticky": Table(STICKY_SCHEMA)}
+STICKY_TABLE = {"sticky": Table(STICKY_SCHEMA, add_sticky_increments)}
 
 
 def stream_reservoir(
@@ -54,7 +56,7 @@ def stream_sticky(
 
     If the length is not known, the rate follows the size of each ``batch_id``, whose rows must then
     arrive together, or without that column the size of each delivery. No count is kept for items
-    that were never admitted.
+    that were never admitted, and a batch writes one row for each entry that it makes or raises.
     """
     return _run_sticky(stream, folder, length, goal, seed, options).read("sticky")
 
@@ -96,11 +98,12 @@ def _run_sticky(
 
     def absorb(batch: ItemBatch) -> None:
         if length is not None:
-            update_sticky(state, batch.items, stream_rate(goal, length), seed)
+            items, rate = batch.items, stream_rate(goal, length)
         elif "batch_id" in batch.items.columns:
-            update_sticky(state, with_batch_rates(batch.items, goal), "rate", seed)
+            items, rate = with_batch_rates(batch.items, goal), "rate"
         else:
-            update_sticky(state, batch.items, batch_rate(goal, batch.n_offered), seed)
+            items, rate = batch.items, batch_rate(goal, batch.n_offered)
+        update_sticky(state, materialize_sized(tally_batch(items, rate, seed)))
 
     run_in_order(stream, state, absorb, options)
     return state
@@ -120,6 +123,6 @@ def update_reservoir(state: JobState, items: DataFrame, size: int, seed: int) ->
         state.facts["highest_draw"] = observation.get["highest_draw"]
 
 
-def update_sticky(state: JobState, items: DataFrame, rate: Operand, seed: int) -> None:
-    """Count a batch of new items in the stored sticky table."""
-    state.replace("sticky", extend_sticky_table(state.read("sticky"), items, rate, seed))
+def update_sticky(state: JobState, tallies: Sized) -> None:
+    """Count a batch in the stored sticky table. Entries that it does not touch are not written."""
+    state.append("sticky", sticky_increments(state.read("sticky"), tallies))

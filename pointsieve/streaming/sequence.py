@@ -1,9 +1,10 @@
 """Item streams in which order matters: positions, and stopping at the n-th item.
 
-These jobs need a source that delivers batches by ascending ``seq``; within a batch any order will
-do. Replays are recognised whenever they come. A row that is new but lies below the highest ``seq``
-so far has lost its place: it fails the job, or is stored and counted as late if the options say so.
-Items without ``seq``, as ``read_item_stream`` gives them, are numbered as they arrive.
+These jobs see the items by ascending ``seq``. Within a batch any order will do, and across batches
+a row may trail the highest ``seq`` so far by less than ``StreamOptions.lag``: so long it waits in a
+reorder buffer. Replays are recognised whenever they come. A new row that trails further has lost
+its place. It fails the job, or is stored and counted as late if the options say so. Items without
+``seq``, as ``read_item_stream`` gives them, are numbered as they arrive and never wait.
 """
 
 from collections.abc import Callable, Mapping
@@ -15,38 +16,39 @@ from pyspark.sql import functions as F
 from pointsieve.jobs.timing import logger
 from pointsieve.operators.ordering import first_rows, number_rows, number_runs
 from pointsieve.parameters import require_count
-from pointsieve.scratch import Sized, materialize, materialize_sized
-from pointsieve.sources.files import Folder
+from pointsieve.scratch import Sized, materialize
 from pointsieve.sources.state import JobState, Table
-from pointsieve.streaming.replays import SEEN_TABLE, distinct_keys, remember, unseen
+from pointsieve.sources.tables import read_log
+from pointsieve.streaming.buffer import BufferedState
+from pointsieve.streaming.replays import first_deliveries, remember
 from pointsieve.streaming.runner import StreamOptions, run_stream, side_by_side
 
 
 class ItemBatch(NamedTuple):
-    """The new items of one batch, as a checkpoint.
+    """The next ``n_items`` items of the stream, as a checkpoint.
 
     ``n_before`` items came in earlier batches. ``n_offered`` is the size of this one, which
-    exceeds the number of ``items`` only if the job's limit falls inside it.
+    exceeds ``n_items`` only if the job's limit falls inside it.
     """
 
     items: DataFrame
+    n_items: int
     n_before: int
     n_offered: int
 
 
 def ordered_state(
     stream: DataFrame, folder: str, tables: Mapping[str, Table], **settings: Any
-) -> JobState:
+) -> BufferedState:
     """The state of a job with the given ``tables`` that is run by ``run_in_order``."""
-    return JobState(stream.sparkSession, folder, {**tables, **SEEN_TABLE}, **settings)
+    schema = _item_schema(stream)
+    return BufferedState(stream.sparkSession, folder, tables, schema, "seq", **settings)
 
 
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """``seq`` and ``item`` of what the job with its state in ``folder`` has set aside."""
-    late = Folder(spark, f"{folder}/late")
-    paths = [late.path] if late.names() else []
     # A batch that failed after writing here has written the same rows again.
-    return spark.read.schema("seq long, item long").parquet(*paths).distinct()
+    return read_log(spark, f"{folder}/late", "seq long, item long").distinct()
 
 
 def stream_length(state: JobState) -> int:
@@ -56,37 +58,46 @@ def stream_length(state: JobState) -> int:
 
 def run_in_order(
     stream: DataFrame,
-    state: JobState,
+    state: BufferedState,
     absorb: Callable[[ItemBatch], None],
     options: StreamOptions,
     n: int | None = None,
 ) -> None:
     """Pass each readable item to ``absorb`` once, and stop after the first ``n`` if given."""
+    is_bare = "seq" not in stream.columns
+
+    def pass_on(due: Sized) -> None:
+        length = stream_length(state)
+        if count := due.rows if n is None else min(due.rows, n - length):
+            taken = materialize(first_rows(due, ["seq"], count)) if count < due.rows else due.frame
+            state.facts["length"] = length + count
+            absorb(ItemBatch(taken, count, length, due.rows))
 
     def advance(batch: DataFrame) -> None:
-        length, is_bare = stream_length(state), "seq" not in batch.columns
         if is_bare:
-            batch = number_runs(batch, "split", "seq").withColumn("seq", F.expr(f"seq + {length}"))
-        items, found = distinct_keys(batch, "seq")
-        fresh, last_seq = Sized(items, found["rows"]), state.facts.get("last_seq")
-        if length and fresh.rows and found["low"] <= last_seq:
-            earlier = items.where(f"seq <= {last_seq}")
-            _handle_late(unseen(state, earlier, "seq", found["low"], last_seq), state, options)
-            fresh = materialize_sized(items.where(f"seq > {last_seq}"))
-        if not fresh.rows:
+            position = F.col("seq") + stream_length(state)
+            batch = number_runs(batch, "split", "seq").withColumn("seq", position)
+        is_late = state.is_behind
+        fresh, found = first_deliveries(state, batch, "seq", late=f"count_if({is_late})")
+        state.tally(n_received=found["received"], n_replays=found["received"] - found["rows"])
+        if not found["rows"]:
             return
-        count = fresh.rows if n is None else min(fresh.rows, n - length)
-        taken = first_rows(fresh, ["seq"], count)
-        taken = materialize(taken) if count < fresh.rows else taken
+        if found["late"]:
+            state.count_late(found["late"], options)
+            fresh.where(is_late).write.parquet(f"{state.path}/late", mode="append")
+        in_time = Sized(fresh.where(f"NOT {is_late}"), found["rows"] - found["late"])
+        mark = found["high"] - (0 if is_bare else options.lag)
         side_by_side(
             batch.sparkSession,
-            lambda: absorb(ItemBatch(taken, length, fresh.rows)),
-            lambda: is_bare or remember(state, taken, "seq"),
+            lambda: pass_on(state.exchange(in_time, found["high"], mark)),
+            lambda: is_bare or remember(state, fresh, "seq"),
         )
-        state.facts.update(length=length + count, last_seq=found["high"])
 
     readable = stream.where("item IS NOT NULL")
-    run_stream(readable, state, advance, options, lambda: stream_length(state) == n)
+    has_ended = run_stream(readable, state, advance, options, lambda: stream_length(state) == n)
+    if has_ended and options.drain and state.n_waiting:
+        with state.commit():
+            pass_on(state.drain())
     if n is not None and (length := stream_length(state)) < n:
         logger.warning("only %d of %d items have come; the results cover those", length, n)
 
@@ -116,19 +127,6 @@ def stream_prefix(
     return state.read("items")
 
 
-def _handle_late(rows: DataFrame, state: JobState, options: StreamOptions) -> None:
-    late, count = materialize_sized(rows)
-    if not count:
-        return
-    message = f"{count} new rows came after seq {state.facts['last_seq']} had been passed on"
-    if options.on_late == "fail":
-        raise ValueError(f"{message}; deliver in order, or use on_late='set_aside'")
-    late.write.parquet(f"{state.path}/late", mode="append")
-    remember(state, late, "seq")
-    state.facts["n_late"] = state.facts.get("n_late", 0) + count
-    logger.warning("%s; %d are set aside in %s/late", message, state.facts["n_late"], state.path)
-
-
 def _item_schema(stream: DataFrame) -> str:
     if "seq" not in stream.columns:
         stream = stream.selectExpr("0L AS seq", "*").drop("split")

@@ -9,7 +9,7 @@ from pointsieve.operators import lines
 from pointsieve.operators.frequency import add_item_counts
 from pointsieve.sources import state as state_module
 from pointsieve.sources import text
-from pointsieve.sources.backfill import split_into_loads, stream_files
+from pointsieve.sources.backfill import Backfill, split_into_loads
 from pointsieve.sources.results import read_result, write_result
 from pointsieve.sources.state import JobState, Table
 from tests.support import column_of, make_frame, make_points, rows_of
@@ -100,7 +100,7 @@ def test_loads_hold_every_row_once(spark):
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_table_is_streamed_in_several_batches_and_in_place_if_it_can(spark, folder, files):
     spark.range(60, numPartitions=files).write.parquet(folder)
-    stream = stream_files(spark, folder, "id long", 3).select("id", "_metadata.file_path")
+    stream = Backfill(spark, folder, "id long", 3).stream().select("id", "_metadata.file_path")
     batches = []
     writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -1,10 +1,7 @@
 """Streaming jobs give the batch answer whatever the batching, and across restarts and failures."""
 
-import os
-import time
 from collections import Counter
 from datetime import timedelta
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,37 +17,17 @@ from pointsieve.sources.state import JobState
 from pointsieve.sources.tables import SCHEMAS, load_points, load_sites
 from pointsieve.sources.text import read_item_stream
 from pointsieve.streaming import frequency, points, sampling, sequence
+from pointsieve.streaming.counts import stream_item_counts
 from pointsieve.streaming.runner import StreamOptions
-from tests.support import assert_same_table, column_of, make_items, rows_of, run_sql
+from tests.support import Inbox, assert_same_table, column_of, make_items, rows_of, run_sql
 
 GOAL = FrequencyGoal(phi=0.1, eps=0.05, delta=0.1)
 ITEMS = np.random.default_rng(12).zipf(1.5, 600)
 LOG = pa.table({"seq": np.arange(1, 601), "item": ITEMS, "batch_id": np.arange(600) // 250})
 
 
-class Inbox:
-    """A folder whose files arrive as one batch each, in the order of delivery."""
-
-    def __init__(self, spark, folder: Path) -> None:
-        self.spark, self.folder = spark, folder
-        folder.mkdir()
-
-    def deliver(self, *batches: pa.Table, schema: str = "seq long, item long, batch_id long"):
-        for batch in batches:
-            number = len(list(self.folder.iterdir()))
-            pq.write_table(batch, self.folder / str(number))
-            os.utime(self.folder / str(number), (time.time() + number,) * 2)
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-        return reader.parquet(str(self.folder))
-
-
-@pytest.fixture
-def inbox(spark, tmp_path):
-    return Inbox(spark, tmp_path / "inbox")
-
-
 ANY_ORDER_JOBS = {
-    "item_counts": lambda stream, folder, tables: frequency.stream_item_counts(stream, folder),
+    "item_counts": lambda stream, folder, tables: stream_item_counts(stream, folder),
     "window_frequent_items": lambda stream, folder, tables: frequency.stream_hourly_frequent_items(
         stream, folder, settings.GOAL.phi
     ),
@@ -90,19 +67,20 @@ def test_a_batch_counts_once_if_the_job_dies_in_it(inbox, folder, monkeypatch, s
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(JobState, step, die_afterwards)
-        frequency.stream_item_counts(stream, folder)
-    assert dict(rows_of(frequency.stream_item_counts(stream, folder))) == Counter(ITEMS.tolist())
+        frequency.stream_frequent_items(stream, folder, len(LOG), GOAL, seed=1)
+    summaries = frequency.stream_frequent_items(stream, folder, len(LOG), GOAL, seed=1)
+    assert dict(rows_of(summaries.histogram)) == Counter(ITEMS.tolist())
 
 
 def test_replays_and_first_deliveries_are_told_apart_however_late(inbox, folder):
     stream = inbox.deliver(LOG[:300], LOG[400:], LOG[500:], LOG[250:])
-    assert dict(rows_of(frequency.stream_item_counts(stream, folder))) == Counter(ITEMS.tolist())
+    assert dict(rows_of(stream_item_counts(stream, folder))) == Counter(ITEMS.tolist())
 
 
 def test_neighbouring_keys_of_any_size_and_sign_are_kept_apart(inbox, folder):
     keys = [-(2**63), -65, -64, -1, 0, 63, 64, 2**60, 2**60 + 1, 2**63 - 2, 2**63 - 1]
     batches = [pa.table({"seq": part, "item": part}) for part in (keys[::2], keys, keys[1::2])]
-    counts = frequency.stream_item_counts(inbox.deliver(*batches), folder)
+    counts = stream_item_counts(inbox.deliver(*batches), folder)
     assert rows_of(counts) == [(key, 1) for key in keys]
 
 
@@ -110,7 +88,7 @@ def test_thirty_batches_give_the_rows_of_three(spark, tmp_path):
     def run(count):
         inbox, size = Inbox(spark, tmp_path / f"inbox{count}"), len(LOG) // count
         stream = inbox.deliver(*(LOG[start : start + size] for start in range(0, len(LOG), size)))
-        counts = frequency.stream_item_counts(stream, f"{tmp_path}/counts{count}")
+        counts = stream_item_counts(stream, f"{tmp_path}/counts{count}")
         table = sampling.stream_sticky(stream, f"{tmp_path}/sticky{count}", len(LOG), GOAL, seed=1)
         return rows_of(counts), rows_of(table)
 
@@ -121,7 +99,7 @@ def test_rows_stored_out_of_order_fail_or_are_set_aside(spark, inbox, folder, sm
     stored = pq.read_table(f"{small_tables}/item_arrivals.parquet")
     quarter = len(stored) // 4 + 1
     stream = inbox.deliver(*(stored[n * quarter : (n + 1) * quarter] for n in range(4)))
-    with pytest.raises(StreamingQueryException, match="new rows came after seq"):
+    with pytest.raises(StreamingQueryException, match="new rows cannot be put in order"):
         sequence.stream_sequence(stream, folder)
     assert sequence.late_rows(spark, folder).isEmpty()
 
@@ -244,7 +222,7 @@ def test_bare_lines_are_counted_and_sampled_in_arrival_order(spark, tmp_path, fo
         sample = sampling.stream_reservoir(stream, f"{folder}/sample", 10, seed=1)
     expected = comparison.summarize(make_items(spark, ITEMS), GOAL, seed=1)
     assert rows_of(sample) == rows_of(expected.reservoir.drop("draw"))
-    counts = frequency.stream_item_counts(stream, f"{folder}/counts")
+    counts = stream_item_counts(stream, f"{folder}/counts")
     assert rows_of(counts) == rows_of(expected.histogram)
 
 
