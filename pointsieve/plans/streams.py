@@ -3,15 +3,18 @@
 Jobs that depend on order get a reorder buffer with the lag that the stored files turn out to need.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pointsieve.operators.frequency import contributions
 from pointsieve.operators.lines import parse_items
+from pointsieve.plans import settings
 from pointsieve.plans.settings import DELIVERIES, FINE_K, GOAL, RECENT, SEED, D, M
 from pointsieve.scratch import fresh_folder
 from pointsieve.sources.backfill import Backfill
 from pointsieve.sources.tables import SCHEMAS, load_items, load_points, load_sites, read_table
-from pointsieve.streaming import counts, frequency, points, sampling, sequence
+from pointsieve.streaming import counts, frequency, points, reorder, sampling, sequence
 from pointsieve.streaming.runner import StreamOptions
 from pointsieve.streaming.snapshots import Snapshots
 
@@ -48,6 +51,20 @@ def stream_sticky(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.stream_sticky(arrivals, state, length, GOAL, SEED, options)
 
 
+def sticky_unknown_length_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent items by sticky sampling alone, at a rate that follows each whole batch."""
+    arrivals, options = _buffered(spark, folder, "item_arrivals", "item", key="batch_id")
+    output = fresh_folder(spark, "sticky-report")
+    return sampling.sticky_items_job(arrivals, output, settings.OPEN_ENDED_GOAL, SEED, options)
+
+
+def stream_reorder_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The arrivals in the order in which they were sent, with late and untimed ones set aside."""
+    arrivals, options = _buffered(spark, folder, "item_arrivals", "item", "sent_at", key="batch_id")
+    log, options = fresh_folder(spark, "reordered"), replace(options, on_late="set_aside")
+    return reorder.reorder_by_time(arrivals, log, settings.SENDING_LAG, options)
+
+
 def frequent_items_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """The frequent items among the first four fifths of the stream lines, by all three methods."""
     lines, options = _buffered(spark, folder, "item_lines", "line")
@@ -125,7 +142,8 @@ def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def _buffered(
-    spark: SparkSession, folder: str, table: str, *columns: str
+    spark: SparkSession, folder: str, table: str, *columns: str, key: str = "seq"
 ) -> tuple[DataFrame, StreamOptions]:
     log = _backfill(spark, folder, table)
-    return log.stream().select("seq", *columns), StreamOptions(lag=log.lag("seq"), drain=True)
+    stream = log.stream().select(*dict.fromkeys(["seq", key, *columns]))
+    return stream, StreamOptions(lag=log.lag(key), drain=True)

@@ -1,7 +1,7 @@
 """The final results of ``plans.streams`` as DuckDB SQL."""
 
 from pointsieve.plans import common_sql as sql
-from pointsieve.plans.settings import GOAL, RECENT, D, M
+from pointsieve.plans.settings import GOAL, RECENT, SENDING_LAG, D, M
 
 INGEST_ITEM_STREAM = f"""
 SELECT *, row_number() OVER (ORDER BY seq) AS position FROM ({sql.LINE_ITEMS})
@@ -20,6 +20,23 @@ SELECT port, count(*) AS n_items, count(DISTINCT item) AS n_distinct, max(seq) A
 FROM ({STREAM_PREFIX}) GROUP BY port
 """
 
+STREAM_REORDER_JOB = f"""
+WITH items AS MATERIALIZED ({sql.ITEMS}), marks AS MATERIALIZED (
+    SELECT batch_id AS id,
+        max(max(sent_at)) OVER (ORDER BY id) - to_seconds({SENDING_LAG.total_seconds()}) AS mark
+    FROM items GROUP BY id
+), judged AS (
+    SELECT *, CASE WHEN sent_at IS NULL THEN 'untimed' WHEN passed_by < batch_id THEN 'late'
+        ELSE 'ordered' END AS status
+    FROM (SELECT *, (SELECT min(id) FROM marks WHERE mark > sent_at) AS passed_by FROM items)
+)
+SELECT seq, item, sent_at, status,
+    if(status = 'ordered', row_number() OVER (PARTITION BY status ORDER BY sent_at, seq), NULL)
+        AS position,
+    if(status = 'ordered', passed_by, NULL) AS released_batch
+FROM judged
+"""
+
 # The rows of the exact method in the snapshots that were taken after the listed ``lengths``.
 EXACT_SNAPSHOTS = f"""
 SELECT n_items, item, count(*) AS true_cnt,

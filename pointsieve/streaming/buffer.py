@@ -17,63 +17,81 @@ from pointsieve.streaming.replays import SEEN_TABLE
 from pointsieve.streaming.runner import StreamOptions
 
 
-class BufferedState(JobState):
-    """A job's ``tables`` with a buffer for rows of ``schema``, ordered by the integer ``key``.
+class ReorderBuffer:
+    """Rows of ``schema`` that wait in a job's state for a mark on their integer column ``key``.
 
-    The buffer, its mark and the job's own tables change in the same commits.
+    Rows with the same key always leave together.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        tables: Mapping[str, Table],
-        schema: str,
-        key: str,
-        **settings: Any,
-    ) -> None:
-        self._key = key
-        waiting = {"waiting": Table(schema, self._ahead_of_mark, order=key)}
-        super().__init__(spark, folder, {**tables, **waiting, **SEEN_TABLE}, key=key, **settings)
+    def __init__(self, state: JobState, schema: str, key: str) -> None:
+        self.key, self.name, self._state = key, f"waiting_{key}", state
+        self.table = Table(schema, self._ahead_of_mark, order=key)
 
     @property
     def mark(self) -> int | None:
         """The key up to which everything has been passed on, or None before there is one."""
-        return self.facts.get("mark")
+        return self._facts["mark"]
 
     @property
     def n_waiting(self) -> int:
         """The number of rows in the buffer."""
-        return self.facts.get("n_waiting", 0)
+        return self._facts["rows"]
 
     @property
     def is_behind(self) -> str:
         """SQL for whether the mark has passed a row."""
-        return "false" if self.mark is None else f"({self._key} <= {self.mark})"
+        return "false" if self.mark is None else f"({self.key} <= {self.mark})"
 
     def exchange(self, rows: Sized, highest: int, mark: int) -> Sized:
         """Take in ``rows``, raise the mark, and return a checkpoint of all that it has now passed.
 
-        ``rows`` are a checkpoint of rows that are not late, with keys of at most ``highest``.
+        ``rows`` are a checkpoint, with keys of at most ``highest``. Late ones come straight back.
         """
-        mark = mark if self.mark is None else max(mark, self.mark)
-        is_due, due = f"{self._key} <= {mark}", rows
+        facts, due = self._facts, rows
+        if self.mark is not None:
+            mark, highest = max(mark, self.mark), max(highest, facts["highest"])
+        is_due = f"{self.key} <= {mark}"
         if self.n_waiting or highest > mark:
-            waited = self.read("waiting", is_due)
+            waited = self._state.read(self.name, is_due)
             due = materialize_sized(waited.unionByName(rows.frame.where(is_due)))
-        self.facts.update(mark=mark, n_waiting=self.n_waiting + rows.rows - due.rows)
+        facts.update(mark=mark, highest=highest, rows=self.n_waiting + rows.rows - due.rows)
         if rows.rows and highest > mark:
-            self.append("waiting", rows.frame.where(f"NOT {is_due}"))
-            self.facts["last_waiting"] = max(highest, self.facts.get("last_waiting", highest))
+            self._state.append(self.name, rows.frame.where(f"NOT {is_due}"))
         return due
 
     def drain(self) -> Sized:
         """Raise the mark past all waiting rows and return them, for a source that has ended."""
-        due = Sized(self.read("waiting"), self.n_waiting)
-        if due.rows:
-            self.facts.update(mark=self.facts["last_waiting"], n_waiting=0)
+        due = Sized(self._state.read(self.name), self.n_waiting)
+        self._facts.update(mark=self._facts["highest"], rows=0)
         return due
 
+    @property
+    def _facts(self) -> dict[str, Any]:
+        return self._state.facts.setdefault(self.name, {"mark": None, "highest": None, "rows": 0})
+
+    def _ahead_of_mark(self, rows: DataFrame) -> DataFrame:
+        """Also applied when parts are merged, which is how passed rows leave the buffer."""
+        return rows.where(f"NOT {self.is_behind}")
+
+
+class BufferedState(JobState):
+    """A job's ``tables``, and ``buffers`` for the keys and row schemas of ``waiting``.
+
+    The buffers, their marks and the job's own tables change in the same commits.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        tables: Mapping[str, Table],
+        waiting: Mapping[str, str],
+        **settings: Any,
+    ) -> None:
+        self.buffers = [ReorderBuffer(self, schema, key) for key, schema in waiting.items()]
+        tables = {**tables, **SEEN_TABLE, **{buffer.name: buffer.table for buffer in self.buffers}}
+        super().__init__(spark, folder, tables, order=list(waiting), **settings)
+
     def count_late(self, count: int, options: StreamOptions) -> None:
         """Fail because of ``count`` late rows, or count them if the job is to set them aside."""
         message = f"{count} new rows cannot be put in order any more"
@@ -85,7 +103,3 @@ class BufferedState(JobState):
     def tally(self, **counts: int) -> None:
         """Add to the running totals among the facts."""
         self.facts.update({name: self.facts.get(name, 0) + count for name, count in counts.items()})
-
-    def _ahead_of_mark(self, rows: DataFrame) -> DataFrame:
-        """Also applied when parts are merged, which is how passed rows leave the buffer."""
-        return rows.where(f"NOT {self.is_behind}")

@@ -1,6 +1,6 @@
 """Putting an item stream back into the order in which it was sent, while it runs.
 
-The source delivers whole batches by ascending ``batch_id``. A batch's *mark* is the latest
+The source's batches are taken whole, by ascending ``batch_id``. A batch's *mark* is the latest
 ``sent_at`` in it or in any batch before, less a ``lag``. A row waits until a mark lies strictly
 after its time, and then gets the next ``position`` of an ordered log, which never changes again.
 Marks belong to the source's own batches, so it does not matter how many of them arrive together.
@@ -22,7 +22,11 @@ from pointsieve.streaming.buffer import BufferedState
 from pointsieve.streaming.replays import run_without_replays
 from pointsieve.streaming.runner import StreamOptions, side_by_side
 
+_COLUMNS = ("seq", "item", "sent_at")
 _ROW = "seq long, item long, sent_at timestamp_ntz"
+
+# A row first waits for the rest of its batch, and then for the rows that were sent before it.
+_WAITING = {"batch": f"{_ROW}, batch long", "time": f"{_ROW}, time long"}
 _TABLES = {
     "ordered": Table(f"{_ROW}, position long, released_batch long"),
     "quarantine": Table(f"{_ROW}, status string"),
@@ -40,29 +44,35 @@ def reorder_by_time(
     mark of an earlier batch, and ``untimed`` if it has no time. Those fail the job or are stored in
     a quarantine, as ``options.on_late`` says.
 
-    Without a column ``batch_id``, each delivery is one batch. A row whose batch has already been
-    delivered counts as part of the newest one. ``lag`` may change between runs.
+    If batches arrive whole and in order, ``options.lag`` can be 0. Otherwise it is the number of
+    batches by which a row may trail. One that trails further counts as part of the newest complete
+    batch. Without a column ``batch_id``, each delivery is one batch.
     """
     if lag < timedelta(0):
         raise ValueError(f"lag must not be negative, got {lag}")
-    state = BufferedState(stream.sparkSession, folder, _TABLES, f"{_ROW}, time long", "time")
+    state = BufferedState(stream.sparkSession, folder, _TABLES, _WAITING)
+    by_batch, by_time = state.buffers
 
-    def absorb(delivery: Sized) -> None:
-        batch = "batch_id" if "batch_id" in stream.columns else f"{state.facts['batch_number']}L"
+    def judge(whole: Sized) -> None:
+        rows = whole.frame.selectExpr(*_COLUMNS, f"{micros_since('sent_at')} AS time", "batch")
         if "last_batch" in state.facts:
-            batch = f"greatest({batch}, {state.facts['last_batch']})"
-        rows = delivery.frame.selectExpr(
-            "seq", "item", "sent_at", f"{micros_since('sent_at')} AS time", f"{batch} AS batch"
-        )
-        for batches in _latest_times(rows):
+            rows = rows.withColumn("batch", F.greatest("batch", F.lit(state.facts["last_batch"])))
+        for batches in _latest_times(rows) if whole.rows else ():
             page = rows.where(f"batch BETWEEN {batches[0].batch} AND {batches[-1].batch}")
             _advance(state, page, batches, lag // timedelta(microseconds=1), options)
 
-    columns = [name for name in stream.columns if name in ("seq", "item", "sent_at", "batch_id")]
+    def absorb(delivery: Sized) -> None:
+        batch = "batch_id" if "batch_id" in stream.columns else state.facts["batch_number"]
+        rows = delivery.frame.selectExpr(*_COLUMNS, f"bigint({batch}) AS batch")
+        highest = rows.agg(F.max("batch")).first()[0]
+        judge(by_batch.exchange(Sized(rows, delivery.rows), highest, highest - options.lag))
+
+    columns = [name for name in stream.columns if name in (*_COLUMNS, "batch_id")]
     readable = stream.select(columns).where("item IS NOT NULL")
     if run_without_replays(readable, "seq", state, absorb, options) and options.drain:
         with state.commit():
-            _extend_log(state, state.drain(), "bigint(NULL)")
+            judge(by_batch.drain())
+            _extend_log(state, by_time.drain(), "bigint(NULL)")
     ordered = state.read("ordered").withColumn("status", F.lit("ordered"))
     return union_all([state.read("quarantine"), ordered])
 
@@ -82,8 +92,9 @@ def _advance(
     state: BufferedState, rows: DataFrame, batches: list[Row], lag: int, options: StreamOptions
 ) -> None:
     """Sort out the ``rows`` of some whole ``batches``, and log those that their marks release."""
+    _, by_time = state.buffers
     # The buffer's marks are inclusive, so they lie one microsecond before those of the batches.
-    movers, marks = [], [state.mark]
+    movers, marks = [], [by_time.mark]
     for batch, latest in batches:
         if latest is not None and (marks[-1] is None or latest - lag - 1 > marks[-1]):
             movers.append(batch)
@@ -97,7 +108,7 @@ def _advance(
     accepted = Sized(rows.where("status IS NULL").drop("status"), found["rows"] - found["rejected"])
 
     def release() -> None:
-        due = state.exchange(accepted, found["latest"], marks[-1])
+        due = by_time.exchange(accepted, found["latest"], marks[-1])
         _extend_log(state, due, _step_function("time", marks[1:], movers))
 
     if found["rejected"]:

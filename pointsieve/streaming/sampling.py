@@ -54,9 +54,10 @@ def stream_sticky(
 ) -> DataFrame:
     """Keep the sticky table of an ordered stream that is expected to bring ``length`` items.
 
-    If the length is not known, the rate follows the size of each ``batch_id``, whose rows must then
-    arrive together, or without that column the size of each delivery. No count is kept for items
-    that were never admitted, and a batch writes one row for each entry that it makes or raises.
+    If the length is not known, the rate follows the size of each ``batch_id``. Its rows then wait
+    for each other, and ``options.lag`` counts batches. Without that column, the rate follows the
+    size of each delivery. No count is kept for items that were never admitted, and a batch writes
+    one row for each entry that it makes or raises.
     """
     return _run_sticky(stream, folder, length, goal, seed, options).read("sticky")
 
@@ -94,12 +95,14 @@ def _run_sticky(
 ) -> JobState:
     if length is not None:
         require_count("length", length)
-    state = ordered_state(stream, folder, STICKY_TABLE, length=length, seed=seed, **asdict(goal))
+    key = "batch_id" if length is None and "batch_id" in stream.columns else "seq"
+    settings = dict(asdict(goal), length=length, seed=seed)
+    state = ordered_state(stream, folder, STICKY_TABLE, key, **settings)
 
     def absorb(batch: ItemBatch) -> None:
         if length is not None:
             items, rate = batch.items, stream_rate(goal, length)
-        elif "batch_id" in batch.items.columns:
+        elif key == "batch_id":
             items, rate = with_batch_rates(batch.items, goal), "rate"
         else:
             items, rate = batch.items, batch_rate(goal, batch.n_offered)

@@ -38,11 +38,15 @@ class ItemBatch(NamedTuple):
 
 
 def ordered_state(
-    stream: DataFrame, folder: str, tables: Mapping[str, Table], **settings: Any
+    stream: DataFrame, folder: str, tables: Mapping[str, Table], key: str = "seq", **settings: Any
 ) -> BufferedState:
-    """The state of a job with the given ``tables`` that is run by ``run_in_order``."""
-    schema = _item_schema(stream)
-    return BufferedState(stream.sparkSession, folder, tables, schema, "seq", **settings)
+    """The state of a job with the given ``tables`` that is run by ``run_in_order``.
+
+    ``key`` may be a coarser column that rises with ``seq``. Rows that share its value are then
+    passed on together, and the lag counts its values.
+    """
+    waiting = {key: _item_schema(stream)}
+    return BufferedState(stream.sparkSession, folder, tables, waiting, **settings)
 
 
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +68,7 @@ def run_in_order(
     n: int | None = None,
 ) -> None:
     """Pass each readable item to ``absorb`` once, and stop after the first ``n`` if given."""
-    is_bare = "seq" not in stream.columns
+    [buffer], is_bare = state.buffers, "seq" not in stream.columns
 
     def pass_on(due: Sized) -> None:
         length = stream_length(state)
@@ -77,8 +81,9 @@ def run_in_order(
         if is_bare:
             position = F.col("seq") + stream_length(state)
             batch = number_runs(batch, "split", "seq").withColumn("seq", position)
-        is_late = state.is_behind
-        fresh, found = first_deliveries(state, batch, "seq", late=f"count_if({is_late})")
+        is_late = buffer.is_behind
+        metrics = {"late": f"count_if({is_late})", "highest": f"max({buffer.key})"}
+        fresh, found = first_deliveries(state, batch, "seq", **metrics)
         state.tally(n_received=found["received"], n_replays=found["received"] - found["rows"])
         if not found["rows"]:
             return
@@ -86,18 +91,18 @@ def run_in_order(
             state.count_late(found["late"], options)
             fresh.where(is_late).write.parquet(f"{state.path}/late", mode="append")
         in_time = Sized(fresh.where(f"NOT {is_late}"), found["rows"] - found["late"])
-        mark = found["high"] - (0 if is_bare else options.lag)
+        mark = found["highest"] - (0 if is_bare else options.lag)
         side_by_side(
             batch.sparkSession,
-            lambda: pass_on(state.exchange(in_time, found["high"], mark)),
+            lambda: pass_on(buffer.exchange(in_time, found["highest"], mark)),
             lambda: is_bare or remember(state, fresh, "seq"),
         )
 
     readable = stream.where("item IS NOT NULL")
     has_ended = run_stream(readable, state, advance, options, lambda: stream_length(state) == n)
-    if has_ended and options.drain and state.n_waiting:
+    if has_ended and options.drain and buffer.n_waiting:
         with state.commit():
-            pass_on(state.drain())
+            pass_on(buffer.drain())
     if n is not None and (length := stream_length(state)) < n:
         logger.warning("only %d of %d items have come; the results cover those", length, n)
 

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import groupby, pairwise
 
@@ -13,10 +14,12 @@ from pyspark.errors import StreamingQueryException
 
 from pointsieve import cli
 from pointsieve.operators.frequency import contributions
+from pointsieve.operators.sticky import sticky_sample_batch_rate
 from pointsieve.plans import common_sql, sampling, streams, streams_sql
+from pointsieve.plans.settings import OPEN_ENDED_GOAL, SEED
 from pointsieve.sources.backfill import Backfill
 from pointsieve.sources.state import JobState
-from pointsieve.sources.tables import SCHEMAS
+from pointsieve.sources.tables import SCHEMAS, load_items
 from pointsieve.streaming.reorder import reorder_by_time
 from pointsieve.streaming.runner import StreamOptions
 from pointsieve.streaming.sequence import late_rows, stream_prefix, stream_sequence
@@ -110,7 +113,7 @@ def test_the_buffer_takes_the_lowest_and_highest_keys(inbox, folder):
 def test_a_row_is_written_to_the_buffer_once_however_long_it_waits(inbox, folder, appended):
     stream = inbox.deliver(*(batch(n, n + 100) for n in range(9)), batch(160), batch(90))
     log = stream_prefix(stream, folder, 100, StreamOptions(lag=155, drain=True))
-    assert [len(rows) for rows in appended["waiting"]] == [2] * 9 + [1, 1]
+    assert [len(rows) for rows in appended["waiting_seq"]] == [2] * 9 + [1, 1]
     assert [len(rows) for rows in appended["items"]] == [6, 14] and log.distinct().count() == 20
 
 
@@ -143,6 +146,15 @@ def test_the_sticky_table_of_a_stream_in_stored_order_is_that_of_the_table(spark
     assert rows_of(streams.stream_sticky(spark, medium_tables)) == table
 
 
+@pytest.mark.parametrize("count", [3, 7])
+def test_sticky_report_needs_no_length(spark, medium_tables, monkeypatch, count):
+    monkeypatch.setattr(streams, "DELIVERIES", count)
+    items = load_items(spark, medium_tables, "batch_id")
+    table, n = rows_of(sticky_sample_batch_rate(items, OPEN_ENDED_GOAL, SEED)), items.count()
+    expected = [(*row, n, row[2] >= (0.04 - 0.03) * n) for row in table]
+    assert rows_of(streams.sticky_unknown_length_job(spark, medium_tables)) == expected
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
 def test_stream_report_covers_exactly_the_first_items(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -176,6 +188,13 @@ def test_sending_order_is_that_of_a_plain_buffer_in_any_deliveries(
     assert rows_of(reorder_by_time(stream, folder, HOUR, LAST_RUN)) == expected
 
 
+@pytest.mark.parametrize(("lag", "status"), [(2, "ordered"), (0, "late")])
+def test_a_straggler_is_judged_with_its_batch_if_that_waits_for_it(inbox, folder, lag, status):
+    stream = inbox.deliver(timed((1, 0, 0), (3, 1, 50)), timed((2, 0, 1), (4, 0, 50)), schema=TIMED)
+    rows = reorder_by_time(stream, folder, timedelta(0), replace(LAST_RUN, lag=lag))
+    assert column_of(rows, "status", "seq") == ["ordered", status, "ordered", "ordered"]
+
+
 def test_a_row_exactly_at_the_mark_is_neither_late_nor_released(inbox, folder):
     first, second = timed((1, 0, 10), (2, 0, 4), (3, 0, 5)), timed((4, 0, 5), (5, 0, 4), (6, 0, 11))
     stream = inbox.deliver(first, second, schema="seq long, sent_at timestamp_ntz, item long")
