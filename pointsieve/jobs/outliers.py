@@ -7,7 +7,7 @@ from pointsieve.jobs.timing import timed
 from pointsieve.operators.grid import classify_cells, grid_totals, label_points, smallest_cells
 from pointsieve.operators.joins import sized_join, union_all
 from pointsieve.operators.lines import parse_points
-from pointsieve.operators.ordering import number_rows, top_rows
+from pointsieve.operators.ordering import number_rows, rank_among, top_rows
 from pointsieve.operators.outliers import Screening, exact_outliers, without_outliers
 from pointsieve.operators.peeling import peel_outliers
 from pointsieve.operators.points import with_point_ids
@@ -82,12 +82,8 @@ def outlier_list_job(
         outliers = materialize_sized(exact_outliers(points, d, m))
 
     places = lines.selectExpr("file_name", "line_id AS point_id")
-    places = number_rows(places, ["file_name", "point_id"])
-    firsts = materialize_sized(places.groupBy("file_name").agg(F.expr("min(position) AS first")))
-    traced = sized_join(places, outliers, ["point_id"], side_is_even=True)
-    traced = sized_join(traced, firsts, ["file_name"], side_is_even=True).selectExpr(
-        "file_name", "position - first + 1 AS line_no", "x", "y", "n_neighbors"
-    )
+    traced = rank_among(places, outliers, "file_name", "point_id", "line_no")
+    traced = traced.select("file_name", "line_no", "x", "y", "n_neighbors")
     order = ["n_neighbors", F.col("x") + 0.0, F.col("y") + 0.0, "file_name", "line_no"]
     totals = spark.sql(f"SELECT {n_points}L AS n_points, {outliers.rows}L AS n_outliers")
     write_result(totals, output, "totals")

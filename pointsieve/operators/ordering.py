@@ -12,6 +12,9 @@ from pointsieve.scratch import Sized, materialize, materialize_sized
 
 Order = Sequence[str | Column]
 
+# A window of ``rank_among`` covers up to 2**_BLOCK_BITS words.
+_BLOCK_BITS = 14
+
 # Coordinates become 61-bit integers with this many bits after the binary point.
 _FRACTION_BITS = 30
 
@@ -81,6 +84,32 @@ def number_runs(frame: DataFrame, run: str, position: str = "position") -> DataF
     return sized_join(rows, shifts, [run]).selectExpr(*kept, f"_row + _shift AS {position}")
 
 
+def rank_among(rows: DataFrame, chosen: Sized, group: str, key: str, rank: str) -> DataFrame:
+    """Give some ``chosen`` rows their ``group`` and their ``rank`` in it, by the unique ``key``.
+
+    The integer keys of ``rows`` are packed into words of 64 bits, and only the words are shuffled.
+    Those before a word are counted within its block of words, and then over the earlier blocks.
+    """
+    bit = f"shiftleft(1L, int({key} & 63))"
+    words = materialize(
+        rows.groupBy(group, F.shiftright(key, 6).alias("_word"))
+        .agg(F.expr(f"bit_or({bit}) AS _bits"), F.expr("count(*) AS _size"))
+        .withColumn("_block", F.shiftright("_word", _BLOCK_BITS))
+    )
+    blocks = words.groupBy(group, "_block").agg(F.sum("_size").alias("_size"))
+    start = f"sum(_size) OVER (PARTITION BY {group} ORDER BY _block) - _size AS _start"
+    blocks = materialize_sized(blocks.selectExpr(group, "_block", start))
+    end = f"_start + sum(_size) OVER (PARTITION BY {group}, _block ORDER BY _word) AS _end"
+    words = sized_join(words, blocks, ["_block"], by=[group], side_is_even=True)
+    wanted = Sized(chosen.frame.withColumn("_word", F.shiftright(key, 6)), chosen.rows)
+    from_here = f"bit_count(shiftrightunsigned(_bits, int({key} & 63)))"
+    return (
+        sized_join(materialize(words.selectExpr("*", end)), wanted, ["_word"], side_is_even=True)
+        .where(f"_bits & {bit} != 0")
+        .selectExpr(*chosen.frame.columns, group, f"_end - {from_here} + 1 AS {rank}")
+    )
+
+
 def exact_percentile(
     frame: DataFrame, group: str, value: str, percent: int, unique: str
 ) -> DataFrame:

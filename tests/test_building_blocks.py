@@ -52,6 +52,16 @@ def test_positions_continue_across_ranges(spark):
     assert column_of(numbered, "position", "id") == list(range(500, 0, -1))
 
 
+def test_chosen_rows_are_ranked_among_interleaved_groups(either_spark):
+    keys = [-(2**63), *range(-70, 70), *range(2**20 - 5, 2**20 + 5), 2**63 - 1]
+    groups = [(None, "a", "b")[key * key % 7 % 3] for key in keys]
+    rows = make_frame(either_spark, key=keys, part=groups)
+    chosen = scratch.Sized(rows.where("key % 5 != 0").select("key"), len(keys))
+    ranks = [(key, g, groups[: n + 1].count(g)) for n, (key, g) in enumerate(zip(keys, groups))]
+    ranked = ordering.rank_among(rows, chosen, "part", "key", "rank")
+    assert rows_of(ranked) == [row for row in ranks if row[0] % 5]
+
+
 def test_percentile_is_the_smallest_value_that_covers_the_share(spark):
     sizes = [1, 99, 100, 101, 200]
     values = [value for size in sizes for value in range(1, size + 1)]
