@@ -6,7 +6,8 @@ parallel. The best set of centres is then measured against every point.
 
 The cover has ``400 * k + z`` cells, which makes their side less than 2/9 of the best radius for
 any ``k`` and ``z``. A search needs memory in proportion to it and compares only nearby cells. The
-radius is at most 7.1 times the best possible, and usually far closer to it.
+radius is at most 7.1 times the best possible, and usually far closer to it. A cover that would not
+fit into a task is never built; ``densest_blocks`` then keeps the same bound.
 """
 
 import math
@@ -18,9 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointsieve.functions.vectorized import Strips, arrays, distances, nearest_of, with_columns
+from pointsieve.limits import TASK_ROWS
 from pointsieve.operators.assignment import nearest_center
 from pointsieve.operators.cover import as_cover, finest_level, merge_covers
-from pointsieve.operators.ordering import top_rows
+from pointsieve.operators.densest_blocks import densest_block_centers
+from pointsieve.operators.ordering import number_rows, top_rows
 from pointsieve.operators.traversal import traverse
 from pointsieve.parameters import require_count
 from pointsieve.scratch import materialize
@@ -53,10 +56,17 @@ def kcenter_trimmed(points: DataFrame, k: int, z: int) -> DataFrame:
     """
     require_count("k", k, at_least=1)
     require_count("z", z)
-    centers = _best_centers(merge_covers(as_cover(points), _CELLS_PER_DISC * k + z), k, z)
+    cover_size, order = _CELLS_PER_DISC * k + z, [F.desc("dist"), "point_id"]
+    if cover_size <= TASK_ROWS.of(points):
+        centers = _best_centers(merge_covers(as_cover(points), cover_size), k, z)
+    else:
+        centers = densest_block_centers(points, k, z)
 
     assigned = nearest_center(points, centers).where("dist > 0")
-    farthest = materialize(top_rows(assigned, [F.desc("dist"), "point_id"], z + 1))
+    if z < TASK_ROWS.of(points):
+        farthest = materialize(top_rows(assigned, order, z + 1))
+    else:
+        farthest = number_rows(assigned, order, "rank")
     radius = farthest.where(f"rank > {z}").selectExpr("coalesce(max(dist), 0D)").scalar()
     chosen = centers.selectExpr("'center' AS role", "center_rank AS rank", "point_id", "x", "y")
     left_out = farthest.where(f"rank <= {z}").selectExpr("'left_out' AS role", "*")

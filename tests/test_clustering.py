@@ -127,6 +127,18 @@ def test_trimming_finds_tight_clusters_among_thousands_of_strays(spark):
     assert trimmed.kcenter_trimmed(make_points(spark, positions), k=10, z=5000).first().radius < 1.2
 
 
+def test_trimming_more_points_than_fit_into_a_task_builds_no_cover(tight_spark, monkeypatch):
+    monkeypatch.delattr(trimmed, "merge_covers")
+    rng = np.random.default_rng(19)
+    square = [(0, 0), (0.01, 0), (0, 0.01), (-0.01, 0), (0, -0.01)]
+    positions = [*square * 40, *np.add(square, (7, 7)), *rng.uniform(-900, 900, (400, 2))]
+    found = trimmed.kcenter_trimmed(make_points(tight_spark, positions), k=2, z=400)
+    centers = rows_of(found.where("role = 'center'"), "x", "y")
+    gaps = np.sort(distance_matrix(positions, centers).min(axis=1))[::-1]
+    assert column_of(found.where("role = 'left_out'"), "dist", "rank") == gaps[:400].tolist()
+    assert set(column_of(found, "radius")) == {gaps[400]} and gaps[400] <= 7.1 * 0.01
+
+
 def test_many_centres_do_not_depend_on_partitions_or_limits(spark, tight_spark):
     positions = np.random.default_rng(17).normal(size=(2000, 2))
     whole = kcenter.kcenter_by_traversal(make_points(spark, positions).coalesce(1), 12)
