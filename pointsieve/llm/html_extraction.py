@@ -2,8 +2,8 @@
 
 Every element subtree of every page is hashed, and the hashes are counted per host. A subtree that
 recurs across many of a host's pages is part of its template and is deleted, whatever it is called.
-What changes from page to page, like adverts and reader comments, or stands on a host with too few
-pages to compare, is recognised by its markup instead.
+The article is then sought in the prose that remains. Markup is only needed for what changes from
+page to page, like adverts and reader comments, or stands on a host with too few pages to compare.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from xxhash import xxh3_64_intdigest
 
 from pointsieve.llm.frames import ROW_KEY, look_up, row_key, set_aside, settle
 from pointsieve.llm.hot_keys import look_up_skewed
@@ -53,10 +52,11 @@ def extract_main_text(
     joined by line breaks. Articles may well share a sentence, so a subtree ``within_article`` has
     to recur far more widely than one ``around_article`` before it is deleted.
 
-    Pages with the same article count once, so copies and repeated rows do not turn it into a
+    Pages with the same unmarked text count once, so copies and repeated rows do not turn it into a
     template. A page whose ``url`` is null or names no host is judged by its markup alone, and
     ``page_id`` may be null. Null or empty ``html`` gives an empty text. Pages of any length and
-    depth are read whole, in linear time.
+    depth are read whole, in linear time. Of containers with equally much prose, the first counts as
+    the article's. Columns named like the results are replaced, and an empty table stays empty.
     """
     key = row_key("page_id", "url", "html")
     rows, carried = set_aside(pages, **key, host=_HOST, html=decodable("html"))
@@ -98,12 +98,12 @@ def _subtrees() -> Column:
 
     def describe(html: str) -> tuple[int, list[tuple]]:
         page = Outline(html)
-        article = "\n".join(text for text, chrome in zip(page.blocks, page.chrome) if not chrome)
+        body = page.article().body
         subtrees = [
-            (digest, first, end, first < page.body.stop and end > page.body.start)
+            (digest, first, end, first < body.stop and end > body.start)
             for digest, first, end in page.subtrees
         ]
-        return xxh3_64_intdigest(article.encode()) >> 1, subtrees
+        return page.identity, subtrees
 
     @F.arrow_udf(from_arrow_type(kind))
     def outline(pages: pa.Array) -> pa.Array:
@@ -118,9 +118,7 @@ def _main_text() -> Column:
 
     def extract(html: str, template: list[list[int]]) -> tuple[str, int]:
         page = Outline(html)
-        deleted = page.covered(template)
-        signs = zip(page.blocks, page.chrome, deleted)
-        return "\n".join(text for text, *against in signs if not any(against)), sum(deleted)
+        return "\n".join(page.article(template).blocks), sum(page.covered(template))
 
     @F.arrow_udf(from_arrow_type(kind))
     def main(pages: pa.Array, templates: pa.Array) -> pa.Array:

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import accumulate
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -32,6 +33,11 @@ _BLOCKS = (
     | set("legend li ol p pre summary table tbody tfoot th thead tr ul".split())
 )
 _NEVER_CHROME = _HEADINGS | {"main"}
+_TABLE_PARTS = set("caption tbody td tfoot th thead tr".split())
+_SECTIONING = ("article", "main", "section")
+
+# A stray word or two beside an element that calls itself the article do not speak against it.
+_STRAY_CHARS = 10
 
 # Elements that end an open one of these kinds, unless it lies outside the enclosing list or table.
 _ENDS_OPEN = {
@@ -51,12 +57,21 @@ _CHROME_WORDS = set(
     popup promo related replies reply search share sidebar social sponsor sponsored subscribe
     toolbar topbar""".split()
 )
-# A class like this describes a layout, a topic or a setting, not the element itself.
-_DESCRIPTIVE = re.compile(
-    r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|[a-z]++[-_](?:open|closed|enabled|disabled))"
+# Words that only say where such a part is or how it is built.
+_LAYOUT_WORDS = set(
+    """area articles bar block bottom box button buttons container form global icons inline inner
+    item items left link links list main mobile outer page panel post posts primary reader right
+    secondary section signup site slot stories thread top unit user widget wrap wrapper""".split()
 )
 
 
+class Article(NamedTuple):
+    """The ``blocks`` of a page's main text, and the range of all blocks that is its ``body``."""
+
+    blocks: list[str]
+    body: range
+
+
 @dataclass(slots=True, eq=False)
 class _Element:
     tag: str
@@ -67,6 +82,7 @@ class _Element:
     end: int = 0
     holds_article: bool = False
     holds_title: bool = False
+    holds_heading: bool = False
     content: list[str] = field(default_factory=list)
 
 
@@ -74,19 +90,43 @@ class Outline:
     """A page's visible ``blocks`` in order, its ``subtrees``, and what its markup says of them.
 
     A subtree is the hash of a block element's tag path and content, with the range of blocks in
-    it. ``chrome`` tells for each block whether markup puts it outside the article, and ``body`` is
-    the range of blocks that most likely is the article.
+    it.
     """
 
     def __init__(self, html: str) -> None:
         self.blocks: list[str] = []
         self.subtrees: list[tuple[int, int, int]] = []
         self._root = self._current = _Element("", "", None, 0, 0)
-        self._open, self._closed, self._prose = Counter(), [], Counter()
+        self._open, self._closed = Counter(), []
         self._enclosing, self._containers = [self._root], [self._root]
-        self._pending, self._link_chars, self._linked, self._unseen = [], 0, [], 0
+        self._pending, self._link_chars, self._unseen = [], 0, 0
+        # For each block: its tag, its container, and its characters outside links.
+        self._tags, self._homes, self._unlinked = [], [], []
         self._read(html)
-        self.chrome, self.body = self._locate_article()
+        chrome = (e for e in self._closed if e.role == "chrome")
+        self._marked = [(e.first, e.end) for e in chrome if not self._wraps_article(e)]
+
+    @property
+    def identity(self) -> int:
+        """A hash of the text that markup does not rule out, which copies of a page share."""
+        unmarked = (text for text, out in zip(self.blocks, self.covered(self._marked)) if not out)
+        return xxh3_64_intdigest("\n".join(unmarked).encode()) >> 1
+
+    def article(self, template: Iterable[Sequence[int]] = ()) -> Article:
+        """What is left without the ``template``'s ranges of blocks and what markup rules out.
+
+        Tags, roles and whole names such as ``comment-list`` rule an element out, unless it wraps
+        the article. One such word in a longer name is only a hint, which needs a second sign. And
+        an ``<article>`` or ``<main>`` confines the text only if the remaining prose bears it out.
+        """
+        gone = self.covered([*template, *self._marked])
+        prose = [0 if out else chars for chars, out in zip(self._unlinked, gone)]
+        declared = self._declared_article(gone, prose)
+        body = range(declared[0], declared[-1] + 1) if declared else self._densest_container(prose)
+
+        off = self._inside(e for e in self._closed if e.role == "hinted" and self._is_off(e, body))
+        kept = declared or self._without_menus(body, prose)
+        return Article([self.blocks[n] for n in kept if not gone[n] and not off[n]], body)
 
     def covered(self, ranges: Iterable[Sequence[int]]) -> list[bool]:
         """For each block, whether it lies in any of the ``ranges`` from first to before end."""
@@ -112,6 +152,8 @@ class Outline:
             self._pop()
         self._flush()
         self._root.end = len(self.blocks)
+        self._chars_before = list(accumulate(map(len, self.blocks), initial=0))
+        self._unlinked_before = list(accumulate(self._unlinked, initial=0))
 
     def _text(self, text: str) -> None:
         if not self._unseen:
@@ -121,9 +163,10 @@ class Outline:
     def _flush(self) -> None:
         if self._pending and (text := " ".join("".join(self._pending).split())):
             self.blocks.append(text)
-            self._linked.append(2 * self._link_chars > len(text))
             self._enclosing[-1].content.append(text)
-            self._prose[self._containers[-1]] += len(text) - self._link_chars
+            self._tags.append(self._enclosing[-1].tag)
+            self._homes.append(self._containers[-1])
+            self._unlinked.append(max(len(text) - self._link_chars, 0))
         self._pending, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -139,11 +182,13 @@ class Outline:
         elif attributes.endswith("/") and tag != "a":
             return
         role = _role(tag, attributes)
+        if tag == "header" and any(self._open[outer] for outer in _SECTIONING):
+            role = "hinted"
         path = xxh3_64_intdigest(tag.encode(), self._current.path)
         self._current = element = _Element(tag, role, self._current, len(self.blocks), path)
         self._open[tag] += 1
         self._unseen += role == "unseen"
-        element.holds_title = tag == "h1"
+        element.holds_title, element.holds_heading = tag == "h1", tag in _HEADINGS
         element.holds_article = role == "main" or tag == "h1" and self._open["article"] > 0
         if tag in _BLOCKS:
             self._enclosing.append(element)
@@ -175,36 +220,65 @@ class Outline:
         self._current = element.parent
         self._current.holds_article |= element.holds_article
         self._current.holds_title |= element.holds_title
+        self._current.holds_heading |= element.holds_heading
         self._open[element.tag] -= 1
         self._unseen -= element.role == "unseen"
         return element.tag
 
-    def _locate_article(self) -> tuple[list[bool], range]:
-        chars = list(accumulate(map(len, self.blocks), initial=0))
+    def _chars(self, element: _Element) -> int:
+        return self._chars_before[element.end] - self._chars_before[element.first]
+
+    def _wraps_article(self, element: _Element) -> bool:
+        has_most = 2 * self._chars(element) > self._chars(self._root)
+        is_plain = element.tag in ("div", "form", "section")
+        return element.holds_article or element.holds_title and has_most and is_plain
 
-        def is_wrapper(element: _Element) -> bool:
-            """What lies around the article is not chrome, whatever it is called."""
-            has_most = 2 * (chars[element.end] - chars[element.first]) > chars[-1]
-            is_plain = element.tag in ("div", "form", "section")
-            return element.holds_article or element.holds_title and has_most and is_plain
+    def _is_off(self, element: _Element, body: range) -> bool:
+        """Whether an element without a heading is mostly links, or a box beside the body."""
+        unlinked = self._unlinked_before[element.end] - self._unlinked_before[element.first]
+        beside = element.end <= body.start or element.first >= body.stop
+        is_box = beside and element.tag == "div"
+        return not element.holds_heading and (is_box or 2 * unlinked < self._chars(element))
 
-        chrome = self._inside(e for e in self._closed if e.role == "chrome" and not is_wrapper(e))
+    def _declared_article(self, gone: list[bool], prose: list[int]) -> list[int]:
+        """The blocks of the articles, or else of the main part, if those have title or most prose.
+
+        A title that stands before them belongs to them.
+        """
+        titles = [n for n, tag in enumerate(self._tags) if tag == "h1" and prose[n]]
         for role in ("article", "main"):
-            inside = self._inside(e for e in self._closed if e.role == role)
-            if kept := [n for n, within in enumerate(inside) if within and not chrome[n]]:
-                outside = [marked or not within for marked, within in zip(chrome, inside)]
-                return outside, range(kept[0], kept[-1] + 1)
-        unmarked = list(accumulate((not marked for marked in chrome), initial=0))
-        candidates = (e for e in self._prose if unmarked[e.end] > unmarked[e.first])
-        body = max(candidates, key=self._prose.get, default=self._root)
-        return [any(signs) for signs in zip(chrome, self._linked)], range(body.first, body.end)
+            inside = self._inside(e for e in self._closed if role in (e.tag, e.role))
+            blocks = [n for n, within in enumerate(inside) if within and not gone[n]]
+            own_titles = [n for n in titles if inside[n]]
+            has_most = 2 * sum(prose[n] for n in blocks) + _STRAY_CHARS >= sum(prose)
+            if blocks and (has_most or titles and own_titles == titles):
+                return blocks if own_titles else [n for n in titles if n < blocks[0]][-1:] + blocks
+        return []
+
+    def _densest_container(self, prose: list[int]) -> range:
+        """The blocks of the container with the most prose of its own; of equal ones, the first."""
+        totals = Counter()
+        for home, chars in zip(self._homes, prose):
+            totals[home] += chars
+        densest = max(totals, key=totals.get, default=self._root)
+        while densest.tag == "section":
+            densest = densest.parent
+        return range(densest.first, densest.end)
+
+    def _without_menus(self, body: range, prose: list[int]) -> list[int]:
+        """Blocks that are mostly links stay only as paragraphs of the body, or amid its prose."""
+        plain = [2 * chars >= len(text) for chars, text in zip(prose, self.blocks)]
+        written = [n for n in body if plain[n]]
+        amid = range(written[0], written[-1]) if written else range(0)
+        paragraphs = {n for n in body if self._tags[n] == "p" or self._tags[n] in _HEADINGS}
+        return [n for n, stays in enumerate(plain) if stays or n in amid or n in paragraphs]
 
     def _inside(self, elements: Iterable[_Element]) -> list[bool]:
         return self.covered((element.first, element.end) for element in elements)
 
 
 def _role(tag: str, attributes: str) -> str:
-    """``unseen``, ``chrome``, ``article``, ``main``, or nothing."""
+    """``unseen``, ``chrome``, ``hinted`` to be chrome, ``article``, ``main``, or nothing."""
     role = "unseen" if tag in _UNSEEN else "chrome" if tag in _CHROME else ""
     if attributes and not role and tag not in ("html", "body"):
         values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
@@ -213,7 +287,9 @@ def _role(tag: str, attributes: str) -> str:
         if values.get("role") in ("article", "main"):
             return values["role"]
         names = " ".join(values.get(name, "") for name in ("role", "class", "id"))
-        words = re.findall("[a-z]+", _DESCRIPTIVE.sub("", names))
-        if tag in _BLOCKS and tag not in _NEVER_CHROME and not _CHROME_WORDS.isdisjoint(words):
-            return "chrome"
+        names = (set(re.findall("[a-z]+", name)) for name in names.split())
+        telling = [words - _LAYOUT_WORDS for words in names if words & _CHROME_WORDS]
+        if telling and tag in _BLOCKS and tag not in _NEVER_CHROME:
+            is_named = any(words <= _CHROME_WORDS for words in telling)
+            return "chrome" if is_named and tag not in _TABLE_PARTS else "hinted"
     return tag if tag in ("article", "main") else role

@@ -1,12 +1,14 @@
 import re
+from collections import defaultdict
 from html import unescape
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pointsieve.llm import queries
-from pointsieve.llm.html_extraction import extract_main_text
+from pointsieve.llm.html_extraction import Recurrence, extract_main_text
 from pointsieve.llm.html_outline import Outline
 from tests.llm.corpora import assert_untouched, in_order, prose, stored_rows, with_clashes
 from tests.support import column_of, rows_of
@@ -23,8 +25,7 @@ def paragraph(seed):
 
 
 def article_of(html):
-    page = Outline(html)
-    return [text for text, chrome in zip(page.blocks, page.chrome) if not chrome]
+    return Outline(html).article().blocks
 
 
 @pytest.mark.parametrize(
@@ -50,6 +51,57 @@ def test_markup_alone(html, blocks):
     assert article_of(html) == blocks
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<main><h1>T</h1><p>@<div><article><p>Teaser card</article></div>", "T|@|Teaser card"),
+        ("<div class=content-sidebar-wrap><div class=content><h2>T</h2><p>@</div><aside>x", "T|@"),
+        ("<h1>T</h1><article class='post topic-social'><p>@</article><p>Imprint", "T|@"),
+        ("<article><p>@<section id=binary-search>a</section><div id=related-work>b", "@|a|b"),
+        ("<div><section><p>@</section><div id=related-work>b</div></div>", "@|b"),
+        ("<div><p>@</div><div id=ad-hoc><h2>T</h2>a</div><div class=x-cookie-note>b", "@|T|a"),
+        ("<article><p>@<table><tr class=header><td>a<tr><td>b</table>", "@|a|b"),
+        ("<header>Site</header><article><header><h2>Title</h2></header><p>@", "Title|@"),
+        ("<div><p>@<p>See <a>the full report</a>.</div>", "@|See the full report."),
+        ("<ul><li><a>Home</a></ul><p>@<ul><li><a>Source</a></ul><p>End", "@|Source|End"),
+        ("<article><p>@<div class=x-share><a>Post it</a></div><ol class=comment-list><li>@ @", "@"),
+        ("<div class=x-promo>ab</div><div class=y-promo>cd</div>", "ab"),
+    ],
+)
+def test_one_word_or_tag_does_not_delete_prose(html, text):
+    assert "|".join(article_of(html.replace("@", paragraph(1)))) == text.replace("@", paragraph(1))
+
+
+def test_the_article_is_chosen_after_the_template_has_gone(spark):
+    html = f"<article><p>{paragraph(0) * 3}</article><div><p>{{}}</div>"
+    pages = [(n, f"//a.test/{n}", html.format(paragraph(n))) for n in range(1, 7)]
+    found = extract_main_text(make_pages(spark, pages))
+    assert column_of(found, "text", "page_id") == [paragraph(n) for n in range(1, 7)]
+
+
+def test_without_telling_markup_exactly_the_recurring_subtrees_go(spark, medium_tables):
+    def disguised(url, html):
+        banner = f"<body><div><p>Welcome to {urlparse(url).hostname}<p>Since 1999</div>"
+        plain = re.sub("(</?)(nav|article|footer|div)[^>]*", r"\1div", html)
+        return plain.replace("<body>", banner)
+
+    stored = stored_rows(medium_tables, "pages", "page_id", "url", "html")
+    rows = [(page_id, url, disguised(url, html)) for page_id, url, html in stored]
+    outlines = [(n, urlparse(url).hostname, Outline(html)) for n, url, html in rows]
+    pages = defaultdict(set)
+    for _, host, page in outlines:
+        for digest, _, _ in page.subtrees:
+            pages[host, digest].add(page.identity)
+    expected = []
+    for n, host, page in outlines:
+        template = [span for digest, *span in page.subtrees if len(pages[host, digest]) >= 3]
+        expected.append((n, "\n".join(page.article(template).blocks), sum(page.covered(template))))
+    often = Recurrence(3, 1e-9)
+    found = extract_main_text(make_pages(spark, rows), often, often)
+    assert rows_of(found, "page_id", "text", "n_template_blocks") == sorted(expected)
+    assert sum("Welcome" in text for _, text, _ in expected) < len(rows) / 5
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("< > </ <p> </p> <li> <a <div x=\" <nav> </div> <!-- & a".split())))
 def test_any_soup_of_tags_can_be_read(parts):
