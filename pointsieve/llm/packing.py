@@ -25,14 +25,16 @@ class Capacity:
     """What one sequence can hold, and how much each kind of unused room counts.
 
     The attention cost of a piece is the square of its length, as under a mask that keeps documents
-    apart. By default a sequence may cost as much as one piece that fills it. ``weights`` belong to
-    tokens, documents and attention cost, in that order.
+    apart. By default a sequence may hold as many documents as tokens, and cost as much as one piece
+    that fills it. Those two limits then only steer the choice among sequences; lower ones even out
+    the work of training steps, at the price of more sequences. ``weights`` belong to tokens,
+    documents and attention cost, in that order.
     """
 
     tokens: int = 2048
-    documents: int = 128
+    documents: int | None = None
     attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 1e-5, 1e-5)
+    weights: tuple[float, float, float] = (1.0, 1.0, 1.0)
 
     def __post_init__(self) -> None:
         for name, limit in zip(("tokens", "documents", "attention"), self.limits):
@@ -43,8 +45,9 @@ class Capacity:
     @property
     def limits(self) -> tuple[int, int, int]:
         """The most tokens, documents and attention cost."""
+        documents = self.tokens if self.documents is None else self.documents
         attention = self.tokens**2 if self.attention is None else self.attention
-        return self.tokens, self.documents, attention
+        return self.tokens, documents, attention
 
     @property
     def longest_piece(self) -> int:

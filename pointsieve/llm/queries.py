@@ -23,7 +23,7 @@ LANGUAGE_HELD_OUT = "coalesce(crc32(CAST(doc_id AS string)) % 5 = 0, false)"
 QUALITY_THRESHOLD = 0.7
 CONTEXT_TOKENS = 4096
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_repeats": 2}
-SEQUENCE = Capacity(tokens=2048)
+SEQUENCE = Capacity(tokens=2048, documents=2048, attention=2048**2, weights=(1.0, 1.0, 1.0))
 
 # Just below a size at which a Python dictionary doubles its table.
 WORD_MEMORY = 690_000

@@ -51,6 +51,28 @@ def test_a_piece_takes_the_sequence_it_fills_best():
     assert (opener.tolist(), offset.tolist()) == ([0, 1, 2, 1, 0], [0, 0, 0, 7, 8])
 
 
+@pytest.mark.parametrize("capacity", [Capacity(64), Capacity(64, 4, 2048, (1, 0.5, 2))])
+def test_placement_equals_a_plain_best_fit(capacity):
+    lengths, sequences, expected = np.random.default_rng(1).integers(1, 45, 300), {}, []
+
+    def room_after(members):
+        used = sum(members), len(members), sum(length**2 for length in members)
+        return [1 - amount / limit for amount, limit in zip(used, capacity.limits)]
+
+    for piece, length in enumerate(lengths):
+        rooms = {opener: room_after([*members, length]) for opener, members in sequences.items()}
+        norms = {o: np.dot(capacity.weights, np.square(r)) for o, r in rooms.items() if min(r) >= 0}
+        members = sequences.setdefault(opener := min(norms, key=norms.get, default=piece), [])
+        expected.append((opener, sum(members)))
+        members.append(length)
+    assert list(zip(*best_fit(lengths, capacity))) == expected
+
+
+def test_very_short_documents_fill_their_sequences(spark):
+    packed = pack_pieces(make_frame(spark, length=[3] * 20_480), queries.SEQUENCE)
+    assert len(sequences_of(packed, queries.SEQUENCE)) <= 33
+
+
 def test_weights_choose_between_kinds_of_room():
     lengths = np.array([12, 9, 9, 2])
     assert best_fit(lengths, Capacity(tokens=20, weights=(1, 0, 0)))[0][-1] == 1
