@@ -20,7 +20,7 @@ from pointsieve.llm.buffers import changes, flat_bytes, portions, ranges, runs,
 from pointsieve.llm.frames import lean
 from pointsieve.parameters import require_count
 
-# Texts are read in sections of this size, which bounds memory. A section's end also ends a word.
+# Texts are cut between words into sections of about this size, which bounds memory.
 _SECTION_BYTES = 1 << 17
 
 _INDEX_SIGNS = 2
@@ -104,6 +104,9 @@ def _words(texts: pa.Array, slots: int) -> Iterator[tuple[np.ndarray, np.ndarray
     sections = -(-np.diff(offsets) // _SECTION_BYTES)
     rows = np.repeat(np.arange(len(texts)), sections)
     bounds = offsets[rows] + _SECTION_BYTES * ranges(np.zeros_like(sections), sections)
+    for inner in np.flatnonzero(bounds > offsets[rows]):
+        behind = kinds.take(data[bounds[inner] - _SECTION_BYTES : bounds[inner] + 1])[::-1]
+        bounds[inner] -= max(np.argmax(behind != behind[0]) - 1, 0)
     bounds = np.append(bounds, len(data))
     for part in portions(bounds, _SECTION_BYTES):
         text, cuts = data[bounds[part.start] : bounds[part.stop]], bounds[part] - bounds[part.start]

@@ -1,10 +1,13 @@
+import math
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from pointsieve.llm import queries
+from pointsieve.llm import queries, word_vectors
+from pointsieve.llm.buffers import scramble
 from pointsieve.llm.network import fit_network, fit_temperature
 from pointsieve.llm.quality_classifier import (
     QualityModel,
@@ -62,6 +65,50 @@ def test_temperature_undoes_overconfidence():
     assert fit_temperature(3 * logits, labels) == pytest.approx(3, rel=0.06)
 
 
+def plain_words(text: str, slots: int) -> list[int]:
+    pair_hashes = scramble(np.arange(1, 65_537, dtype=np.uint64)).tolist()
+    found = re.findall(rb"[0-9A-Za-z\x80-\xff]+|\n+|[^0-9A-Za-z\x80-\xff\s]+", text.encode())
+    sums = (sum(pair_hashes[256 * a + b] for a, b in zip(b"\0" + word, word)) for word in found)
+    return [total % 2**32 * slots >> 32 for total in sums]
+
+
+def test_no_word_of_a_long_text_is_cut():
+    text = prose(3, 60_000)
+    found = np.concatenate([words for _, words in word_vectors._words(pa.array([text]), 1 << 16)])
+    assert found.tolist() == plain_words(text, 1 << 16)
+
+
+def test_word_vectors_equal_plain_sums_of_their_neighbours_index_vectors(spark):
+    random, slots, context = np.random.default_rng(0), 256, np.zeros((256, 8))
+    axes, signs = random.integers(8, size=(2, slots)), random.choice([-1, 1], size=(2, slots))
+    seen = np.zeros(slots)
+    for words in (plain_words(text, slots) for text in TEXTS[:12]):
+        for place, word in enumerate(words):
+            seen[word] += 1
+            for other in words[max(place - 2, 0) : place] + words[place + 1 : place + 3]:
+                np.add.at(context[word], axes[:, other], signs[:, other])
+    context -= np.outer(seen, context.sum(axis=0) / seen.sum())
+    expected = [row / (np.linalg.norm(row) or 1) for row in context]
+    found = learn_word_vectors(make_docs(spark, numbered(TEXTS[:12])), slots, 8)
+    np.testing.assert_allclose(found, expected, atol=1e-6)
+
+
+def test_scores_equal_plain_pooling_and_a_plain_forward_pass(spark, model):
+    def plain_score(text):
+        vectors = [model.vectors[word] for word in plain_words(text, len(model.vectors))]
+        count = len(vectors) + 4
+        near = [sum(a @ b for a, b in zip(vectors, vectors[gap:])) / count for gap in (1, 2)]
+        mean, square = sum(vectors) / count, sum(vector**2 for vector in vectors) / count
+        inputs = [*mean, *square, *near[::-1], math.hypot(*mean), 1]
+        hidden = [max(math.sumprod(inputs, weights), 0) for weights in model.network.hidden.T]
+        logit = math.sumprod([*hidden, 1], model.network.output)
+        return 1 / (1 + math.exp(-logit / model.network.temperature))
+
+    texts = [*TEXTS[200:203], "one", prose(5, 12), junk(7, 6)]
+    scores = rows_of(score_quality(make_docs(spark, numbered(texts)), model), "doc_id", "score")
+    assert [score for _, score in scores] == pytest.approx(list(map(plain_score, texts)), abs=1e-4)
+
+
 def test_words_in_the_same_company_get_similar_vectors(spark):
     texts = ["my old cat eats fish", "my old dog eats fish", "one fast car needs fuel"] * 5
     docs = make_docs(spark, numbered([*texts, prose(0, 3000)]))
