@@ -110,10 +110,14 @@ def _candidates(rows: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     SQL has no function for the places of all matches. But the gaps between them are what ``split``
     returns, so the places are running sums of the lengths of gaps and matches.
     """
+    tails = f"transform(found, (value, place) -> right(gaps[place] || value, {_CONTEXT_CHARS}))"
+    # Behind a short gap, the context goes on through the matches before it.
+    count = f"least(place, {_CONTEXT_CHARS})"
+    earlier = f"slice(tails, place - {count} + 1, {count})"
     described = f"""(value, place) -> struct(
         place,
         value,
-        lower(right(gaps[place], {_CONTEXT_CHARS})) AS before,
+        lower(right(concat_ws('', {earlier}, gaps[place]), {_CONTEXT_CHARS})) AS before,
         length(gaps[place]) + length(value) AS chars,
         octet_length(gaps[place]) + octet_length(value) AS bytes)"""
 
@@ -121,7 +125,7 @@ def _candidates(rows: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         pattern = quoted(kind.pattern)
         found = f"if(triggered[{triggers.index(kind.trigger)}], text, '')"
         gaps = f"split(if(size(found) > 0, text, NULL), {pattern})"
-        body = let("gaps", gaps, f"transform(found, {described})")
+        body = let("gaps", gaps, let("tails", tails, f"transform(found, {described})"))
         return let("found", f"regexp_extract_all({found}, {pattern}, 0)", body)
 
     triggers = list(dict.fromkeys(kind.trigger for kind in kinds))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pointsieve.jobs.timing import logger
 from pointsieve.llm.text_sql import quoted
 
 _TOLERANCE = 5e-3
@@ -72,6 +73,8 @@ def fit_label_model(tally: DataFrame, priors: Mapping[str, float], anchor: float
         model, change = LabelModel(rates), _largest_change(model.rates, rates)
         if change < _TOLERANCE:
             break
+    else:
+        logger.warning("reliabilities still moved by %.3f after %d passes", change, _MOST_PASSES)
     return model
 
 
@@ -80,9 +83,10 @@ def fit_span_classifier(tally: DataFrame, labels: LabelModel, passes: int = 12)
 
     It starts from the label model's own weights. The further features, which no labeler looks at,
     then let clear cases pull in the close calls that resemble them. A step divides each feature's
-    gradient by a bound on its curvature, so the loss falls with every pass.
+    gradient by a bound on its curvature, so the loss falls with every pass. If the weights have not
+    settled after so many ``passes``, that is logged.
     """
-    weights = {}
+    weights, change = {}, math.inf
     for key, rate in labels.rates.items():
         odds = math.log(rate / (1 - rate))
         weights |= {f"{key}=true": odds, f"{key}=false": -odds}
@@ -99,8 +103,10 @@ def fit_span_classifier(tally: DataFrame, labels: LabelModel, passes: int = 12)
         )
         before = weights
         weights = weights | {name: weights.get(name, 0.0) + step for name, step in steps}
-        if _largest_change(before, weights) < _TOLERANCE:
+        if (change := _largest_change(before, weights)) < _TOLERANCE:
             break
+    else:
+        logger.warning("the span classifier still moved by %.3f after %d passes", change, passes)
     return SpanClassifier(weights)
 
 
