@@ -48,7 +48,8 @@ def plan_mix(
     (copies times size). Documents are taken whole, and a source misses its target by at most half
     the size of the one at its threshold. A null source is a source of its own, and a null text or
     size is 0. Rows with equal ``doc_id`` and ``text`` have the same draw and are decided as one.
-    The result depends on ``seed`` but not on the order or partitioning of rows.
+    The result depends on ``seed`` but not on the order or partitioning of rows. Very long texts
+    count whole, columns named like the results are replaced, and an empty table stays empty.
     """
     require_positive("budget", budget)
     require_count("max_repeats", max_repeats, 1)

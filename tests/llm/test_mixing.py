@@ -94,3 +94,13 @@ def test_nothing_to_mix(spark, rows):
 def test_query_on_stored_documents(spark, medium_tables):
     rows = stored_rows(medium_tables, "documents", "doc_id", "text", "lang", "source")
     assert_mixed(queries.source_mix(spark, medium_tables), rows)
+
+
+def test_the_documents_taken_are_those_that_a_pass_in_order_of_their_draws_takes(spark):
+    planned = plan_mix(make_docs(spark, corpus(a=300, b=500, c=200)), (3, 1, 2), bucket_bits=3)
+    rows = planned.selectExpr("*", "shiftrightunsigned(xxhash64(0L, doc_id, text), 2) AS draw")
+    passed = Counter()
+    for row in sorted(rows.collect(), key=lambda row: row.draw):
+        rounds, wanted = divmod(row.target, row.source_size)
+        assert row.copies == rounds + (passed[row.source] + row.size / 2 <= wanted)
+        passed[row.source] += row.size

@@ -7,6 +7,7 @@ import pytest
 from pointsieve.llm import queries
 from pointsieve.llm.quality_rules import (
     Rule,
+    apply_cutoffs,
     fit_cutoffs,
     judge_documents,
     measure_documents,
@@ -83,6 +84,22 @@ def test_sketches_merge_exactly_and_give_close_quartiles(spark):
     assert [cutoff.low, cutoff.high] == pytest.approx(quartiles, rel=0.01)
 
 
+def test_verdicts_follow_plain_quartiles_and_a_value_at_the_cutoff_passes(spark):
+    sizes = {"short": [*range(20, 80), 150, 210, 400], "long": [*range(100, 160), 210, 400]}
+    rows = [(n, prose(n, n), "en", source) for source in sizes for n in sizes[source]]
+    rules, expected = [Rule("size", "n_words", 0)], []
+    for source, counts in sizes.items():
+        lower, upper = np.quantile(counts, [0.25, 0.75], method="inverted_cdf")
+        expected += [(source, n, n <= upper + 4 * (upper - lower)) for n in counts]
+    judged = judge_documents(make_docs(spark, rows), rules)
+    assert rows_of(judged, "source", "doc_id", "kept") == sorted(expected)
+
+    limits = "map('size', (21D AS low, 22D AS high))"
+    cutoffs = spark.sql(f"SELECT 'en' AS lang, 'short' AS source, {limits} AS cutoffs")
+    kept = apply_cutoffs(judged, cutoffs, rules).where("kept AND source = 'short'")
+    assert rows_of(kept, "doc_id") == [(21,), (22,)]
+
+
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     judged = judge_documents(with_clashes(make_docs(spark, ODD_ROWS), "Kept", "words", "cutoffs"))
     assert rows_of(judged.where("kept"), "doc_id") == [(None,), (-5,), (-5,), (-4,), (-4,)]
