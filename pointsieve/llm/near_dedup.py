@@ -10,6 +10,9 @@ of a bucket are never formed:
 3. If those would be many pairs, as when a passage is common to unrelated documents, the members are
    first put into new buckets by their rarest shingles. Similar sets must share one of those, so
    this loses no link, and documents that have only the passage in common no longer meet.
+4. In such a bucket that is still crowded, each member first tries a few random partners, and more
+   in each round. The links merge components, so that few outsiders are left for the last round,
+   which compares them with everyone.
 
 What stays quadratic is a large family whose members all lie just below the threshold of each other,
 with none between them. Nothing but comparing them can show that no two are linked.
@@ -39,9 +42,10 @@ from pointsieve.llm.similarity_sketch import (
 )
 from pointsieve.operators.joins import salted_join, union_all
 from pointsieve.parameters import require_count
-from pointsieve.scratch import Sized
+from pointsieve.scratch import Sized, store
 
 _SKETCHED_BYTES = 1 << 22
+_PARTNER_GROWTH = 4
 
 # The chance that a pair at the threshold is dismissed because its sketches agree too little.
 _DISMISSAL_RISK = 1e-9
@@ -81,7 +85,8 @@ def group_near_duplicates(
     than a shingle is one shingle. Null texts and texts without words link with nothing. Neither do
     rows with a null ``doc_id``, which have a null component and are kept. Rows that share the
     lowest id of a component are all marked as kept. ``bucket_pairs`` is the number of pairs beyond
-    which a bucket is split by rare shingles.
+    which a bucket is split by rare shingles. Long texts are read whole, and a pair exactly at the
+    threshold is linked. Columns named like the results are replaced; an empty table stays empty.
     """
     rows, carried = set_aside(docs, **row_key("doc_id", "text"), doc_id="doc_id", text="text")
     verdicts, _ = _verdicts(rows, similarity, bucket_pairs)
@@ -152,7 +157,7 @@ class _Linker:
     def __init__(
         self, rows: DataFrame, nodes: DataFrame, similarity: Similarity, bucket_pairs: int
     ) -> None:
-        self._similarity, self._bucket_pairs = similarity, bucket_pairs
+        self._similarity, self._crowded = similarity, f"(outsiders * members > {bucket_pairs})"
         entries = nodes.selectExpr("node", "size", "posexplode(bands)").selectExpr(
             "xxhash64(pos, col) AS bucket", "node", "size", "0L AS skipped"
         )
@@ -169,18 +174,32 @@ class _Linker:
         """The ``component`` of every ``node`` that has a link."""
         self._confirm(self._members.selectExpr("node AS a", "hub AS b"))
         mixed = self._mixed_buckets(self._members)
-        crowded = f"outsiders * members > {self._bucket_pairs}"
-        crowd = settle(mixed.where(crowded).selectExpr("node", "true AS deferred").distinct())
-        quiet = look_up(mixed.where(f"NOT {crowded}"), crowd, ["node"], "left")
+        crowd = settle(mixed.where(self._crowded).selectExpr("node", "true AS deferred").distinct())
+        quiet = look_up(mixed.where(f"NOT {self._crowded}"), crowd, ["node"], "left")
         pairs = _cross_pairs(quiet, self._similarity, deferred="deferred IS TRUE")
         if crowd.rows:
             sets = look_up(self._sets, crowd, ["node"], "left_semi")
             members = self._shared_buckets(rarest_elements(sets, self._similarity.percent))
             self._confirm(pairs.union(members.selectExpr("node", "hub")))
-            pairs = _cross_pairs(self._mixed_buckets(members), self._similarity)
-        self._confirm(pairs)
+            self._exhaust(members)
+        else:
+            self._confirm(pairs)
         return self._labels
 
+    def _exhaust(self, members: DataFrame) -> None:
+        """Compare what is still apart in each bucket; in random parts while any is crowded.
+
+        A part has about ``partners`` outsiders, so a round forms that many pairs per member.
+        """
+        partners, mixed = _PARTNER_GROWTH, self._mixed_buckets(members)
+        while not mixed.where(f"{self._crowded} AND outsiders > {partners}").isEmpty():
+            part = f"pmod(xxhash64({partners}, bucket, node), ceil(outsiders / {partners}))"
+            parted = mixed.withColumn("bucket", F.expr(f"xxhash64(bucket, {part})"))
+            self._confirm(_cross_pairs(parted, self._similarity))
+            unfinished = store(mixed.where(f"outsiders > {partners}").select(members.columns))
+            partners, mixed = partners * _PARTNER_GROWTH, self._mixed_buckets(unfinished.frame)
+        self._confirm(_cross_pairs(mixed, self._similarity))
+
     def _shared_buckets(self, entries: DataFrame) -> DataFrame:
         """The entries of buckets with two or more nodes, each with the bucket's ``hub``.
 

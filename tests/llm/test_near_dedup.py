@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from pointsieve.llm import queries
+from pointsieve.llm import near_dedup, queries
 from pointsieve.llm.frames import settle
 from pointsieve.llm.graph import components
 from pointsieve.llm.near_dedup import Similarity, drop_near_duplicates, group_near_duplicates
@@ -91,6 +91,25 @@ def test_families_chains_and_a_common_passage(tight_spark, bucket_pairs):
     assert rows_of(result, *COLUMNS) == brute_force(rows, 4)
 
 
+def test_pairs_among_form_letters_grow_about_as_the_letters_do(spark, monkeypatch):
+    def letter(seed):
+        draw = random.Random(seed)
+        return " ".join(f"w{n}v{draw.randrange(3) * (n % 15 == 7)}" for n in range(300))
+
+    def counted(*arguments, **options):
+        formed[-1] += (pairs := cross_pairs(*arguments, **options)).count()
+        return pairs
+
+    formed, cross_pairs = [], near_dedup._cross_pairs
+    monkeypatch.setattr(near_dedup, "_cross_pairs", counted)
+    for count in (1000, 500):
+        formed.append(0)
+        rows = numbered(map(letter, range(count)))
+        result = group_near_duplicates(make_docs(spark, rows), Similarity(words=4))
+    assert rows_of(result, *COLUMNS) == brute_force(rows, 4)
+    assert formed[0] <= 2.5 * formed[1] and formed[0] < 1000 * 999 / 8, formed
+
+
 def test_dropping_keeps_one_row_of_each_group(spark):
     base = prose(1, 20_000)
     rows = [(1, base), (1, base), (2, edited(base, 0, 5)), (3, None), (4, None), (None, base)]
