@@ -74,9 +74,13 @@ class Search:
             return 1
         return max(1, math.ceil(math.log(self.miss) / math.log1p(-collision)))
 
-    def bits(self, rows: int) -> int:
-        """The band width at which a group of ``rows`` sends each vector to the fewest tiles."""
-        costs = [self.bands(bits) * (self.block_rows + rows / 2**bits) for bits in range(48)]
+    def bits(self, rows: int, agreement: float = 0.5) -> int:
+        """The band width at which a group of ``rows`` sends each vector to the fewest tiles.
+
+        ``agreement`` is the chance that two of them are on the same side of a random plane.
+        """
+        partners = [self.block_rows + rows * agreement**bits for bits in range(63)]
+        costs = [self.bands(bits) * count for bits, count in enumerate(partners)]
         return costs.index(min(costs))
 
 
@@ -89,7 +93,8 @@ def group_similar_vectors(
     the same length and their ``by`` columns are equal and not null. Vectors that are null, empty,
     zero, or hold a null or non-finite value link with nothing. Neither do rows with a null
     ``vec_id``, which have a null component and are kept. A repeated row links with its repeats,
-    and rows that share the lowest id of a component are all marked as kept.
+    and rows that share the lowest id of a component are all marked as kept. Vectors may have any
+    length, columns named like the results are replaced, and an empty table stays empty.
     """
     usable = " AND ".join(
         [
@@ -223,19 +228,46 @@ def _passes(nodes: DataFrame, search: Search) -> Iterator[DataFrame]:
     A smaller group has fewer bands, and so takes part in only the first passes. Keys are not
     stored: those of all bands would outweigh the vectors, and they cost one matrix product.
     """
-    widths = F.lit([search.bits(2**power) for power in range(64)])
-    groups = nodes.groupBy("group").agg(widths[F.ceil(F.log2(F.count("*")))].alias("bits"))
-    groups, found = settle_observed(groups, widest="coalesce(max(bits), 0)")
-    nodes = nodes.drop("digest", "id", "weight")
-    nodes = look_up_skewed(nodes, Sized(groups, found["rows"]), ["group"])
-    for first in range(0, search.bands(found["widest"]), search.pass_bands):
-        unfinished = [bits for bits in range(found["widest"] + 1) if search.bands(bits) > first]
+    groups, widest = _band_widths(nodes, search)
+    nodes = look_up_skewed(nodes.drop("digest", "id", "weight"), groups, ["group"])
+    for first in range(0, search.bands(widest), search.pass_bands):
+        unfinished = [bits for bits in range(widest + 1) if search.bands(bits) > first]
         keyed = nodes.where(F.col("bits").isin(unfinished)).withColumn("keys", _keys(search, first))
         # An outer explode, because a plain one adds a filter that would compute the keys again.
         entries = keyed.selectExpr("*", "posexplode_outer(keys) AS (band, key)")
         yield entries.drop("vector", "keys").withColumn("band", F.col("band") + first)
 
 
+def _band_widths(nodes: DataFrame, search: Search) -> tuple[Sized, int]:
+    """The ``bits`` of each group's bands, and the most of any.
+
+    Vectors that share a direction crowd into few buckets. So where bands could pay at all, the
+    buckets that two bytes of the codes make are measured, and the width follows their sizes.
+    """
+    size = F.expr("int(ceil(log2(count(*)))) AS power")
+    groups = nodes.groupBy("group").agg(size, F.lit(50).alias("percent"))
+    groups, found = settle_observed(groups, power="coalesce(max(power), 0)")
+    if not search.bits(2 ** found["power"]):
+        return Sized(groups.selectExpr("group", "0 AS bits"), found["rows"]), 0
+    trials = "explode(transform(sequence(0, 3), n -> struct(n, substring(code0, 2 * n + 1, 2))))"
+    collision = "4 * sum(count * (count - 1D)) / pow(sum(count), 2)"
+    crowding = (
+        nodes.where("clump < 0")
+        .selectExpr("group", f"{trials} AS bucket")
+        .groupBy("group", "bucket")
+        .count()
+        .groupBy("group")
+        .agg(F.expr(f"int(round(100 * pow({collision}, 1 / 16))) AS percent"))
+    )
+    groups = union_all([groups, crowding]).groupBy("group")
+    groups, count = settle(groups.agg(F.expr("array(max(power), max(percent)) AS kind")))
+    # There are at most 64 powers and 51 percentages.
+    kinds = [kind for (kind,) in groups.select("kind").distinct().collect()]
+    widths = [search.bits(2**power, percent / 100) for power, percent in kinds]
+    bits = F.map_from_arrays(F.lit(kinds), F.lit(widths))[F.col("kind")]
+    return Sized(groups.select("group", bits.alias("bits")), count), max(widths)
+
+
 def _keys(search: Search, first: int) -> Column:
     """The keys of ``vector`` in the bands of ``bits`` that the pass from band ``first`` covers."""
 
