@@ -37,8 +37,11 @@ from pointsieve.parameters import require_count, require_share
 _BIT_SHIFTS = (0, 6, 12)
 _WORD_SHIFT = 18
 
+# Distinct phrases repeat too little for the codec of a shuffle, which does no entropy coding.
+_CODEC = "zstd"
+
 _GROUP = ("lang", "n_words", "bucket")
-_PARCELS = "lang string, n_words int, bucket long, phrases binary, counts array<int>"
+_PARCELS = "lang string, n_words int, bucket long, phrases binary, size int, counts array<int>"
 _COUNTS = "lang string, n_words int, phrase binary, count long, key long, proposed boolean"
 
 
@@ -211,15 +214,19 @@ def _border_counts(
 def _parcels(
     lang: str, length: int, phrases: pa.Array, counts: np.ndarray, keys: np.ndarray, buckets: int
 ) -> pa.RecordBatch:
+    """One row per bucket. The many counts of 1 come first in it, so that they compress."""
     bucket = (keys % buckets).view(np.int64)
-    order = np.argsort(bucket)
+    order = np.argsort(2 * bucket + (counts > 1))
     firsts, _ = runs(bucket[order])
     offsets = np.append(firsts, len(order)).astype(np.int32)
+    lines = pc.binary_join(pa.ListArray.from_arrays(offsets, phrases.take(order)), b"\n")
+    codec = pa.Codec(_CODEC)
     columns = {
         "lang": pa.repeat(lang, len(firsts)),
         "n_words": np.full(len(firsts), length, np.int32),
         "bucket": bucket[order[firsts]],
-        "phrases": pc.binary_join(pa.ListArray.from_arrays(offsets, phrases.take(order)), b"\n"),
+        "phrases": pa.array([codec.compress(text.as_buffer(), asbytes=True) for text in lines]),
+        "size": pc.binary_length(lines),
         "counts": pa.ListArray.from_arrays(offsets, counts[order].astype(np.int32)),
     }
     return pa.record_batch(columns)
@@ -233,10 +240,12 @@ def _totals(parcels: Iterator[pa.RecordBatch]) -> pa.Table:
         sums = groups.aggregate([("count", "sum")])
         return pa.table({"phrase": sums["phrase"], "count": sums["count_sum"]})
 
-    held: list[pa.Table] = []
+    held, codec = [], pa.Codec(_CODEC)
     for batch in parcels:
         if len(held) > 1 and sum(map(len, held)) > 3 * len(held[0]):
             held = [merged(held)]
-        phrases = pc.split_pattern(batch["phrases"], b"\n").flatten()
+        packed = zip(*arrays(batch, "phrases", "size"))
+        lines = pa.array([codec.decompress(*parcel, asbytes=True) for parcel in packed])
+        phrases = pc.split_pattern(lines, b"\n").flatten()
         held.append(pa.table({"phrase": phrases, "count": batch["counts"].flatten().cast("int64")}))
     return merged(held)
