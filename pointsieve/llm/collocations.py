@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pointsieve.llm.frames import look_up, settle
 from pointsieve.llm.hot_keys import look_up_skewed
 from pointsieve.llm.phrase_mining import Mining, frequent_phrases
-from pointsieve.operators.ordering import top_rows_per_group
+from pointsieve.operators.joins import union_all
+from pointsieve.operators.ordering import number_rows
 from pointsieve.parameters import require_count
 from pointsieve.scratch import Sized
 
@@ -34,6 +35,7 @@ def rank_collocations(phrases: DataFrame, top: int, absorbing_percent: int = 50)
     out if a longer frequent one that contains it has ``absorbing_percent`` in 100 of its count.
     Ranks go by descending score, then descending ``a``, then the bytes of the phrase.
     """
+    require_count("top", top)
     require_count("absorbing_percent", absorbing_percent)
     counts = Sized(phrases.select("lang", "phrase", "count"), phrases.count())
     candidates = phrases.where("n_words > 1").selectExpr("lang", "phrase", "n_words", "count AS a")
@@ -55,11 +57,16 @@ def rank_collocations(phrases: DataFrame, top: int, absorbing_percent: int = 50)
     score = f"({_FULL_SCORE}BD * a * a) div (CAST(l AS decimal(19)) * r) AS score"
     scored = cuts.groupBy("lang", "phrase", "a").agg(F.expr(f"min(({score}, cut, l, r)) weakest"))
 
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    ranked = settle(top_rows_per_group(scored.select("*", "weakest.*"), ["lang"], order, top)).frame
-    lengths = settle(phrases.where("n_words = 0").selectExpr("lang", "count AS n"))
-    return look_up(ranked, lengths, ["lang"]).selectExpr(
-        "lang", "CAST(rank AS long) AS rank", "phrase", "a", "l", "r", "n", "score"
+    # One language may have most of the phrases, so they are sorted in ranges, not in a window.
+    order = ["lang", F.desc("score"), F.desc("a"), "phrase"]
+    placed = number_rows(settle(scored.select("lang", "phrase", "a", "weakest.*")).frame, order)
+    lengths = phrases.where("n_words = 0").selectExpr("lang", "count AS n")
+    languages = union_all([placed.select("lang", "position"), lengths]).groupBy("lang")
+    languages = settle(languages.agg(F.min("position").alias("first"), F.max("n").alias("n")))
+    return (
+        look_up_skewed(placed, languages, ["lang"])
+        .selectExpr("lang", "position - first + 1 AS rank", "phrase", "a", "l", "r", "n", "score")
+        .where(f"rank <= {top}")
     )
 
 
