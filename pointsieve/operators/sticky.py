@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pointsieve.functions.draws import uniform_draw
 from pointsieve.functions.geometry import Operand, operand
-from pointsieve.operators.joins import sized_join
+from pointsieve.operators.joins import sized_join, union_all
 from pointsieve.parameters import FrequencyGoal
 from pointsieve.scratch import Sized, materialize, materialize_sized
 
@@ -87,13 +87,17 @@ def tally_batch(items: DataFrame, rate: Operand, seed: int) -> DataFrame:
 
 def sticky_increments(table: DataFrame, tallies: Sized) -> DataFrame:
     """What a later batch adds to a sticky ``table``: a row for each entry it makes or raises."""
-    batch = Sized(tallies.frame.select("item", "cnt"), tallies.rows)
-    raised = sized_join(table.select("item", "admit_seq"), batch, ["item"], side_is_even=True)
-    made = tallies.frame.where("admit_seq IS NOT NULL").select("item", "admit_seq", "admitted_cnt")
+    # Spark applies a broadcast semi-join before any aggregate in ``table``, so that only the
+    # entries of the batch's own items are shuffled.
+    tracked = sized_join(table, tallies, ["item"], "left_semi")
     return (
-        raised.union(made)
+        union_all([tracked.selectExpr("item", "admit_seq AS since"), tallies.frame])
         .groupBy("item")
-        .agg(F.expr("min(admit_seq) AS admit_seq"), F.expr("max(cnt) AS cnt"))
+        .agg(
+            F.expr("coalesce(min(since), min(admit_seq)) AS admit_seq"),
+            F.expr("if(min(since) IS NULL, min(admitted_cnt), min(cnt)) AS cnt"),
+        )
+        .where("admit_seq IS NOT NULL")
     )
 
 

@@ -36,6 +36,8 @@ def follow_lines(spark: SparkSession, path: str, split_bytes: int = 8 << 20) ->
     """
     require_path("path", path)
     require_count("split_bytes", split_bytes, at_least=1)
+    # Spark seeks Python sources in the thread's active session, which this call makes ``spark``.
+    spark.createDataFrame([], "line string")
     spark.dataSource.register(GrowingText)
     reader = spark.readStream.format(GrowingText.name()).option("split_bytes", split_bytes)
     lines = reader.load(path if ":" in path else os.path.abspath(path))

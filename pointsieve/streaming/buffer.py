@@ -42,6 +42,11 @@ class ReorderBuffer:
         """SQL for whether the mark has passed a row."""
         return "false" if self.mark is None else f"({self.key} <= {self.mark})"
 
+    @property
+    def highest(self) -> str:
+        """SQL for the highest key of some rows. A row without a key has no place, and fails."""
+        return f"max(coalesce({self.key}, raise_error('a row has no {self.key}')))"
+
     def exchange(self, rows: Sized, highest: int, mark: int) -> Sized:
         """Take in ``rows``, raise the mark, and return a checkpoint of all that it has now passed.
 

@@ -56,6 +56,11 @@ def follow_item_logs(
     return state.read("lines")
 
 
+def read_followed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``follow_item_logs`` has stored in ``folder`` so far, also while it runs."""
+    return JobState(spark, folder, _TABLES).read("lines")
+
+
 def _place_splits(lines: DataFrame, stored: DataFrame) -> Sized:
     """Each split of a batch with the number of lines ``before`` it in its file.
 

@@ -9,7 +9,7 @@ Marks belong to the source's own batches, so it does not matter how many of them
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pointsieve.functions.clock import micros_since
@@ -20,7 +20,7 @@ from pointsieve.scratch import Sized, materialize_observed
 from pointsieve.sources.state import Table
 from pointsieve.streaming.buffer import BufferedState
 from pointsieve.streaming.replays import run_without_replays
-from pointsieve.streaming.runner import StreamOptions, side_by_side
+from pointsieve.streaming.runner import StreamOptions
 
 _COLUMNS = ("seq", "item", "sent_at")
 _ROW = "seq long, item long, sent_at timestamp_ntz"
@@ -34,7 +34,11 @@ _TABLES = {
 
 
 def reorder_by_time(
-    stream: DataFrame, folder: str, lag: timedelta, options: StreamOptions = StreamOptions()
+    stream: DataFrame,
+    folder: str,
+    lag: timedelta,
+    options: StreamOptions = StreamOptions(),
+    outbox: str | None = None,
 ) -> DataFrame:
     """Keep a log of the readable items by ascending ``sent_at``, then ``seq``; replays count once.
 
@@ -47,36 +51,103 @@ def reorder_by_time(
     If batches arrive whole and in order, ``options.lag`` can be 0. Otherwise it is the number of
     batches by which a row may trail. One that trails further counts as part of the newest complete
     batch. Without a column ``batch_id``, each delivery is one batch.
+
+    An ``outbox`` is a Parquet folder that also gets each ``item`` of the log, with its position as
+    ``seq``. Read as a stream, it lets the other jobs work in sending order. After a failure it may
+    hold a row twice, which to them is a replay.
     """
     if lag < timedelta(0):
         raise ValueError(f"lag must not be negative, got {lag}")
-    state = BufferedState(stream.sparkSession, folder, _TABLES, _WAITING)
-    by_batch, by_time = state.buffers
-
-    def judge(whole: Sized) -> None:
-        rows = whole.frame.selectExpr(*_COLUMNS, f"{micros_since('sent_at')} AS time", "batch")
-        if "last_batch" in state.facts:
-            rows = rows.withColumn("batch", F.greatest("batch", F.lit(state.facts["last_batch"])))
-        for batches in _latest_times(rows) if whole.rows else ():
-            page = rows.where(f"batch BETWEEN {batches[0].batch} AND {batches[-1].batch}")
-            _advance(state, page, batches, lag // timedelta(microseconds=1), options)
-
-    def absorb(delivery: Sized) -> None:
-        batch = "batch_id" if "batch_id" in stream.columns else state.facts["batch_number"]
-        rows = delivery.frame.selectExpr(*_COLUMNS, f"bigint({batch}) AS batch")
-        highest = rows.agg(F.max("batch")).first()[0]
-        judge(by_batch.exchange(Sized(rows, delivery.rows), highest, highest - options.lag))
-
+    log = _OrderedLog(stream.sparkSession, folder, lag, options, outbox)
     columns = [name for name in stream.columns if name in (*_COLUMNS, "batch_id")]
     readable = stream.select(columns).where("item IS NOT NULL")
-    if run_without_replays(readable, "seq", state, absorb, options) and options.drain:
-        with state.commit():
-            judge(by_batch.drain())
-            _extend_log(state, by_time.drain(), "bigint(NULL)")
+    if run_without_replays(readable, "seq", log.state, log.receive, options) and options.drain:
+        with log.state.commit():
+            log.drain()
+    return read_reordered(stream.sparkSession, folder)
+
+
+def read_reordered(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``reorder_by_time`` has stored in ``folder`` so far, also while it runs."""
+    state = BufferedState(spark, folder, _TABLES, _WAITING)
     ordered = state.read("ordered").withColumn("status", F.lit("ordered"))
     return union_all([state.read("quarantine"), ordered])
 
 
+class _OrderedLog:
+    """The steps from a delivery to the log. Each call has to lie within a commit of ``state``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        lag: timedelta,
+        options: StreamOptions,
+        outbox: str | None,
+    ) -> None:
+        self.state = BufferedState(spark, folder, _TABLES, _WAITING)
+        self._by_batch, self._by_time = self.state.buffers
+        self._options, self._outbox = options, outbox
+        # A buffer's mark is inclusive, so it lies one microsecond before that of the batch.
+        self._lag = lag // timedelta(microseconds=1) + 1
+
+    def receive(self, delivery: Sized) -> None:
+        """Take in a checkpoint of new rows."""
+        has_batches = "batch_id" in delivery.frame.columns
+        batch = "batch_id" if has_batches else self.state.facts["batch_number"]
+        rows = delivery.frame.selectExpr(*_COLUMNS, f"bigint({batch}) AS batch")
+        highest = rows.selectExpr(self._by_batch.highest).first()[0]
+        mark = highest - self._options.lag
+        self._take_whole(self._by_batch.exchange(Sized(rows, delivery.rows), highest, mark))
+
+    def drain(self) -> None:
+        """Log everything that is still waiting."""
+        self._take_whole(self._by_batch.drain())
+        self._extend(self._by_time.drain(), "bigint(NULL)")
+
+    def _take_whole(self, whole: Sized) -> None:
+        newest = self.state.facts.get("last_batch", "NULL")
+        added = f"{micros_since('sent_at')} AS time", f"greatest(batch, {newest}) AS batch"
+        rows = whole.frame.selectExpr(*_COLUMNS, *added)
+        for batches in _latest_times(rows) if whole.rows else ():
+            first, last = batches[0].batch, batches[-1].batch
+            self._advance(rows.where(f"batch BETWEEN {first} AND {last}"), batches)
+            self.state.facts["last_batch"] = last
+
+    def _advance(self, rows: DataFrame, batches: list[Row]) -> None:
+        """Sort out the ``rows`` of some ``batches``, and log those that their marks release."""
+        movers, marks = [], [self._by_time.mark]
+        for batch, latest in batches:
+            if latest is not None and (marks[-1] is None or latest - self._lag > marks[-1]):
+                movers.append(batch)
+                marks.append(latest - self._lag)
+
+        status = f"""CASE WHEN time IS NULL THEN 'untimed'
+            WHEN time <= {_step_function("batch", movers, marks)} THEN 'late' END AS status"""
+        rows, found = materialize_observed(
+            rows.selectExpr("*", status).drop("batch"), rejected="count(status)", latest="max(time)"
+        )
+        if found["rejected"]:
+            self.state.count_late(found["rejected"], self._options)
+            self.state.append("quarantine", rows.where("status IS NOT NULL"))
+        if count := found["rows"] - found["rejected"]:
+            accepted = Sized(rows.where("status IS NULL").drop("status"), count)
+            due = self._by_time.exchange(accepted, found["latest"], marks[-1])
+            self._extend(due, _step_function("time", marks[1:], movers))
+
+    def _extend(self, due: Sized, released_batch: str) -> None:
+        if not due.rows:
+            return
+        position = f"place + {self.state.facts.get('length', 0)} AS position"
+        numbered = number_rows(due.frame, ["time", "seq"], "place")
+        logged = self.state.append(
+            "ordered", numbered.selectExpr("*", position, f"{released_batch} AS released_batch")
+        )
+        self.state.tally(length=due.rows)
+        if self._outbox:
+            logged.selectExpr("position AS seq", "item").write.parquet(self._outbox, mode="append")
+
+
 def _latest_times(rows: DataFrame) -> Iterator[list[Row]]:
     """Each ``batch`` with its ``latest`` time, in ascending pages that fit into a plan."""
     batches, size = rows.groupBy("batch").agg(F.max("time").alias("latest")), INLINE_ROWS.of(rows)

@@ -19,6 +19,9 @@ ON_LATE_CHOICES = ("fail", "set_aside")
 
 _POLL_SECONDS = 0.05
 
+# The steps of a trigger in which Spark asks a source for new data.
+_ASKING_STEPS = {"latestOffset", "getOffset"}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -63,7 +66,7 @@ def run_query(
         while not is_complete() and time.monotonic() < deadline:
             if not query.awaitTermination(_POLL_SECONDS):
                 continue
-            if not query.lastProgress or "latestOffset" in query.lastProgress.durationMs:
+            if not query.lastProgress or _ASKING_STEPS & query.lastProgress.durationMs.keys():
                 return not options.interval
             # It has only repeated an interrupted batch, without asking its source for more.
             query = start()

@@ -82,7 +82,7 @@ def run_in_order(
             position = F.col("seq") + stream_length(state)
             batch = number_runs(batch, "split", "seq").withColumn("seq", position)
         is_late = buffer.is_behind
-        metrics = {"late": f"count_if({is_late})", "highest": f"max({buffer.key})"}
+        metrics = {"late": f"count_if({is_late})", "highest": buffer.highest}
         fresh, found = first_deliveries(state, batch, "seq", **metrics)
         state.tally(n_received=found["received"], n_replays=found["received"] - found["rows"])
         if not found["rows"]:

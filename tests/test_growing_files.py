@@ -13,7 +13,7 @@ from pointsieve import cli
 from pointsieve.sources.growing import GrowingTextReader
 from pointsieve.sources.state import JobState
 from pointsieve.sources.text import read_item_stream
-from pointsieve.streaming.logs import follow_item_logs
+from pointsieve.streaming.logs import follow_item_logs, read_followed_lines
 from pointsieve.streaming.runner import StreamOptions
 from pointsieve.streaming.sequence import stream_prefix
 from tests.support import column_of, rows_of
@@ -65,7 +65,7 @@ def test_new_and_growing_files_are_followed_across_restarts(spark, logs, folder)
     lines = follow()
     assert lines[2:5] == [("a", 3, 7, -5), ("a", 4, 150_010, None), ("b", 1, 0, None)]
     assert lines[5:] == [("b", 2 + n, 2 + 3 * n, 10) for n in range(30_000)]
-    assert follow() == lines
+    assert follow() == lines == rows_of(read_followed_lines(spark, folder))
 
 
 @pytest.mark.parametrize("step", ["append", "_drop_unused"], ids=["uncommitted", "committed"])
@@ -100,6 +100,12 @@ def test_a_file_that_shrinks_or_comes_back_fails_the_job(spark, logs, tmp_path,
         follow_item_logs(spark, str(logs), f"{folder}2")
 
 
+def test_any_session_can_follow_files(spark, logs, folder):
+    append(logs / "a", b"1\n")
+    for number, session in enumerate([spark, spark.newSession()]):
+        assert follow_item_logs(session, str(logs), f"{folder}/{number}").count() == 1
+
+
 def test_a_running_job_sees_what_is_appended(spark, logs, folder, appended):
     append(logs / "a", b"5\n6")
     stream = read_item_stream(spark, "growing", path=str(logs), split_bytes=3)

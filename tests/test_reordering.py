@@ -214,6 +214,22 @@ def test_rows_without_a_place_fail_the_job_or_go_to_the_quarantine(inbox, folder
     assert "|ordered|1" in printed and ("late" if micros else "untimed") in printed
 
 
+def test_the_outbox_lets_another_job_work_in_sending_order(spark, inbox, folder):
+    stream = inbox.deliver(timed((1, 0, 30), (2, 0, 10)), timed((3, 1, 20)), schema=TIMED)
+    reorder_by_time(stream, f"{folder}/log", HOUR, LAST_RUN, outbox=f"{folder}/outbox")
+    sent = spark.readStream.schema("seq long, item long").parquet(f"{folder}/outbox")
+    assert rows_of(stream_prefix(sent, f"{folder}/first", 2)) == [(1, 2), (2, 3)]
+
+
+def test_a_row_without_its_key_fails_instead_of_vanishing(inbox, folder):
+    stream = inbox.deliver(timed((1, 0, 0), (None, 0, 0), (3, None, 0)), schema=TIMED)
+    stream = stream.fillna(0, "item")
+    with pytest.raises(StreamingQueryException, match="a row has no seq"):
+        stream_sequence(stream, f"{folder}/by_seq")
+    with pytest.raises(StreamingQueryException, match="a row has no batch"):
+        reorder_by_time(stream, f"{folder}/by_time", HOUR)
+
+
 def test_a_negative_lag_is_refused(inbox, folder):
     with pytest.raises(ValueError, match="lag"):
         StreamOptions(lag=-1)

@@ -11,9 +11,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from pointsieve.operators.comparison import frequent_items_report, summarize
-from pointsieve.operators.sticky import sticky_sample, tally_batch
+from pointsieve.operators.sticky import (
+    add_sticky_increments,
+    sticky_increments,
+    sticky_sample,
+    tally_batch,
+)
 from pointsieve.parameters import FrequencyGoal
 from pointsieve.plans import common_sql, streams, streams_sql
+from pointsieve.scratch import materialize_sized
 from pointsieve.sources.state import JobState
 from pointsieve.streaming.counts import count_changes, read_item_counts, stream_item_counts
 from pointsieve.streaming.frequency import frequent_items_job, stream_frequent_items
@@ -74,6 +80,16 @@ def test_a_hot_item_is_one_row_of_a_tally(spark):
     assert (item, count, since) == (5, 900, 901 - admit_seq) and admit_seq > 1
 
 
+def test_untouched_sticky_entries_are_not_even_shuffled(spark, folder, capsys):
+    spark.range(99).selectExpr("id AS item", "0L AS admit_seq", "1L AS cnt").write.parquet(folder)
+    tallies = materialize_sized(tally_batch(make_items(spark, [5, 5, 200]), 1.0, 1))
+    increments = sticky_increments(add_sticky_increments(spark.read.parquet(folder)), tallies)
+    increments.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan[plan.index("LeftSemi") : plan.index("FileScan")]
+    assert rows_of(increments) == [(5, 0, 2), (200, 3, 1)]
+
+
 def test_a_batch_writes_only_the_sticky_entries_that_it_touches(spark, inbox, folder, appended):
     items, batches = thirty_batches()
     for delivery in (batches[:12], batches[12:]):
