@@ -2,7 +2,7 @@
 
 * ``functions``: SQL expressions for geometry, parsing, time and random draws.
 * ``operators``: transformations from DataFrames to DataFrames.
-* ``sources``: readers, writers and the stored tables that jobs keep between runs.
+* ``sources``: readers, writers, catalog tables, and the tables that jobs keep between runs.
 * ``jobs``: batch jobs that take parameters and write their results.
 * ``streaming``: restartable Structured Streaming jobs.
 * ``models``: things that are fitted, saved and applied later.
