@@ -10,7 +10,7 @@ of a bucket are never formed:
 3. If those would be many pairs, as when a passage is common to unrelated documents, the members are
    first put into new buckets by their rarest shingles. Similar sets must share one of those, so
    this loses no link, and documents that have only the passage in common no longer meet.
-4. In such a bucket that is still crowded, each member first tries a few random partners, and more
+4. While those buckets are still crowded, each member first tries a few random partners, and more
    in each round. The links merge components, so that few outsiders are left for the last round,
    which compares them with everyone.
 
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from pointsieve.llm.buffers import list_array, offsets_of, portions, struct_array
+from pointsieve.llm.buffers import list_array, offsets_of, portions, release_memory, struct_array
 from pointsieve.llm.frames import ROW_KEY, look_up, row_key, set_aside, settle, settle_observed
 from pointsieve.llm.graph import components
 from pointsieve.llm.hot_keys import look_up_skewed, salted_look_up
@@ -44,7 +44,7 @@ from pointsieve.operators.joins import salted_join, union_all
 from pointsieve.parameters import require_count
 from pointsieve.scratch import Sized, store
 
-_SKETCHED_BYTES = 1 << 22
+_SKETCHED_BYTES = 1 << 20
 _PARTNER_GROWTH = 4
 
 # The chance that a pair at the threshold is dismissed because its sketches agree too little.
@@ -187,12 +187,12 @@ class _Linker:
         return self._labels
 
     def _exhaust(self, members: DataFrame) -> None:
-        """Compare what is still apart in each bucket; in random parts while any is crowded.
+        """Compare what is still apart in each bucket; in random parts while that is far cheaper.
 
         A part has about ``partners`` outsiders, so a round forms that many pairs per member.
         """
         partners, mixed = _PARTNER_GROWTH, self._mixed_buckets(members)
-        while not mixed.where(f"{self._crowded} AND outsiders > {partners}").isEmpty():
+        while (mixed.selectExpr("avg(outsiders)").first()[0] or 0) > _PARTNER_GROWTH * partners:
             part = f"pmod(xxhash64({partners}, bucket, node), ceil(outsiders / {partners}))"
             parted = mixed.withColumn("bucket", F.expr(f"xxhash64(bucket, {part})"))
             self._confirm(_cross_pairs(parted, self._similarity))
@@ -296,6 +296,7 @@ def _shingle_sets(batches: Iterator[pa.Array], width: int) -> Iterator[list[np.n
         texts = texts.cast(pa.large_binary()).fill_null(b"")
         for part in portions(offsets_of(pc.binary_length(texts)), _SKETCHED_BYTES):
             yield [shingle_set(text, width) for text in texts[part].to_pylist()]
+    release_memory()
 
 
 def _sketches(similarity: Similarity) -> Column:
