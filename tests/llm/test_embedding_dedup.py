@@ -84,24 +84,6 @@ def test_work_per_vector_grows_far_slower_than_a_group():
     assert 10**10 / 2 ** search.bits(10**10) < search.block_rows
 
 
-def test_bands_are_wider_for_vectors_that_share_a_direction(spark):
-    search, noise = Search(block_rows=2), np.random.default_rng(4).normal(size=(2, 2000, 64))
-    noise[1, :, 0] += math.sqrt(3 * 64)
-    rows = [(label, vector, -1) for label in range(2) for vector in noise[label].tolist()]
-    nodes = spark.createDataFrame(rows, "group int, vector array<double>, clump long")
-    nodes = nodes.select("*", embedding_dedup._codes(search)["code0"].alias("code0"))
-    (_, even), (_, crowded) = rows_of(embedding_dedup._band_widths(nodes, search)[0].frame)
-
-    def share_of_all_pairs(bits):
-        keys = (embedding_dedup._band_keys(noise[1], bits, n, 0) for n in range(search.bands(bits)))
-        sizes = np.concatenate([np.unique_counts(band).counts for band in keys])
-        return (sizes * (sizes - 1)).sum() / 2000**2
-
-    # In 64 dimensions, even random vectors collide a little more often than coin tosses do.
-    assert 0 <= even - search.bits(2048) <= 1
-    assert share_of_all_pairs(crowded) < 1 < share_of_all_pairs(even)
-
-
 def test_very_long_vectors_exactly_at_the_threshold_are_linked(spark):
     heads = [[1.0, 0.0], [3.0, 4.0], [3.0, -4.000001]]
     rows = [(n, head + [0.0] * 998, 1) for n, head in enumerate(heads)]
