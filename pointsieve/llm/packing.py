@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,8 @@ def cut_pieces(
             worker["encode"] = encoder.encode_bytes
         release_memory()
 
+        # A mix puts the copies of a document next to each other.
+        @lru_cache(maxsize=1)
         def cut(text: str) -> list[bytes]:
             ids = worker["encode"](text) + end_id.to_bytes(4, "little")
             return [ids[start : start + 4 * longest] for start in range(0, len(ids), 4 * longest)]
