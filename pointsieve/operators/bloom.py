@@ -24,7 +24,7 @@ _KEYS_PER_BLOCK = 32
 def sift(rows: DataFrame, wanted: Sized, keys: Sequence[str]) -> DataFrame:
     """All ``rows`` whose ``keys`` occur in ``wanted``, and a few others.
 
-    ``wanted`` is sized by its distinct keys, which must have the same types as in ``rows``. The
+    ``wanted`` is sized by its distinct keys, for which an estimate will do. However many, the
     filter never has more blocks than may be broadcast. The fuller it gets, the more other rows
     pass: 1% at 50 keys a block, 15% at 130. Where most would, ``rows`` are returned as they are.
     """
@@ -34,8 +34,11 @@ def sift(rows: DataFrame, wanted: Sized, keys: Sequence[str]) -> DataFrame:
     best_bits = math.log(2) * blocks * _BLOCK_BITS / max(wanted.rows, 1)
     lanes = min(2 ** max(round(math.log2(_WORDS / best_bits)), 0), _WORDS)
 
+    # Equal numbers of different types have different hashes.
+    typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+
     def hashed(frame: DataFrame) -> DataFrame:
-        return frame.select("*", F.xxhash64(*keys).alias("_hash")).selectExpr(
+        return frame.select("*", F.xxhash64(*typed).alias("_hash")).selectExpr(
             "*", f"pmod(xxhash64(_hash), {blocks}) AS _block"
         )
 

@@ -20,6 +20,11 @@ def test_a_filter_of_ten_rows_passes_every_partner_and_few_others(tight_spark, c
     assert passed.count() - count <= others * 50_000
 
 
+def test_keys_of_a_narrower_type_still_find_their_partners(spark):
+    wanted = Sized(spark.range(50).selectExpr("int(id) AS id"), 50)
+    assert sift(spark.range(50), wanted, ["id"]).count() == 50
+
+
 def test_exact_outliers_shuffle_only_points_near_the_sparse_cells(tight_spark, monkeypatch):
     rng = np.random.default_rng(5)
     crowd, strays = rng.random((4000, 2)) * 10, rng.random((90, 2)) * 60 + (9.5, 0)
