@@ -38,7 +38,7 @@ class Backfill:
         )
 
     def lag(self, key: str) -> int:
-        """The least lag of a reorder buffer on the integer ``key`` with which no row can be late.
+        """A lag for a reorder buffer on the integer ``key`` with which no row can be late.
 
         A row is only overtaken by those of older files, or of other files of the same age. Measured
         on a feed's history, this also tells which lag to give the live feed.

@@ -6,6 +6,7 @@ moved over. Its cost therefore does not depend on how many rows keep waiting.
 """
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pointsieve.jobs.timing import logger
 from pointsieve.scratch import Sized, materialize_sized
 from pointsieve.sources.state import JobState, Table
 from pointsieve.streaming.replays import SEEN_TABLE
-from pointsieve.streaming.runner import StreamOptions
+from pointsieve.streaming.runner import StreamOptions, side_by_side
 
 
 class ReorderBuffer:
@@ -52,16 +53,17 @@ class ReorderBuffer:
 
         ``rows`` are a checkpoint, with keys of at most ``highest``. Late ones come straight back.
         """
-        facts, due = self._facts, rows
         if self.mark is not None:
-            mark, highest = max(mark, self.mark), max(highest, facts["highest"])
-        is_due = f"{self.key} <= {mark}"
+            mark, highest = max(mark, self.mark), max(highest, self._facts["highest"])
+        is_due, due = f"{self.key} <= {mark}", rows
         if self.n_waiting or highest > mark:
-            waited = self._state.read(self.name, is_due)
-            due = materialize_sized(waited.unionByName(rows.frame.where(is_due)))
-        facts.update(mark=mark, highest=highest, rows=self.n_waiting + rows.rows - due.rows)
-        if rows.rows and highest > mark:
-            self._state.append(self.name, rows.frame.where(f"NOT {is_due}"))
+            passed = self._state.read(self.name, is_due).unionByName(rows.frame.where(is_due))
+            steps = [partial(materialize_sized, passed)]
+            if rows.rows and highest > mark:
+                ahead = rows.frame.where(f"NOT {is_due}")
+                steps.append(partial(self._state.append, self.name, ahead))
+            due = side_by_side(passed.sparkSession, *steps)[0]
+        self._facts.update(mark=mark, highest=highest, rows=self.n_waiting + rows.rows - due.rows)
         return due
 
     def drain(self) -> Sized:
