@@ -7,31 +7,29 @@ reaches the threshold, and those pairs are recomputed exactly. A tile returns li
 spanning forest, never the pairs.
 
 Two things keep the number of tiles from growing with the square of the input. A large group is
-split into buckets by random sign bits, in enough independent bands to keep the stated recall. And
-a dense clump is never compared with itself: all vectors within half the threshold angle of one
-pivot are linked with each other by the triangle inequality.
+split into buckets by random sign bits, in enough independent bands to keep the stated recall; see
+``sign_bands`` for how they follow the data. And a dense clump is never compared with itself: all
+vectors within half the threshold angle of one pivot are linked by the triangle inequality.
 
 Bands are searched a few at a time, so the shuffle on disk does not grow with their number.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointsieve.functions.vectorized import arrays, lowest_reachable
 from pointsieve.llm.binary_codes import Codebook, Coded, rescaled, unit_vectors
 from pointsieve.llm.buffers import binary_array, flat_bytes, struct_array
-from pointsieve.llm.frames import look_up, set_aside, settle, settle_observed, spread
+from pointsieve.llm.frames import look_up, set_aside, settle, spread
 from pointsieve.llm.graph import components
 from pointsieve.llm.hot_keys import look_up_skewed
+from pointsieve.llm.sign_bands import Search, band_entries, matrix, per_length, plan_bands
 from pointsieve.operators.joins import union_all
-from pointsieve.parameters import require_count, require_share
 from pointsieve.scratch import Sized
 
 # The chance that the confidence bound dismisses a pair that is linked.
@@ -46,40 +44,6 @@ _BUCKET = ["group", "band", "key"]
 _TILE = [*_BUCKET, "low", "high"]
 
 
-@dataclass(frozen=True)
-class Search:
-    """Vectors are linked at a cosine of ``threshold`` or more.
-
-    A pair exactly at the threshold is overlooked with probability about ``miss``, a closer one
-    more rarely, and no pair below it is ever linked. A tile holds two blocks of ``block_rows``.
-    One pass over the vectors searches ``pass_bands`` bands, which does not change the result.
-    """
-
-    threshold: float = 0.93
-    miss: float = 1e-4
-    block_rows: int = 1024
-    seed: int = 0
-    pass_bands: int = 8
-
-    def __post_init__(self) -> None:
-        require_share("threshold", self.threshold)
-        require_share("miss", self.miss)
-        require_count("block_rows", self.block_rows, 1)
-        require_count("pass_bands", self.pass_bands, 1)
-
-    def bands(self, bits: int) -> int:
-        """How many bands of ``bits`` random signs it takes for a linked pair to share one."""
-        collision = (1 - math.acos(self.threshold) / math.pi) ** bits
-        if collision == 1:
-            return 1
-        return max(1, math.ceil(math.log(self.miss) / math.log1p(-collision)))
-
-    def bits(self, rows: int) -> int:
-        """The band width at which a group of ``rows`` sends each vector to the fewest tiles."""
-        costs = [self.bands(bits) * (self.block_rows + rows / 2**bits) for bits in range(48)]
-        return costs.index(min(costs))
-
-
 def group_similar_vectors(
     embeddings: DataFrame, search: Search = Search(), by: Sequence[str] = ()
 ) -> DataFrame:
@@ -118,7 +82,10 @@ def group_similar_vectors(
         .drop("coded")
     ).frame
     nodes = settle(nodes.withColumn("clump", _clumps(nodes, search))).frame
-    found = [_tile_links(entries, nodes, search) for entries in _passes(nodes, search)]
+    plans, bands = plan_bands(nodes, search)
+    planned = look_up_skewed(nodes.drop("digest", "id", "weight"), plans, ["group"])
+    passes = (band_entries(planned, search, first) for first in range(0, bands, search.pass_bands))
+    found = [_tile_links(entries, nodes, search) for entries in passes]
     verdicts = _verdicts(nodes, union_all([*found, _clump_links(nodes)]))
     results = {
         "n_links": F.expr("coalesce(n_links, 0L)"),
@@ -129,18 +96,6 @@ def group_similar_vectors(
     return carried.restore(judged.withColumns(results), *results)
 
 
-def _per_length(vectors: pa.Array, compute) -> pa.Array:
-    """Apply ``compute`` to the unit vectors of each length, and put its results back in order."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    parts = [np.flatnonzero(lengths == length) for length in np.unique(lengths)]
-    results = [compute(unit_vectors(_matrix(vectors.take(part))), part) for part in parts]
-    return pa.concat_arrays(results).take(np.argsort(np.concatenate(parts)))
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
 def _codes(search: Search) -> Column:
     """The code and factor of ``vector`` for either side of a comparison."""
 
@@ -155,7 +110,7 @@ def _codes(search: Search) -> Column:
 
     @F.arrow_udf("struct<code0: binary, factor0: float, code1: binary, factor1: float>")
     def code(vectors: pa.Array) -> pa.Array:
-        return _per_length(vectors, encode)
+        return per_length(vectors, encode)
 
     return code("vector")
 
@@ -190,7 +145,7 @@ def _clumps(nodes: DataFrame, search: Search) -> Column:
 
     @F.arrow_udf("long")
     def clump(vectors: pa.Array) -> pa.Array:
-        return _per_length(vectors, assign)
+        return per_length(vectors, assign)
 
     return clump("vector")
 
@@ -218,51 +173,6 @@ def _tile_links(entries: DataFrame, nodes: DataFrame, search: Search) -> DataFra
     return per_tile(doubtful, _compare_tile, "node long, links long, root long")
 
 
-def _passes(nodes: DataFrame, search: Search) -> Iterator[DataFrame]:
-    """Each node once per ``band`` of its group, with its ``key`` there and the band's ``bits``.
-
-    A smaller group has fewer bands, and so takes part in only the first passes. Keys are not
-    stored: those of all bands would outweigh the vectors, and they cost one matrix product.
-    """
-    widths = F.lit([search.bits(2**power) for power in range(64)])
-    groups = nodes.groupBy("group").agg(widths[F.ceil(F.log2(F.count("*")))].alias("bits"))
-    groups, found = settle_observed(groups, widest="coalesce(max(bits), 0)")
-    nodes = nodes.drop("digest", "id", "weight")
-    nodes = look_up_skewed(nodes, Sized(groups, found["rows"]), ["group"])
-    for first in range(0, search.bands(found["widest"]), search.pass_bands):
-        unfinished = [bits for bits in range(found["widest"] + 1) if search.bands(bits) > first]
-        keyed = nodes.where(F.col("bits").isin(unfinished)).withColumn("keys", _keys(search, first))
-        # An outer explode, because a plain one adds a filter that would compute the keys again.
-        entries = keyed.selectExpr("*", "posexplode_outer(keys) AS (band, key)")
-        yield entries.drop("vector", "keys").withColumn("band", F.col("band") + first)
-
-
-def _keys(search: Search, first: int) -> Column:
-    """The keys of ``vector`` in the bands of ``bits`` that the pass from band ``first`` covers."""
-
-    @F.arrow_udf("array<long>")
-    def keys(vectors: pa.Array, bits: pa.Array) -> pa.Array:
-        def of_length(units: np.ndarray, part: np.ndarray) -> pa.Array:
-            widths, found = bits.to_numpy()[part], [None] * len(part)
-            for width in np.unique(widths).tolist():
-                chosen = np.flatnonzero(widths == width)
-                bands = range(first, search.bands(width))[: search.pass_bands]
-                signs = [_band_keys(units[chosen], width, band, search.seed) for band in bands]
-                for place, row in zip(chosen, np.column_stack(signs)):
-                    found[place] = row
-            return pa.array(found, pa.list_(pa.int64()))
-
-        return _per_length(vectors, of_length)
-
-    return keys("vector", "bits")
-
-
-def _band_keys(units: np.ndarray, bits: int, band: int, seed: int) -> np.ndarray:
-    """For each vector, its sides of the ``bits`` random planes of one ``band``."""
-    normals = np.random.default_rng([seed, bits, band, 1]).standard_normal((bits, units.shape[1]))
-    return (units @ normals.T > 0) @ (1 << np.arange(bits))
-
-
 def _tiles(entries: DataFrame, block_rows: int) -> DataFrame:
     """Deal each bucket into blocks, and send each ``block`` to the tiles ``low``, ``high``.
 
@@ -323,8 +233,8 @@ def _screen_tile(tile: pa.Table, search: Search) -> pa.Table:
 def _compare_tile(tile: pa.Table, search: Search) -> pa.Table:
     """For each linked ``node`` of a tile, the weight of its ``links`` and a ``root`` it reaches."""
     node, weight = arrays(tile, "node", "weight")
-    band, bits = tile["band"][0].as_py(), tile["bits"][0].as_py()
-    vectors, norms = rescaled(_matrix(tile["vector"]))
+    band, bits, group_rows = (tile[name][0].as_py() for name in ("band", "bits", "group_rows"))
+    vectors, norms = rescaled(matrix(tile["vector"]))
     units = vectors / norms[:, None]
 
     a, b = _doubtful_pairs(tile, search)
@@ -335,7 +245,7 @@ def _compare_tile(tile: pa.Table, search: Search) -> pa.Table:
     for earlier in range(band):
         if not len(a):
             break
-        keys = _band_keys(units, bits, earlier, search.seed)
+        keys = search.keys(units, earlier, bits, group_rows)
         apart = keys[a] != keys[b]
         a, b = a[apart], b[apart]
 
