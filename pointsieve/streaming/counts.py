@@ -3,7 +3,10 @@
 The query has two stateful steps. The first drops replays, however late they come: its key is a
 range of 65,536 ``seq``s and its state a compressed bitmap of those seen, which shrinks to a few
 bytes once the range is full. The second is a streaming count per item. It runs in update mode, so a
-batch emits only the items that it has changed, and those are appended to a Parquet table.
+batch emits only the items that it has changed, and those can be appended to a Parquet table.
+
+The histogram is read from the state store itself, so a reader pays for one row per item, however
+many batches have changed it.
 """
 
 import zlib
@@ -18,8 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pointsieve.operators.frequency import item_counts
-from pointsieve.parameters import require_path
+from pointsieve.parameters import require_count, require_path
 from pointsieve.session import overridden
+from pointsieve.sources.files import Folder
 from pointsieve.sources.tables import read_log
 from pointsieve.streaming.runner import StreamOptions, run_query, start_query
 
@@ -32,12 +36,16 @@ _CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled
 
 
 def stream_item_counts(
-    stream: DataFrame, folder: str, options: StreamOptions = StreamOptions()
+    stream: DataFrame,
+    folder: str,
+    options: StreamOptions = StreamOptions(),
+    log_changes: bool = True,
 ) -> DataFrame:
     """Keep ``cnt`` of every ``item`` of a stream whose rows come in any order and may be replayed.
 
     Rows without a column ``seq``, such as bare lines, cannot be replays and all count. Null items
-    are ignored. The counts can be read with ``read_item_counts`` while the job runs.
+    are ignored. The counts can be read with ``read_item_counts`` while the job runs. Without
+    ``log_changes`` there are no ``count_changes``, and nothing on disk grows with the batches.
     """
     require_path("folder", folder)
 
@@ -46,7 +54,8 @@ def stream_item_counts(
         numbered.write.parquet(f"{folder}/changes", mode="append")
 
     def start() -> StreamingQuery:
-        writer = _running_counts(stream).writeStream.outputMode("update").foreachBatch(store)
+        writer = _running_counts(stream).writeStream.outputMode("update")
+        writer = writer.foreachBatch(store) if log_changes else writer.format("noop")
         with overridden(stream.sparkSession, _CHAINED_STATE):
             return start_query(writer, folder, options)
 
@@ -62,9 +71,25 @@ def count_changes(spark: SparkSession, folder: str) -> DataFrame:
     return read_log(spark, f"{folder}/changes", _CHANGES)
 
 
-def read_item_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored histogram. Counts only grow, so the highest one of an item is the current one."""
-    return count_changes(spark, folder).groupBy("item").agg(F.max("cnt").alias("cnt"))
+def read_item_counts(
+    spark: SparkSession, folder: str, batch_number: int | None = None
+) -> DataFrame:
+    """The histogram after a finished batch, by default the last. It is empty before the first.
+
+    Later batches do not change the result. It can be read for as many of them as the job retains,
+    which is ``spark.sql.streaming.minBatchesToRetain``.
+    """
+    finished = [int(name) for name in Folder(spark, f"{folder}/checkpoint/commits").names()]
+    if batch_number is None:
+        if not finished:
+            return spark.createDataFrame([], _CHANGES).drop("batch_number")
+        batch_number = max(finished)
+    require_count("batch_number", batch_number)
+    if batch_number not in finished:
+        raise ValueError(f"batch {batch_number} of {folder} is unfinished or no longer retained")
+    # Spark numbers stateful steps from the sink backwards, so the count is operator 0.
+    state = spark.read.format("statestore").options(operatorId=0, batchId=batch_number)
+    return state.load(f"{folder}/checkpoint").selectExpr("key.item", "value.count AS cnt")
 
 
 def _running_counts(stream: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pointsieve.operators.sticky import (
 from pointsieve.parameters import FrequencyGoal
 from pointsieve.plans import common_sql, streams, streams_sql
 from pointsieve.scratch import materialize_sized
+from pointsieve.session import overridden
 from pointsieve.sources.state import JobState
 from pointsieve.streaming.counts import count_changes, read_item_counts, stream_item_counts
 from pointsieve.streaming.frequency import frequent_items_job, stream_frequent_items
@@ -75,6 +76,33 @@ def test_counts_are_right_if_the_job_dies_after_storing_them(spark, inbox, folde
     assert spark.conf.get("spark.sql.streaming.statefulOperator.checkCorrectness.enabled") == "true"
 
 
+@pytest.mark.parametrize("provider", ["RocksDBStateStoreProvider", "HDFSBackedStateStoreProvider"])
+def test_counts_of_any_retained_batch_are_read_without_a_log(spark, inbox, folder, provider):
+    items, batches = thirty_batches()
+    provider = f"org.apache.spark.sql.execution.streaming.state.{provider}"
+    with overridden(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+        early = stream_item_counts(inbox.deliver(*batches[:2]), folder, log_changes=False)
+        late = stream_item_counts(inbox.deliver(log_of(items)), folder, log_changes=False)
+    assert dict(rows_of(late)) == Counter(items)
+    assert dict(rows_of(early)) == Counter(items[:40])
+    assert dict(rows_of(read_item_counts(spark, folder, 0))) == Counter(items[:20])
+    assert [path.name for path in Path(folder).iterdir()] == ["checkpoint"]
+    with pytest.raises(ValueError, match="batch 3"):
+        read_item_counts(spark, folder, 3)
+
+
+def test_a_reader_sees_only_finished_batches_of_a_running_job(spark, inbox, folder, monkeypatch):
+    (items, batches), write, seen = thirty_batches(), DataFrameWriter.parquet, []
+
+    def read_afterwards(*arguments, **options):
+        write(*arguments, **options)
+        seen.append(dict(rows_of(read_item_counts(spark, folder))))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", read_afterwards)
+    counts = stream_item_counts(inbox.deliver(*batches[:3]), folder)
+    assert [*seen, dict(rows_of(counts))] == [Counter(items[:n]) for n in (0, 20, 40, 60)]
+
+
 def test_a_hot_item_is_one_row_of_a_tally(spark):
     [(item, admit_seq, count, since)] = rows_of(tally_batch(make_items(spark, [5] * 900), 0.01, 1))
     assert (item, count, since) == (5, 900, 901 - admit_seq) and admit_seq > 1
