@@ -16,6 +16,8 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pointsieve.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -83,7 +85,25 @@ def store(frame: DataFrame) -> Sized:
     estimate of its size, and a join multiplies those of its sides, so their digits would double
     with each round until planning took longer than the work. A table starts from its true size.
     """
-    spark = frame.sparkSession
-    frame.write.parquet(folder := fresh_folder(spark, "table"))
-    table = spark.read.schema(frame.schema).parquet(folder)
+    return _write_table(frame, fresh_folder(frame.sparkSession, "table"))
+
+
+class LoopTable:
+    """A stored table that each step of a loop replaces, so that at most two versions take disk."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder, self._steps = Folder(spark, fresh_folder(spark, "loop")), 0
+
+    def store(self, frame: DataFrame) -> Sized:
+        """Continue from ``frame``, which may read the last version. That is deleted afterwards."""
+        table = _write_table(frame, f"{self._folder.path}/{self._steps}")
+        if self._steps:
+            self._folder.remove(str(self._steps - 1))
+        self._steps += 1
+        return table
+
+
+def _write_table(frame: DataFrame, folder: str) -> Sized:
+    frame.write.parquet(folder)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(folder)
     return Sized(table, table.count())

@@ -1,6 +1,8 @@
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
-from pointsieve.scratch import store
+from pointsieve.scratch import LoopTable, store
 from tests.support import rows_of
 
 
@@ -13,6 +15,17 @@ def test_size_estimates_do_not_compound_over_stored_self_joins(spark, capsys):
     assert table.rows == 10 and rows_of(table.frame) == [(n,) for n in range(10)]
 
 
+def test_a_loop_keeps_only_its_last_version_and_leaves_other_tables_alone(spark):
+    start, other = store(spark.range(4)), LoopTable(spark).store(spark.range(2))
+    loop, table = LoopTable(spark), start
+    for _ in range(3):
+        table = loop.store(table.frame.selectExpr("2 * id AS id"))
+    version = Path(urlparse(table.frame.inputFiles()[0]).path).parent
+    assert list(version.parent.iterdir()) == [version]
+    assert rows_of(table.frame) == [(0,), (8,), (16,), (24,)]
+    assert (start.frame.count(), other.frame.count()) == (4, 2)
+
+
 def test_an_empty_table_keeps_its_columns(spark):
     frame = spark.range(0).selectExpr("id", "struct(id, 'a' AS name) AS nested")
     table = store(frame)
