@@ -17,7 +17,7 @@ from pointsieve.llm.hot_keys import look_up_skewed
 from pointsieve.llm.zfast_trie import END, LAST_KEY, build_edges, locate
 from pointsieve.operators.joins import union_all
 from pointsieve.parameters import require_count
-from pointsieve.scratch import Sized, store
+from pointsieve.scratch import LoopTable, Sized
 
 # What adds up over a subtree. The surplus is the size of its members less that of its edges.
 _TOTALS = {"conv_id": "min", "n_convs": "sum", "n_leaves": "sum", "surplus": "sum"}
@@ -132,13 +132,14 @@ def _subtree_totals(edges: DataFrame, ends: DataFrame) -> Sized:
         edges.where("parent IS NOT NULL").selectExpr("parent AS node", "1L AS n_children"),
         ends.selectExpr("node", "conv_id", "1L AS n_convs", "size AS surplus"),
     )
+    table = LoopTable(edges.sparkSession)
     with lean(edges.sparkSession):
-        nodes = store(own.withColumn("n_leaves", F.expr("bigint(n_children = 0)")))
+        nodes = table.store(own.withColumn("n_leaves", F.expr("bigint(n_children = 0)")))
         while not (rising := nodes.frame.where("ancestor IS NOT NULL")).isEmpty():
             further = rising.where("n_children > 0").selectExpr("node ancestor", "ancestor further")
             jumped = look_up_skewed(nodes.frame, Sized(further, nodes.rows), ["ancestor"], "left")
             jumped = jumped.drop("ancestor").withColumnRenamed("further", "ancestor")
-            nodes = store(gather(jumped, rising.selectExpr("ancestor AS node", *_TOTALS)))
+            nodes = table.store(gather(jumped, rising.selectExpr("ancestor AS node", *_TOTALS)))
     return nodes
 
 

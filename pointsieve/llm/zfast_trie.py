@@ -27,7 +27,7 @@ from pointsieve.functions.geometry import operand
 from pointsieve.llm.frames import lean, settle, settle_observed
 from pointsieve.llm.hot_keys import look_up_skewed
 from pointsieve.operators.joins import union_all
-from pointsieve.scratch import Sized, store
+from pointsieve.scratch import LoopTable, Sized
 
 # SQL for the depth and the key at which a path or an edge ends.
 END = "(top + size(keys) - 1)"
@@ -49,8 +49,10 @@ def build_edges(paths: DataFrame, growth: int) -> Sized:
     batches = max(1, math.ceil(math.log(max(count, 1), growth)))
     shares = [0, *(growth**-number for number in reversed(range(batches)))]
     edges, draw = Sized(paths.select(_EDGE.names).limit(0), 0), uniform_draw(0, "batch", "key")
+    table = LoopTable(paths.sparkSession)
     for low, high in pairwise(map(operand, shares)):
-        edges = insert(edges, paths.where(f"{draw} >= {low} AND {draw} < {high}").drop("key"))
+        batch = paths.where(f"{draw} >= {low} AND {draw} < {high}").drop("key")
+        edges = insert(table, edges, batch)
     return edges
 
 
@@ -93,8 +95,8 @@ def locate(edges: Sized, paths: DataFrame) -> DataFrame:
     )
 
 
-def insert(edges: Sized, paths: DataFrame) -> Sized:
-    """The trie with a batch of further ``paths``.
+def insert(table: LoopTable, edges: Sized, paths: DataFrame) -> Sized:
+    """The trie with a batch of further ``paths``, which takes the place of the last in ``table``.
 
     What a path shares with its exit edge is sent there, once however many paths leave at that
     depth, and splits it. The rest of the path becomes a new edge.
@@ -105,7 +107,7 @@ def insert(edges: Sized, paths: DataFrame) -> Sized:
     )
     grouped = parts.repartition(F.expr("keys[1]")).sortWithinPartitions(F.expr("keys[1]"))
     with lean(paths.sparkSession):
-        grown = store(grouped.mapInArrow(_compact, from_arrow_schema(_EDGE))).frame
+        grown = table.store(grouped.mapInArrow(_compact, from_arrow_schema(_EDGE))).frame
     return Sized(grown, grown.selectExpr("coalesce(sum(size(sizes)), 0)").first()[0])
 
 
