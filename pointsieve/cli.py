@@ -68,6 +68,11 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("--timeout", type=float, help="seconds after which to stop and report")
         return job
 
+    def add_waiting(job: argparse.ArgumentParser) -> None:
+        job.add_argument("--on-late", choices=ON_LATE_CHOICES, default="fail", help="later rows")
+        job.add_argument("--drain", action="store_true", help="the source has ended for good")
+        job.add_argument("--idle", type=float, help="seconds of silence that end all waiting")
+
     for job in (
         add_job("outliers", "exact and grid outliers", run=_outliers, method=outlier_job),
         add_job("grid-outliers", "grid outliers alone", run=_outliers, method=grid_outlier_job),
@@ -96,13 +101,15 @@ def build_parser() -> argparse.ArgumentParser:
     job = add_log_job("reorder", "store items in the order in which they were sent", _reorder)
     job.add_argument("path", help="folder of Parquet files with seq, batch_id, sent_at and item")
     job.add_argument("--lag", type=float, required=True, help="seconds that a row may trail")
-    job.add_argument("--on-late", choices=ON_LATE_CHOICES, default="fail", help="later rows")
-    job.add_argument("--drain", action="store_true", help="the source has ended for good")
+    job.add_argument("--batch-lag", type=int, default=0, help="batches that a row may trail")
+    job.add_argument("--outbox", help="folder that gets the log for 'frequent-items --log'")
+    add_waiting(job)
 
     job = add_job("frequent-items", "frequent items of a stream of integers", run=_frequent_items)
     source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--path", help="folder of text files, read from the oldest")
     source.add_argument("--follow", help="folder of text files that are being appended to")
+    source.add_argument("--log", help="folder of Parquet files with seq and item")
     source.add_argument("--socket", metavar="HOST:PORT", help="TCP server that sends lines")
     job.add_argument("-n", type=int, required=True, help="items to read")
     job.add_argument("--phi", type=float, required=True, help="share of a frequent item")
@@ -111,10 +118,15 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--rate", choices=RATE_CHOICES, default="global", help="its admission rate")
     job.add_argument("--seed", type=int, default=0, help="seed of the random draws")
     job.add_argument("--snapshot-every", type=int, help="items between reports while it runs")
-    add_pace(job)
+    job.add_argument("--lag", type=int, default=0, help="how far a seq of the log may trail")
+    add_waiting(add_pace(job))
     return parser
 
 
+def _stream_options(o: argparse.Namespace, lag: int) -> StreamOptions:
+    return StreamOptions(o.interval, o.timeout, o.on_late, lag, o.drain, o.idle)
+
+
 def _outliers(spark: SparkSession, o: argparse.Namespace) -> DataFrame:
     report = o.method(spark, o.path, o.d, o.m, o.top, o.partitions, o.output, o.on_bad)
     return report.orderBy(*(name for name in ("kind", "rank") if name in report.columns))
@@ -147,8 +159,8 @@ def _follow_logs(spark: SparkSession, o: argparse.Namespace) -> DataFrame:
 
 def _reorder(spark: SparkSession, o: argparse.Namespace) -> DataFrame:
     stream = spark.readStream.schema(SCHEMAS["item_arrivals"]).parquet(o.path)
-    options = StreamOptions(o.interval, o.timeout, o.on_late, drain=o.drain)
-    rows = reorder_by_time(stream, o.state, timedelta(seconds=o.lag), options)
+    options = _stream_options(o, o.batch_lag)
+    rows = reorder_by_time(stream, o.state, timedelta(seconds=o.lag), options, o.outbox)
     return rows.groupBy("status").count().orderBy("status")
 
 
@@ -159,9 +171,14 @@ def _frequent_items(spark: SparkSession, o: argparse.Namespace) -> DataFrame:
         pace = o.timeout, o.snapshot_every
         report = frequent_items_from_socket(spark, host, int(port), *job, o.on_bad, *pace)
     else:
-        source, path = ("growing", o.follow) if o.follow else ("text", o.path)
-        stream = read_item_stream(spark, source, o.on_bad, path=path)
-        options = StreamOptions(o.interval, o.timeout)
+        stream, options = _item_files(spark, o), _stream_options(o, o.lag)
         report = frequent_items_job(stream, *job, options, o.snapshot_every)
     read_result(spark, o.output, "summary").orderBy("method").show()
     return report.orderBy("method", "rank")
+
+
+def _item_files(spark: SparkSession, o: argparse.Namespace) -> DataFrame:
+    if o.log:
+        return spark.readStream.schema("seq long, item long").parquet(o.log)
+    source, path = ("growing", o.follow) if o.follow else ("text", o.path)
+    return read_item_stream(spark, source, o.on_bad, path=path)

@@ -67,7 +67,7 @@ class ReorderBuffer:
         return due
 
     def drain(self) -> Sized:
-        """Raise the mark past all waiting rows and return them, for a source that has ended."""
+        """Raise the mark past all waiting rows and return them, once the source ends or pauses."""
         due = Sized(self._state.read(self.name), self.n_waiting)
         self._facts.update(mark=self._facts["highest"], rows=0)
         return due
@@ -99,6 +99,11 @@ class BufferedState(JobState):
         tables = {**tables, **SEEN_TABLE, **{buffer.name: buffer.table for buffer in self.buffers}}
         super().__init__(spark, folder, tables, order=list(waiting), **settings)
 
+    @property
+    def n_waiting(self) -> int:
+        """The number of rows in all buffers."""
+        return sum(buffer.n_waiting for buffer in self.buffers)
+
     def count_late(self, count: int, options: StreamOptions) -> None:
         """Fail because of ``count`` late rows, or count them if the job is to set them aside."""
         message = f"{count} new rows cannot be put in order any more"

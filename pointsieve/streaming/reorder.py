@@ -44,9 +44,9 @@ def reorder_by_time(
 
     Returns ``seq``, ``item``, ``sent_at`` and ``status`` of every row that is not waiting. An
     ``ordered`` row also has its ``position``, from 1 without gaps, and the ``released_batch`` whose
-    mark passed it, which is null if ``options.drain`` did. A row is ``late`` if it lies before the
-    mark of an earlier batch, and ``untimed`` if it has no time. Those fail the job or are stored in
-    a quarantine, as ``options.on_late`` says.
+    mark passed it, which is null if ``options.drain`` or ``options.idle`` did. Those move the mark
+    past the latest time. A row is ``late`` if it lies before an earlier mark, and ``untimed`` if it
+    has no time. Those fail the job or are stored in a quarantine, as ``options.on_late`` says.
 
     If batches arrive whole and in order, ``options.lag`` can be 0. Otherwise it is the number of
     batches by which a row may trail. One that trails further counts as part of the newest complete
@@ -61,9 +61,7 @@ def reorder_by_time(
     log = _OrderedLog(stream.sparkSession, folder, lag, options, outbox)
     columns = [name for name in stream.columns if name in (*_COLUMNS, "batch_id")]
     readable = stream.select(columns).where("item IS NOT NULL")
-    if run_without_replays(readable, "seq", log.state, log.receive, options) and options.drain:
-        with log.state.commit():
-            log.drain()
+    run_without_replays(readable, "seq", log.state, log.receive, options, log.flush)
     return read_reordered(stream.sparkSession, folder)
 
 
@@ -75,7 +73,7 @@ def read_reordered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _OrderedLog:
-    """The steps from a delivery to the log. Each call has to lie within a commit of ``state``."""
+    """The steps from a delivery to the log."""
 
     def __init__(
         self,
@@ -92,7 +90,7 @@ class _OrderedLog:
         self._lag = lag // timedelta(microseconds=1) + 1
 
     def receive(self, delivery: Sized) -> None:
-        """Take in a checkpoint of new rows."""
+        """Take in a checkpoint of new rows, within a commit of ``state``."""
         has_batches = "batch_id" in delivery.frame.columns
         batch = "batch_id" if has_batches else self.state.facts["batch_number"]
         rows = delivery.frame.selectExpr(*_COLUMNS, f"bigint({batch}) AS batch")
@@ -100,10 +98,12 @@ class _OrderedLog:
         mark = highest - self._options.lag
         self._take_whole(self._by_batch.exchange(Sized(rows, delivery.rows), highest, mark))
 
-    def drain(self) -> None:
-        """Log everything that is still waiting."""
-        self._take_whole(self._by_batch.drain())
-        self._extend(self._by_time.drain(), "bigint(NULL)")
+    def flush(self) -> None:
+        """Log everything that is still waiting, in a commit of its own."""
+        if self.state.n_waiting:
+            with self.state.commit():
+                self._take_whole(self._by_batch.drain())
+                self._extend(self._by_time.drain(), "bigint(NULL)")
 
     def _take_whole(self, whole: Sized) -> None:
         newest = self.state.facts.get("last_batch", "NULL")
@@ -159,49 +159,6 @@ def _latest_times(rows: DataFrame) -> Iterator[list[Row]]:
         rest = f"batch > {page[-1].batch}"
 
 
-def _advance(
-    state: BufferedState, rows: DataFrame, batches: list[Row], lag: int, options: StreamOptions
-) -> None:
-    """Sort out the ``rows`` of some whole ``batches``, and log those that their marks release."""
-    _, by_time = state.buffers
-    # The buffer's marks are inclusive, so they lie one microsecond before those of the batches.
-    movers, marks = [], [by_time.mark]
-    for batch, latest in batches:
-        if latest is not None and (marks[-1] is None or latest - lag - 1 > marks[-1]):
-            movers.append(batch)
-            marks.append(latest - lag - 1)
-
-    status = f"""CASE WHEN time IS NULL THEN 'untimed'
-        WHEN time <= {_step_function("batch", movers, marks)} THEN 'late' END AS status"""
-    rows, found = materialize_observed(
-        rows.selectExpr("*", status).drop("batch"), rejected="count(status)", latest="max(time)"
-    )
-    accepted = Sized(rows.where("status IS NULL").drop("status"), found["rows"] - found["rejected"])
-
-    def release() -> None:
-        due = by_time.exchange(accepted, found["latest"], marks[-1])
-        _extend_log(state, due, _step_function("time", marks[1:], movers))
-
-    if found["rejected"]:
-        state.count_late(found["rejected"], options)
-    side_by_side(
-        rows.sparkSession,
-        lambda: found["rejected"] and state.append("quarantine", rows.where("status IS NOT NULL")),
-        lambda: accepted.rows and release(),
-    )
-    state.facts["last_batch"] = batches[-1].batch
-
-
-def _extend_log(state: BufferedState, due: Sized, released_batch: str) -> None:
-    if not due.rows:
-        return
-    length = state.facts.get("length", 0)
-    numbered = number_rows(due.frame, ["time", "seq"], "place")
-    added = f"place + {length} AS position", f"{released_batch} AS released_batch"
-    state.append("ordered", numbered.selectExpr("*", *added))
-    state.facts["length"] = length + due.rows
-
-
 def _step_function(column: str, bounds: Sequence[int], values: Sequence[int | None]) -> str:
     """SQL for ``values[k]``, or null, where ``k`` of the ascending ``bounds`` lie below ``column``.
 

@@ -28,11 +28,12 @@ def run_without_replays(
     state: JobState,
     absorb: Callable[[Sized], None],
     options: StreamOptions,
-) -> bool:
+    flush: Callable[[], None] = lambda: None,
+) -> None:
     """Pass each ``key`` to ``absorb`` once, in checkpointed batches. Rows may come in any order.
 
-    Rows without the key, such as bare lines, cannot be replays and all pass. Tells whether the
-    source was exhausted.
+    Rows without the key, such as bare lines, cannot be replays and all pass. For ``flush``, see
+    ``run_stream``.
     """
 
     def advance(batch: DataFrame) -> None:
@@ -43,7 +44,7 @@ def run_without_replays(
             steps = lambda: absorb(Sized(fresh, found["rows"])), lambda: remember(state, fresh, key)
             side_by_side(batch.sparkSession, *steps)
 
-    return run_stream(stream, state, advance, options)
+    run_stream(stream, state, advance, options, flush=flush)
 
 
 def first_deliveries(

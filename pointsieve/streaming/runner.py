@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pointsieve.parameters import require_choice, require_count
+from pointsieve.parameters import require_choice, require_count, require_positive
 from pointsieve.sources.state import JobState
 
 ON_LATE_CHOICES = ("fail", "set_aside")
@@ -33,8 +33,9 @@ class StreamOptions:
     The others are for jobs that depend on order. A row waits for earlier ones until the highest
     ``seq`` is ``lag`` ahead of it. ``drain`` says that the source has ended for good once it is
     exhausted, so that the rows still waiting are passed on; otherwise they wait for the next run.
-    ``on_late`` tells what to do with a new row whose place has been passed: ``"fail"``, or
-    ``"set_aside"`` into a table of late rows.
+    ``idle`` also passes them on once a live source has had nothing new for so many seconds, which
+    should be several intervals. ``on_late`` tells what to do with a new row whose place has been
+    passed: ``"fail"``, or ``"set_aside"`` into a table of late rows.
     """
 
     interval: str | None = None
@@ -42,10 +43,34 @@ class StreamOptions:
     on_late: str = "fail"
     lag: int = 0
     drain: bool = False
+    idle: float | None = None
 
     def __post_init__(self) -> None:
         require_choice("on_late", self.on_late, *ON_LATE_CHOICES)
         require_count("lag", self.lag)
+        if self.idle is not None:
+            require_positive("idle", self.idle)
+            if not self.interval:
+                raise ValueError("idle needs an interval; use drain for a source that has ended")
+
+
+class _Pause:
+    """How long a query has been finding nothing new. Starting up and catching up do not count."""
+
+    def __init__(self) -> None:
+        self._since = math.inf
+
+    def end(self) -> None:
+        """Note that a batch has come."""
+        self._since = math.inf
+
+    def seconds(self, query: StreamingQuery) -> float:
+        """The length of the pause so far, counted from the first call that fell into it."""
+        status, now = query.status, time.monotonic()
+        if status["isDataAvailable"] or not status["message"].startswith("Waiting"):
+            return 0.0
+        self._since = min(self._since, now)
+        return now - self._since
 
 
 def start_query(writer: DataStreamWriter, folder: str, options: StreamOptions) -> StreamingQuery:
@@ -58,13 +83,19 @@ def run_query(
     start: Callable[[], StreamingQuery],
     options: StreamOptions,
     is_complete: Callable[[], bool] = lambda: False,
+    watch: Callable[[StreamingQuery], None] | None = None,
 ) -> bool:
-    """Let a query run as long as it should, and tell whether it has exhausted its source."""
+    """Let a query run as long as it should, and tell whether it has exhausted its source.
+
+    Meanwhile, it is shown to ``watch`` several times a second.
+    """
     deadline = time.monotonic() + (math.inf if options.timeout is None else options.timeout)
     query = start()
     try:
         while not is_complete() and time.monotonic() < deadline:
             if not query.awaitTermination(_POLL_SECONDS):
+                if watch:
+                    watch(query)
                 continue
             if not query.lastProgress or _ASKING_STEPS & query.lastProgress.durationMs.keys():
                 return not options.interval
@@ -81,19 +112,23 @@ def run_stream(
     absorb: Callable[[DataFrame], None],
     options: StreamOptions,
     is_complete: Callable[[], bool] = lambda: False,
-) -> bool:
+    flush: Callable[[], None] = lambda: None,
+) -> None:
     """Call ``absorb`` on every batch, each time within one commit of ``state``.
 
     The batch number is part of that commit, so a batch that Spark offers again after a failure is
-    recognised and changes nothing. Stops early once ``is_complete`` holds. Tells whether it ended
-    because the source was exhausted instead.
+    recognised and changes nothing. Stops early once ``is_complete`` holds.
+
+    ``flush`` is to pass on and commit whatever rows the job is holding back. It is called between
+    batches while the source is idle, and after the last one if the source is drained.
     """
     if is_complete():
-        return False
-    busy, complete = threading.Lock(), threading.Event()
+        return
+    busy, complete, pause = threading.Lock(), threading.Event(), _Pause()
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with busy:
+            pause.end()
             if complete.is_set() or number <= state.facts.get("batch_number", -1):
                 return
             with state.commit():
@@ -102,12 +137,26 @@ def run_stream(
             if is_complete():
                 complete.set()
 
+    def flush_if_idle(query: StreamingQuery) -> None:
+        if not busy.acquire(blocking=False):
+            return
+        try:
+            if not complete.is_set() and pause.seconds(query) >= options.idle:
+                flush()
+                if is_complete():
+                    complete.set()
+        finally:
+            busy.release()
+
     start = partial(start_query, stream.writeStream.foreachBatch(on_batch), state.path, options)
+    watch = flush_if_idle if options.idle else None
     try:
-        return run_query(start, options, complete.is_set) and not complete.is_set()
+        is_exhausted = run_query(start, options, complete.is_set, watch)
     finally:
         # An interrupted batch has either committed or rolled back by the time it lets go.
         busy.acquire()
+    if is_exhausted and options.drain and not complete.is_set():
+        flush()
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

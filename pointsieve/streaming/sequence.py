@@ -98,11 +98,13 @@ def run_in_order(
             lambda: is_bare or remember(state, fresh, "seq"),
         )
 
+    def flush() -> None:
+        if state.n_waiting:
+            with state.commit():
+                pass_on(buffer.drain())
+
     readable = stream.where("item IS NOT NULL")
-    has_ended = run_stream(readable, state, advance, options, lambda: stream_length(state) == n)
-    if has_ended and options.drain and buffer.n_waiting:
-        with state.commit():
-            pass_on(buffer.drain())
+    run_stream(readable, state, advance, options, lambda: stream_length(state) == n, flush)
     if n is not None and (length := stream_length(state)) < n:
         logger.warning("only %d of %d items have come; the results cover those", length, n)
 

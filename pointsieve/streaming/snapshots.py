@@ -70,7 +70,7 @@ class Snapshots:
         known = replace(summaries, histogram=state.read("histogram", among))
         report = materialize(frequent_items_report(known).coalesce(1))
         state.replace("leaders", report.where("method = 'exact'"))
-        totals = dict(state.facts, n_waiting=sum(buffer.n_waiting for buffer in state.buffers))
+        totals = dict(state.facts, n_waiting=state.n_waiting)
         progress = (f"{totals.get(name, 0)}L AS {name}" for name in _PROGRESS)
         snapshot = report.selectExpr(f"{summaries.length}L AS n_items", "*", *progress)
         snapshot.write.parquet(self.path, mode="append")

@@ -29,8 +29,10 @@ class Inbox:
     def deliver(self, *batches: pa.Table, schema: str = "seq long, item long, batch_id long"):
         for batch in batches:
             number = len(list(self.folder.iterdir()))
-            pq.write_table(batch, self.folder / str(number))
-            os.utime(self.folder / str(number), (time.time() + number,) * 2)
+            # A running query must not see the file before it is whole.
+            pq.write_table(batch, draft := self.folder / "_draft")
+            os.utime(draft, (time.time() + number,) * 2)
+            draft.rename(self.folder / str(number))
         reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
         return reader.parquet(str(self.folder))
 
