@@ -10,18 +10,21 @@ from pointsieve.functions.vectorized import arrays, lowest_reachable
 from pointsieve.limits import TASK_ROWS
 from pointsieve.llm.frames import settle
 from pointsieve.llm.hot_keys import look_up_skewed
-from pointsieve.scratch import Sized, store
+from pointsieve.scratch import LoopTable, Sized
 
 
-def components(links: Sized, depth: int = 0) -> Sized:
+def components(links: Sized, table: LoopTable | None = None, depth: int = 0) -> Sized:
     """Give every ``node`` of the links between ``a`` and ``b`` a ``component``: one of its nodes.
 
     Each round moves every node onto the member of its neighbourhood with the lowest hash, which
     shrinks any graph, long chains included, by a constant factor. A hub costs one row per task,
     because that choice is a plain aggregate. What is left once it fits a task is finished there.
+
+    Every round, and at last the result, replaces what ``table`` held before.
     """
+    table = table or LoopTable(links.frame.sparkSession)
     if links.rows <= TASK_ROWS.of(links.frame):
-        return store(links.frame.coalesce(1).mapInArrow(_label, "node long, component long"))
+        return table.store(links.frame.coalesce(1).mapInArrow(_label, "node long, component long"))
 
     ends = links.frame.selectExpr("stack(2, a, b, b, a) AS (node, other)")
     lowest = f"min_by(choice, xxhash64({depth}, choice)) AS target"
@@ -36,10 +39,10 @@ def components(links: Sized, depth: int = 0) -> Sized:
         moved = look_up_skewed(moved, side, [end], census=links.frame)
         moved = moved.drop(end).withColumnRenamed("target", end)
     smaller = moved.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    labels = components(store(smaller.distinct()), depth + 1)
+    labels = components(table.store(smaller.distinct()), table, depth + 1)
     side = Sized(labels.frame.withColumnRenamed("node", "target"), labels.rows)
     labelled = look_up_skewed(moves.frame, side, ["target"], "left")
-    return store(labelled.selectExpr("node", "coalesce(component, target) AS component"))
+    return table.store(labelled.selectExpr("node", "coalesce(component, target) AS component"))
 
 
 def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

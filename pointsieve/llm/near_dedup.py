@@ -42,7 +42,7 @@ from pointsieve.llm.similarity_sketch import (
 )
 from pointsieve.operators.joins import salted_join, union_all
 from pointsieve.parameters import require_count
-from pointsieve.scratch import Sized, store
+from pointsieve.scratch import LoopTable, Sized
 
 _SKETCHED_BYTES = 1 << 20
 _PARTNER_GROWTH = 4
@@ -169,6 +169,7 @@ class _Linker:
         texts = look_up(rows, keys, ROW_KEY).select("node", "text").dropDuplicates(["node"])
         self._sets = settle(texts.select("node", _sets(similarity).alias("shingles"))).frame
         self._links: list[Sized] = []
+        self._label_table = LoopTable(rows.sparkSession)
 
     def run(self) -> Sized:
         """The ``component`` of every ``node`` that has a link."""
@@ -192,11 +193,12 @@ class _Linker:
         A part has about ``partners`` outsiders, so a round forms that many pairs per member.
         """
         partners, mixed = _PARTNER_GROWTH, self._mixed_buckets(members)
+        table = LoopTable(members.sparkSession)
         while (mixed.selectExpr("avg(outsiders)").first()[0] or 0) > _PARTNER_GROWTH * partners:
             part = f"pmod(xxhash64({partners}, bucket, node), ceil(outsiders / {partners}))"
             parted = mixed.withColumn("bucket", F.expr(f"xxhash64(bucket, {part})"))
             self._confirm(_cross_pairs(parted, self._similarity))
-            unfinished = store(mixed.where(f"outsiders > {partners}").select(members.columns))
+            unfinished = table.store(mixed.where(f"outsiders > {partners}").select(members.columns))
             partners, mixed = partners * _PARTNER_GROWTH, self._mixed_buckets(unfinished.frame)
         self._confirm(_cross_pairs(mixed, self._similarity))
 
@@ -254,7 +256,7 @@ class _Linker:
         linked = pairs.where(self._similarity.reached(shared, "a_size", "b_size"))
         self._links.append(settle(linked.select("a", "b")))
         frames, counts = zip(*self._links)
-        self._labels = components(Sized(union_all(frames), sum(counts)))
+        self._labels = components(Sized(union_all(frames), sum(counts)), self._label_table)
 
 
 def _with_components(frame: DataFrame, labels: Sized) -> DataFrame:

@@ -1,6 +1,8 @@
 import random
 import re
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -126,7 +128,10 @@ def test_clashing_columns_and_an_empty_table(spark):
 def test_components_of_a_long_chain_and_a_hub(tight_spark):
     links = [(n, n + 1) for n in range(600)] + [(1000, n) for n in range(1001, 1400)]
     a, b = zip(*links)
-    labels = dict(rows_of(components(settle(make_frame(tight_spark, a=a, b=b))).frame))
+    table = components(settle(make_frame(tight_spark, a=a, b=b))).frame
+    version = Path(urlparse(table.inputFiles()[0]).path).parent
+    assert version.name != "0" and list(version.parent.iterdir()) == [version]
+    labels = dict(rows_of(table))
     assert len(labels) == 1001 and len(set(labels.values())) == 2
     assert all(labels[a] == labels[b] for a, b in links)
 
