@@ -73,8 +73,7 @@ _LUHN_SUM = """aggregate(
     transform(regexp_extract_all(reverse(value), '[0-9]', 0), (digit, place) ->
         int(digit) * (1 + place % 2)),
     0, (total, product) -> total + product % 10 + int(product >= 10))"""
-_CARD_LENGTH = f"length({_DIGITS}) BETWEEN 12 AND 19"
-_VALID_CARD = f"if({_CARD_LENGTH}, {_LUHN_SUM} % 10 = 0, false)"
+_VALID_CARD = f"{_LUHN_SUM} % 10 = 0"
 _VALID_PHONE = f"length({_DIGITS}) BETWEEN 9 AND 15"
 _VALID_IP = _matches(r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})?(?:\.|\z)){4}\z")
 _VALID_IBAN = let(
@@ -112,11 +111,12 @@ KINDS = (
     Kind(
         "card",
         trigger="[0-9]",
-        pattern=r"[0-9](?:[\x20-]?[0-9])++",
+        # Whole chains of 12 to 19 digits. Other numbers are far more common, and never cards.
+        pattern=r"[0-9](?<![0-9]{2}|[0-9][\x20-][0-9])(?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])",
         certain=_VALID_CARD,
-        shape=_vote(_matches(r"^\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}$"), f"NOT {_CARD_LENGTH}"),
+        shape=_vote(_matches(r"^\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}$")),
         checksum=_VALID_CARD,
-        gazetteer=f"if({_CARD_LENGTH}, {_matches('^' + _any_of(_CARD_ISSUERS))}, NULL)",
+        gazetteer=_matches("^" + _any_of(_CARD_ISSUERS)),
         context=_cues("amex card carte credit debit karte kreditkarte mastercard tarjeta visa"),
     ),
     Kind(
