@@ -9,11 +9,13 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pointsieve.jobs.timing import logger
 from pointsieve.llm.text_sql import quoted
+from pointsieve.parameters import require_positive
 
 _TOLERANCE = 5e-3
 _MOST_PASSES = 50
@@ -78,38 +80,62 @@ def fit_label_model(tally: DataFrame, priors: Mapping[str, float], anchor: float
     return model
 
 
-def fit_span_classifier(tally: DataFrame, labels: LabelModel, passes: int = 12) -> SpanClassifier:
+def fit_span_classifier(tally: DataFrame, labels: LabelModel, tie: float = 0.15) -> SpanClassifier:
     """Fit logistic regression to the label model's verdicts, each weighted by its confidence.
 
     It starts from the label model's own weights. The further features, which no labeler looks at,
-    then let clear cases pull in the close calls that resemble them. A step divides each feature's
-    gradient by a bound on its curvature, so the loss falls with every pass. If the weights have not
-    settled after so many ``passes``, that is logged.
+    then let clear cases pull in the close calls that resemble them. The verdicts are separable, so
+    a penalty of ``tie`` per example holds each weight to its start. That gives the loss one
+    minimum, which hardly moves as the corpus grows, and Newton's method finds it in a few passes.
     """
-    weights, change = {}, math.inf
+    require_positive("tie", tie)
+    start = {}
     for key, rate in labels.rates.items():
         odds = math.log(rate / (1 - rate))
-        weights |= {f"{key}=true": odds, f"{key}=false": -odds}
+        start |= {f"{key}=true": odds, f"{key}=false": -odds}
     examples = tally.withColumn("p", labels.probability()).selectExpr(
         "features", "double(p > 0.5) AS label", "count * abs(2 * p - 1) AS weight"
     )
-    for _ in range(passes):
-        error = F.col("label") - SpanClassifier(weights).probability()
-        steps = (
-            examples.select("*", error.alias("error"), F.explode("features").alias("feature"))
-            .groupBy("feature")
-            .agg(F.expr("sum(weight * error) / (1 + sum(weight * size(features)) / 4)"))
+    weights = start
+    for _ in range(_MOST_PASSES):
+        sums = (
+            examples.withColumn("p", SpanClassifier(weights).probability())
+            .selectExpr("*", "explode(features) AS feature")
+            .selectExpr("*", "explode(features) AS other")
+            .groupBy("feature", "other")
+            .agg(
+                F.expr("sum(weight) AS support"),
+                F.expr("sum(weight * (label - p)) AS slope"),
+                F.expr("sum(weight * p * (1 - p)) AS curvature"),
+            )
             .collect()
         )
-        before = weights
-        weights = weights | {name: weights.get(name, 0.0) + step for name, step in steps}
+        before, weights = weights, weights | _newton_step(sums, weights, start, tie)
         if (change := _largest_change(before, weights)) < _TOLERANCE:
             break
     else:
-        logger.warning("the span classifier still moved by %.3f after %d passes", change, passes)
+        logger.warning("span weights still moved by %.3f after %d passes", change, _MOST_PASSES)
     return SpanClassifier(weights)
 
 
+def _newton_step(
+    sums: list[Row], weights: Mapping[str, float], start: Mapping[str, float], tie: float
+) -> dict[str, float]:
+    """The next weights, from the ``sums`` over the examples of each pair of features."""
+    places = {name: place for place, name in enumerate(sorted({row.feature for row in sums}))}
+    slope, curvature = np.zeros(len(places)), np.zeros((len(places), len(places)))
+    for row in sums:
+        place = places[row.feature]
+        curvature[place, places[row.other]] = row.curvature
+        if row.feature == row.other:
+            penalty = tie * (1 + row.support)
+            drift = weights.get(row.feature, 0.0) - start.get(row.feature, 0.0)
+            slope[place] = row.slope - penalty * drift
+            curvature[place, place] += penalty
+    steps = np.linalg.solve(curvature, slope).tolist()
+    return {name: weights.get(name, 0.0) + step for name, step in zip(places, steps)}
+
+
 def vote_features() -> Column:
     """A row's kind and votes under the names that the classifier knows them by."""
     return F.transform(_ballots(), lambda b: F.concat_ws("=", b.key, b.vote.cast("string")))
