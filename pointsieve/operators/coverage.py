@@ -4,6 +4,10 @@ The points are packed into a tree of boxes, which is descended once for all sets
 one point of a box is measured, its witness. The witness' distance to its nearest centre is a lower
 bound on the radius, and no point of the box is farther from that centre than the box's far corner.
 A box whose corner falls short of the best bound cannot hold the farthest point, and is not opened.
+
+Witnesses are the outermost points of their boxes, so the bound is near the radius from the start.
+The parts of an opened box are first tested against that box's centre, which spares most of them a
+search of their own.
 """
 
 from collections.abc import Iterator
@@ -11,7 +15,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointsieve.functions.geometry import FARTHEST_IN_BOX
+from pointsieve.functions.geometry import FARTHEST_IN_BOX, length, operand
 from pointsieve.operators.joins import sized_join
 from pointsieve.operators.nearest import box_tree, nearest_in_tree
 from pointsieve.scratch import materialize, materialize_sized
@@ -29,17 +33,24 @@ def farthest_points(points: DataFrame, centers: DataFrame, plan: str) -> DataFra
 def measured_boxes(points: DataFrame, centers: DataFrame, plan: str) -> Iterator[DataFrame]:
     """Level by level, the boxes that had to be looked at, with the bounds that decide on them."""
     sites = box_tree(centers.selectExpr("*", "0 AS _site"), "_site", [plan])
-    opened = centers.select(plan).distinct().selectExpr("*", "0L AS node")
-    for level in box_tree(points, "point_id"):
-        boxes = sized_join(opened, level, ["node"], side_is_even=True)
-        boxes = boxes.selectExpr(plan, "inline(children)").select("*", "target.x", "target.y")
+    middle = points.selectExpr("coalesce(avg(x), 0D) AS x", "coalesce(avg(y), 0D) AS y").first()
+    outward = length(*(f"target.{axis} - {operand(middle[axis])}" for axis in "xy"))
+    plans = centers.select(plan).distinct()
+    opened = plans.selectExpr(plan, "0L AS node", "0D AS x", "0D AS y", "0D AS lower")
+    for level in box_tree(points, "point_id", witness=f"-{outward}"):
+        boxes = (
+            sized_join(opened, level, ["node"], side_is_even=True)
+            .selectExpr(plan, "x", "y", "lower", "inline(children)")
+            .where(f"{FARTHEST_IN_BOX} >= lower")
+            .drop("x", "y", "lower")
+            .select("*", "target.x", "target.y")
+        )
         measured = materialize(
             nearest_in_tree(materialize(boxes), sites, [plan])
             .withColumns({"x": F.col("nearest.x"), "y": F.col("nearest.y")})
-            .selectExpr(
-                plan, "node", "target.label point_id", "nearest.dist", f"{FARTHEST_IN_BOX} upper"
-            )
+            .withColumn("upper", F.expr(FARTHEST_IN_BOX))
+            .selectExpr(plan, "node", "target.label point_id", "nearest.dist", "x", "y", "upper")
         )
         reached = materialize_sized(measured.groupBy(plan).agg(F.max("dist").alias("lower")))
         yield (measured := sized_join(measured, reached, [plan], side_is_even=True))
-        opened = measured.where("upper >= lower").select(plan, "node")
+        opened = measured.where("upper >= lower").select(plan, "node", "x", "y", "lower")

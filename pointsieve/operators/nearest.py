@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointsieve.functions.geometry import NEAREST_IN_BOX, distance_to
+from pointsieve.limits import BROADCAST_ROWS
+from pointsieve.operators.bloom import sift
 from pointsieve.operators.joins import sized_join
-from pointsieve.operators.ordering import number_runs, z_sorted
-from pointsieve.scratch import Sized, materialize, materialize_sized
+from pointsieve.operators.ordering import z_sorted
+from pointsieve.scratch import Sized, materialize, materialize_observed, materialize_sized
 
 # A node has 2**_FAN_BITS children.
 _FAN_BITS = 5
 
+# ``monotonically_increasing_id`` counts a partition's rows in 33 bits; these count its leaves.
+_LEAF_BITS = 33 - _FAN_BITS
+
 
 def nearest_target(
     points: DataFrame, targets: DataFrame, label: str, by: Sequence[str] = ()
@@ -43,47 +48,90 @@ def candidates(spots: DataFrame, tree: Sequence[Sized], by: Sequence[str] = ())
     """Each of the distinct ``spots`` with the few ``target``s that may be nearest to it."""
     visits = spots.selectExpr("*", "0L AS node", "double('inf') AS bound")
     witnesses = f"transform(children, child -> {distance_to('child.target.x', 'child.target.y')})"
+    entered = 1
     for depth, level in enumerate(tree):
         if depth > 1:
+            # Where most of a large level is not entered, that part is not shuffled either.
+            if level.rows > max(BROADCAST_ROWS.of(spots), 2 * (entered << _FAN_BITS)):
+                level = Sized(sift(level.frame, Sized(visits, entered), ["node"]), level.rows)
             # What a spot has learnt in one branch also prunes its others.
             tightest = F.min("bound").over(Window.partitionBy(*spots.columns))
             visits = visits.withColumn("bound", tightest).where("gap <= bound")
-        visits = materialize(
+        kept = ["node", "bound", "target"] if depth == len(tree) - 1 else ["node", "bound"]
+        visits, found = materialize_observed(
             sized_join(visits, level, ["node"], by=by, side_is_even=True)
             .selectExpr(*spots.columns, "children", f"least(bound, array_min({witnesses})) bound")
             .selectExpr(*spots.columns, "bound", "inline(children)")
-            .selectExpr(*spots.columns, "node", "bound", "target", f"{NEAREST_IN_BOX} AS gap")
-            .where("gap <= bound")
+            .selectExpr(*spots.columns, *kept, f"{NEAREST_IN_BOX} AS gap")
+            .where("gap <= bound"),
+            nodes="approx_count_distinct(node)",
         )
+        entered = found["nodes"]
     return visits
 
 
-def box_tree(points: DataFrame, label: str, by: Sequence[str] = ()) -> list[Sized]:
+def box_tree(
+    points: DataFrame, label: str, by: Sequence[str] = (), witness: str = "hash(target)"
+) -> list[Sized]:
     """The levels of ``node``s with their ``children``, from the root, node 0, down.
 
     Each is sized by its children. Those of the last level are the distinct locations, each with the
-    lowest ``label`` there.
+    lowest ``label`` there. A box's witness is its ``target`` with the lowest value of the SQL
+    expression ``witness``.
     """
-    targets = materialize_sized(
-        points.groupBy(*by, "x", "y").agg(F.expr(f"min(struct({label} AS label, x, y)) AS target"))
-    )
-    in_order = z_sorted(targets.frame, by).withColumn("range", F.spark_partition_id())
     ends = [(end, axis) for axis in "xy" for end in ("min", "max")]
     box = [f"{end}_{axis}" for end, axis in ends]
-    nodes = number_runs(in_order, "range").selectExpr(
-        *by, "position - 1 AS node", "target", *(f"{axis} AS {end}_{axis}" for end, axis in ends)
+    targets = points.groupBy(*by, "x", "y").agg(
+        F.expr(f"min(struct({label} AS label, x, y)) AS target")
+    )
+    chosen = F.expr(f"min_by(target, {witness}) AS target")
+    # Only the leaves are as large as the input, so they store their targets without boxes.
+    leaves, found = materialize_observed(
+        z_sorted(targets.selectExpr(*by, "target.label AS _label", "target.x", "target.y"), by)
+        .selectExpr(
+            *by,
+            f"shiftright(monotonically_increasing_id(), {_FAN_BITS}) AS node",
+            "struct(_label AS label, x, y) AS target",
+        )
+        .groupBy(*by, "node")
+        .agg(
+            F.expr("collect_list(target) AS targets"),
+            chosen,
+            *(F.expr(f"{end}(target.{axis}) AS {end}_{axis}") for end, axis in ends),
+        ),
+        locations="coalesce(sum(size(targets)), 0)",
     )
-    levels, count, highest = [], targets.rows, targets.rows - 1
-    while highest > 0 or not levels:
+    own_box = ", ".join(f"one.{axis} AS {end}_{axis}" for end, axis in ends)
+    children = f"transform(targets, one -> struct(node, one AS target, {own_box})) AS children"
+    levels = [Sized(leaves.selectExpr(*by, "node", children), found["locations"])]
+
+    nodes, highest = _number_leaves(leaves.drop("targets"))
+    count = found["rows"]
+    while highest > 0 or len(levels) == 1:
         nodes, parents = materialize_sized(
             nodes.withColumn("child", F.struct("node", "target", *box))
-            .groupBy(*by, F.shiftright("node", _FAN_BITS).alias("node"))
+            .groupBy(*by, F.shiftright("_place", _FAN_BITS).alias("node"))
             .agg(
                 F.expr("collect_list(child) AS children"),
-                F.expr("min_by(target, hash(target)) AS target"),
+                chosen,
                 *(F.expr(f"{end}({end}_{axis}) AS {end}_{axis}") for end, axis in ends),
             )
         )
         levels.append(Sized(nodes.select(*by, "node", "children"), count))
+        nodes = nodes.withColumn("_place", F.col("node"))
         count, highest = parents, highest >> _FAN_BITS
     return levels[::-1]
+
+
+def _number_leaves(leaves: DataFrame) -> tuple[DataFrame, int]:
+    """Add each leaf's ``_place`` on the curve, from 0 and without gaps; also return the highest."""
+    leaves = leaves.withColumn("_range", F.shiftright("node", _LEAF_BITS))
+    shifts, found = materialize_observed(
+        leaves.groupBy("_range")
+        .agg(F.expr("max(node) - min(node) + 1 AS size"), F.expr("max(node) AS last_node"))
+        .selectExpr("_range", "last_node", "sum(size) OVER (ORDER BY _range) - 1 AS last_place"),
+        highest="coalesce(max(last_place), 0)",
+    )
+    shifts = Sized(shifts.selectExpr("_range", "last_place - last_node AS _shift"), found["rows"])
+    placed = sized_join(leaves, shifts, ["_range"], side_is_even=True)
+    return placed.selectExpr("*", "node + _shift AS _place"), found["highest"]

@@ -78,3 +78,15 @@ def test_the_radius_of_one_large_set_of_centres(tight_spark):
     radius = distance_matrix(positions, positions[:20]).min(axis=1).max()
     centers = points.where("point_id <= 20")
     assert rows_of(assignment.clustering_radius(points, centers)) == [(radius,)]
+
+
+def test_small_sets_of_centres_far_from_a_stray_measure_few_boxes(spark):
+    rng = np.random.default_rng(9)
+    angle, span = rng.random(20_000) * 2 * np.pi, np.sqrt(rng.random(20_000))
+    positions = np.concatenate([np.c_[span * np.cos(angle), span * np.sin(angle)], [(4, 1)]])
+    sites = np.tile(positions[:20], (3, 1)) + rng.normal(size=(60, 2)) / 100
+    centers = make_frame(spark, plan=np.arange(60) % 20, x=sites[:, 0], y=sites[:, 1])
+    levels = list(measured_boxes(make_points(spark, positions), centers, "plan"))
+    assert sum(level.count() for level in levels) < 20 * 40
+    radii = [distance_matrix(positions, sites[plan::20]).min(axis=1).max() for plan in range(20)]
+    assert rows_of(levels[-1].groupBy("plan").max("dist")) == list(enumerate(radii))
