@@ -46,6 +46,16 @@ def with_columns(table: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
     return table
 
 
+def as_list(values: np.ndarray) -> pa.ListArray:
+    """A column of one row that holds all ``values``."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def lists(row: pa.Table, *names: str) -> list[np.ndarray]:
+    """The named list columns of a table of one row, as NumPy arrays."""
+    return [row.column(name)[0].values.to_numpy(zero_copy_only=False) for name in names]
+
+
 def squared_distances(x, y, other_x, other_y) -> np.ndarray:
     """``dx*dx + dy*dy`` with NumPy broadcasting."""
     dx, dy = x - other_x, y - other_y
@@ -67,6 +77,28 @@ def row_slices(rows: int, columns: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
+def patches(
+    x: np.ndarray, y: np.ndarray, reach: np.ndarray, other_x: np.ndarray, other_y: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Small groups of close positions, each with the others that any of them may have in reach.
+
+    Both are given as indices, and those of the others ascend.
+    """
+    pending = [(np.arange(len(x)), np.arange(len(other_x)))]
+    while pending:
+        rows, near = pending.pop()
+        own_x, own_y, near_x, near_y = x[rows], y[rows], other_x[near], other_y[near]
+        low_x, high_x, low_y, high_y = own_x.min(), own_x.max(), own_y.min(), own_y.max()
+        gap = distances(near_x, near_y, near_x.clip(low_x, high_x), near_y.clip(low_y, high_y))
+        near = near[gap <= reach[rows].max()]
+        if len(rows) == 1 or len(rows) * len(near) <= _MATRIX_ENTRIES:
+            yield rows, near
+            continue
+        half = len(rows) // 2
+        rows = rows[(own_x if high_x - low_x > high_y - low_y else own_y).argpartition(half)]
+        pending += [(rows[:half], near), (rows[half:], near)]
+
+
 def nearest_of(
     x: np.ndarray, y: np.ndarray, center_x: np.ndarray, center_y: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,12 +1,20 @@
 """The local outlier factor (Breunig et al., 2000), for clusters of very different densities."""
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pointsieve.functions.vectorized import arrays, as_list, distances, lists, sorted_by
 from pointsieve.operators.joins import sized_join
 from pointsieve.operators.points import spread_to_points
 from pointsieve.operators.scores import nearest_neighbors
-from pointsieve.scratch import Sized, materialize, materialize_sized
+from pointsieve.scratch import Sized, materialize, materialize_observed
+
+_SPOT = ("point_id", "x", "y", "weight")
+_FACTOR_FIELDS = "point_id long, x double, y double, weight long, factor double"
 
 
 def local_outlier_factor(points: DataFrame, m: int) -> DataFrame:
@@ -17,20 +25,50 @@ def local_outlier_factor(points: DataFrame, m: int) -> DataFrame:
     each raised to that neighbour's reach. Its factor is the mean ratio of its spread to theirs. It
     is null if there are ``m`` locations or fewer, or if a neighbour's spread is 0.
 
-    In the plane a location is a neighbour of at most about ``6 * m`` others, so no key is hot.
+    The links stay packed in blocks of close locations, which only ask each other for the values of
+    neighbours across their edges. In the plane a location is a neighbour of at most about ``6 * m``
+    others, so no key is hot.
     """
-    spots, n_spots = materialize_sized(nearest_neighbors(points, m))
-    links = spots.selectExpr("point_id", "inline(neighbors)")
+    reaches, found = materialize_observed(
+        nearest_neighbors(points, m, packed=True).withColumnRenamed("reach", "value"),
+        guests="coalesce(sum(cardinality(point_id) - size), 0)",
+    )
+    names = "slice(point_id, int(size) + 1, cardinality(point_id))"
+    guests = Sized(reaches.selectExpr("block AS home", f"explode({names}) name"), found["guests"])
 
-    def at_neighbor(values: DataFrame, name: str) -> DataFrame:
-        side = Sized(values.toDF("neighbor", name), n_spots)
-        return sized_join(links, side, ["neighbor"], side_is_even=True).groupBy("point_id")
+    def with_guests(
+        blocks: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
+    ) -> DataFrame:
+        own = "inline(arrays_zip(slice(point_id, 1, int(size)), value)) AS (name, theirs)"
+        known = sized_join(blocks.selectExpr(own), guests, ["name"], side_is_even=True)
+        return blocks.groupBy("block").cogroup(known.groupBy("home")).applyInArrow(step, schema)
 
-    reaches = spots.selectExpr("point_id", "array_max(neighbors.dist)")
-    spreads = materialize(
-        at_neighbor(reaches, "reach").agg(F.expr("avg(greatest(dist, reach)) AS spread"))
-    )
-    inverse = "if(min(theirs) > 0, avg(try_divide(1, theirs)), NULL) AS inverse"
-    factors = at_neighbor(spreads, "theirs").agg(F.expr(inverse)).join(spreads, "point_id")
-    scored = spots.drop("neighbors").join(factors, "point_id", "left")
-    return spread_to_points(scored, points).selectExpr("point_id", "spread * inverse AS factor")
+    spreads = materialize(with_guests(reaches, _spreads, reaches.schema))
+    factors = with_guests(spreads, _factors, _FACTOR_FIELDS)
+    return spread_to_points(factors, points).select("point_id", "factor")
+
+
+def _at_neighbors(block: pa.Table, guests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each member of a block, the places of its neighbours and their values."""
+    names, picks, own = lists(block, "point_id", "picks", "value")
+    name, theirs = arrays(sorted_by(guests, "name"), "name", "theirs")
+    values = np.concatenate([own, theirs[np.searchsorted(name, names[len(own) :])]])
+    picks = picks.reshape(len(own), -1)
+    return picks, values[picks]
+
+
+def _spreads(block: pa.Table, guests: pa.Table) -> pa.Table:
+    """Turn the values of a block from reaches into spreads, which are 0 without neighbours."""
+    (picks, reach), (x, y) = _at_neighbors(block, guests), lists(block, "x", "y")
+    dist = distances(x[: len(picks), None], y[: len(picks), None], x[picks], y[picks])
+    spread = np.maximum(dist, reach).sum(axis=1) / max(1, picks.shape[1])
+    return block.drop_columns("value").append_column("value", as_list(spread))
+
+
+def _factors(block: pa.Table, guests: pa.Table) -> pa.Table:
+    """One row with the factor for each member of a block whose values are spreads."""
+    (_, theirs), (spread,) = _at_neighbors(block, guests), lists(block, "value")
+    is_defined = (theirs > 0).all(axis=1) & (theirs.size > 0)
+    inverse = (1 / np.where(theirs > 0, theirs, 1)).sum(axis=1) / max(1, theirs.shape[1])
+    members = pa.table([column[: len(spread)] for column in lists(block, *_SPOT)], names=_SPOT)
+    return members.append_column("factor", pa.array(spread * inverse, mask=~is_defined))

@@ -6,8 +6,8 @@ stray, so the search adapts to the data:
 
 1. Locations are sorted along a Z-curve and packed into *blocks*: quadtree nodes of bounded size.
    A location's neighbours on the curve give an upper bound on its score, its *reach*.
-2. Each location visits the other blocks whose bounding box is within reach, and brings home the
-   ``m`` nearest locations that it finds there.
+2. Locations near the edge of a block visit the other blocks whose bounding box is within reach, and
+   bring home the ``m`` nearest locations there. Visitors from one block share what they bring.
 3. One task scores each block against itself and those guests.
 """
 
@@ -16,20 +16,30 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointsieve.functions.geometry import BOX_MARGIN, NEAREST_IN_BOX, distance_to, operand
+from pointsieve.functions.geometry import (
+    BOX_MARGIN,
+    FARTHEST_IN_BOX,
+    NEAREST_IN_BOX,
+    length,
+    operand,
+)
 from pointsieve.functions.vectorized import (
     arrays,
+    as_list,
     chunks,
     distances,
+    lists,
+    patches,
     row_slices,
+    sorted_by,
     squared_distances,
     with_columns,
 )
 from pointsieve.limits import GROUP_ROWS, TASK_ROWS
-from pointsieve.operators.joins import salted_join, sized_join, union_all
+from pointsieve.operators.joins import sized_join, union_all
 from pointsieve.operators.ordering import fixed_point, top_rows_per_group, z_sorted
 from pointsieve.operators.points import locations, spread_to_points
 from pointsieve.parameters import require_count, require_share
@@ -38,35 +48,52 @@ from pointsieve.scratch import Sized, materialize, materialize_observed, materia
 # A quadtree node holds the positions whose fixed-point coordinates, shifted right by ``level``,
 # equal ``node_i`` and ``node_j``.
 _NODE = ("level", "node_i", "node_j")
-_BOX = ("min_x", "max_x", "min_y", "max_y")
+_BOX = ("size", "min_x", "max_x", "min_y", "max_y")
 _SPOT = ("point_id", "x", "y", "weight")
 
 _BLOCKS = (
-    "block long, level int, node_i long, node_j long,"
+    "block long, level int, node_i long, node_j long, size long,"
     " min_x double, max_x double, min_y double, max_y double,"
     " members array<struct<point_id: long, x: double, y: double, weight: long, reach: double>>"
 )
 _SPOT_FIELDS = "point_id long, x double, y double, weight long"
+_PACKED_FIELDS = (
+    "block long, size long, point_id array<long>, x array<double>, y array<double>,"
+    " weight array<long>, picks array<int>, reach array<double>"
+)
 _LEVELS_IN_USE = "coalesce(bit_or(shiftleft(1L, level)), 1L)"
 
+# A location that visits more blocks than this *roams*: it keeps only the nearest of all it finds.
+_FEW_VISITS = 8
+
+# One task serves about this many full blocks of visitors.
+_VISITING_BLOCKS = 4
+
 
 def outlier_scores(points: DataFrame, m: int) -> DataFrame:
     """``score`` for every ``point_id``: the m-th smallest of its distances to other points.
 
     It is null if there are fewer than ``m`` other points.
     """
-    scored = _search(points, m, _score_block, "score double", weighted=True)
+    scored = _search(points, m, _score_block, f"{_SPOT_FIELDS}, score double", weighted=True)
     return spread_to_points(scored, points).select("point_id", "score")
 
 
-def nearest_neighbors(points: DataFrame, m: int) -> DataFrame:
+def nearest_neighbors(points: DataFrame, m: int, packed: bool = False) -> DataFrame:
     """Each location with its ``m`` nearest others, as ``neighbors`` with ``neighbor`` and ``dist``.
 
     A location is named by its lowest ``point_id``, and ties go to the lowest name. The list is null
     if there are fewer than ``m`` others.
+
+    ``packed`` gives one row per ``block`` of close locations instead. Its lists ``point_id``,
+    ``x``, ``y`` and ``weight`` hold its ``size`` members, and then their neighbours from other
+    blocks. For each member, ``picks`` has the places of its ``m`` neighbours in those lists, or
+    none if there are too few, and ``reach`` has the distance to the farthest.
     """
-    field = "neighbors array<struct<neighbor: long, dist: double>>"
-    return _search(points, m, _list_block, field, weighted=False)
+    if packed:
+        return _search(points, m, _link_block, _PACKED_FIELDS, weighted=False)
+    fields = f"{_SPOT_FIELDS}, neighbors array<struct<neighbor: long, dist: double>>"
+    return _search(points, m, _list_block, fields, weighted=False)
 
 
 def calibrate_distance(points: DataFrame, m: int, share: float) -> DataFrame:
@@ -86,36 +113,54 @@ def calibrate_distance(points: DataFrame, m: int, share: float) -> DataFrame:
 def _search(
     points: DataFrame,
     m: int,
-    finish: Callable[[pa.Table, int], pa.Table],
-    field: str,
+    finish: Callable[[pa.Table, pa.Table, int], pa.Table],
+    fields: str,
     weighted: bool,
 ) -> DataFrame:
-    """The locations with the ``field`` that ``finish`` finds from their block and its guests.
+    """The ``fields`` that ``finish`` finds for each block's members from the locations near them.
 
-    If ``weighted``, coincident points are neighbours of each other.
+    Those are the members and their guests, each once and in order of name. If ``weighted``,
+    coincident points are neighbours of each other.
     """
     require_count("m", m, at_least=1)
-    task_rows, block_rows = TASK_ROWS.of(points), max(2, GROUP_ROWS.of(points) // 8)
+    task_rows, block_rows = TASK_ROWS.of(points), max(2, GROUP_ROWS.of(points))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_pack_blocks(run, m, block_rows, weighted) for run in chunks(batches, task_rows))
 
+    def settle(block: pa.Table, guests: pa.Table) -> pa.Table:
+        members = _members(block, *_SPOT, "reach")
+        near = pa.table(
+            {name: pa.chunked_array(members[name].chunks + guests[name].chunks) for name in _SPOT}
+        )
+        distinct = np.unique(*arrays(near, "point_id"), return_index=True)[1]
+        return finish(members, near.take(distinct), m)
+
     spots = materialize(locations(points))
     blocks, found = materialize_observed(
         z_sorted(spots).mapInArrow(pack, _BLOCKS), levels=_LEVELS_IN_USE
     )
-    members = blocks.selectExpr("block AS home", "level", "inline(members)")
+    # No location lies inside the box of another block, so most members have nowhere to go.
+    to_edge = length("least(x - min_x, max_x - x, y - min_y, max_y - y)", "0D")
+    members = blocks.selectExpr("block AS home", "level", *_BOX, "inline(members)")
     boxes = Sized(blocks.drop("members"), found["rows"])
-    guests = _nearest_guests(_visits(members, boxes, found["levels"]), blocks, m)
-    return (
-        members.selectExpr("home", *_SPOT, "true AS is_member")
-        .unionByName(guests.selectExpr("home", *_SPOT, "false AS is_member"))
-        .groupBy("home")
-        .applyInArrow(lambda block: finish(block, m), f"{_SPOT_FIELDS}, {field}")
-    )
+    visits = _visits(members.where(f"{to_edge} <= reach").drop(*_BOX), boxes, found["levels"], m)
+    guests = _nearest_guests(materialize(visits), blocks, m)
+    homes = _member_lists(blocks, *_SPOT, "reach")
+    return homes.groupBy("block").cogroup(guests.groupBy("home")).applyInArrow(settle, fields)
+
+
+def _member_lists(blocks: DataFrame, *names: str) -> DataFrame:
+    """Each ``block`` with one list for each named field of its members."""
+    return blocks.selectExpr("block", *(f"members.{name} AS {name}" for name in names))
 
 
-def _visits(members: DataFrame, boxes: Sized, block_levels: int) -> DataFrame:
+def _members(block: pa.Table, *names: str) -> pa.Table:
+    """One row for each member in a row of ``_member_lists``."""
+    return pa.table(lists(block, *names), names=names)
+
+
+def _visits(members: DataFrame, boxes: Sized, block_levels: int, m: int) -> DataFrame:
     """Each location with every other ``block`` whose bounding box is within its reach."""
     # The circle is covered by up to four nodes. They are no smaller than the home block, so
     # that the members of a block share them and few different ones have to be looked up.
@@ -133,11 +178,19 @@ def _visits(members: DataFrame, boxes: Sized, block_levels: int) -> DataFrame:
     probes = probes.select("home", "point_id", "x", "y", "reach", *_NODE)
 
     directory = _blocks_overlapping(probes.select(*_NODE).distinct(), boxes, block_levels)
+    # A block of m locations or more has enough of them within the distance to its far corner.
+    bounds = f"{NEAREST_IN_BOX} AS gap", f"if(size >= {m}, {FARTHEST_IN_BOX}, NULL) AS enough"
+    of_probe = Window.partitionBy("probe")
     return (
         sized_join(probes, directory, _NODE)
         .where(f"block != home AND {NEAREST_IN_BOX} <= reach")
-        .selectExpr("block", "home", "point_id AS probe", "x", "y", "reach")
+        .selectExpr("block", "home", "point_id AS probe", "x", "y", "reach", *bounds)
+        .repartition("probe")
         .dropDuplicates(["block", "probe"])
+        .withColumn("reach", F.least("reach", F.min("enough").over(of_probe)))
+        .where("gap <= reach")
+        .drop("gap", "enough")
+        .withColumn("roams", F.count("*").over(of_probe) > _FEW_VISITS)
     )
 
 
@@ -171,17 +224,51 @@ def _ancestors(rows: DataFrame, level_bits: int, condition: str) -> DataFrame:
 
 
 def _nearest_guests(visits: DataFrame, blocks: DataFrame, m: int) -> DataFrame:
-    """For each visiting location, the ``m`` nearest locations within reach in other blocks."""
-    # A block has few members but may have any number of visitors.
-    hosts = blocks.select("block", "members")
-    met = (
-        salted_join(materialize(visits), hosts, ["block"], right_is_even=True)
-        .selectExpr("home", "probe", "x", "y", "reach", "explode(members) AS guest")
-        .selectExpr("*", f"{distance_to('guest.x', 'guest.y')} AS dist")
-        .where("dist <= reach")
-        .selectExpr("home", "probe", "dist", *(f"guest.{name}" for name in _SPOT))
+    """For each ``home``, the locations elsewhere that may be among a member's ``m`` nearest."""
+    # A block has few members but may have any number of visitors, so those come in slices.
+    slice_rows = _VISITING_BLOCKS * GROUP_ROWS.of(visits)
+    slices = materialize_sized(
+        visits.groupBy("block").agg(F.expr(f"ceil(count(*) / {slice_rows}) AS n_slices"))
+    )
+    visitors = sized_join(visits, slices, ["block"], side_is_even=True).selectExpr(
+        *visits.columns, "pmod(xxhash64(home), n_slices) AS slice"
+    )
+    hosts = sized_join(_member_lists(blocks, *_SPOT), slices, ["block"], side_is_even=True)
+    hosts = hosts.selectExpr("block AS host", *_SPOT, "explode(sequence(0, n_slices - 1)) AS slice")
+    offers = materialize(
+        visitors.groupBy("block", "slice")
+        .cogroup(hosts.groupBy("host", "slice"))
+        .applyInArrow(
+            lambda visiting, host: _offer_guests(visiting, _members(host, *_SPOT), m),
+            f"{_SPOT_FIELDS}, home long, roamer long, dist double",
+        )
+    )
+    found_afar = offers.where("roamer IS NOT NULL")
+    nearest = top_rows_per_group(found_afar, ["roamer"], ["dist", "point_id"], m)
+    return union_all([offers.where("roamer IS NULL"), nearest]).select("home", *_SPOT)
+
+
+def _offer_guests(visitors: pa.Table, members: pa.Table, m: int) -> pa.Table:
+    """The ``m`` nearest members in each visitor's reach, once per ``home`` and per ``roamer``."""
+    members = sorted_by(members, "point_id")
+    home, probe, x, y, reach, roams = arrays(visitors, "home", "probe", "x", "y", "reach", "roams")
+    near_x, near_y = arrays(members, "x", "y")
+    pairs = []
+    for rows, some in patches(x, y, reach, near_x, near_y):
+        apart = distances(x[rows, None], y[rows, None], near_x[some], near_y[some])
+        row, column = np.nonzero(_least_in_rows(apart, m) & (apart <= reach[rows, None]))
+        pairs.append((rows[row], some[column]))
+    visitor, guest = np.concatenate(pairs, axis=1)
+    party = np.where(roams, len(x) + np.arange(len(x)), np.unique(home, return_inverse=True)[1])
+    distinct = np.unique(party[visitor] * len(near_x) + guest, return_index=True)[1]
+    visitor, guest = visitor[distinct], guest[distinct]
+    dist = distances(x[visitor], y[visitor], near_x[guest], near_y[guest])
+    return with_columns(
+        members.take(guest),
+        home=home[visitor],
+        roamer=np.ma.array(probe[visitor], mask=~roams[visitor]),
+        dist=np.ma.array(dist, mask=~roams[visitor]),
     )
-    return top_rows_per_group(met, ["probe"], ["dist", "point_id"], m)
 
 
 def _pack_blocks(run: pa.Table, m: int, block_rows: int, weighted: bool) -> pa.RecordBatch:
@@ -196,6 +283,7 @@ def _pack_blocks(run: pa.Table, m: int, block_rows: int, weighted: bool) -> pa.R
             "level": levels,
             "node_i": fixed_x[starts] >> levels,
             "node_j": fixed_y[starts] >> levels,
+            "size": np.diff(starts, append=len(x)).astype(np.int64),
             "min_x": np.minimum.reduceat(x, starts),
             "max_x": np.maximum.reduceat(x, starts),
             "min_y": np.minimum.reduceat(y, starts),
@@ -237,37 +325,77 @@ def _split_into_nodes(fixed_x: np.ndarray, fixed_y: np.ndarray, block_rows: int)
     return np.array(nodes, dtype=np.int32).T
 
 
-def _score_block(block: pa.Table, m: int) -> pa.Table:
-    """Score the members of a block against its members and guests."""
-    members = block.filter(block["is_member"]).select(_SPOT)
-    point_id, near_x, near_y, weight = arrays(block, *_SPOT)
-    distinct = np.unique(point_id, return_index=True)[1]
-    near = np.repeat(distinct, np.minimum(weight[distinct], m + 1))
-    if len(near) <= m:
-        return with_columns(members, score=pa.nulls(members.num_rows, pa.float64()))
-    shape = (members.num_rows, len(near))
-    near_x, near_y = np.broadcast_to(near_x[near], shape), np.broadcast_to(near_y[near], shape)
-    return with_columns(members, score=_mth_distance(*arrays(members, "x", "y"), near_x, near_y, m))
-
-
-def _list_block(block: pa.Table, m: int) -> pa.Table:
-    """List the neighbours of a block's members among its members and guests."""
-    members = block.filter(block["is_member"]).select(_SPOT)
-    near = block.take(np.unique(*arrays(block, "point_id"), return_index=True)[1])
-    (own, x, y), (names, near_x, near_y) = (arrays(rows, *_SPOT[:3]) for rows in (members, near))
-    picks = np.zeros((len(own), m), dtype=np.intp)
-    for rows in row_slices(len(own), len(names)) if len(names) > m else ():
-        apart = distances(x[rows, None], y[rows, None], near_x, near_y)
-        apart[own[rows, None] == names] = np.inf
-        reach = np.partition(apart, m - 1, axis=1)[:, m - 1 : m]
-        nearer, tied = apart < reach, apart == reach
-        tied &= tied.cumsum(axis=1) <= m - nearer.sum(axis=1, keepdims=True)
-        picks[rows] = np.nonzero(nearer | tied)[1].reshape(-1, m)
-    dist = distances(x[:, None], y[:, None], near_x[picks], near_y[picks])
+def _score_block(members: pa.Table, near: pa.Table, m: int) -> pa.Table:
+    """Score the members of a block against the locations ``near`` them."""
+    near_x, near_y, weight = arrays(near, "x", "y", "weight")
+    near_x, near_y = (np.repeat(axis, np.minimum(weight, m + 1)) for axis in (near_x, near_y))
+    if len(near_x) <= m:
+        return members.select(_SPOT).append_column("score", pa.nulls(len(members), pa.float64()))
+    x, y, reach = arrays(members, "x", "y", "reach")
+    score = np.empty(len(x))
+    for rows, some in patches(x, y, reach, near_x, near_y):
+        squared = squared_distances(x[rows, None], y[rows, None], near_x[some], near_y[some])
+        squared.partition(m, axis=1)
+        score[rows] = np.sqrt(squared[:, m])
+    return with_columns(members.select(_SPOT), score=score)
+
+
+def _list_block(members: pa.Table, near: pa.Table, m: int) -> pa.Table:
+    """One row for each member of a block, with the list of its neighbours."""
+    (names,), (picks, dist) = arrays(near, "point_id"), _pick_neighbors(members, near, m)
     entries = pa.StructArray.from_arrays([names[picks].ravel(), dist.ravel()], ["neighbor", "dist"])
-    too_few = pa.array(np.full(len(own), len(names) <= m))
-    lists = pa.ListArray.from_arrays(np.arange(len(own) + 1) * m, entries, mask=too_few)
-    return members.append_column("neighbors", lists)
+    starts = np.arange(len(members) + 1) * picks.shape[1]
+    too_few = pa.array(np.full(len(members), not picks.size))
+    neighbors = pa.ListArray.from_arrays(starts, entries, mask=too_few)
+    return members.select(_SPOT).append_column("neighbors", neighbors)
+
+
+def _link_block(members: pa.Table, near: pa.Table, m: int) -> pa.Table:
+    """One row for a whole block, with its members, the guests they pick, and their picks."""
+    picks, dist = _pick_neighbors(members, near, m)
+    own = np.searchsorted(*arrays(near, "point_id"), *arrays(members, "point_id"))
+    is_guest = np.zeros(len(near), dtype=bool)
+    is_guest[picks], is_guest[own] = True, False
+    kept = np.concatenate([own, np.flatnonzero(is_guest)])
+    place = np.empty(len(near), dtype=np.int32)
+    place[kept] = np.arange(len(kept))
+    return pa.table(
+        {
+            "block": members["point_id"][:1],
+            "size": [len(members)],
+            **{name: as_list(column[kept]) for name, column in zip(_SPOT, arrays(near, *_SPOT))},
+            "picks": as_list(place[picks].ravel()),
+            "reach": as_list(dist.max(axis=1, initial=0.0)),
+        }
+    )
+
+
+def _pick_neighbors(members: pa.Table, near: pa.Table, m: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each member, the rows of its ``m`` nearest others in ``near``, and their distances.
+
+    Both have no columns if there are too few others.
+    """
+    own, x, y, reach = arrays(members, "point_id", "x", "y", "reach")
+    names, near_x, near_y = arrays(near, "point_id", "x", "y")
+    picks = np.zeros((len(own), m if len(names) > m else 0), dtype=np.intp)
+    for rows, some in patches(x, y, reach, near_x, near_y) if picks.size else ():
+        apart = distances(x[rows, None], y[rows, None], near_x[some], near_y[some])
+        apart[own[rows, None] == names[some]] = np.inf
+        picks[rows] = some[np.nonzero(_least_in_rows(apart, m))[1]].reshape(-1, m)
+    return picks, distances(x[:, None], y[:, None], near_x[picks], near_y[picks])
+
+
+def _least_in_rows(apart: np.ndarray, m: int) -> np.ndarray:
+    """Mark the ``m`` least entries of each row, ties going to the first."""
+    if apart.shape[1] <= m:
+        return np.ones(apart.shape, dtype=bool)
+    last = np.partition(apart, m - 1, axis=1)[:, m - 1 : m]
+    marked = apart <= last
+    surplus = marked.sum(axis=1, keepdims=True) - m
+    rows = np.flatnonzero(surplus)
+    tied = apart[rows] == last[rows]
+    marked[rows] &= ~tied | (tied[:, ::-1].cumsum(axis=1)[:, ::-1] > surplus[rows])
+    return marked
 
 
 def _mth_distance(
