@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointsieve.functions.geometry import Operand, cell_index, is_position, operand
+from pointsieve.limits import TASK_ROWS
 from pointsieve.operators.components import connected_components
 from pointsieve.operators.joins import sized_join, union_all
 from pointsieve.operators.ordering import top_rows
 from pointsieve.operators.points import valid_points
-from pointsieve.operators.sweeps import for_each, sums_by_setting
+from pointsieve.operators.sweeps import stack_for_each, sums_by_setting
 from pointsieve.parameters import require_count, require_positive, require_share
 from pointsieve.scratch import Sized, materialize, materialize_observed, materialize_sized
 
@@ -61,6 +62,7 @@ def cell_neighborhoods(
     by: Sequence[str] = (),
     prefixes: Sequence[str] = ("",),
     widths: Sequence[int] = (3, 7),
+    max_cells: int = 0,
 ) -> DataFrame:
     """Add ``n3`` and ``n7``: the points in the 3x3 and 7x7 blocks about each cell.
 
@@ -68,10 +70,19 @@ def cell_neighborhoods(
     of 64 x 64 cells with a margin of three, so there is a single shuffle, of 1.2 rows per cell,
     and no key can be hot. With ``prefixes``, each column ``<prefix>size`` gets a ``<prefix>n3``
     and ``<prefix>n7`` of its own. ``widths`` chooses other odd block widths.
+
+    A cell takes many times more memory in these sums than in the shuffle, by which Spark sizes its
+    tasks. ``max_cells``, a known bound on the number of cells, sizes them by rows instead.
     """
     reaches = {"size": 0} | {f"n{width}": width // 2 for width in widths}
     margin = max(reaches.values())
-    tile = [*by, "tile_i", "tile_j"]
+    spread = ["tile_i", "tile_j"]
+    if by:
+        # Spark normalises floating-point keys, and would shuffle again if it had split by them.
+        cells, spread = cells.withColumn("tile_group", F.hash(*by)), [*spread, "tile_group"]
+    tile = [*by, *spread]
+    tasks = math.ceil(max_cells / TASK_ROWS.of(cells))
+    is_large = tasks > cells.sparkSession.sparkContext.defaultParallelism
     for index, name in zip(CELL, ("tile_i", "tile_j")):
         first, last = (f"({index} {sign} {margin}) >> {_TILE_BITS}" for sign in "-+")
         cells = cells.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
@@ -83,7 +94,7 @@ def cell_neighborhoods(
         along_i.append(F.expr(f"sum(if(abs(di) <= {steps}, {prefix}size, 0)) AS {column}"))
         along_j.append(f"sum({column}) OVER ({line} {frame}) AS {column}" if steps else column)
     return (
-        cells.repartition(*tile)
+        (cells.repartition(tasks, *spread) if is_large else cells.repartition(*spread))
         .selectExpr("*", f"explode(sequence(-{margin}, {margin})) AS di")
         .where(f"(cell_i + di) >> {_TILE_BITS} = tile_i")
         .groupBy(*tile, F.expr("cell_i + di AS cell_i"), "cell_j")
@@ -91,7 +102,7 @@ def cell_neighborhoods(
         .selectExpr(*tile, *CELL, *along_j)
         .where(f"cell_j >> {_TILE_BITS} = tile_j")
         .where(" OR ".join(f"{prefix}size > 0" for prefix in prefixes))
-        .drop("tile_i", "tile_j")
+        .drop(*spread)
     )
 
 
@@ -109,15 +120,23 @@ def classify_grid(cells: DataFrame, m: int, by: Sequence[str] = ()) -> DataFrame
     return cell_neighborhoods(cells, by).selectExpr("*", f"{cell_status(m)} AS status")
 
 
+def _neighborhoods_of(
+    points: DataFrame, d: Operand, by: Sequence[str], widths: Sequence[int] = (3, 7)
+) -> DataFrame:
+    """``cell_neighborhoods`` of points. Groups multiply the cells, so their rows are counted."""
+    max_cells = points.count() if by else 0
+    return cell_neighborhoods(cell_counts(points, d, by), by, widths=widths, max_cells=max_cells)
+
+
 def classify_cells(points: DataFrame, d: Operand, m: int, by: Sequence[str] = ()) -> DataFrame:
     """Every non-empty cell of a point set with its ``size``, ``n3``, ``n7`` and ``status``."""
-    return classify_grid(cell_counts(points, d, by), m, by)
+    return _neighborhoods_of(points, d, by).selectExpr("*", f"{cell_status(m)} AS status")
 
 
 def sparse_cells(points: DataFrame, d: Operand, m: int, by: Sequence[str] = ()) -> DataFrame:
     """The sure and the uncertain cells with ``size`` and ``n3``, without the cost of ``n7``."""
     require_count("m", m)
-    return cell_neighborhoods(cell_counts(points, d, by), by, widths=[3]).where(f"n3 <= {m}")
+    return _neighborhoods_of(points, d, by, widths=[3]).where(f"n3 <= {m}")
 
 
 def grid_totals() -> list[Column]:
@@ -171,10 +190,10 @@ def label_points(rows: DataFrame, d: float, m: int) -> DataFrame:
 
 
 def grid_outlier_sweep(points: DataFrame, ds: Sequence[float], ms: Sequence[int]) -> DataFrame:
-    """``n_cells``, ``n_sure`` and ``n_uncertain`` for every ``d`` and ``m``, from one scan."""
+    """``n_cells``, ``n_sure`` and ``n_uncertain`` for every ``d`` and ``m``, side by side."""
     for d in ds:
         require_positive("d", d)
-    cells = cell_neighborhoods(cell_counts(for_each(points, "d", ds), "d", ["d"]), ["d"])
+    cells = _neighborhoods_of(stack_for_each(points, "d", ds), "d", ["d"])
     return sums_by_setting(
         cells,
         ds,

@@ -28,7 +28,7 @@ from pointsieve.operators.joins import sized_join, union_all
 from pointsieve.operators.nearest import nearest_target
 from pointsieve.operators.neighbors import count_neighbors_of, pairs_within
 from pointsieve.operators.ordering import top_rows
-from pointsieve.operators.sweeps import for_each, sums_by_setting, value_rows
+from pointsieve.operators.sweeps import for_each, stack_for_each, sums_by_setting, value_rows
 from pointsieve.parameters import require_positive
 from pointsieve.scratch import Sized, materialize, materialize_observed, materialize_sized
 
@@ -163,7 +163,7 @@ def outliers_at_distances(
         require_positive("d", d)
     if among is not None:
         among = Sized(for_each(among.frame, "d", ds), len(ds) * among.rows)
-    return exact_outliers(for_each(points, "d", ds), "d", m, ["d"], among)
+    return exact_outliers(stack_for_each(points, "d", ds), "d", m, ["d"], among)
 
 
 def exact_outlier_sweep(points: DataFrame, ds: Sequence[float], ms: Sequence[int]) -> DataFrame:

@@ -13,6 +13,13 @@ def for_each(frame: DataFrame, name: str, values: Sequence) -> DataFrame:
     return frame.withColumn(name, F.explode(F.lit(list(dict.fromkeys(values)))))
 
 
+def stack_for_each(frame: DataFrame, name: str, values: Sequence) -> DataFrame:
+    """``for_each`` by one scan per value, so that more values make more tasks, not larger ones."""
+    if len(values) < 2:
+        return for_each(frame, name, values)
+    return union_all(frame.withColumn(name, F.lit(value)) for value in dict.fromkeys(values))
+
+
 def value_rows(spark: SparkSession, name: str, values: Sequence) -> DataFrame:
     """One row per value. Stacked under an input, they keep a group from vanishing when empty."""
     return for_each(spark.range(1, numPartitions=1), name, values).select(name)
