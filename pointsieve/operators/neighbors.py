@@ -58,6 +58,13 @@ def pairs_within(
     )
 
 
+def sift_near(targets: DataFrame, probes: Sized, d: float) -> DataFrame:
+    """All ``targets`` in the buckets that come within ``d`` of a probe, and few others."""
+    visits = Sized(visit_buckets(probes.frame, d), _VISITS_PER_PROBE * probes.rows)
+    residents = targets.selectExpr("*", f"{home_bucket(d)} AS bucket")
+    return sift(residents, visits, ["bucket"]).drop("bucket")
+
+
 def distance_join(left: DataFrame, right: DataFrame, d: float) -> DataFrame:
     """``left_id``, ``right_id`` and ``dist`` of the points of two sets that lie within ``d``.
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pointsieve.functions.geometry import BOX_MARGIN, indices_in_reach, operand
 from pointsieve.operators.joins import few_rows
 
-# Longer filters cost more to plan and to test than they save.
-_MOST_RANGES = 64
+# Longer filters cost more than they save: the JVM interprets their code instead of compiling it.
+_MOST_RANGES = 32
 
 # A patch is a square of this many neighbour distances a side, during one slot of time.
 _PATCH_WIDTH = 32
@@ -32,10 +32,12 @@ def ranges_of(keys: DataFrame, column: str) -> str:
     gaps = [(low, high) for low, high in pairwise(values) if high - low > 1]
     gaps = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
     ends = [values[0], *(end for gap in sorted(gaps) for end in gap), values[-1]]
-    return " OR ".join(
+    ranges = " OR ".join(
         f"{column} BETWEEN {low << shift}L AND {(high + 1 << shift) - 1}L"
         for low, high in zip(ends[::2], ends[1::2])
     )
+    # One test for null up front keeps such tests out of the code of every range.
+    return f"{column} IS NOT NULL AND ({ranges})"
 
 
 def with_patch(points: DataFrame, d: float, slot: str = "0L") -> DataFrame:

@@ -25,6 +25,7 @@ from pointsieve.operators.grid import (
 )
 from pointsieve.operators.joins import sized_join
 from pointsieve.operators.neighbor_index import NeighborIndex
+from pointsieve.operators.neighbors import sift_near
 from pointsieve.operators.points import locations, valid_points
 from pointsieve.operators.recency import count_recent_neighbors, time_slot, window_candidates
 from pointsieve.operators.traversal import farthest_first
@@ -64,6 +65,7 @@ def stream_score_arrivals(
 
     The first run stores the locations of ``points`` and the cells that are too dense for an alert.
     A batch reads both only near its own arrivals, and measures only those outside such cells.
+    Of the stored locations, it indexes and shuffles only the few that lie next to these.
     """
     require_positive("d", d)
     require_count("m", m)
@@ -83,12 +85,12 @@ def stream_score_arrivals(
 
     def absorb(batch: Sized) -> None:
         nearby = patches_in_reach(batch.frame, d)
-        spots = locations(batch.frame.withColumnRenamed("arrival_id", "point_id"))
-        dense = materialize_sized(state.read("dense", nearby))
-        doubtful = sized_join(assign_cells(spots, d), dense, CELL, "left_anti")
-        doubtful = materialize_sized(doubtful.select("point_id", "x", "y"))
+        arrivals = batch.frame.withColumnRenamed("arrival_id", "point_id")
+        doubtful = _outside_cells(arrivals, state.read("dense", nearby), d)
+        doubtful = materialize_sized(locations(doubtful).select("point_id", "x", "y"))
         if doubtful.rows:
-            counted = NeighborIndex(state.read("locations", nearby), d).count_near(doubtful)
+            around = sift_near(state.read("locations", nearby), doubtful, d)
+            counted = NeighborIndex(around, d).count_near(doubtful)
             isolated = materialize_sized(counted.where(f"n_near < {m}"))
             flagged = sized_join(batch.frame, isolated, ["x", "y"])
             state.append("alerts", flagged.withColumnRenamed("n_near", "n_neighbors"))
@@ -193,6 +195,16 @@ def _run_arrivals(
     run_without_replays(arrivals, "arrival_id", state, absorb, options)
 
 
+def _outside_cells(points: DataFrame, cells: DataFrame, d: float) -> DataFrame:
+    """The points in none of ``cells``, which are joined as one word of bits for each 8 x 8."""
+    square = [f"shiftright({index}, 3) AS {index}" for index in CELL]
+    bit = "shiftleft(1L, int((cell_i & 7) * 8 + (cell_j & 7))) AS bit"
+    words = cells.selectExpr(*square, bit).groupBy(*CELL).agg(F.expr("bit_or(bit) AS bits"))
+    placed = assign_cells(points, d).selectExpr(*points.columns, *square, bit)
+    joined = sized_join(placed, materialize_sized(words), CELL, "left")
+    return joined.where("coalesce(bits & bit, 0) = 0").select(points.columns)
+
+
 def _merge_coverage(rows: DataFrame) -> DataFrame:
     return rows.groupBy("day", "site_id").agg(
         F.expr("sum(n_points) AS n_points"), F.expr("max(radius) AS radius")
