@@ -41,6 +41,9 @@ _LANES = 64
 # The first pool is made of at least this many centres of each piece of the input.
 _OPENING_STEPS = 64
 
+# A scan works on pieces of at most about this many rows, which stay in the CPU cache.
+_PIECE_ROWS = 1 << 16
+
 # Blocks are smaller than a task could hold, so that hashing spreads them evenly.
 _BLOCKS_PER_TASK = 8
 
@@ -124,15 +127,29 @@ def _extended(schema: StructType, fields: str) -> StructType:
     return StructType([*schema, *StructType.fromDDL(fields)])
 
 
-def _scan(candidates: DataFrame, step: Callable[[pa.Table], pa.Table], fields: str) -> DataFrame:
-    """Apply ``step``, which picks rows and adds ``fields``, to pieces of bounded size."""
-    task_rows = TASK_ROWS.of(candidates)
+def _scan(candidates: DataFrame, offer: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """The offers of each part in small pieces, less those that a task has already bettered."""
+    piece_rows = min(TASK_ROWS.of(candidates), _PIECE_ROWS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in chunks(batches, task_rows):
-            yield from step(piece).to_batches()
+        records = {}
+        for piece in chunks(batches, piece_rows):
+            offers = _for_each_part(piece, lambda rows: _unbeaten(offer(rows), records))
+            yield from offers.combine_chunks().to_batches()
+
+    return candidates.mapInArrow(run, _extended(candidates.schema, _OFFER_FIELDS))
+
 
-    return candidates.mapInArrow(run, _extended(candidates.schema, fields))
+def _unbeaten(offers: pa.Table, records: dict[int | None, np.ndarray]) -> pa.Table:
+    """One part's offers that reach its best score so far in their step and lane, and raise it."""
+    if not offers.num_rows:
+        return offers
+    part = offers["part"][0].as_py() if "part" in offers.column_names else None
+    step, lane, score = arrays(offers, "step", "lane", "score")
+    best = records.get(part, np.zeros((0, _LANES)))
+    best = records[part] = np.vstack([best, np.zeros((max(0, step.max() + 1 - len(best)), _LANES))])
+    best[step, lane] = np.maximum(best[step, lane], score)
+    return offers.filter(score == best[step, lane])
 
 
 def _traverse_table(
@@ -155,8 +172,7 @@ def _propose_until_unbeaten(candidates: DataFrame, k: int, shrink: float | None)
     by = [name for name in candidates.columns if name == "part"]
 
     def collect_offers(offer: Callable[[pa.Table], pa.Table]) -> pa.Table:
-        offers = _scan(candidates, lambda piece: _for_each_part(piece, offer), _OFFER_FIELDS)
-        return _best_offers(offers, by).toArrow()
+        return _best_offers(_scan(candidates, offer), by).toArrow()
 
     pool = collect_offers(lambda rows: _opening_offers(rows, k, shrink))
     challenged = None
