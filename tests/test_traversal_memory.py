@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pointsieve.limits import TASK_ROWS
+from pointsieve.models.novelty import NoveltyModel
 from pointsieve.operators import kcenter, traversal
 from tests.support import plain_traversal, rows_of
 
@@ -35,3 +36,9 @@ def test_a_sweep_of_centre_counts_scans_a_large_shard_in_small_pieces(one_partit
     swept = kcenter.kcenter_outlier_sweep(one_partition, 20, [3, 7], shards=1)
     expected = [(k, plain_traversal(POSITIONS, k)[1]) for k in (3, 7)]
     assert rows_of(swept, "k", "radius") == expected
+
+
+def test_a_novelty_model_finds_its_centres_in_small_pieces(one_partition):
+    centers = NoveltyModel.fit(one_partition, 12).centers
+    picks, _ = plain_traversal(POSITIONS, 12)
+    assert rows_of(centers, "center_rank", "point_id") == list(enumerate(picks, start=1))
