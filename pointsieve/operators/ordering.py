@@ -152,16 +152,15 @@ def z_sorted(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     task the same number of them however uneven the density is. Each group of ``by`` gets a curve
     of its own.
     """
-    kept = [*frame.columns, "fixed_x", "fixed_y"]
+    kept, fixed = frame.columns, [f"{fixed_point(axis)} AS fixed_{axis}" for axis in "xy"]
     words = {
         "_high_x": f"shiftright(fixed_x, {_FRACTION_BITS})",
         "_high_y": f"shiftright(fixed_y, {_FRACTION_BITS})",
         "_low_x": f"fixed_x & {2**_FRACTION_BITS - 1}",
         "_low_y": f"fixed_y & {2**_FRACTION_BITS - 1}",
     }
-    frame = frame.selectExpr(
-        "*", f"{fixed_point('x')} AS fixed_x", f"{fixed_point('y')} AS fixed_y"
-    ).selectExpr("*", *(f"{sql} AS {word}" for word, sql in words.items()))
+    frame = frame.selectExpr("*", *fixed)
+    frame = frame.selectExpr(*kept, *(f"{sql} AS {word}" for word, sql in words.items()))
     for shift, mask in _SPREAD_STEPS:
         spread = (f"({word} | shiftleft({word}, {shift})) & {mask}L AS {word}" for word in words)
         frame = frame.selectExpr(*kept, *spread)
@@ -169,4 +168,5 @@ def z_sorted(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         *kept, "shiftleft(_high_x, 1) | _high_y AS _high", "shiftleft(_low_x, 1) | _low_y AS _low"
     )
     order = [*by, "_high", "_low", "x", "y"]
-    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_high", "_low")
+    # The fixed-point coordinates are cheaper to compute again than to shuffle.
+    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).selectExpr(*kept, *fixed)

@@ -63,6 +63,9 @@ _PACKED_FIELDS = (
 )
 _LEVELS_IN_USE = "coalesce(bit_or(shiftleft(1L, level)), 1L)"
 
+# Blocks are cut from runs of the curve of at most about this many locations.
+_RUN_ROWS = 1 << 17
+
 # A location that visits more blocks than this *roams*: it keeps only the nearest of all it finds.
 _FEW_VISITS = 8
 
@@ -123,10 +126,10 @@ def _search(
     coincident points are neighbours of each other.
     """
     require_count("m", m, at_least=1)
-    task_rows, block_rows = TASK_ROWS.of(points), max(2, GROUP_ROWS.of(points))
+    run_rows, block_rows = min(TASK_ROWS.of(points), _RUN_ROWS), max(2, GROUP_ROWS.of(points))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pack_blocks(run, m, block_rows, weighted) for run in chunks(batches, task_rows))
+        return (_pack_blocks(run, m, block_rows, weighted) for run in chunks(batches, run_rows))
 
     def settle(block: pa.Table, guests: pa.Table) -> pa.Table:
         members = _members(block, *_SPOT, "reach")
@@ -136,9 +139,8 @@ def _search(
         distinct = np.unique(*arrays(near, "point_id"), return_index=True)[1]
         return finish(members, near.take(distinct), m)
 
-    spots = materialize(locations(points))
     blocks, found = materialize_observed(
-        z_sorted(spots).mapInArrow(pack, _BLOCKS), levels=_LEVELS_IN_USE
+        z_sorted(locations(points)).mapInArrow(pack, _BLOCKS), levels=_LEVELS_IN_USE
     )
     # No location lies inside the box of another block, so most members have nowhere to go.
     to_edge = length("least(x - min_x, max_x - x, y - min_y, max_y - y)", "0D")

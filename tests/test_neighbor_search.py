@@ -49,3 +49,18 @@ def test_neighbour_lists_across_many_small_blocks_break_ties_by_name(spark):
     picks, dist = plain_neighbors(positions, 7)
     expected = [sorted(zip(row + 1, apart)) for row, apart in zip(picks, dist)]
     assert [list(map(tuple, row)) for row in column_of(found, "neighbors", "point_id")] == expected
+
+
+def test_scores_bring_home_fewer_guests_than_there_are_points(spark, monkeypatch):
+    positions, brought, bring = lattice_with_strays(3000), [], scores._nearest_guests
+    positions = np.concatenate([positions, positions[:40], [positions[7]] * 30])
+
+    def counted(*arguments):
+        brought.append((guests := bring(*arguments)).count())
+        return guests
+
+    monkeypatch.setattr(scores, "_nearest_guests", counted)
+    scored = scores.outlier_scores(make_points(spark, positions), 20)
+    expected = plain_neighbors(positions, 20)[1][:, -1]
+    assert column_of(scored, "score", "point_id") == expected.tolist()
+    assert sum(brought) < len(positions)
