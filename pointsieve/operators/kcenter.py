@@ -20,7 +20,7 @@ from pointsieve.operators.assignment import (
 )
 from pointsieve.operators.grid import approx_outlier_summary
 from pointsieve.operators.outliers import without_outliers
-from pointsieve.operators.sweeps import for_each, value_rows
+from pointsieve.operators.sweeps import for_each, stack_for_each, value_rows
 from pointsieve.operators.traversal import farthest_first, farthest_first_by_group
 from pointsieve.parameters import require_count
 from pointsieve.scratch import materialize
@@ -83,7 +83,7 @@ def kcenter_shard_sweep(points: DataFrame, k: int, shard_counts: Sequence[int])
     """``coreset_size`` and ``radius`` for each number of ``shards``, all computed side by side."""
     for shards in shard_counts:
         require_count("shards", shards, at_least=1)
-    sharded = for_each(points, "shards", shard_counts).selectExpr(
+    sharded = stack_for_each(points, "shards", shard_counts).selectExpr(
         "*", "pmod(point_id, shards) AS shard"
     )
     coresets = materialize(farthest_first_by_group(sharded, ["shards", "shard"], k))

@@ -102,17 +102,17 @@ def farthest_first_by_group(
 
 def traverse(candidates: pa.Table, k: int, shrink: float | None = None) -> pa.Table:
     """The traversal of rows that fit in memory; adds ``center_rank`` and ``radius``."""
-    candidates = sorted_by(candidates, "point_id")
-    x, y, gap = arrays(candidates, "x", "y", "gap")
+    order = np.argsort(*arrays(candidates, "point_id"))
+    x, y, gap = (arrays(candidates, name)[0][order] for name in ("x", "y", "gap"))
     picks, radii = [], []
     radius, target = gap.max(initial=0.0), 0.0
     while len(picks) < k and radius > target:
         picks.append(gap.argmax())
-        gap = np.minimum(gap, distances(x, y, x[picks[-1]], y[picks[-1]]))
+        np.minimum(gap, distances(x, y, x[picks[-1]], y[picks[-1]]), out=gap)
         radii.append(radius := gap.max())
         target = radii[0] / shrink if shrink else 0.0
     return with_columns(
-        candidates.take(np.array(picks, dtype=np.int64)),
+        candidates.take(order[picks]),
         center_rank=np.arange(1, len(picks) + 1, dtype=np.int32),
         radius=np.array(radii, dtype=float),
     )

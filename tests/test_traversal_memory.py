@@ -8,7 +8,7 @@ import pytest
 from pointsieve.limits import TASK_ROWS
 from pointsieve.models.novelty import NoveltyModel
 from pointsieve.operators import kcenter, traversal
-from tests.support import plain_traversal, rows_of
+from tests.support import distance_matrix, plain_traversal, rows_of
 
 POSITIONS = np.random.default_rng(24).integers(0, 400, (300_000, 2)) / 8
 
@@ -42,3 +42,14 @@ def test_a_novelty_model_finds_its_centres_in_small_pieces(one_partition):
     centers = NoveltyModel.fit(one_partition, 12).centers
     picks, _ = plain_traversal(POSITIONS, 12)
     assert rows_of(centers, "center_rank", "point_id") == list(enumerate(picks, start=1))
+
+
+def test_a_sweep_of_shard_counts_scans_large_shards_in_small_pieces(one_partition):
+    expected = []
+    for shards in (1, 4):
+        ids = [np.arange(shard, len(POSITIONS), shards) for shard in range(shards)]
+        picks = [shard[plain_traversal(POSITIONS[shard], 5)[0]] for shard in ids]
+        coreset = POSITIONS[np.sort(np.concatenate(picks))]
+        centers = coreset[plain_traversal(coreset, 5)[0]]
+        expected.append((shards, 5 * shards, distance_matrix(POSITIONS, centers).min(axis=1).max()))
+    assert rows_of(kcenter.kcenter_shard_sweep(one_partition, 5, [1, 4])) == expected
