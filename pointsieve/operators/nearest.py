@@ -6,13 +6,14 @@ The nearest witness so far bounds its distance, and it enters only the boxes wit
 the search follows the local spacing of the targets, and a far stray costs others nothing.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointsieve.functions.geometry import NEAREST_IN_BOX, distance_to
-from pointsieve.limits import BROADCAST_ROWS
+from pointsieve.limits import BROADCAST_ROWS, TASK_ROWS
 from pointsieve.operators.bloom import sift
 from pointsieve.operators.joins import sized_join
 from pointsieve.operators.ordering import z_sorted
@@ -37,37 +38,69 @@ def nearest_target(
 
 def nearest_in_tree(points: DataFrame, tree: Sequence[Sized], by: Sequence[str] = ()) -> DataFrame:
     """``nearest_target`` for targets whose ``box_tree`` has been built already."""
-    spots = materialize_sized(points.select(*by, "x", "y").distinct())
+    spots, count = materialize_sized(points.select(*by, "x", "y").distinct())
     offer = f"struct({distance_to('target.x', 'target.y')} AS dist, target.*)"
-    offers = candidates(spots.frame, tree, by).selectExpr(*by, "x", "y", f"{offer} AS offer")
+    offers = candidates(spots, tree, by, count).selectExpr(*by, "x", "y", f"{offer} AS offer")
     best = offers.groupBy(*by, "x", "y").agg(F.min("offer").alias("nearest"))
     return sized_join(points, materialize_sized(best), ["x", "y"], "left", by)
 
 
-def candidates(spots: DataFrame, tree: Sequence[Sized], by: Sequence[str] = ()) -> DataFrame:
-    """Each of the distinct ``spots`` with the few ``target``s that may be nearest to it."""
-    visits = spots.selectExpr("*", "0L AS node", "double('inf') AS bound")
-    witnesses = f"transform(children, child -> {distance_to('child.target.x', 'child.target.y')})"
-    entered = 1
-    for depth, level in enumerate(tree):
-        if depth > 1:
-            # Where most of a large level is not entered, that part is not shuffled either.
-            if level.rows > max(BROADCAST_ROWS.of(spots), 2 * (entered << _FAN_BITS)):
-                level = Sized(sift(level.frame, Sized(visits, entered), ["node"]), level.rows)
+def candidates(
+    spots: DataFrame, tree: Sequence[Sized], by: Sequence[str] = (), n_spots: int = 0
+) -> DataFrame:
+    """Each of the distinct ``spots`` with the few ``target``s that may be nearest to it.
+
+    A spot stays in one task on all levels that are small enough to broadcast, so the boxes that it
+    enters there are never shuffled. ``n_spots``, if known, bounds what such a task holds.
+    """
+    *upper, leaves = tree
+    # Spark normalises floating-point keys, and would shuffle again if it had split by them.
+    dealt = spots.select(F.hash(*spots.columns).alias("_spot"), "*")
+    in_task = sum(level.rows <= BROADCAST_ROWS.of(spots) for level in upper)
+    if in_task > 1:
+        tasks = math.ceil((n_spots << _FAN_BITS) * in_task / TASK_ROWS.of(spots))
+        cores = spots.sparkSession.sparkContext.defaultParallelism
+        dealt = dealt.repartition(max(tasks, cores), "_spot")
+    visits = dealt.selectExpr("*", "0L AS node", "double('inf') AS bound")
+    dist = distance_to("target.x", "target.y")
+
+    def bound_by(targets: str) -> str:
+        return f"least(bound, array_min(transform({targets}, target -> {dist}))) AS bound"
+
+    for depth, level in enumerate(upper):
+        visits = (
+            _join_level(visits, level, depth, by)
+            .selectExpr(*dealt.columns, "children", bound_by("children.target"))
+            .selectExpr(*dealt.columns, "bound", "inline(children)")
+            .selectExpr(*dealt.columns, "node", "bound", f"{NEAREST_IN_BOX} AS gap")
+            .where("gap <= bound")
+        )
+        if depth > 0:
             # What a spot has learnt in one branch also prunes its others.
-            tightest = F.min("bound").over(Window.partitionBy(*spots.columns))
+            tightest = F.min("bound").over(Window.partitionBy(*dealt.columns))
             visits = visits.withColumn("bound", tightest).where("gap <= bound")
-        kept = ["node", "bound", "target"] if depth == len(tree) - 1 else ["node", "bound"]
-        visits, found = materialize_observed(
-            sized_join(visits, level, ["node"], by=by, side_is_even=True)
-            .selectExpr(*spots.columns, "children", f"least(bound, array_min({witnesses})) bound")
-            .selectExpr(*spots.columns, "bound", "inline(children)")
-            .selectExpr(*spots.columns, *kept, f"{NEAREST_IN_BOX} AS gap")
-            .where("gap <= bound"),
-            nodes="approx_count_distinct(node)",
-        )
-        entered = found["nodes"]
-    return visits
+        visits = visits.drop("gap")
+
+    # The box of a single target only repeats its position, so it is left out of the join.
+    leaves = Sized(leaves.frame.selectExpr(*by, "node", "children.target AS targets"), leaves.rows)
+    return materialize(
+        _join_level(visits.drop("_spot"), leaves, len(upper), by)
+        .selectExpr(*spots.columns, "targets", bound_by("targets"))
+        .selectExpr(*spots.columns, "bound", "explode(targets) AS target")
+        .where(f"{dist} <= bound")
+        .drop("bound")
+    )
+
+
+def _join_level(visits: DataFrame, level: Sized, depth: int, by: Sequence[str]) -> DataFrame:
+    """Join each visit to its ``node``."""
+    if level.rows > BROADCAST_ROWS.of(visits):
+        # A shuffle join also reads the visits to look for hot nodes.
+        visits, found = materialize_observed(visits, nodes="approx_count_distinct(node)")
+        # Where most of a large level is not entered, that part is not shuffled either.
+        if depth > 1 and level.rows > 2 * (found["nodes"] << _FAN_BITS):
+            level = Sized(sift(level.frame, Sized(visits, found["nodes"]), ["node"]), level.rows)
+    return sized_join(visits, level, ["node"], by=by, side_is_even=True)
 
 
 def box_tree(
