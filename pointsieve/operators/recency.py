stream_window_outliers: send fewer rows into the neighbour join

Symptom: The query wrote and read 540 MB of shuffle for 600,000 arrivals (0.02 GB).
Evidence: 365 MB were the probes of the neighbour join and their partial counts. Each probe was sent eight times, to four buckets in two time slots, and every stored outlier in a patch that a batch touched became a probe again.
Fix: Add a batch's late rows to the stored counts instead of counting those outliers again. Where over a quarter of a batch are probes, repeat the narrow history rows in the second time slot instead of the probes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 834 -> 728 s, shuffle 5.80 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.63 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 361 -> 176 MB; at 6 GB of input CPU 2838 -> 2273 s, shuffle 31.64 -> 19.06 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 8.53 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 369 -> 386 MB; with hot keys, at 1 GB of input CPU 793 -> 758 s, shuffle 5.93 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.65 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 361 -> 176 MB.

@@ -1,11 +1,12 @@
 """Outliers in space and time: points with too few neighbours in the period before them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pointsieve.operators.grid import CELL, CLIQUE_SCALE, assign_cells
 from pointsieve.operators.neighbors import pairs_within, per_probe
 from pointsieve.operators.ordering import top_rows_per_group
-from pointsieve.scratch import Sized
+from pointsieve.scratch import Sized, materialize_observed, materialize_sized
 
 # Points here also have ``micros``, their time. Time is cut into slots as long as the window.
 
@@ -23,22 +24,61 @@ def window_candidates(points: DataFrame, d: float, m: int, window_micros: int) -
 
 
 def count_recent_neighbors(
-    probes: Sized, points: DataFrame, d: float, window_micros: int
+    probes: Sized, points: DataFrame, d: float, window_micros: int, repeat_points: bool = False
 ) -> DataFrame:
     """Add ``n_neighbors`` to ``window_candidates`` of ``points``.
 
     A neighbour lies within ``d``, and its time is that of the probe or up to a window earlier.
+    A window spans two slots, so each probe is repeated in the one before its own. As a probe also
+    visits four buckets, it is cheaper to ``repeat_points`` in the slot after theirs instead if
+    more than a quarter of them are probes.
     """
     slot = time_slot(window_micros)
-    visits = probes.frame.selectExpr("*", f"explode(array({slot} - 1, {slot})) AS slot")
+    if repeat_points:
+        copies, probe_slots, point_slots = 1, slot, f"explode(array({slot}, {slot} + 1))"
+    else:
+        copies, probe_slots, point_slots = 2, f"explode(array({slot} - 1, {slot}))", slot
+    visits = probes.frame.selectExpr("*", f"{probe_slots} AS slot")
     targets = points.selectExpr(
-        "point_id AS target_id", "micros AS target_micros", "x", "y", f"{slot} AS slot"
+        "point_id AS target_id", "micros AS target_micros", "x", "y", f"{point_slots} AS slot"
     )
-    pairs = pairs_within(Sized(visits, 2 * probes.rows), targets, d, ["slot"], sparse=True)
-    recent = pairs.where(f"target_micros BETWEEN micros - {window_micros}L AND micros")
+    pairs = pairs_within(Sized(visits, copies * probes.rows), targets, d, ["slot"], sparse=True)
+    recent = pairs.where(_is_recent(window_micros))
     return per_probe(recent, probes.frame.columns, "count(*) - 1 AS n_neighbors")
 
 
+def add_late_neighbors(
+    counted: DataFrame, arrivals: DataFrame, d: float, window_micros: int
+) -> DataFrame:
+    """Those ``counted`` outliers whose ``n_neighbors`` rises by new ``arrivals``, with the sum.
+
+    Only arrivals that are no later than some outlier matter. Whichever side has fewer rows visits
+    the other's buckets; the work is linear either way, because outliers are thinly spread.
+    """
+    counted, found = materialize_observed(counted, latest="max(micros)")
+    if not found["rows"]:
+        return counted
+    slot = time_slot(window_micros)
+    outliers = counted.selectExpr("*", "x AS own_x", "y AS own_y", f"{slot} AS slot")
+    late = materialize_sized(
+        arrivals.where(f"micros <= {found['latest']}L").selectExpr(
+            "micros AS target_micros", "x", "y", f"explode(array({slot}, {slot} + 1)) AS slot"
+        )
+    )
+    if late.rows < found["rows"]:
+        pairs = pairs_within(late, outliers, d, ["slot"])
+    else:
+        pairs = pairs_within(Sized(outliers, found["rows"]), late.frame, d, ["slot"], sparse=True)
+    own_position = {"x": F.col("own_x"), "y": F.col("own_y")}
+    recent = pairs.where(_is_recent(window_micros)).withColumns(own_position)
+    raised = per_probe(recent, counted.columns, "count(*) AS n_late")
+    return raised.withColumn("n_neighbors", F.expr("n_neighbors + n_late")).drop("n_late")
+
+
 def time_slot(window_micros: int) -> str:
     """SQL for the number of the slot that holds ``micros``."""
     return f"coalesce((micros - pmod(micros, {window_micros}L)) div {window_micros}L, 0L)"
+
+
+def _is_recent(window_micros: int) -> str:
+    return f"target_micros BETWEEN micros - {window_micros}L AND micros"

@@ -27,7 +27,12 @@ from pointsieve.operators.joins import sized_join
 from pointsieve.operators.neighbor_index import NeighborIndex
 from pointsieve.operators.neighbors import sift_near
 from pointsieve.operators.points import locations, valid_points
-from pointsieve.operators.recency import count_recent_neighbors, time_slot, window_candidates
+from pointsieve.operators.recency import (
+    add_late_neighbors,
+    count_recent_neighbors,
+    time_slot,
+    window_candidates,
+)
 from pointsieve.operators.traversal import farthest_first
 from pointsieve.parameters import require_count, require_positive
 from pointsieve.scratch import Sized, materialize_sized
@@ -109,8 +114,9 @@ def stream_window_outliers(
 ) -> DataFrame:
     """Keep the arrivals with fewer than ``m`` others within ``d`` in the ``window`` up to them.
 
-    Late rows can only add neighbours. A batch therefore recounts its own doubtful arrivals and the
-    stored outliers near its rows, and reads the history only in the patches that those can reach.
+    A batch counts the neighbours of its own doubtful arrivals, and reads the history only in the
+    patches that those can reach. Late rows can only add neighbours, so stored outliers are not
+    counted again: the batch's late rows next to them are added to their counts.
     """
     require_positive("d", d)
     require_count("m", m)
@@ -129,17 +135,15 @@ def stream_window_outliers(
             "arrival_id AS point_id", "seen_at", f"{micros_since('seen_at')} AS micros", "x", "y"
         )
         added = state.append("history", with_patch(timed, d, slot))
+        doubtful = materialize_sized(window_candidates(added, d, m, span))
+        history = state.read("history", patches_in_reach(doubtful.frame, d, f"{slot} - 1", slot))
+        many_probes = 4 * doubtful.rows > batch.rows
+        counted = count_recent_neighbors(doubtful, history, d, span, repeat_points=many_probes)
         reached = patches_in_reach(added, d, slot, f"{slot} + 1")
         affected = state.read("outliers", reached).where(is_outlier)
-        doubtful = materialize_sized(
-            window_candidates(added, d, m, span)
-            .selectExpr("*", "false AS is_stored")
-            .union(affected.selectExpr(*added.columns, "true"))
-        )
-        history = state.read("history", patches_in_reach(doubtful.frame, d, f"{slot} - 1", slot))
         # A stored outlier is retired by a later row with a count of m or more.
-        recounted = count_recent_neighbors(doubtful, history, d, span)
-        state.append("outliers", recounted.where(f"is_stored OR {is_outlier}"))
+        raised = add_late_neighbors(affected, added, d, span)
+        state.append("outliers", counted.where(is_outlier).unionByName(raised))
 
     _run_arrivals(stream.where("seen_at IS NOT NULL"), state, absorb, options, "seen_at")
     outliers = state.read("outliers").where(is_outlier)
