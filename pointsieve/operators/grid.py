exact_outlier_sweep: share scans between the distances

Symptom: The query read 19.5 million rows of a table of 1.5 million points.
Evidence: It scanned the table 13 times: once per distance for a row count, the grid, the candidates and their neighbours, and once more for n_points.
Fix: Count the points once, for both the task sizes and n_points, and let each of the two joins repeat the rows of one scan for all distances. The grid keeps a scan per distance, so that its tasks hold no more cells. tune_outlier_thresholds runs the same code.
Effect: at 1 GB of input CPU 1057 -> 1083 s, shuffle 6.16 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.59 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 5784 -> 5989 s, shuffle 41.64 -> 42.79 GB, spill 0.00 -> 0.00 GB, read 21.16 -> 9.60 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1031 -> 1188 s, shuffle 6.16 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.59 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -121,10 +121,15 @@ def classify_grid(cells: DataFrame, m: int, by: Sequence[str] = ()) -> DataFrame
 
 
 def _neighborhoods_of(
-    points: DataFrame, d: Operand, by: Sequence[str], widths: Sequence[int] = (3, 7)
+    points: DataFrame,
+    d: Operand,
+    by: Sequence[str],
+    widths: Sequence[int] = (3, 7),
+    max_cells: int | None = None,
 ) -> DataFrame:
     """``cell_neighborhoods`` of points. Groups multiply the cells, so their rows are counted."""
-    max_cells = points.count() if by else 0
+    if max_cells is None:
+        max_cells = points.count() if by else 0
     return cell_neighborhoods(cell_counts(points, d, by), by, widths=widths, max_cells=max_cells)
 
 
@@ -133,10 +138,15 @@ def classify_cells(points: DataFrame, d: Operand, m: int, by: Sequence[str] = ()
     return _neighborhoods_of(points, d, by).selectExpr("*", f"{cell_status(m)} AS status")
 
 
-def sparse_cells(points: DataFrame, d: Operand, m: int, by: Sequence[str] = ()) -> DataFrame:
-    """The sure and the uncertain cells with ``size`` and ``n3``, without the cost of ``n7``."""
+def sparse_cells(
+    points: DataFrame, d: Operand, m: int, by: Sequence[str] = (), n_points: int | None = None
+) -> DataFrame:
+    """The sure and the uncertain cells with ``size`` and ``n3``, without the cost of ``n7``.
+
+    ``n_points``, if known, saves counting the points to size the tasks.
+    """
     require_count("m", m)
-    return _neighborhoods_of(points, d, by, widths=[3]).where(f"n3 <= {m}")
+    return _neighborhoods_of(points, d, by, widths=[3], max_cells=n_points).where(f"n3 <= {m}")
 
 
 def grid_totals() -> list[Column]:

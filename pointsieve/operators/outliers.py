@@ -37,15 +37,23 @@ class Screening:
     """The checkpointed grid of a point set, from which its exact outliers are found.
 
     ``cells`` is the whole classified grid if ``whole_grid`` asks for it, for reports that also give
-    the grid's own answer. ``sparse`` is the part that may hold outliers.
+    the grid's own answer. ``sparse`` is the part that may hold outliers. If only that is needed,
+    it can be built from ``gridded``: the same rows as ``points``, counted and in smaller tasks.
     """
 
     def __init__(
-        self, points: DataFrame, d: Operand, m: int, by: Sequence[str] = (), whole_grid: bool = True
+        self,
+        points: DataFrame,
+        d: Operand,
+        m: int,
+        by: Sequence[str] = (),
+        whole_grid: bool = True,
+        gridded: Sized | None = None,
     ) -> None:
         self._points, self._d, self._m, self._by = points, d, m, by
+        rows, count = gridded or (points, None)
         self.cells, found = materialize_observed(
-            (classify_cells if whole_grid else sparse_cells)(points, d, m, by),
+            classify_cells(points, d, m, by) if whole_grid else sparse_cells(rows, d, m, by, count),
             cells=f"count_if(n3 <= {m})",
             points=f"coalesce(sum(if(n3 <= {m}, size, 0)), 0)",
         )
@@ -72,13 +80,19 @@ class Screening:
 
 
 def exact_outliers(
-    points: DataFrame, d: Operand, m: int, by: Sequence[str] = (), among: Sized | None = None
+    points: DataFrame,
+    d: Operand,
+    m: int,
+    by: Sequence[str] = (),
+    among: Sized | None = None,
+    gridded: Sized | None = None,
 ) -> DataFrame:
     """Every outlier, or those ``among`` a subset, with its position and ``n_neighbors``.
 
-    Points at distance exactly ``d`` and coincident points are neighbours.
+    Points at distance exactly ``d`` and coincident points are neighbours. For ``gridded``, see
+    ``Screening``.
     """
-    return Screening(points, d, m, by, whole_grid=False).outliers(among)
+    return Screening(points, d, m, by, whole_grid=False, gridded=gridded).outliers(among)
 
 
 def without_outliers(points: DataFrame, d: float, m: int) -> DataFrame:
@@ -156,14 +170,25 @@ def grid_versus_exact(points: DataFrame, d: float, m: int) -> DataFrame:
 
 
 def outliers_at_distances(
-    points: DataFrame, ds: Sequence[float], m: int, among: Sized | None = None
+    points: DataFrame,
+    ds: Sequence[float],
+    m: int,
+    among: Sized | None = None,
+    n_points: int | None = None,
 ) -> DataFrame:
-    """``exact_outliers`` for several distances in one job, told apart by the column ``d``."""
+    """``exact_outliers`` for several distances in one job, told apart by the column ``d``.
+
+    The joins read the points once for all distances. Only the grid reads them once for each, as
+    its tasks hold their cells in memory. ``n_points``, if known, saves counting them.
+    """
     for d in ds:
         require_positive("d", d)
     if among is not None:
         among = Sized(for_each(among.frame, "d", ds), len(ds) * among.rows)
-    return exact_outliers(stack_for_each(points, "d", ds), "d", m, ["d"], among)
+    if n_points is None:
+        n_points = points.count()
+    gridded = Sized(stack_for_each(points, "d", ds), len(set(ds)) * n_points)
+    return exact_outliers(for_each(points, "d", ds), "d", m, ["d"], among, gridded)
 
 
 def exact_outlier_sweep(points: DataFrame, ds: Sequence[float], ms: Sequence[int]) -> DataFrame:
@@ -171,10 +196,10 @@ def exact_outlier_sweep(points: DataFrame, ds: Sequence[float], ms: Sequence[int
 
     The outliers at the largest threshold include those at all others, so they are counted once.
     """
-    outliers = outliers_at_distances(points, ds, max(ms))
+    n_points = points.count()
+    outliers = outliers_at_distances(points, ds, max(ms), n_points=n_points)
     counts = sums_by_setting(outliers, ds, ms, n_outliers=lambda m: f"if(n_neighbors < {m}, 1, 0)")
-    n_points = points.selectExpr("count(*)").scalar()
-    return counts.select("d", "m", n_points.alias("n_points"), "n_outliers")
+    return counts.selectExpr("d", "m", f"{n_points}L AS n_points", "n_outliers")
 
 
 def outlier_groups(points: DataFrame, d: float, m: int) -> DataFrame:
